@@ -16,12 +16,13 @@ LEAST_RADIUS_M = SEMI_MAJOR_AXIS_M * (1 - ECCENTRICITY_SQUARED)
 GREATEST_RADIUS_M = SEMI_MAJOR_AXIS_M / math.sqrt(1 - ECCENTRICITY_SQUARED)
 SHORTEST_DEGREE_M = math.radians(LEAST_RADIUS_M)
 LONGEST_DEGREE_M = math.radians(GREATEST_RADIUS_M)
+SQUARE_DEGREE_SQM = math.radians(SEMI_MAJOR_AXIS_M) * SHORTEST_DEGREE_M
 
 _A = number(SEMI_MAJOR_AXIS_M)
 _E2 = number(ECCENTRICITY_SQUARED)
 
 # Three-point Gauss-Legendre quadrature on [0, 1], as (position, weight).
-_QUADRATURE = ((0.5 - math.sqrt(0.15), 5 / 18), (0.5, 8 / 18), (0.5 + math.sqrt(0.15), 5 / 18))
+QUADRATURE = ((0.5 - math.sqrt(0.15), 5 / 18), (0.5, 8 / 18), (0.5 + math.sqrt(0.15), 5 / 18))
 
 
 def normal_radius(lat: Sql) -> Sql:
@@ -46,13 +47,12 @@ def metres_per_degree_north(lat: Sql) -> Sql:
 def band_area(start: Sql, rise: Sql, width0: Sql, width1: Sql) -> Sql:
     """Signed square metres of a band of latitudes whose width changes evenly as it rises."""
     samples = []
-    for position, weight in _QUADRATURE:
+    for position, weight in QUADRATURE:
         lat = f"({start} + {number(position)} * {rise})"
         early, late = number(weight * (1 - position)), number(weight * position)
         density = f"cos(radians({lat})) / pow({_squeeze(lat)}, 2)"
         samples.append(f"({early} * {width0} + {late} * {width1}) * {density}")
-    square_degree = math.radians(SEMI_MAJOR_AXIS_M) * SHORTEST_DEGREE_M
-    return f"({number(square_degree)} * {rise} * ({' + '.join(samples)}))"
+    return f"({number(SQUARE_DEGREE_SQM)} * {rise} * ({' + '.join(samples)}))"
 
 
 def reach_box(around: Sql, metres: Sql) -> Sql:

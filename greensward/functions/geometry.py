@@ -71,6 +71,12 @@ def make_polygon(parts: Sql) -> Sql:
     return f"IF(size({parts}) > 0, {make_geometry(kind, parts, LON_LAT)}, NULL)"
 
 
+def make_line(xs: Sql, ys: Sql) -> Sql:
+    """A LineString in degrees, from arrays of its longitudes and latitudes."""
+    parts = f"array(array(named_struct('x', {xs}, 'y', {ys})))"
+    return make_geometry("'LineString'", parts, LON_LAT)
+
+
 def make_point(lon: Sql, lat: Sql) -> Sql:
     """A Point in degrees."""
     return f"""named_struct(
@@ -104,5 +110,6 @@ def shape_columns(geometry: Sql = "geometry") -> list[Sql]:
 
 
 def bounds_columns(geometry: Sql = "geometry") -> list[Sql]:
-    """The columns ``xmin``, ``ymin``, ``xmax`` and ``ymax``."""
-    return [f"{geometry}.bbox.{bound} AS {bound}" for bound in BOUNDS]
+    """The columns ``xmin``, ``ymin``, ``xmax`` and ``ymax``; null if the shape has no end."""
+    bounded = f"{geometry}.bbox.ymax - {geometry}.bbox.ymin < double('inf')"
+    return [f"IF({bounded}, {geometry}.bbox.{bound}, NULL) AS {bound}" for bound in BOUNDS]

@@ -16,6 +16,11 @@ def number(value: float) -> Sql:
     return f"{float(value)!r}D"
 
 
+def as_sql(value: float | Sql) -> Sql:
+    """A parameter that may be a number or an expression."""
+    return f"({value})" if isinstance(value, str) else number(value)
+
+
 def let(name: str, value: Sql, body: Sql) -> Sql:
     """Evaluate ``value`` once and use it in ``body`` as ``name``, also inside a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"

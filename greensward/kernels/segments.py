@@ -66,6 +66,13 @@ def starts(labels: np.ndarray) -> np.ndarray:
     return np.diff(labels, prepend=-1) != 0
 
 
+def expand(first: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number in each of the ranges ``[first, until)``, after the number of its range."""
+    sizes = until - first
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) + (until - np.cumsum(sizes))[owner]
+
+
 def cross_product(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Positive where a position lies left of its edge."""
     x0, y0, x1, y1 = edges
@@ -139,7 +146,7 @@ def level_with(
     load = np.cumsum(np.bincount(first, minlength=size) - np.bincount(until, minlength=size))
     for low, high in _portions(load[:-1]):
         active = np.flatnonzero((first < high) & (until > low))
-        edge, rank = _expand(np.maximum(first[active], low), np.minimum(until[active], high))
+        edge, rank = expand(np.maximum(first[active], low), np.minimum(until[active], high))
         yield order[rank], active[edge]
 
 
@@ -173,17 +180,10 @@ def _side(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _members(first: np.ndarray, until: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for low, high in _portions(until - first):
-        owner, member = _expand(first[low:high], until[low:high])
+        owner, member = expand(first[low:high], until[low:high])
         yield owner + low, member
 
 
-def _expand(first: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number in each of the ranges ``[first, until)``, after the number of its range."""
-    sizes = until - first
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) + (until - np.cumsum(sizes))[owner]
-
-
 def _portions(load: np.ndarray) -> Iterator[tuple[int, int]]:
     cuts = np.flatnonzero(starts(np.cumsum(load) // PAIRS_AT_ONCE))
     return zip(cuts, [*cuts[1:], len(load)])

@@ -57,6 +57,20 @@ class BlockedLayer:
         """The same layer for a join that has no use for the carried columns."""
         return replace(self, shapes=self.shapes.drop(*self.carried), carried=())
 
+    def suffixed(self, suffix: str) -> BlockedLayer:
+        """The same layer with other column names, for joining it with itself."""
+        return replace(
+            self,
+            shapes=self.shapes.withColumnsRenamed({name: name + suffix for name in self.columns}),
+            key=tuple(name + suffix for name in self.key),
+            carried=tuple(name + suffix for name in self.carried),
+        )
+
+    def as_searches(self) -> DataFrame:
+        """The shapes in the form that the other side of a join has."""
+        shape = "_box AS _window", "_outline AS _chains"
+        return self.shapes.selectExpr(*self.scope, *self.columns, *shape)
+
     def levels(self, members: DataFrame, *summaries: Column) -> list[DataFrame]:
         """The blocks above ``members``, coarsest first: ``_slot``, ``_box`` and ``summaries``."""
         levels, count = [], self.slots

@@ -15,7 +15,7 @@ from greensward.functions.ellipsoid import (
 )
 from greensward.functions.geometry import box, boxes_meet
 from greensward.functions.outline import ON_EDGE_DEGREES, chain_edge, edge_meets_box, passes_west
-from greensward.functions.sql import Sql, clamp, extend, number
+from greensward.functions.sql import Sql, clamp, compute_once, extend, number
 
 
 def with_distance_m(
@@ -29,9 +29,9 @@ def with_distance_m(
     steps = {
         **_in_space("_p", start[1]),
         **_in_space("_q", end[1]),
-        **_arc("_p", "_q", f"{end[0]} - {start[0]}", name),
+        **_arc("_p", "_q", f"{end[0]} - {start[0]}", "_metres"),
     }
-    return extend(pairs, **steps).select(*pairs.columns, name)
+    return compute_once(extend(pairs, **steps), name, "_metres").select(*pairs.columns, name)
 
 
 def shape_distances(pairs: DataFrame, columns: Sequence[str], reach_m: Sql) -> DataFrame:

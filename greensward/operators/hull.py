@@ -1,0 +1,58 @@
+"""Convex hulls of groups of positions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from greensward.functions.geometry import make_polygon
+from greensward.functions.sql import compute_once, extend, summarize
+from greensward.kernels.segments import cross_product, starts, unnest
+
+
+def convex_hulls(points: DataFrame, key: str) -> DataFrame:
+    """Per numeric ``key``, the hull of the positions in the arrays ``x`` and ``y`` as ``geometry``.
+
+    The hull of hulls is the hull, so each task first reduces its own positions, and only the few
+    corners that survive are shuffled. A group that spans no area gets no row.
+    """
+    schema = "key long, x array<double>, y array<double>"
+    partial = points.selectExpr(f"bigint({key}) AS key", "x", "y").mapInArrow(_hulls, schema)
+    merged = summarize(partial, ["key"], corners="collect_list((x, y))").selectExpr(
+        "key", "flatten(corners.x) AS x", "flatten(corners.y) AS y"
+    )
+    rings = merged.mapInArrow(_hulls, schema).where("size(x) > 3")
+    shaped = compute_once(
+        extend(rings, parts="array(array(struct(x, y)))"), "geometry", make_polygon("parts")
+    )
+    return shaped.selectExpr(f"key AS {key}", "geometry")
+
+
+def _hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A closed counter-clockwise ring for every key of each batch."""
+    for batch in batches:
+        x, row = unnest(batch["x"])
+        keys, group = np.unique(batch["key"].to_numpy()[row], return_inverse=True)
+        points = np.stack([x.to_numpy(), batch["y"].flatten().to_numpy(), group])
+        points = points[:, np.lexsort(points[[1, 0, 2]])]
+        points = points[:, np.diff(points, prepend=np.nan).any(axis=0)]
+        lower, upper = _left_turning(points), _left_turning(points[:, ::-1])
+        ring = np.hstack([lower, upper[:, ~starts(upper[2])]])
+        ring = ring[:, np.argsort(ring[2], kind="stable")]
+        offsets = np.searchsorted(ring[2], np.arange(len(keys) + 1)).astype(np.int32)
+        axes = [pa.ListArray.from_arrays(offsets, axis) for axis in ring[:2]]
+        yield pa.record_batch([pa.array(keys), *axes], names=["key", "x", "y"])
+
+
+def _left_turning(points: np.ndarray) -> np.ndarray:
+    """Drop positions from each group's sorted chain until it only turns left."""
+    while True:
+        before, middle, after = points[:, :-2], points[:, 1:-1], points[:, 2:]
+        turn = cross_product(np.vstack([before[:2], middle[:2]]), *after[:2])
+        dented = np.flatnonzero((before[2] == after[2]) & (turn <= 0))
+        if not len(dented):
+            return points
+        points = np.delete(points, dented + 1, axis=1)

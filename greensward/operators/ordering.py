@@ -94,6 +94,22 @@ def with_running_totals(
     return ranged.join(ranges, [*groups, "_range"]).select(*df.columns, *results)
 
 
+def with_following(
+    df: DataFrame, keys: Sequence[str], number: str, column: str, name: str, stretch: int = 4096
+) -> DataFrame:
+    """Add ``name``: the value of ``column`` in the key's row with the next higher ``number``.
+
+    Numbers must be unique within a key, and values not null. A long history is cut into stretches
+    that are ordered side by side; each learns only the first value of the next.
+    """
+    cut = extend(df, _stretch=f"floor({number} / {stretch})")
+    firsts = cut.groupBy(*keys, "_stretch").agg(F.min_by(column, number).alias("_first"))
+    beyond = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_stretch"))
+    within = F.lead(column).over(Window.partitionBy(*keys, "_stretch").orderBy(number))
+    joined = cut.join(firsts.withColumn("_beyond", beyond), [*keys, "_stretch"])
+    return joined.select(*df.columns, F.coalesce(within, "_beyond").alias(name))
+
+
 def preview(
     df: DataFrame, count: int, order_by: Sequence[str | Column], name: str = "list_position"
 ) -> DataFrame:

@@ -75,13 +75,25 @@ def overlay_areas(layer: DataFrame, others: BlockedLayer, condition: Sql = "true
     return positive_overlaps(relate_join(layer, others, condition))
 
 
+def relate_within(layer: BlockedLayer, condition: Sql = "true") -> DataFrame:
+    """``relate_join`` of a layer with itself. Each pair comes once, the lower key first.
+
+    The first shape's columns get the suffix ``_a`` and the second's ``_b``.
+    """
+    first, second = layer.suffixed("_a"), layer.suffixed("_b")
+    ordered = f"({', '.join(first.key)}) < ({', '.join(second.key)})"
+    return relate_join(first.as_searches(), second, f"{ordered} AND ({condition})")
+
+
 def _pair_columns(layer: DataFrame, others: BlockedLayer) -> list[str]:
-    return [*(name for name in layer.columns if name != "geometry"), *others.columns]
+    own = [name for name in layer.columns if name not in ("geometry", "_window", "_chains")]
+    return [*own, *others.columns]
 
 
 def _candidates(layer: DataFrame, others: BlockedLayer) -> DataFrame:
-    searches = extend(layer, _window="geometry.bbox", _chains=outline())
-    return others.candidates(searches.drop("geometry"))
+    if "geometry" in layer.columns:
+        layer = extend(layer, _window="geometry.bbox", _chains=outline()).drop("geometry")
+    return others.candidates(layer)
 
 
 def _edge_pairs(candidates: DataFrame) -> DataFrame:

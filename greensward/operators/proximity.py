@@ -18,9 +18,9 @@ from greensward.functions.ellipsoid import (
     reach_box,
 )
 from greensward.functions.geometry import box
-from greensward.functions.sql import Sql, compute_once, extend, number
+from greensward.functions.sql import Sql, as_sql, compute_once, extend, number
 from greensward.operators.blocks import BlockedLayer
-from greensward.operators.distance import shape_distances
+from greensward.operators.distance import shape_distances, with_distance_m
 from greensward.operators.ordering import top_per_key
 
 
@@ -53,13 +53,21 @@ _MEASURES = {
 
 def within_distance(points: DataFrame, shapes: BlockedLayer, metres: float | Sql) -> DataFrame:
     """Pair each point with every shape within ``metres``, a number or a column of ``points``."""
-    reach = metres if isinstance(metres, str) else number(metres)
-    placed = extend(_placed(points), _point=box("lon", "lat", "lon", "lat"))
-    candidates = shapes.candidates(compute_once(placed, "_window", reach_box("_point", reach)))
-    pairs = shape_distances(candidates, [*points.columns, *shapes.columns], reach)
+    reach, columns = as_sql(metres), [*points.columns, *shapes.columns]
+    pairs = shape_distances(_in_reach(points, shapes, reach), columns, reach)
     return pairs.where(f"distance_m <= {reach}").drop("planar_degrees")
 
 
+def points_within(points: DataFrame, targets: BlockedLayer, metres: float | Sql) -> DataFrame:
+    """``within_distance`` for targets that are points themselves, which needs no aggregation."""
+    reach = as_sql(metres)
+    pairs = with_distance_m(
+        _in_reach(points, targets, reach), ("lon", "lat"), ("_box.xmin", "_box.ymin")
+    )
+    near = pairs.where(f"distance_m <= {reach}")
+    return near.select(*points.columns, *targets.columns, "distance_m")
+
+
 def nearest_join(
     points: DataFrame,
     shapes: BlockedLayer,
@@ -91,6 +99,11 @@ def _placed(points: DataFrame) -> DataFrame:
     return points.where("lon IS NOT NULL AND lat IS NOT NULL")
 
 
+def _in_reach(points: DataFrame, shapes: BlockedLayer, reach: Sql) -> DataFrame:
+    placed = extend(_placed(points), _point=box("lon", "lat", "lon", "lat"))
+    return shapes.candidates(compute_once(placed, "_window", reach_box("_point", reach)))
+
+
 def _contenders(
     points: DataFrame, shapes: BlockedLayer, measure: _Measure, count: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greensward.functions.geojson import parse_geometry
+from greensward.functions.geojson import format_geometry, parse_geometry
 from greensward.functions.geometry import LON_LAT, PARTS_TYPE, is_polygon, make_geometry
 from greensward.functions.outline import area_sqm, centroid, outline
 from greensward.functions.sql import Sql, compute_once, extend, let
@@ -20,6 +20,11 @@ def with_geometry(df: DataFrame, text: Sql = "geometry", srid: Sql | int = LON_L
     return compute_once(df, "geometry", parse_geometry(text, srid))
 
 
+def with_geojson_text(layer: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by its GeoJSON text."""
+    return layer.withColumn("geometry", F.expr(format_geometry()))
+
+
 def to_wkb(layer: DataFrame) -> DataFrame:
     """Replace ``geometry`` by well-known binary, which does not record the coordinate system."""
     encode = F.arrow_udf(wkb.encode, "binary")
@@ -75,7 +80,8 @@ def keep_valid(layer: DataFrame) -> DataFrame:
 
 def with_centroid(layer: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat``: the centre of area of valid polygons, null for other shapes."""
-    centred = compute_once(with_validity(layer), "_centre", _if_valid(centroid("chains")))
+    judged = with_validity(layer.drop("lon", "lat"))
+    centred = compute_once(judged, "_centre", _if_valid(centroid("chains")))
     return extend(centred, lon="_centre.lon", lat="_centre.lat").drop("_centre")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from greensward.functions.sql import Sql, extend, number, summarize
+from greensward.functions.sql import Sql, as_sql, extend, summarize
 from greensward.operators.blocks import BlockedLayer, block_layer
 from greensward.operators.columns import existing, with_per_capita
 from greensward.operators.overlay import overlay_areas
@@ -100,9 +100,7 @@ def assemble_metrics(zones: DataFrame, coverage: DataFrame, nearest: DataFrame)
 
 def access_tier(thresholds: Thresholds = Thresholds()) -> Sql:
     """The tier of a row. A comparison with a null distance or threshold is not met."""
-    low, high, near, far = (
-        f"({limit})" if isinstance(limit, str) else number(limit) for limit in thresholds
-    )
+    low, high, near, far = map(as_sql, thresholds)
     return f"""CASE
         WHEN {AVAILABILITY} >= {high} AND {PROXIMITY} <= {near} THEN '{HIGH}'
         WHEN {AVAILABILITY} < {low} AND {PROXIMITY} > {far} THEN '{VERY_LOW}'

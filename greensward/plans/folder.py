@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from greensward.plans.amenities import PARK_SCHEMA
 from greensward.plans.attributes import ATTRIBUTE_SCHEMA, VALUE_SCHEMA
@@ -63,10 +62,9 @@ class StudyFolder:
 
     def save_set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep the rows that a job could not use, and warn if there are any."""
-        path, seen = f"{self.root}/set_aside/{name}", Observation()
-        replace_table(rows.observe(seen, F.count("*").alias("rows")), path)
-        if seen.get["rows"]:
-            log.warning("Set %d rows aside in %s", seen.get["rows"], path)
+        replace_table(rows, f"{self.root}/set_aside/{name}")
+        if count := self.set_aside(name).count():
+            log.warning("Set %d rows aside in %s/set_aside/%s", count, self.root, name)
 
     def set_aside(self, name: str) -> DataFrame:
         return read_layer_table(self.spark, f"{self.root}/set_aside/{name}")

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from greensward.operators.blocks import BlockedLayer
+from greensward.operators.shapes import with_centroid
 from greensward.plans.access import ACCESS_COLUMNS, block_parks, locate_zones, rate_zones
 from greensward.plans.amenities import prepare_amenities
 from greensward.plans.attributes import clean_attributes
@@ -38,9 +39,13 @@ class Study:
         self.settings = settings
         self.folder = StudyFolder(spark, str(output_dir or work_folder(spark, "study")))
 
+    def raw(self, name: str) -> DataFrame:
+        """A raw table as it is stored."""
+        return read_raw_table(self.spark, self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
         """A raw table, spread over all cores because parsing it costs far more than reading it."""
-        return spread(read_raw_table(self.spark, self.data_dir, name))
+        return spread(self.raw(name))
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -51,6 +56,10 @@ class Study:
     def valid_zones(self) -> DataFrame:
         return valid_zones(self.zones)
 
+    @cached_property
+    def zone_centres(self) -> DataFrame:
+        return materialize(with_centroid(self.valid_zones).select("geoid", "lon", "lat"))
+
     @cached_property
     def attributes(self) -> DataFrame:
         return clean_attributes(self.table("survey_responses"), self.settings).kept

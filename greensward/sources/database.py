@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from greensward.errors import DataError
@@ -43,14 +43,13 @@ class Database:
         Each task inserts in one transaction. A task that is lost just after its commit inserts
         again, which the count then exposes; running the load once more repairs it.
         """
-        sent = Observation()
         encoded = to_wkb(reproject(layer, LON_LAT)).repartition(self.connections)
-        writer = encoded.observe(sent, F.count("*").alias("rows")).write.format("jdbc")
-        writer.options(**self.options, url=self.url, dbtable=table).mode("overwrite").save()
+        writer = encoded.write.format("jdbc").mode("overwrite")
+        writer.options(**self.options, url=self.url, dbtable=table).save()
         counted = self._reader(layer.sparkSession, query=f"SELECT COUNT(*) AS n FROM {table}")
-        stored = int(counted.load().first()[0])
-        if stored != sent.get["rows"]:
-            raise DataError(f"{table} holds {stored} rows after loading {sent.get['rows']}")
+        stored, sent = int(counted.load().first()[0]), layer.count()
+        if stored != sent:
+            raise DataError(f"{table} holds {stored} rows after loading {sent}")
         return stored
 
     def read_layer_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:

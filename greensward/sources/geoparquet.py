@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from greensward.errors import DataError
 from greensward.functions.geometry import LON_LAT, WEB_MERCATOR
+from greensward.kernels.batches import gathered
 from greensward.operators.crs import reproject
 from greensward.operators.shapes import from_wkb, to_wkb
 from greensward.sources.files import Location
@@ -103,25 +104,13 @@ def _write_part(
     files, root = _file_system(folder)
     draft, rows = f"{root}/_attempt-{task.taskAttemptId()}", 0
     with pq.ParquetWriter(draft, schema, filesystem=files, compression="zstd") as writer:
-        for group in _row_groups(chain([] if first is None else [first], batches)):
+        for group in gathered(chain([] if first is None else [first], batches), ROW_GROUP_BYTES):
             writer.write_table(group.cast(schema))
             rows += group.num_rows
     files.move(draft, f"{root}/part-{task.partitionId():05d}.zstd.parquet")
     yield pa.record_batch({"rows": [rows]})
 
 
-def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= ROW_GROUP_BYTES:
-            yield pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         declared = zip(*map(_declared, batch.column("path").to_pylist()))

@@ -27,6 +27,10 @@ SURVEY_FIELDS = {
     "B25003_003E": "renter_units",
 }
 SURVEY_VERDICTS = ("bad_status", "unreadable", "no_rows", "missing_columns", "usable")
+BOUNDARY_COLUMNS = (
+    *("has_boundary", "candidate_no", "osm_type", "osm_id", "name", "display_name"),
+    *("lat", "lon", "south", "north", "west", "east"),
+)
 
 _SUCCEEDED = "http_status <=> 200"
 _CANDIDATE_FIELDS = "osm_type osm_id name display_name lat lon boundingbox geojson".split()

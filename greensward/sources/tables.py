@@ -59,26 +59,27 @@ class KeyedTable:
     """A table that takes changes, all or nothing, and rewrites only the buckets that they touch.
 
     ``bucket_by`` must be equal for all rows that are merged with each other. If it also reflects
-    how changes arrive, such as a county at a time, a merge leaves most of the table alone.
+    how changes arrive, such as a county at a time, a merge leaves most of the table alone. A new
+    table gets ``buckets`` buckets, by default one per core, and keeps that number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[Sql]):
+    def __init__(
+        self, spark: SparkSession, path: str, bucket_by: Sequence[Sql], buckets: int | None = None
+    ):
         self.spark = spark
         self.path = str(path)
         self._bucket_by = ", ".join(bucket_by)
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
 
-    def exists(self) -> bool:
-        return CommitLog(self.spark, self.path).version > 0
-
-    def create(self, schema: StructType, buckets: int | None = None) -> None:
-        """Start an empty table, by default with a bucket per core, unless there is one already."""
+    def create(self, schema: str) -> None:
+        """Start an empty table, unless there is one already."""
         log = CommitLog(self.spark, self.path)
         if not log.version:
-            log.commit(self._empty(schema, buckets))
+            log.commit(self._empty(StructType.fromDDL(schema)))
 
-    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(CommitLog(self.spark, self.path), self._empty(rows.schema, buckets), rows, ())
+        self._write(CommitLog(self.spark, self.path), self._empty(rows.schema), rows, ())
 
     def read(self) -> DataFrame:
         state = _existing(CommitLog(self.spark, self.path), self.path).latest
@@ -99,9 +100,8 @@ class KeyedTable:
         """Insert ``rows``, each in place of the stored row with its key."""
         self.merge(rows, lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
 
-    def _empty(self, schema: StructType, buckets: int | None) -> dict:
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
-        return {"schema": schema.jsonValue(), "buckets": buckets, "folders": {}}
+    def _empty(self, schema: StructType) -> dict:
+        return {"schema": schema.jsonValue(), "buckets": self._buckets, "folders": {}}
 
     def _bucket(self, state: dict) -> Sql:
         return f"pmod(xxhash64({self._bucket_by}), {state['buckets']})"
