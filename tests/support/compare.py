@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -19,13 +20,14 @@ def by_key(rows: Iterable[dict], *key: str) -> dict:
 def assert_rows(
     actual: DataFrame | list[dict], expected: Iterable[dict], rel: float = 1e-9, slack: float = 1e-9
 ) -> None:
-    """Every actual column must match; expected rows may have more."""
+    """Every actual column must match; expected rows may have more, and NaN for null."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     expected = list(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if not actual:
         return
     columns = list(actual[0])
+    expected = [{c: None if pd.isna(row[c]) else row[c] for c in columns} for row in expected]
     inexact = [name for name in columns if any(isinstance(row[name], float) for row in actual)]
 
     def order(row: dict) -> tuple:

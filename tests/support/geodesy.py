@@ -87,3 +87,24 @@ def to_mercator(lon: float, lat: float) -> tuple[float, float]:
 
 def from_mercator(x: float, y: float) -> tuple[float, float]:
     return float(np.degrees(x / A)), float(np.degrees(2 * np.arctan(np.exp(y / A)) - np.pi / 2))
+
+
+def flat_offsets_m(points: np.ndarray, polygons: list) -> np.ndarray:
+    """Metres from points to the nearest edge, on a flat map that is true at their latitude."""
+    lon, lat = points.mean(axis=0)
+    scale = 1000 * np.array([vincenty(lon, lat, lon + 0.001, lat), vincenty(0, lat, 0, lat + 0.001)])
+    at, start, end = ((ends * scale) @ [1, 1j] for ends in (points, *edges_of(polygons)))
+    offset, edge = at[:, None] - start[start != end], (end - start)[start != end]
+    return np.abs(offset - (offset / edge).real.clip(0, 1) * edge).min(axis=1)
+
+
+def sampled_share_within(zone: list, parks: list, metres: float, samples: int = 4000) -> float:
+    """The share of evenly scattered points of a zone that lie in a park or near one."""
+    corners = edges_of(zone)[0]
+    scatter = np.arange(samples)[:, None] * [0.7548776662, 0.5698402910] % 1
+    points = corners.min(axis=0) + scatter * np.ptp(corners, axis=0)
+    beyond = points = points[encloses(zone, *points.T)]
+    for park in parks:
+        if len(beyond):
+            beyond = beyond[~encloses(park, *beyond.T) & (flat_offsets_m(beyond, park) > metres)]
+    return 1 - len(beyond) / len(points)

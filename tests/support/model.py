@@ -339,3 +339,29 @@ def lowest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
                 labels[node] = start
                 waiting += neighbours[node]
     return labels
+
+
+def greedy_sites(tracts: Iterable[dict], count: int = 5) -> list[dict]:
+    """The greedy choice of new park sites, from the full matrix of distances in each county."""
+    picks = []
+    for county_id, members in grouped(tracts, lambda tract: tract["geoid"][:5]).items():
+        members.sort(key=lambda tract: tract["geoid"])
+        lon, lat = np.array([tract["centre"] for tract in members]).T
+        people = np.array([tract["total_pop"] for tract in members])
+        way = np.array([tract["nearest_park_distance_m"] for tract in members])
+        apart = geodesy.vincenty(lon[:, None], lat[:, None], lon, lat)
+        for pick_no in range(1, count + 1):
+            gains = (way - apart).clip(0) @ people
+            best = gains.round(3).argmax()
+            if gains[best] > 0:
+                picks.append(
+                    {
+                        "county_id": county_id,
+                        "pick_no": pick_no,
+                        "geoid": members[best]["geoid"],
+                        "person_metres_saved": gains[best],
+                        "people_helped": people[apart[best] < way].sum(),
+                    }
+                )
+            way = np.minimum(way, apart[best])
+    return picks

@@ -13,7 +13,7 @@ from greensward.operators.shapes import with_geojson_text, with_geometry
 from greensward.runtime import materialize
 from tests.support import geodesy
 from tests.support.jts import Jts, polygons_of, positions_of
-from tests.support.model import moved
+from tests.support.model import Layer, moved
 
 
 def ring(*corners: tuple[float, float]) -> list:
@@ -90,3 +90,21 @@ def assert_covers_even_odd(jts: Jts, repaired: dict | None, original: dict) -> N
     else:
         assert jts.is_valid(repaired), original
         assert (geodesy.encloses(polygons_of(repaired), x, y) == inside).all(), original
+
+
+def assert_thinned(jts: Jts, before: dict, after: dict, metres: float) -> None:
+    """Every shape of ``after`` is a valid, close subset of its original, and none grew into another."""
+    assert after.keys() == before.keys()
+    kept = {position for shape in after.values() for position in positions_of(shape)}
+    for key, old in before.items():
+        new = after[key]
+        assert jts.is_valid(new), key
+        assert [*map(len, polygons_of(new))] == [*map(len, polygons_of(old))]
+        assert set(positions_of(new)) == kept & set(positions_of(old))
+        assert geodesy.flat_offsets_m(np.array(positions_of(old)), polygons_of(new)).max() <= metres
+    thinned = Layer(jts, ({"key": key, "geometry": shape} for key, shape in after.items()))
+    for one in thinned:
+        for other in thinned.meeting(one):
+            if one["key"] < other["key"] and not one["shape"].touches(other["shape"]):
+                originals = jts.shape(before[one["key"]]), jts.shape(before[other["key"]])
+                assert originals[0].relate(originals[1], "2********")
