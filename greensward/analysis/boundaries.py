@@ -10,7 +10,7 @@ from greensward.functions.sql import extend, number, summarize
 from greensward.operators.blocks import block_layer
 from greensward.operators.dissolve import dissolve
 from greensward.operators.overlay import intersects_join, overlay_areas
-from greensward.operators.shapes import keep_valid, with_area_sqm, with_centroid
+from greensward.operators.shapes import keep_valid, with_area_sqm, with_measures
 from greensward.operators.simplify import simplify_polygons
 from greensward.plans.amenities import FEATURE_KEY, current_features
 from greensward.runtime import materialize
@@ -22,7 +22,7 @@ SLIVER_SQM = 1
 def zone_measures(zones: DataFrame) -> DataFrame:
     """Each valid zone's centroid and area, and that area relative to the declared one."""
     declared = "(double(area_land_m2_raw) + area_water_m2_raw)"
-    return with_area_sqm(with_centroid(keep_valid(zones))).selectExpr(
+    return keep_valid(with_measures(zones, "lon", "lat", "area_sqm")).selectExpr(
         "geoid",
         "lon AS centroid_lon",
         "lat AS centroid_lat",

@@ -25,23 +25,23 @@ _E2 = number(ECCENTRICITY_SQUARED)
 QUADRATURE = ((0.5 - math.sqrt(0.15), 5 / 18), (0.5, 8 / 18), (0.5 + math.sqrt(0.15), 5 / 18))
 
 
-def normal_radius(lat: Sql) -> Sql:
-    """The radius of curvature from east to west."""
-    return f"({_A} / sqrt({_squeeze(lat)}))"
+def normal_radius(sine: Sql) -> Sql:
+    """The radius of curvature from east to west, given the sine of the latitude."""
+    return f"({_A} / sqrt({_squeeze(sine)}))"
 
 
 def meridian_radius(normal: Sql) -> Sql:
     """The radius of curvature from north to south, given the ``normal_radius`` there."""
     scale = (1 - ECCENTRICITY_SQUARED) / SEMI_MAJOR_AXIS_M**2
-    return f"({number(scale)} * {normal} * pow({normal}, 2))"
+    return f"({number(scale)} * {normal} * {normal} * {normal})"
 
 
 def metres_per_degree_east(lat: Sql) -> Sql:
-    return f"radians({normal_radius(lat)} * cos(radians({lat})))"
+    return f"radians({normal_radius(_sine(lat))} * cos(radians({lat})))"
 
 
 def metres_per_degree_north(lat: Sql) -> Sql:
-    return f"radians({meridian_radius(normal_radius(lat))})"
+    return f"radians({meridian_radius(normal_radius(_sine(lat)))})"
 
 
 def band_area(start: Sql, rise: Sql, width0: Sql, width1: Sql) -> Sql:
@@ -50,7 +50,7 @@ def band_area(start: Sql, rise: Sql, width0: Sql, width1: Sql) -> Sql:
     for position, weight in QUADRATURE:
         lat = f"({start} + {number(position)} * {rise})"
         early, late = number(weight * (1 - position)), number(weight * position)
-        density = f"cos(radians({lat})) / pow({_squeeze(lat)}, 2)"
+        density = f"cos(radians({lat})) / pow({_squeeze(_sine(lat))}, 2)"
         samples.append(f"({early} * {width0} + {late} * {width1}) * {density}")
     return f"({number(SQUARE_DEGREE_SQM)} * {rise} * ({' + '.join(samples)}))"
 
@@ -94,5 +94,9 @@ def _central_angle(run: Sql, rise: Sql, lat: Sql, other_lat: Sql) -> Sql:
     return f"2 * asin(sqrt(least(1D, {haversine})))"
 
 
-def _squeeze(lat: Sql) -> Sql:
-    return f"(1 - {_E2} * pow(sin(radians({lat})), 2))"
+def _sine(lat: Sql) -> Sql:
+    return f"sin(radians({lat}))"
+
+
+def _squeeze(sine: Sql) -> Sql:
+    return f"(1 - {_E2} * pow({sine}, 2))"

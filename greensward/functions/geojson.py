@@ -17,13 +17,12 @@ def parse_geometry(text: Sql, srid: Sql | int = LON_LAT) -> Sql:
     Text is readable if it is complete JSON with a geometry type and with coordinates that are
     empty or nested to suit that type. Validity is not judged here: rings may be unclosed.
     """
-    kind = f"get_json_object({text}, '$.type')"
     # The innermost objects of a collection are its members, however deeply collections nest.
     collected = f"""regexp_extract_all({text}, '[{{][^{{}}]*"coordinates"[^{{}}]*[}}]', 0)"""
     members = f"""CASE
         WHEN declared != 'GeometryCollection'
             THEN array(named_struct('kind', declared, 'text', {text}))
-        WHEN startswith(get_json_object({text}, '$.geometries'), '[')
+        WHEN {parse_json(text, "struct<geometries:array<string>>")}.geometries IS NOT NULL
             THEN transform({collected}, piece ->
                 named_struct('kind', get_json_object(piece, '$.type'), 'text', piece))
         END"""
@@ -35,7 +34,13 @@ def parse_geometry(text: Sql, srid: Sql | int = LON_LAT) -> Sql:
                 'y', transform(path, position -> get(position, 1))))))))"""
     readable = f"forall(flatten(pieces.paths), path -> {_finite('path.x')} AND {_finite('path.y')})"
     geometry = make_geometry("declared", "pieces.paths", srid, "pieces.kind")
-    return let("declared", kind, let("pieces", pieces, f"IF({readable}, {geometry}, NULL)"))
+    return let("declared", declared_kind(text), let("pieces", pieces, f"IF({readable}, {geometry}, NULL)"))
+
+
+def declared_kind(text: Sql) -> Sql:
+    """The ``type`` member of GeoJSON text. The usual opening is recognised without parsing on."""
+    usual = f"""startswith({text}, '{{"type":"Polygon",')"""
+    return f"IF({usual}, 'Polygon', get_json_object({text}, '$.type'))"
 
 
 def format_geometry(geometry: Sql = "geometry") -> Sql:

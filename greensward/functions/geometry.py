@@ -18,7 +18,7 @@ A geometry is a struct of plain Spark types, or null if the shape is missing:
 
 from __future__ import annotations
 
-from greensward.functions.sql import Sql
+from greensward.functions.sql import Sql, let
 
 LON_LAT = 4326
 WEB_MERCATOR = 3857
@@ -55,14 +55,18 @@ def boxes_meet(a: Sql, b: Sql) -> Sql:
 
 
 def make_geometry(kind: Sql, parts: Sql, srid: Sql | int, part_kinds: Sql = "NULL") -> Sql:
-    """A geometry from its pieces. ``parts`` is used many times, so it should be a name."""
-    xs, ys = f"flatten(flatten({parts}).x)", f"flatten(flatten({parts}).y)"
-    return f"""named_struct(
+    """A geometry from its pieces. ``parts`` is used twice, so it should be cheap."""
+    bounds = let("xs", "flatten(paths.x)", let("ys", "flatten(paths.y)", box_of("xs", "ys")))
+    boxed = let("bounds", bounds, "IF(bounds.xmin IS NULL, NULL, bounds)")
+    is_collection = f"{kind} = 'GeometryCollection'"
+    fields = f"""named_struct(
         'kind', {kind},
         'parts', {parts},
-        'part_kinds', IF({kind} = 'GeometryCollection', CAST({part_kinds} AS array<string>), NULL),
-        'bbox', IF({kind} != 'GeometryCollection' AND size({xs}) > 0, {box_of(xs, ys)}, NULL),
+        'part_kinds', IF({is_collection}, CAST({part_kinds} AS array<string>), NULL),
+        'bbox', IF({is_collection}, NULL, {let("paths", f"flatten({parts})", boxed)}),
         'srid', CAST({srid} AS int))"""
+    # A bound value is nullable throughout, so all geometries have exactly the same type.
+    return let("made", fields, "made")
 
 
 def make_polygon(parts: Sql) -> Sql:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from greensward.functions.ellipsoid import band_area
 from greensward.functions.geometry import box_of, boxes_meet, is_polygon
 from greensward.functions.sql import Sql, let, number
 
@@ -35,19 +34,26 @@ def chain_edge(chain: Sql, end: Sql) -> Edge:
     return Edge(*(f"get({chain}.{axis}, {at})" for at in (f"{end} - 1", end) for axis in "xy"))
 
 
+def exploded_edge(chain: Sql, end: Sql) -> Edge:
+    """``chain_edge`` for long formulas over exploded rows.
+
+    Declaring the ends non-null spares all later arithmetic its null checks. That keeps the
+    generated method below the size at which the JVM stops compiling.
+    """
+    return Edge(*(f"coalesce({value}, 0D)" for value in chain_edge(chain, end)))
+
+
 def outline(geometry: Sql = "geometry") -> Sql:
     """The chains of a geometry. Rings are closed, and a point is an edge of no length."""
     unclosed = "path.x[0] != element_at(path.x, -1) OR path.y[0] != element_at(path.y, -1)"
     closed = f"""IF(size(path.x) = 1 OR ({is_polygon(geometry)} AND ({unclosed})),
         named_struct('x', concat(path.x, array(path.x[0])), 'y', concat(path.y, array(path.y[0]))),
         path)"""
-    edge = chain_edge("ring", "i")
-    turning = f"""aggregate({_edge_numbers("ring")}, 0D, (total, i) ->
-        total + (({edge.x0} - ring.x[0]) + ({edge.x1} - ring.x[0])) * ({edge.y1} - {edge.y0}))"""
-    side = f"IF({is_polygon(geometry)}, IF(({turning} >= 0) = (path_no = 0), 1, -1), 0)"
-    runs = f"""transform(sequence(1, size(ring.x) - 1, {CHAIN_EDGES}), start -> named_struct(
-        'x', slice(ring.x, start, {CHAIN_EDGES + 1}),
-        'y', slice(ring.y, start, {CHAIN_EDGES + 1})))"""
+    side = f"IF({is_polygon(geometry)}, IF({_turns_left('ring')} = (path_no = 0), 1, -1), 0)"
+    runs = f"""IF(size(ring.x) <= {CHAIN_EDGES + 1}, array(ring),
+        transform(sequence(1, size(ring.x) - 1, {CHAIN_EDGES}), start -> named_struct(
+            'x', slice(ring.x, start, {CHAIN_EDGES + 1}),
+            'y', slice(ring.y, start, {CHAIN_EDGES + 1}))))"""
     chains = f"""transform({runs}, run ->
         named_struct('box', {box_of("run.x", "run.y")}, 'x', run.x, 'y', run.y, 'side', inward))"""
     per_path = let("ring", closed, let("inward", side, chains))
@@ -55,47 +61,12 @@ def outline(geometry: Sql = "geometry") -> Sql:
         transform(part, (path, path_no) -> IF(size(path.x) = 0, array(), {per_path})))))"""
 
 
-def area_sqm(chains: Sql) -> Sql:
-    """The area of a valid polygon on the ellipsoid, with edges straight in degrees."""
-    edge = chain_edge("chain", "i")
-    widths = f"({edge.x0} - west)", f"({edge.x1} - west)"
-    band = band_area(edge.y0, f"({edge.y1} - {edge.y0})", *widths)
-    return let("west", f"{chains}[0].box.xmin", _boundary_sum(chains, band))
-
-
-def planar_area(chains: Sql) -> Sql:
-    """The area of a valid polygon in square degrees."""
-    edge = chain_edge("chain", "i")
-    band = f"(({edge.x0} - west) + ({edge.x1} - west)) * ({edge.y1} - {edge.y0}) / 2"
-    return let("west", f"{chains}[0].box.xmin", _boundary_sum(chains, band))
-
-
-def centroid(chains: Sql) -> Sql:
-    """The centre of area of a valid polygon, treating degrees as a plane, as ``(lon, lat)``.
-
-    Sums are taken relative to a nearby corner, or the small shapes would drown in rounding.
-    """
-    local = f"""transform({chains}, given -> named_struct(
-        'x', transform(given.x, x -> x - origin.xmin),
-        'y', transform(given.y, y -> y - origin.ymin),
-        'side', given.side))"""
-    edge = chain_edge("chain", "i")
-    cross = f"({edge.x0} * {edge.y1} - {edge.x1} * {edge.y0})"
-    east = _boundary_sum("shifted", f"({edge.x0} + {edge.x1}) * {cross}")
-    north = _boundary_sum("shifted", f"({edge.y0} + {edge.y1}) * {cross}")
-    centre = f"""named_struct(
-        'lon', origin.xmin + try_divide({east}, weight),
-        'lat', origin.ymin + try_divide({north}, weight))"""
-    weighted = let("weight", f"3 * {_boundary_sum('shifted', cross)}", centre)
-    return let("origin", f"{chains}[0].box", let("shifted", local, weighted))
-
-
 def side_of(edge: Edge, x: Sql, y: Sql) -> Sql:
     """1 if a position lies left of the line through ``edge``, -1 if right and 0 if on it."""
     run, rise = f"({edge.x1} - {edge.x0})", f"({edge.y1} - {edge.y0})"
     slack = f"{number(ON_EDGE_DEGREES)} * (abs({run}) + abs({rise}))"
     cross = _cross(edge, x, y)
-    return f"IF(abs({cross}) > {slack}, sign({cross}), 0D)"
+    return f"IF(abs({cross}) > {slack}, IF({cross} > 0, 1, -1), 0)"
 
 
 def passes_west(edge: Edge, x: Sql, y: Sql) -> Sql:
@@ -119,12 +90,15 @@ def common_span(a0: Sql, a1: Sql, b0: Sql, b1: Sql) -> Sql:
 
 
 def encloses(chains: Sql, x: Sql, y: Sql) -> Sql:
-    """Whether the rings surround a position an odd number of times; open on the rings."""
-    crossed = passes_west(chain_edge("wall", "w"), x, y)
-    return f"""(aggregate({chains}, 0, (crossings, wall) -> IF(
-        wall.box.ymin <= {y} AND {y} < wall.box.ymax AND wall.box.xmin < {x} AND wall.side != 0,
-        crossings + size(filter({_edge_numbers("wall")}, w -> {crossed})),
-        crossings)) % 2 = 1)"""
+    """Whether the rings surround a position an odd number of times; undefined on the rings."""
+    crossed = passes_west(chain_edge("wall", "w")._replace(y1="wall_y"), "at_x", "at_y")
+    crossings = f"""aggregate({chains}, 0, (crossings, wall) -> IF(
+        wall.box.ymin <= at_y AND at_y < wall.box.ymax AND wall.box.xmin < at_x AND wall.side != 0,
+        crossings + IF(wall.box.xmax < at_x,
+            int((wall.y[0] > at_y) != (element_at(wall.y, -1) > at_y)),
+            size(filter(wall.y, (wall_y, w) -> w > 0 AND {crossed}))),
+        crossings))"""
+    return let("at_x", x, let("at_y", y, f"{crossings} % 2 = 1"))
 
 
 def intersects(a: Sql, b: Sql) -> Sql:
@@ -151,7 +125,20 @@ def _edge_numbers(chain: Sql) -> Sql:
     return f"sequence(1, size({chain}.x) - 1)"
 
 
-def _boundary_sum(chains: Sql, term: Sql) -> Sql:
-    """The sum of ``term`` over edge ``i`` of every ``chain``, signed so that holes subtract."""
-    return f"""aggregate({chains}, 0D, (total, chain) -> total + chain.side
-        * aggregate({_edge_numbers("chain")}, 0D, (partial, i) -> partial + {term}))"""
+def _turns_left(ring: Sql) -> Sql:
+    """Whether a closed ring runs counter-clockwise.
+
+    The turn at its westernmost position tells, unless there is no turn there. Only then is the
+    whole ring summed.
+    """
+    before = f"IF(west = 0, size({ring}.x) - 2, west - 1)"
+    arriving = Edge(*(f"get({ring}.{axis}, {at})" for at in (before, "west") for axis in "xy"))
+    corner = let(
+        "west",
+        f"int(array_position({ring}.x, array_min({ring}.x))) - 1",
+        side_of(arriving, f"get({ring}.x, west + 1)", f"get({ring}.y, west + 1)"),
+    )
+    edge = chain_edge(ring, "i")
+    swept = f"""aggregate({_edge_numbers(ring)}, 0D, (total, i) -> total
+        + (({edge.x0} - {ring}.x[0]) + ({edge.x1} - {ring}.x[0])) * ({edge.y1} - {edge.y0}))"""
+    return let("turn", corner, f"IF(turn = 0, {swept}, turn) >= 0")

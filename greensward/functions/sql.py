@@ -22,8 +22,11 @@ def as_sql(value: float | Sql) -> Sql:
 
 
 def let(name: str, value: Sql, body: Sql) -> Sql:
-    """Evaluate ``value`` once and use it in ``body`` as ``name``, also inside a lambda."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate ``value`` once and use it in ``body`` as ``name``, also inside a lambda.
+
+    SQL has no variables, so this folds over an empty array and does its work in the final step.
+    """
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def clamp(value: Sql, low: Sql = "0D", high: Sql = "1D") -> Sql:

@@ -28,8 +28,11 @@ from greensward.operators.ordering import number_rows
 BLOCK_BITS = 5
 BLOCK_SIZE = 1 << BLOCK_BITS
 
-# A level is broadcast only up to this many rows, each of about 100 bytes; larger ones are shuffled.
-BROADCAST_ROWS = 300_000
+# A level is broadcast only if its counted size stays within this; larger ones are shuffled.
+BROADCAST_BYTES = 32 << 20
+
+# What a row without an outline takes at most, and what an outline takes per chain and position.
+_ROW_BYTES, _CHAIN_BYTES, _POSITION_BYTES = 128, 128, 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class BlockedLayer:
 
     ``shapes`` has the layer's ``scope``, ``key`` and ``carried`` columns, each shape's ``_box``
     and ``_outline``, and its ``_slot`` on the curve. There are ``slots`` shapes in ``scopes``
-    scopes.
+    scopes, and they take ``size`` bytes.
     """
 
     shapes: DataFrame
@@ -47,6 +50,7 @@ class BlockedLayer:
     scope: tuple[str, ...]
     slots: int
     scopes: int
+    size: int
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -71,27 +75,34 @@ class BlockedLayer:
         shape = "_box AS _window", "_outline AS _chains"
         return self.shapes.selectExpr(*self.scope, *self.columns, *shape)
 
+    def whole(self) -> DataFrame:
+        """The shapes as one side of a join."""
+        return _broadcast_if_small(self.shapes, self.size)
+
     def levels(self, members: DataFrame, *summaries: Column) -> list[DataFrame]:
-        """The blocks above ``members``, coarsest first: ``_slot``, ``_box`` and ``summaries``."""
+        """The blocks of every level, coarsest first, and last ``members`` themselves.
+
+        ``members`` has the ``_slot`` and ``_box`` of some of the shapes and a few numbers more.
+        Blocks have the same columns, with those numbers aggregated by ``summaries``.
+        """
+        block = F.expr(f"shiftright(_slot, {BLOCK_BITS}) AS _slot")
+        bounds = F.expr(f"{extent('_box')} AS _box")
         levels, count = [], self.slots
-        while count > BLOCK_SIZE:
-            count = -(-count // BLOCK_SIZE)
-            block = F.expr(f"shiftright(_slot, {BLOCK_BITS}) AS _slot")
-            bounds = F.expr(f"{extent('_box')} AS _box")
+        while True:
+            levels.insert(0, _broadcast_if_small(members, (count + self.scopes) * _ROW_BYTES))
+            if count <= BLOCK_SIZE:
+                return levels
             members = members.groupBy(*self.scope, block).agg(bounds, *summaries)
-            small = count + self.scopes <= BROADCAST_ROWS
-            levels.insert(0, F.broadcast(members) if small else members)
-        return levels
+            count = -(-count // BLOCK_SIZE)
 
     def start(self, searches: DataFrame) -> DataFrame:
-        """Put each search at the top of the levels, in the block that holds everything."""
-        return extend(searches, _slot="explode(array(0L))")
+        """Put each search at the top of the levels, in the ``_block`` that holds everything."""
+        return extend(searches, _block="explode(array(0L))")
 
-    def step_down(self, searches: DataFrame, level: DataFrame) -> DataFrame:
-        """Pair each search with the members of the block that it is in."""
-        members = extend(level, _block=f"shiftright(_slot, {BLOCK_BITS})")
-        inside = searches.withColumnRenamed("_slot", "_block")
-        return inside.join(members, [*self.scope, "_block"]).drop("_block")
+    def members(self, searches: DataFrame, level: DataFrame) -> DataFrame:
+        """Pair each search with the rows of ``level`` that are in its ``_block``."""
+        inside = extend(level, _block=f"shiftright(_slot, {BLOCK_BITS})")
+        return searches.join(inside, [*self.scope, "_block"])
 
     def candidates(self, searches: DataFrame) -> DataFrame:
         """Pair each row of ``searches`` with the shapes whose box meets its ``_window``.
@@ -99,14 +110,16 @@ class BlockedLayer:
         Searches may bring their own outline as ``_chains``. Only the chains at a block's latitudes
         travel on to that block, so a huge shape is not sent whole to all that it covers.
         """
-        in_view = boxes_meet("_window", "_box")
-        searches, levels = self.start(searches), self.levels(self.shapes)
+        in_view, columns = boxes_meet("_window", "_box"), searches.columns
+        needed = f"filter(_chains, chain -> {latitudes_meet('chain.box', '_box')})"
+        trimmed = f"IF(size(_chains) > 2, {needed}, _chains) AS _chains"
+        *levels, _ = self.levels(self.shapes)
+        searches = self.start(searches)
         for level in levels:
-            searches = self.step_down(searches.drop("_box"), level).where(in_view)
-        if levels and "_chains" in searches.columns:
-            needed = f"filter(_chains, chain -> {latitudes_meet('chain.box', '_box')})"
-            searches = searches.withColumn("_chains", F.expr(needed))
-        return self.step_down(searches.drop("_box"), self.shapes).where(in_view)
+            kept = [trimmed if c == "_chains" and level is levels[-1] else c for c in columns]
+            found = self.members(searches, level).where(in_view)
+            searches = found.selectExpr(*kept, "_slot AS _block")
+        return self.members(searches, self.whole()).where(in_view)
 
 
 def block_layer(
@@ -117,15 +130,19 @@ def block_layer(
     ``key`` identifies a shape, and ties go to the lowest. It and the ``carried`` columns are handed
     on to every pair. With ``scope`` columns, a search only sees the shapes that have its values.
     """
-    placed = layer.where("geometry.bbox IS NOT NULL").selectExpr(
-        *scope,
-        *key,
-        *carried,
-        "geometry.bbox AS _box",
-        f"{outline()} AS _outline",
-        f"{hilbert_key('geometry.bbox')} AS _curve",
+    columns = [*scope, *key, *carried]
+    placed = (
+        extend(layer.where("geometry.bbox IS NOT NULL"), _curve=hilbert_key("geometry.bbox"))
+        .orderBy(*scope, "_curve", *key)
+        .selectExpr(*columns, "geometry.bbox AS _box", f"{outline()} AS _outline")
     )
-    numbered, slots = number_rows(placed, [*scope, "_curve", *key], "_slot", first=0)
-    shapes = numbered.drop("_curve")
+    texts = [name for name, kind in placed.dtypes if kind == "string"]
+    row_bytes = f"""{_ROW_BYTES} + octet_length(concat_ws({", ".join(["''", *texts])}))
+        + {_CHAIN_BYTES} * size(_outline) + {_POSITION_BYTES} * size(flatten(_outline.x))"""
+    shapes, slots, size = number_rows(placed, "_slot", first=0, weight=row_bytes)
     scopes = shapes.select(*scope).distinct().count() if scope else 1
-    return BlockedLayer(shapes, tuple(key), tuple(carried), tuple(scope), slots, scopes)
+    return BlockedLayer(shapes, tuple(key), tuple(carried), tuple(scope), slots, scopes, size)
+
+
+def _broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df

@@ -9,29 +9,40 @@ from pyspark.sql import functions as F
 
 from greensward.functions.ellipsoid import (
     ECCENTRICITY_SQUARED,
+    FLATTENING,
+    SEMI_MAJOR_AXIS_M,
     meridian_radius,
     normal_radius,
     reach_box,
 )
 from greensward.functions.geometry import box, boxes_meet
-from greensward.functions.outline import ON_EDGE_DEGREES, chain_edge, edge_meets_box, passes_west
+from greensward.functions.outline import (
+    ON_EDGE_DEGREES,
+    Edge,
+    edge_meets_box,
+    exploded_edge,
+    passes_west,
+)
 from greensward.functions.sql import Sql, clamp, compute_once, extend, number
 
+_BELOW_1 = number(1 - 1e-15)
+
 
 def with_distance_m(
     pairs: DataFrame, start: tuple[Sql, Sql], end: tuple[Sql, Sql], name: str = "distance_m"
 ) -> DataFrame:
     """Add the metres along the ellipsoid between two points, each given as ``(lon, lat)``.
 
-    The straight chord is exact, and it is bent by the curvature of the ground along it. That
-    agrees with the geodesic to a micrometre at 100 km and to a part in ten million at 1,000 km.
+    The closed form used here agrees with the geodesic to a tenth of a millimetre at 100 km, and to
+    a few parts in a million between continents.
     """
     steps = {
         **_in_space("_p", start[1]),
         **_in_space("_q", end[1]),
         **_arc("_p", "_q", f"{end[0]} - {start[0]}", "_metres"),
     }
-    return compute_once(extend(pairs, **steps), name, "_metres").select(*pairs.columns, name)
+    known = f"IF({start[1]} + {end[1]} IS NULL, NULL, _metres)"
+    return compute_once(extend(pairs, **steps), name, known).select(*pairs.columns, name)
 
 
 def shape_distances(pairs: DataFrame, columns: Sequence[str], reach_m: Sql) -> DataFrame:
@@ -42,30 +53,37 @@ def shape_distances(pairs: DataFrame, columns: Sequence[str], reach_m: Sql) -> D
     shape. Edges farther than ``reach_m`` are not measured: a pair that is farther apart than that
     has too great a distance or no row.
     """
-    edge = chain_edge("_chain", "_i")
+    edge = Edge("_x0", "_y0", "_x1", "_y1")
     level = "_chain.box.ymin <= lat AND lat < _chain.box.ymax"
     edges = (
-        extend(pairs, _at=box("lon", "lat", "lon", "lat"), _view=reach_box("_at", reach_m))
-        .transform(extend, **_in_space("_p", "lat"))
+        extend(
+            pairs,
+            _at=box("lon", "lat", "lon", "lat"),
+            _view=reach_box("_at", reach_m),
+            **_in_space("_p", "lat"),
+        )
         .selectExpr("*", "explode(_outline) AS _chain")
         .where(f"{boxes_meet('_chain.box', '_view')} OR ({level})")
         .selectExpr("*", "posexplode(_chain.y) AS (_i, _y)")
-        .where("_i > 0")
-        .transform(extend, _crossed=f"_chain.side != 0 AND {passes_west(edge, 'lon', 'lat')}")
-        .where(f"{edge_meets_box(edge, '_view')} OR _crossed")
+        .transform(
+            extend,
+            **dict(zip(edge, exploded_edge("_chain", "_i"))),
+            _crossed=f"_chain.side != 0 AND {passes_west(edge, 'lon', 'lat')}",
+        )
+        .where(f"_i > 0 AND ({edge_meets_box(edge, '_view')} OR (_y0 > lat) != (_y > lat))")
     )
     measured = extend(
         edges,
-        _east=f"{edge.x0} - lon",
-        _north=f"{edge.y0} - lat",
-        _run=f"{edge.x1} - {edge.x0}",
-        _rise=f"{edge.y1} - {edge.y0}",
+        _east="_x0 - coalesce(lon, 0D)",
+        _north="_y0 - coalesce(lat, 0D)",
+        _run="_x1 - _x0",
+        _rise="_y1 - _y0",
         _flat=_foot("1"),
         _degrees="sqrt(pow(_east + _flat * _run, 2) + pow(_north + _flat * _rise, 2))",
         _guess=_foot("_p_cos * _p_cos"),
-        **_closer("_guess", "_better"),
-        **_closer("_better", "_best"),
-        **_in_space("_q", "lat + _north + _best * _rise"),
+        **_in_space("_g", "_y0 + _guess * _rise"),
+        _best=_closer("_guess", "_g"),
+        **_in_space("_q", "_y0 + _best * _rise"),
         **_arc("_p", "_q", "_east + _best * _run", "_metres"),
     )
     within = f"count_if(_crossed) % 2 = 1 OR min(_degrees) <= {number(ON_EDGE_DEGREES)}"
@@ -81,33 +99,41 @@ def _foot(east_weight: Sql) -> Sql:
     return clamp(f"try_divide({towards}, {east_weight} * _run * _run + _rise * _rise)")
 
 
-def _closer(along: str, name: str) -> dict[str, Sql]:
+def _closer(along: str, at: str) -> Sql:
     """One Gauss-Newton step along the edge towards the point, in the plane of the ground there."""
-    at, turn = f"{along}_at", f"radians(_east + {along} * _run)"
+    turn = f"radians(_east + {along} * _run)"
     east = f"-_p_radius * sin({turn})"
     north = f"{at}_cos * (_p_z - {at}_z) - {at}_sin * (_p_radius * cos({turn}) - {at}_radius)"
-    run, rise = f"radians({at}_radius * _run)", f"radians({meridian_radius(f'{at}_n')} * _rise)"
-    step = f"try_divide(({east}) * {run} + ({north}) * {rise}, pow({run}, 2) + pow({rise}, 2))"
-    return {**_in_space(at, f"lat + _north + {along} * _rise"), name: clamp(f"{along} + {step}")}
+    run, rise = f"({at}_radius * _run)", f"({meridian_radius(f'{at}_n')} * _rise)"
+    step = f"try_divide(({east}) * {run} + ({north}) * {rise}, {run} * {run} + {rise} * {rise})"
+    return clamp(f"{along} + degrees({step})")
 
 
 def _in_space(name: str, lat: Sql) -> dict[str, Sql]:
     """A latitude's distance from the earth's axis (``_radius``) and from the equator (``_z``)."""
     return {
-        f"{name}_sin": f"sin(radians({lat}))",
-        f"{name}_cos": f"cos(radians({lat}))",
-        f"{name}_n": normal_radius(lat),
+        f"{name}_sin": f"coalesce(sin(radians({lat})), 0D)",
+        f"{name}_cos": f"coalesce(cos(radians({lat})), 0D)",
+        f"{name}_n": f"coalesce({normal_radius(f'{name}_sin')}, 0D)",
         f"{name}_radius": f"abs({name}_n * {name}_cos)",
         f"{name}_z": f"{number(1 - ECCENTRICITY_SQUARED)} * {name}_n * {name}_sin",
     }
 
 
 def _arc(p: str, q: str, degrees_east: Sql, name: str) -> dict[str, Sql]:
-    normal = f"(({p}_n + {q}_n) / 2)"
+    """The exact chord between two points, lengthened to the geodesic by Lambert's formula.
+
+    ``_sine`` is of half the angle between them once the ellipsoid is stretched into a sphere.
+    """
+    major, minor = SEMI_MAJOR_AXIS_M, SEMI_MAJOR_AXIS_M * (1 - FLATTENING)
+    flattened = "pow({}_z {} {}_z, 2) * " + number(1 / minor**2)
     return {
-        "_along": f"pow({q}_radius - {p}_radius, 2) + pow({q}_z - {p}_z, 2)",
-        "_around": f"4 * {p}_radius * {q}_radius * pow(sin(radians({degrees_east}) / 2), 2)",
-        "_diameter": f"""IF(_along + _around = 0, 1D,
-            2 * (_along + _around) / (_along / {meridian_radius(normal)} + _around / {normal}))""",
-        name: "_diameter * asin(least(1D, sqrt(_along + _around) / _diameter))",
+        "_level": f"""pow({q}_radius - {p}_radius, 2)
+            + 4 * {p}_radius * {q}_radius * pow(sin(radians({degrees_east}) * 0.5D), 2)""",
+        "_apart": flattened.format(q, "-", p),
+        "_sine": clamp(f"sqrt(_level * {number(1 / major**2)} + _apart) * 0.5D", "1e-30", _BELOW_1),
+        "_stretch": "asin(_sine) / _sine",
+        "_tilt": f"{flattened.format(q, '+', p)} / (1 - _sine * _sine) - _apart / (_sine * _sine)",
+        name: f"""sqrt(_level + _apart * {number(minor**2)}) * _stretch
+            * (1 - {number(FLATTENING / 8)} * _tilt * (1 - sqrt(1 - _sine * _sine) / _stretch))""",
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,26 +16,34 @@ from greensward.runtime import materialize
 _OFFSET_BITS = 33
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[str | Column], name: str, first: int = 1
-) -> tuple[DataFrame, int]:
-    """Number the rows without gaps in the given order; also returns how many there are.
+class Numbered(NamedTuple):
+    """Numbered rows, how many there are, and the sum of their weights."""
 
-    The rows are sorted into ranges and stored, which fixes their order for good. Each range then
-    counts on from the sizes of those before it, one number per partition.
+    rows: DataFrame
+    count: int
+    weight: int
+
+
+def number_rows(ordered: DataFrame, name: str, first: int = 1, weight: Sql = "1") -> Numbered:
+    """Number the rows of a sorted DataFrame without gaps.
+
+    The sorted ranges are stored, which fixes their order for good. Each range then counts on from
+    the sizes of those before it, so only one number per partition is collected.
     """
-    ranged = materialize(df.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()))
+    ranged = materialize(extend(ordered, _row="monotonically_increasing_id()"))
     partition = f"int(shiftright(_row, {_OFFSET_BITS}))"
-    sizes = dict(ranged.groupBy(F.expr(partition)).count().collect())
+    totals = ranged.groupBy(F.expr(partition)).agg(F.count("*"), F.expr(f"sum({weight})")).collect()
+    sizes = {index: size for index, size, _ in totals}
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     starts = f"from_json('{list(accumulate(in_order, initial=first))}', 'array<bigint>')"
     numbers = f"coalesce({starts}[{partition}], 0) + (_row & {(1 << _OFFSET_BITS) - 1})"
-    return extend(ranged, **{name: numbers}).drop("_row"), sum(sizes.values())
+    rows = ranged.selectExpr("* EXCEPT (_row)", f"{numbers} AS `{name}`")
+    return Numbered(rows, sum(sizes.values()), sum(total for *_, total in totals))
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Put a key 1..N in front. The same rows always get the same ids if the order has no ties."""
-    return number_rows(df, order_by, name)[0].select(name, *df.columns)
+    return number_rows(df.orderBy(*order_by), name).rows.select(name, *df.columns)
 
 
 def first_per_key(

@@ -17,8 +17,8 @@ from greensward.functions.geometry import latitudes_meet
 from greensward.functions.outline import (
     ON_EDGE_DEGREES,
     Edge,
-    chain_edge,
     common_span,
+    exploded_edge,
     intersects,
     outline,
     side_of,
@@ -98,22 +98,22 @@ def _candidates(layer: DataFrame, others: BlockedLayer) -> DataFrame:
 
 def _edge_pairs(candidates: DataFrame) -> DataFrame:
     """Edges A and B of each pair that share a latitude, where B is not wholly east of A."""
-    a, b = chain_edge("_a", "_i"), chain_edge("_b", "_j")
     return (
         candidates.selectExpr("*", "explode(_chains) AS _a")
         .where(f"{latitudes_meet('_a.box', '_box')} AND _box.xmin <= _a.box.xmax")
         .selectExpr("*", "explode(_outline) AS _b")
         .where(f"{latitudes_meet('_a.box', '_b.box')} AND _b.box.xmin <= _a.box.xmax")
-        .selectExpr("*", "posexplode(_a.y) AS (_i, _ay1)")
-        .transform(extend, _ax0=a.x0, _ay0=a.y0, _ax1=a.x1)
+        .selectExpr("*", "posexplode(_a.y) AS (_i, _ay)")
+        .transform(extend, **dict(zip(_A, exploded_edge("_a", "_i"))))
         .where(
-            """_i > 0 AND greatest(_ax0, _ax1) >= _b.box.xmin
-            AND greatest(_ay0, _ay1) >= _b.box.ymin AND least(_ay0, _ay1) <= _b.box.ymax"""
+            """_i > 0 AND greatest(_ay0, _ay) >= _b.box.ymin AND least(_ay0, _ay) <= _b.box.ymax
+            AND greatest(_ax0, _ax1) >= _b.box.xmin"""
         )
-        .selectExpr("*", "posexplode(_b.y) AS (_j, _by1)")
-        .transform(extend, _bx0=b.x0, _by0=b.y0, _bx1=b.x1)
+        .selectExpr("*", "posexplode(_b.y) AS (_j, _by)")
+        .transform(extend, **dict(zip(_B, exploded_edge("_b", "_j"))))
         .where(
-            f"""_j > 0 AND {common_span("_ay0", "_ay1", "_by0", "_by1")} >= 0
+            """_j > 0 AND greatest(_by0, _by) >= least(_ay0, _ay1)
+            AND least(_by0, _by) <= greatest(_ay0, _ay1)
             AND least(_bx0, _bx1) <= greatest(_ax0, _ax1)"""
         )
     )
@@ -140,7 +140,7 @@ def _edge_terms(edges: DataFrame) -> DataFrame:
         _a_end=side_of(_B, "_ax1", "_ay1"),
         _a_slope="IF(_ay0 = _ay1, 0D, (_ax1 - _ax0) / (_ay1 - _ay0))",
         _b_slope="IF(_by0 = _by1, 0D, (_bx1 - _bx0) / (_by1 - _by0))",
-        _sign="-_a.side * _b.side * sign(_ay1 - _ay0) * sign(_by1 - _by0)",
+        _sign="IF((_a.side = _b.side) = ((_ay1 > _ay0) = (_by1 > _by0)), -1D, 1D)",
     )
     # Only the latitudes at which A leads count: from _from, for a height of _rise.
     return extend(

@@ -1,14 +1,14 @@
 """Joins from points to the shapes near them.
 
-``points`` has the columns ``lon`` and ``lat``. All its columns are handed on to the result, and
-together they must identify a point. Points without a position find nothing.
+``points`` has the columns ``lon`` and ``lat``. Its other columns must identify a point, and all are
+handed on to the result. Points without a position find nothing.
 """
 
 from __future__ import annotations
 
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.functions.ellipsoid import (
@@ -22,6 +22,7 @@ from greensward.functions.sql import Sql, as_sql, compute_once, extend, number
 from greensward.operators.blocks import BlockedLayer
 from greensward.operators.distance import shape_distances, with_distance_m
 from greensward.operators.ordering import top_per_key
+from greensward.runtime import spread_by
 
 
 class _Measure(NamedTuple):
@@ -80,21 +81,25 @@ def nearest_join(
     does, and ``geodesic`` by metres. Ties go to the shape with the lowest key. Either way,
     ``distance_m`` is the least distance to that shape on the ellipsoid.
     """
-    measure = _MEASURES[rank_by]
+    measure, key = _MEASURES[rank_by], _identity(points)
     contenders = _contenders(_placed(points), shapes, measure, count)
     pairs = shape_distances(
-        contenders.join(shapes.shapes.drop(*shapes.scope), "_slot"),
+        contenders.join(shapes.whole().drop(*shapes.scope), "_slot"),
         [*points.columns, *shapes.columns],
         f"(_reach * {number(measure.metres_per_unit)})",
     )
-    outward = Window.partitionBy(*points.columns).orderBy(measure.column)
-    gap = F.col(measure.column) - F.lag(measure.column).over(outward)
-    stepped = pairs.withColumn("_farther", gap > measure.tie)
-    tied = stepped.withColumn("_ring", F.count_if("_farther").over(outward))
-    ranked = top_per_key(tied, points.columns, ["_ring", *shapes.key], count, "rank")
+    outward = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {measure.column})"
+    gap = f"{measure.column} - lag({measure.column}) {outward}"
+    stepped = extend(pairs, _farther=f"{gap} > {number(measure.tie)}")
+    tied = extend(stepped, _ring=f"count_if(_farther) {outward}")
+    ranked = top_per_key(tied, key, ["_ring", *shapes.key], count, "rank")
     return ranked.select(*points.columns, *shapes.columns, "rank", "distance_m")
 
 
+def _identity(points: DataFrame) -> list[str]:
+    return [name for name in points.columns if name not in ("lon", "lat")]
+
+
 def _placed(points: DataFrame) -> DataFrame:
     return points.where("lon IS NOT NULL AND lat IS NOT NULL")
 
@@ -122,22 +127,22 @@ def _contenders(
         summaries, [*shapes.scope, "_x", "_y", "_print"], shapes.key, count, "_copy"
     ).select(*shapes.scope, "_slot", "_box", "_x", "_y")
     anchor = [F.expr(f"min_by({axis}, _slot) AS {axis}") for axis in ("_x", "_y")]
-    seen = Window.partitionBy(*points.columns)
+    seen = f"PARTITION BY {', '.join(_identity(points))}"
     if count == 1:
-        sure = F.min("_sure").over(seen)
+        sure = f"min({measure.to_anchor}) OVER ({seen})"
     else:
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        sure = F.nth_value("_sure", count).over(seen.orderBy("_sure").rowsBetween(*everything))
-    tightened = F.least("_reach", sure + 2 * measure.tie)
-
-    searches = extend(shapes.start(points), _reach="double('inf')")
-    for level in [*shapes.levels(members, *anchor), members]:
+        sure = f"""nth_value({measure.to_anchor}, {count}) OVER ({seen} ORDER BY {measure.to_anchor}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    tightened = f"least(_reach, {sure} + {number(2 * measure.tie)}) AS _reach"
+
+    # Grouping by point first lets all levels that are broadcast run without another shuffle.
+    grouped = spread_by(points, _identity(points))
+    searches = extend(shapes.start(grouped), _reach="double('inf')")
+    for level in shapes.levels(members, *anchor):
         searches = (
-            shapes.step_down(searches, level)
-            .transform(extend, _gap=measure.to_box, _sure=measure.to_anchor)
-            .where("_gap <= _reach")
-            .withColumn("_reach", tightened)
+            shapes.members(searches, level)
+            .where(f"{measure.to_box} <= _reach")
+            .selectExpr(*points.columns, "_slot AS _block", f"{measure.to_box} AS _gap", tightened)
             .where("_gap <= _reach")
-            .select(*points.columns, "_slot", "_reach")
         )
-    return searches
+    return searches.withColumnRenamed("_block", "_slot")

@@ -17,9 +17,10 @@ from greensward.functions.ellipsoid import (
     reach_box,
 )
 from greensward.functions.geometry import box, latitudes_meet
-from greensward.functions.outline import chain_edge, outline, planar_area
+from greensward.functions.outline import chain_edge, outline
 from greensward.functions.sql import Sql, clamp, compute_once, extend, number, summarize
 from greensward.operators.blocks import BlockedLayer
+from greensward.operators.shapes import with_measures
 from greensward.runtime import materialize
 
 SAMPLES_PER_TRANSECT = 64
@@ -65,15 +66,15 @@ def _strips(zones: DataFrame, key: str, metres: float) -> DataFrame:
     """Per zone and strip: a map from each parallel to its scale and transects."""
     height = "(geometry.bbox.ymax - geometry.bbox.ymin)"
     box_area = f"{height} * (geometry.bbox.xmax - geometry.bbox.xmin)"
-    wanted = f"""greatest({LEAST_PARALLELS} * try_divide({box_area}, {planar_area("chains")}),
+    wanted = f"""greatest({LEAST_PARALLELS} * try_divide({box_area}, square_degrees),
         {height} * {number(4 * SHORTEST_DEGREE_M / metres)})"""
     framed = (
-        compute_once(zones.select(key, "geometry"), "chains", outline())
+        with_measures(zones, "square_degrees")
         .transform(compute_once, "spacing", f"{height} / ceil(least({wanted}, {MOST_PARALLELS}))")
-        .selectExpr(key, "chains", "spacing", "geometry.bbox.ymin + spacing / 2 AS base")
+        .selectExpr(key, "geometry", "spacing", "geometry.bbox.ymin + spacing / 2 AS base")
     )
     crossings = (
-        _edges(framed.selectExpr("*", "explode(chains) AS chain"))
+        _edges(framed.selectExpr("*", f"explode({outline()}) AS chain"))
         .transform(_on_parallels, "least(y0, y1)", "greatest(y0, y1)")
         .where("(y0 > lat) != (y1 > lat)")
         .transform(extend, x="x0 + (lat - y0) * (x1 - x0) / (y1 - y0)")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greensward.functions.geojson import format_geometry, parse_geometry
 from greensward.functions.geometry import LON_LAT, PARTS_TYPE, is_polygon, make_geometry
-from greensward.functions.outline import area_sqm, centroid, outline
-from greensward.functions.sql import Sql, compute_once, extend, let
+from greensward.functions.sql import Sql, compute_once, extend
 from greensward.kernels import wkb
 from greensward.kernels.defects import polygon_defects
+from greensward.kernels.measures import MEASURES_TYPE, polygon_measures
 
 VALIDITY_COLUMNS = ("geometry_status", "invalid_reason")
 
+_POLYGON_PARTS = f"IF({is_polygon()} AND geometry.bbox IS NOT NULL, geometry.parts, NULL)"
+
 
 def with_geometry(df: DataFrame, text: Sql = "geometry", srid: Sql | int = LON_LAT) -> DataFrame:
     """Turn GeoJSON text into the ``geometry`` column; unreadable text becomes null."""
@@ -58,19 +60,7 @@ def with_validity(layer: DataFrame) -> DataFrame:
     of the simple-features standard. A layer that was judged before keeps its verdicts, so a shape
     can be judged as it was drawn and still be recognised after a change of coordinate system.
     """
-    if "geometry_status" in layer.columns:
-        return layer
-    judged = F.expr(f"IF({is_polygon()} AND geometry.bbox IS NOT NULL, geometry.parts, NULL)")
-    defect = F.arrow_udf(polygon_defects, "string")(judged)
-    return extend(
-        layer.withColumn("invalid_reason", F.explode(F.array(defect))),
-        geometry_status=f"""CASE
-            WHEN geometry IS NULL THEN 'missing'
-            WHEN NOT {is_polygon()} THEN 'not_polygon'
-            WHEN geometry.bbox IS NULL THEN 'empty'
-            WHEN invalid_reason IS NULL THEN 'valid'
-            ELSE 'invalid' END""",
-    )
+    return layer if "geometry_status" in layer.columns else _inspect(layer)
 
 
 def keep_valid(layer: DataFrame) -> DataFrame:
@@ -78,17 +68,35 @@ def keep_valid(layer: DataFrame) -> DataFrame:
     return with_validity(layer).where("geometry_status = 'valid'")
 
 
+def with_measures(layer: DataFrame, *measures: str) -> DataFrame:
+    """Add some of ``lon``, ``lat``, ``area_sqm`` and ``square_degrees``; null for bad shapes."""
+    figures = F.arrow_udf(polygon_measures, MEASURES_TYPE)(F.expr(_POLYGON_PARTS))
+    inspected = _inspect(layer.drop(*measures), figures.alias("_measures"))
+    known = {name: f"IF(geometry_status = 'valid', _measures.{name}, NULL)" for name in measures}
+    return extend(inspected, **known).drop("_measures")
+
+
 def with_centroid(layer: DataFrame) -> DataFrame:
-    """Add ``lon`` and ``lat``: the centre of area of valid polygons, null for other shapes."""
-    judged = with_validity(layer.drop("lon", "lat"))
-    centred = compute_once(judged, "_centre", _if_valid(centroid("chains")))
-    return extend(centred, lon="_centre.lon", lat="_centre.lat").drop("_centre")
+    """Add ``lon`` and ``lat``: the centre of area, treating degrees as a plane."""
+    return with_measures(layer, "lon", "lat")
 
 
 def with_area_sqm(layer: DataFrame) -> DataFrame:
-    """Add ``area_sqm``: the area of valid polygons on the ellipsoid, null for other shapes."""
-    return compute_once(with_validity(layer), "area_sqm", _if_valid(area_sqm("chains")))
+    """Add ``area_sqm``: the area on the ellipsoid, with edges straight in degrees."""
+    return with_measures(layer, "area_sqm")
 
 
-def _if_valid(measure: Sql) -> Sql:
-    return f"IF(geometry_status = 'valid', {let('chains', outline(), measure)}, NULL)"
+def _inspect(layer: DataFrame, *findings: Column) -> DataFrame:
+    """Add ``findings`` and, if it is missing, the validity, all in one trip to Python."""
+    if "geometry_status" in layer.columns:
+        return layer.select("*", F.inline(F.array(F.struct(*findings))))
+    defect = F.arrow_udf(polygon_defects, "string")(F.expr(_POLYGON_PARTS)).alias("invalid_reason")
+    return extend(
+        layer.select("*", F.inline(F.array(F.struct(defect, *findings)))),
+        geometry_status=f"""CASE
+            WHEN geometry IS NULL THEN 'missing'
+            WHEN NOT {is_polygon()} THEN 'not_polygon'
+            WHEN geometry.bbox IS NULL THEN 'empty'
+            WHEN invalid_reason IS NULL THEN 'valid'
+            ELSE 'invalid' END""",
+    )

@@ -76,13 +76,17 @@ def measure_zones(zones: DataFrame, parks: BlockedLayer) -> DataFrame:
     of ``parks``, each with ``nearest_`` in front.
     """
     valid, key = keep_valid(zones), ["geoid", *parks.scope]
-    overlaps = overlay_areas(valid.select(*key, "geometry"), parks.keys_only())
-    nearest = nearest_join(valid.select(*key, "lon", "lat"), parks).selectExpr(
-        "geoid",
-        *(f"{name} AS nearest_{name}" for name in parks.columns),
-        f"distance_m AS {PROXIMITY}",
-    )
-    return assemble_metrics(zones, coverage_by_zone(overlaps), nearest)
+
+    def coverage() -> DataFrame:
+        overlaps = overlay_areas(valid.select(*key, "geometry"), parks.keys_only())
+        return materialize(coverage_by_zone(overlaps))
+
+    def nearest() -> DataFrame:
+        found = nearest_join(valid.select(*key, "lon", "lat"), parks)
+        names = (f"{name} AS nearest_{name}" for name in parks.columns)
+        return materialize(found.selectExpr("geoid", *names, f"distance_m AS {PROXIMITY}"))
+
+    return assemble_metrics(zones, *concurrently(zones.sparkSession, coverage, nearest))
 
 
 def coverage_by_zone(overlaps: DataFrame) -> DataFrame:

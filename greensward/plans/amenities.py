@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from greensward.errors import Split
 from greensward.functions.geometry import boxes_meet, latitudes_meet
-from greensward.functions.outline import intersects, outline
+from greensward.functions.outline import encloses, intersects, outline
 from greensward.functions.sql import compute_once, let
 from greensward.operators.columns import rename_columns
 from greensward.operators.crs import ACCEPTED, REJECTED, ensure_crs, with_crs_outcome
@@ -53,9 +53,12 @@ def within_own_place(features: DataFrame, boundaries: DataFrame) -> DataFrame:
     placed = features.join(
         places.selectExpr("place_id", "geometry.bbox AS _bounds", "_border"), "place_id"
     )
+    corner = (f"get(get(flatten(geometry.parts), 0).{axis}, 0)" for axis in "xy")
     level = f"filter(_border, chain -> {latitudes_meet('chain.box', 'geometry.bbox')})"
-    inside = let("own", outline(), let("border", level, intersects("own", "border")))
-    tested = f"IF({boxes_meet('geometry.bbox', '_bounds')}, {inside}, false)"
+    meets = let("own", outline(), let("border", level, intersects("own", "border")))
+    # Nearly every feature is settled by its first position alone.
+    tested = f"""IF({boxes_meet("geometry.bbox", "_bounds")},
+        {encloses("_border", *corner)} OR {meets}, false)"""
     return placed.where(tested).select(*features.columns)
 
 

@@ -24,10 +24,10 @@ class Thresholds(NamedTuple):
     study area.
     """
 
-    low_sqm_per_capita: float | str = 23
-    high_sqm_per_capita: float | str = 111
-    near_distance_m: float | str = 107
-    far_distance_m: float | str = 457
+    low_sqm_per_capita: float | str = 23.0
+    high_sqm_per_capita: float | str = 111.0
+    near_distance_m: float | str = 107.0
+    far_distance_m: float | str = 457.0
 
 
 class TableNames(NamedTuple):

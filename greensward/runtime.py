@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BYTES_WORTH_A_TASK = 200_000
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -67,10 +69,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits. Large scans pass through untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan with few splits among more cores. Large scans pass through untouched."""
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(wanted) if 1 < wanted and scan.rdd.getNumPartitions() < wanted else scan
+
+
+def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle by ``columns`` ahead of work that is heavy for the few bytes that go into it.
+
+    Left to itself, Spark would merge such small partitions and leave most cores idle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    return df.repartition(partitions, *columns)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

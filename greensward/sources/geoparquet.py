@@ -30,6 +30,7 @@ from greensward.sources.projjson import PROJJSON
 from greensward.sources.snapshots import current_files, publish
 
 ROW_GROUP_BYTES = 64 << 20
+_PART = "part-{:05d}.zstd.parquet"
 
 
 class GeoMetadata(NamedTuple):
@@ -56,8 +57,10 @@ def write_geoparquet(
     def write(folder: str) -> None:
         target = Location(spark, folder)
         target.make_folder()
-        written = encoded.mapInArrow(partial(_write_part, target.uri, schema), "rows long")
-        written.write.format("noop").mode("append").save()
+        written = encoded.mapInArrow(partial(_write_part, target.uri, schema), "part long")
+        if not written.count():
+            files, root = _file_system(target.uri)
+            pq.write_table(schema.empty_table(), f"{root}/{_PART.format(0)}", filesystem=files)
 
     return publish(spark, path, write)
 
@@ -74,7 +77,7 @@ def read_geo_metadata(spark: SparkSession, path: str) -> GeoMetadata:
     footers = files.mapInArrow(_read_footers, "column string, encoding string, crs string")
     declared = footers.distinct().take(2)
     if len(declared) != 1:
-        raise DataError(f"The files of {path} do not declare one geometry column: {declared}")
+        raise DataError(f"The files of {path} do not agree on their geometry: {declared}")
     column, encoding, crs = declared[0]
     if encoding != "WKB":
         raise DataError(f"{path} is not GeoParquet with WKB geometry")
@@ -99,16 +102,15 @@ def _write_part(
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition. Retries of a task use the same final name, so none is doubled."""
     task, first = TaskContext.get(), next(batches, None)
-    if first is None and task.partitionId() > 0:
+    if first is None:
         return
     files, root = _file_system(folder)
-    draft, rows = f"{root}/_attempt-{task.taskAttemptId()}", 0
+    draft = f"{root}/_attempt-{task.taskAttemptId()}"
     with pq.ParquetWriter(draft, schema, filesystem=files, compression="zstd") as writer:
-        for group in gathered(chain([] if first is None else [first], batches), ROW_GROUP_BYTES):
+        for group in gathered(chain([first], batches), ROW_GROUP_BYTES):
             writer.write_table(group.cast(schema))
-            rows += group.num_rows
-    files.move(draft, f"{root}/part-{task.partitionId():05d}.zstd.parquet")
-    yield pa.record_batch({"rows": [rows]})
+    files.move(draft, f"{root}/{_PART.format(task.partitionId())}")
+    yield pa.record_batch({"part": [task.partitionId()]})
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

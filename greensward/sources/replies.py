@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from greensward.errors import Split
+from greensward.functions.geojson import declared_kind
 from greensward.functions.numbers import decimal_number, whole_number
 from greensward.functions.sql import compute_once, extend, parse_json, summarize
 from greensward.operators.shapes import with_geometry
@@ -113,7 +114,7 @@ def read_place_boundaries(replies: DataFrame) -> DataFrame:
     candidates = f"""transform({parse_json("body", "array<string>")}, (text, i) ->
         named_struct('number', i + 1, 'fields', from_json(text, '{schema}')))"""
     best = f"""get(filter({candidates}, candidate ->
-        get_json_object(candidate.fields.geojson, '$.type') IN ('Polygon', 'MultiPolygon')), 0)"""
+        {declared_kind("candidate.fields.geojson")} IN ('Polygon', 'MultiPolygon')), 0)"""
     edges = "from_json(_best.fields.boundingbox, 'array<string>')"
     described = extend(
         compute_once(replies, "_best", best).drop("body"),

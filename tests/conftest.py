@@ -40,3 +40,23 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def jts(spark) -> Jts:
     return Jts(spark)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes a session setting for the length of one test."""
+    original = {}
+
+    def change(name: str, value) -> None:
+        original.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps small data spread over partitions, as large data would be."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,6 +15,16 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def column(df: DataFrame, name: str) -> list:
+    return [row[0] for row in df.select(name).collect()]
+
+
+def explained(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
 def by_key(rows: Iterable[dict], *key: str) -> dict:
     return {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in rows}
 

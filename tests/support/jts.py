@@ -28,6 +28,11 @@ class Jts:
         closed = all(len(ring) >= 4 and ring[0][:2] == ring[-1][:2] for ring in rings)
         return all(polygons) and closed and self.shape(geometry).isValid()
 
+    def contact(self, a, b) -> str:
+        """How two polygons that intersect meet."""
+        matrix = a.relate(b).toString()
+        return "overlap" if matrix[0] == "2" else "edge" if matrix[4] == "1" else "corner"
+
     def intersection(self, a, b):
         return self._overlay.overlay(a, b, 1)
 

@@ -313,15 +313,16 @@ class Model:
 
     @cached_property
     def adjacency(self) -> list[dict]:
-        pairs = []
-        for zone in self.zones:
-            for other in self.zones.meeting(zone):
-                matrix = zone["shape"].relate(other["shape"]).toString()
-                contact = "overlap" if matrix[0] == "2" else "edge" if matrix[4] == "1" else "corner"
-                pair = {"geoid": zone["geoid"], "neighbor_geoid": other["geoid"]}
-                if other is not zone:
-                    pairs.append({**pair, "contact": contact})
-        return pairs
+        return [
+            {
+                "geoid": zone["geoid"],
+                "neighbor_geoid": other["geoid"],
+                "contact": self.jts.contact(zone["shape"], other["shape"]),
+            }
+            for zone in self.zones
+            for other in self.zones.meeting(zone)
+            if other is not zone
+        ]
 
 
 def lowest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:

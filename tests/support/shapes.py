@@ -32,6 +32,25 @@ def multipolygon(*polygons: list) -> dict:
     return {"type": "MultiPolygon", "coordinates": list(polygons)}
 
 
+EVERY_KIND = [
+    {"type": "Point", "coordinates": [-89.12345678901234, 1e-7]},
+    {"type": "MultiPoint", "coordinates": [[1, 2], [3, 4]]},
+    {"type": "LineString", "coordinates": [[1, 2], [3, 4], [3, 4]]},
+    {"type": "MultiLineString", "coordinates": [[[1, 2], [3, 4]], [[5, 6], [7, 8]]]},
+    polygon(square(0, 0, 6, 6), square(1, 1, 2, 2)),
+    polygon(square(0, 0, 6, 6)[:-1]),
+    multipolygon([square(0, 0, 6, 6), square(1, 1, 2, 2)], [square(7, 7, 8, 8)]),
+    multipolygon([square(0, 0, 1, 1)]),
+    {
+        "type": "GeometryCollection",
+        "geometries": [{"type": "Point", "coordinates": [1, 2]}, polygon(square(0, 0, 1, 1))],
+    },
+    {"type": "GeometryCollection", "geometries": []},
+    *({"type": k, "coordinates": []} for k in ("Point", "LineString", "Polygon", "MultiPolygon")),
+    None,
+]
+
+
 def on_earth(geometry: dict) -> dict:
     """A shape drawn on graph paper, placed at 43 degrees north with squares of about 100 metres.
 
