@@ -26,6 +26,9 @@ WEB_MERCATOR = 3857
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 BOX_TYPE = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 PARTS_TYPE = "array<array<struct<x:array<double>,y:array<double>>>>"
+GEOMETRY_TYPE = (
+    f"struct<kind:string,parts:{PARTS_TYPE},part_kinds:array<string>,bbox:{BOX_TYPE},srid:int>"
+)
 
 
 def box(xmin: Sql, ymin: Sql, xmax: Sql, ymax: Sql) -> Sql:
@@ -62,11 +65,10 @@ def make_geometry(kind: Sql, parts: Sql, srid: Sql | int, part_kinds: Sql = "NUL
     fields = f"""named_struct(
         'kind', {kind},
         'parts', {parts},
-        'part_kinds', IF({is_collection}, CAST({part_kinds} AS array<string>), NULL),
+        'part_kinds', IF({is_collection}, {part_kinds}, NULL),
         'bbox', IF({is_collection}, NULL, {let("paths", f"flatten({parts})", boxed)}),
-        'srid', CAST({srid} AS int))"""
-    # A bound value is nullable throughout, so all geometries have exactly the same type.
-    return let("made", fields, "made")
+        'srid', {srid})"""
+    return f"CAST({fields} AS {GEOMETRY_TYPE})"
 
 
 def make_polygon(parts: Sql) -> Sql:
@@ -83,12 +85,8 @@ def make_line(xs: Sql, ys: Sql) -> Sql:
 
 def make_point(lon: Sql, lat: Sql) -> Sql:
     """A Point in degrees."""
-    return f"""named_struct(
-        'kind', 'Point',
-        'parts', array(array(named_struct('x', array({lon}), 'y', array({lat})))),
-        'part_kinds', CAST(NULL AS array<string>),
-        'bbox', {box(lon, lat, lon, lat)},
-        'srid', {LON_LAT})"""
+    parts = f"array(array(named_struct('x', array({lon}), 'y', array({lat}))))"
+    return make_geometry("'Point'", parts, LON_LAT)
 
 
 def is_polygon(geometry: Sql = "geometry") -> Sql:

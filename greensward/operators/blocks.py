@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from greensward.functions.curve import hilbert_key
 from greensward.functions.geometry import boxes_meet, extent, latitudes_meet
 from greensward.functions.outline import outline
-from greensward.functions.sql import extend
+from greensward.functions.sql import Sql, extend
 from greensward.operators.ordering import number_rows
 
 BLOCK_BITS = 5
@@ -104,11 +104,12 @@ class BlockedLayer:
         inside = extend(level, _block=f"shiftright(_slot, {BLOCK_BITS})")
         return searches.join(inside, [*self.scope, "_block"])
 
-    def candidates(self, searches: DataFrame) -> DataFrame:
+    def candidates(self, searches: DataFrame, condition: Sql = "true") -> DataFrame:
         """Pair each row of ``searches`` with the shapes whose box meets its ``_window``.
 
         Searches may bring their own outline as ``_chains``. Only the chains at a block's latitudes
-        travel on to that block, so a huge shape is not sent whole to all that it covers.
+        travel on to that block, so a huge shape is not sent whole to all that it covers. A costly
+        ``condition`` belongs here, because Spark may run a later filter ahead of the box test.
         """
         in_view, columns = boxes_meet("_window", "_box"), searches.columns
         needed = f"filter(_chains, chain -> {latitudes_meet('chain.box', '_box')})"
@@ -119,7 +120,7 @@ class BlockedLayer:
             kept = [trimmed if c == "_chains" and level is levels[-1] else c for c in columns]
             found = self.members(searches, level).where(in_view)
             searches = found.selectExpr(*kept, "_slot AS _block")
-        return self.members(searches, self.whole()).where(in_view)
+        return self.members(searches, self.whole()).where(f"IF({in_view}, {condition}, false)")
 
 
 def block_layer(

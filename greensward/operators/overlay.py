@@ -33,13 +33,12 @@ _A = Edge("_ax0", "_ay0", "_ax1", "_ay1")
 _B = Edge("_bx0", "_by0", "_bx1", "_by1")
 
 
-def intersects_join(layer: DataFrame, others: BlockedLayer, condition: Sql = "true") -> DataFrame:
+def intersects_join(layer: DataFrame, others: BlockedLayer) -> DataFrame:
     """One row for each pair of shapes, of any kind, that share at least one point.
 
     The result has the columns of ``layer`` without its geometry, then those of ``others``.
-    ``condition`` discards pairs before their shapes are compared.
     """
-    pairs = _candidates(layer, others).where(condition).where(intersects("_chains", "_outline"))
+    pairs = _candidates(layer, others, intersects("_chains", "_outline"))
     return pairs.select(*_pair_columns(layer, others))
 
 
@@ -49,9 +48,10 @@ def relate_join(layer: DataFrame, others: BlockedLayer, condition: Sql = "true")
     ``contact`` is ``overlap`` if the interiors meet, else ``edge`` if the shapes share a stretch
     of border, else ``corner``. ``shared_sqm`` is the area of the overlap on the ellipsoid, and
     exactly 0 for shapes that only touch. The columns of ``layer`` must identify its rows.
+    ``condition`` discards pairs before their shapes are compared.
     """
     columns = _pair_columns(layer, others)
-    terms = _edge_terms(_edge_pairs(_candidates(layer, others).where(condition)))
+    terms = _edge_terms(_edge_pairs(_candidates(layer, others, condition)))
     sums = terms.groupBy(*columns).agg(
         *(F.sum(name).alias(name) for name in ("_sqm", "_planar", "_noise")),
         F.max("_meeting").alias("_meeting"),
@@ -90,10 +90,10 @@ def _pair_columns(layer: DataFrame, others: BlockedLayer) -> list[str]:
     return [*own, *others.columns]
 
 
-def _candidates(layer: DataFrame, others: BlockedLayer) -> DataFrame:
+def _candidates(layer: DataFrame, others: BlockedLayer, condition: Sql) -> DataFrame:
     if "geometry" in layer.columns:
         layer = extend(layer, _window="geometry.bbox", _chains=outline()).drop("geometry")
-    return others.candidates(layer)
+    return others.candidates(layer, condition)
 
 
 def _edge_pairs(candidates: DataFrame) -> DataFrame:

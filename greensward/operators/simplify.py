@@ -133,5 +133,5 @@ def _refused(offers: DataFrame) -> DataFrame:
             AND NOT array_contains(sliver, p)
             AND (size(filter({edges}, k -> {passes_west(edge, "p.x", "p.y")})) % 2 = 1
                 OR exists({edges}, k -> {touched}))))"""
-    blocked = block_layer(lines, ["other_id"]).candidates(slivers.drop("arc")).where(intrudes)
+    blocked = block_layer(lines, ["other_id"]).candidates(slivers.drop("arc"), intrudes)
     return summarize(blocked, ["arc_id"], refused="collect_set(span)")
