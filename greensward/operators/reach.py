@@ -16,12 +16,12 @@ from greensward.functions.ellipsoid import (
     metres_per_degree_north,
     reach_box,
 )
-from greensward.functions.geometry import box, latitudes_meet
-from greensward.functions.outline import chain_edge, outline
+from greensward.functions.geometry import box, latitudes_meet, make_polygon
+from greensward.functions.outline import exploded_edge, outline
 from greensward.functions.sql import Sql, clamp, compute_once, extend, number, summarize
 from greensward.operators.blocks import BlockedLayer
 from greensward.operators.shapes import with_measures
-from greensward.runtime import materialize
+from greensward.runtime import materialize, spread_by
 
 SAMPLES_PER_TRANSECT = 64
 
@@ -44,71 +44,73 @@ def share_within_reach(
     strips = materialize(_strips(zones, key, metres))
     searches = compute_once(strips, "_window", reach_box("strip_box", number(metres)))
     runs = _reached_runs(_edges_by_parallel(shapes.candidates(searches), metres), metres)
-    transect = [key, "parallel", "transect_no", "length"]
-    # A shape narrower than twice the distance is wholly in reach of its own edges.
-    narrow = "least((_box.xmax - _box.xmin) * east_m, (_box.ymax - _box.ymin) * north_m)"
+    transect = ["strip_id", "parallel", "transect_no", "weight"]
     by_shape = summarize(
-        extend(runs, wide_shape=f"IF({narrow} > {number(1.9 * metres)}, _slot, -1)"),
-        [*transect, "wide_shape"],
-        bits="bit_or(near_bits) | IF(wide_shape < 0, 0, bit_xor(east_bits))",
+        runs, [*transect, "wide_shape"], bits="bit_or(near_bits) | bit_xor(east_bits)"
     )
     covered = summarize(
         summarize(by_shape, transect, reached="bit_count(bit_or(bits))"),
-        [key],
-        covered=f"sum(reached * length) / {SAMPLES_PER_TRANSECT}",
+        ["strip_id"],
+        covered="sum(reached * weight)",
     )
-    whole = summarize(strips, [key], whole="sum(strip_length)")
-    share = clamp("try_divide(covered, whole)")
-    return whole.join(covered, key, "left").selectExpr(key, f"{share} AS covered_share")
+    share = f"try_divide(sum(covered), {SAMPLES_PER_TRANSECT} * sum(strip_weight))"
+    return summarize(strips.join(covered, "strip_id", "left"), [key], covered_share=clamp(share))
 
 
 def _strips(zones: DataFrame, key: str, metres: float) -> DataFrame:
-    """Per zone and strip: a map from each parallel to its scale and transects."""
+    """Per polygon of a zone and strip: its ``lines``, the scale and transects of each parallel."""
+    pieces = zones.selectExpr(key, "posexplode(geometry.parts) AS (part_no, rings)")
+    polygons = extend(
+        compute_once(pieces, "geometry", make_polygon("array(rings)")), geometry_status="'valid'"
+    )
     height = "(geometry.bbox.ymax - geometry.bbox.ymin)"
     box_area = f"{height} * (geometry.bbox.xmax - geometry.bbox.xmin)"
     wanted = f"""greatest({LEAST_PARALLELS} * try_divide({box_area}, square_degrees),
         {height} * {number(4 * SHORTEST_DEGREE_M / metres)})"""
-    framed = (
-        with_measures(zones, "square_degrees")
-        .transform(compute_once, "spacing", f"{height} / ceil(least({wanted}, {MOST_PARALLELS}))")
-        .selectExpr(key, "geometry", "spacing", "geometry.bbox.ymin + spacing / 2 AS base")
+    framed = extend(
+        with_measures(polygons, "square_degrees"),
+        spacing=f"{height} / ceil(least({wanted}, {MOST_PARALLELS}))",
+        base="geometry.bbox.ymin + spacing / 2",
     )
     crossings = (
         _edges(framed.selectExpr("*", f"explode({outline()}) AS chain"))
         .transform(_on_parallels, "least(y0, y1)", "greatest(y0, y1)")
         .where("(y0 > lat) != (y1 > lat)")
         .transform(extend, x="x0 + (lat - y0) * (x1 - x0) / (y1 - y0)")
+        .transform(extend, strip=f"parallel div {_STRIP_PARALLELS}")
     )
-    frame = [key, "base", "spacing"]
+    frame = [key, "part_no", "strip", "base", "spacing"]
     lines = summarize(
-        crossings.select(*frame, "parallel", "lat", "x").repartition(key),
+        spread_by(crossings.select(*frame, "parallel", "lat", "x"), [key, "part_no", "strip"]),
         [*frame, "parallel", "lat"],
         xs="sort_array(collect_list(x))",
     )
-    # Lengths are whole micrometres so that their sums do not depend on the order of rows.
+    # Weights are whole square centimetres so that their sums do not depend on the order of rows.
     transects = """transform(sequence(0, size(xs) - 2, 2), i -> named_struct(
         'west', xs[i],
         'width', xs[i + 1] - xs[i],
-        'length', ceil((xs[i + 1] - xs[i]) * east_m * 1e6)))"""
-    return summarize(
-        extend(
-            lines,
-            east_m=metres_per_degree_east("lat"),
-            north_m=metres_per_degree_north("lat"),
-            stagger=_STAGGER,
-            transects=transects,
-            strip=f"parallel div {_STRIP_PARALLELS}",
-        ),
-        [*frame, "strip"],
-        lines="map_from_entries(collect_list((parallel, (east_m, north_m, stagger, transects))))",
+        'weight', ceil((xs[i + 1] - xs[i]) * east_m * spacing * north_m * 1e4)))"""
+    scaled = extend(
+        lines,
+        east_m=metres_per_degree_east("lat"),
+        north_m=metres_per_degree_north("lat"),
+        stagger=_STAGGER,
+        transects=transects,
+    )
+    strips = summarize(
+        scaled,
+        frame,
+        lines="sort_array(collect_list((parallel, east_m, north_m, stagger, transects)))",
+        first_parallel="min(parallel)",
         strip_box=box("min(xs[0])", "min(lat)", "max(array_max(xs))", "max(lat)"),
-        strip_length="sum(aggregate(transects.length, 0L, (total, length) -> total + length))",
+        strip_weight="sum(aggregate(transects.weight, 0L, (total, weight) -> total + weight))",
     )
+    return extend(strips, strip_id="monotonically_increasing_id()")
 
 
 def _edges(chains: DataFrame) -> DataFrame:
     numbered = chains.selectExpr("*", "explode(sequence(1, size(chain.x) - 1)) AS i")
-    return extend(numbered, **chain_edge("chain", "i")._asdict())
+    return extend(numbered, **exploded_edge("chain", "i")._asdict())
 
 
 def _on_parallels(df: DataFrame, south: Sql, north: Sql) -> DataFrame:
@@ -123,15 +125,20 @@ def _edges_by_parallel(pairs: DataFrame, metres: float) -> DataFrame:
     rise = number(metres / SHORTEST_DEGREE_M)
     south = f"greatest(least(y0, y1) - {rise}, strip_box.ymin)"
     north = f"least(greatest(y0, y1) + {rise}, strip_box.ymax)"
-    chains = pairs.selectExpr("*", "explode(_outline) AS chain").where(
-        f"{latitudes_meet('chain.box', '_window')} AND chain.box.xmin <= _window.xmax"
+    # A shape narrower than twice the distance is wholly in reach of its own edges.
+    narrow = """least((_box.xmax - _box.xmin) * lines[0].east_m,
+        (_box.ymax - _box.ymin) * lines[0].north_m)"""
+    chains = (
+        extend(pairs, wide_shape=f"IF({narrow} > {number(1.9 * metres)}, _slot, -1)")
+        .selectExpr("*", "explode(_outline) AS chain")
+        .where(f"{latitudes_meet('chain.box', '_window')} AND chain.box.xmin <= _window.xmax")
     )
     return (
         _edges(chains)
-        .where(f"{south} <= {north}")
+        .where(f"{south} <= {north} AND (wide_shape >= 0 OR greatest(x0, x1) >= _window.xmin)")
         .transform(_on_parallels, south, north)
-        .selectExpr("*", "inline(array(try_element_at(lines, parallel)))")
-        .selectExpr("*", "posexplode(transects) AS (transect_no, transect)")
+        .transform(extend, line="get(lines, int(parallel - first_parallel))")
+        .selectExpr("*", "posexplode(line.transects) AS (transect_no, transect)")
         .where("transect.width > 0")
     )
 
@@ -152,7 +159,8 @@ def _reached_runs(edges: DataFrame, metres: float) -> DataFrame:
     # farthest from the point where a perpendicular of the full distance just meets the parallel.
     return extend(
         edges,
-        length="transect.length",
+        weight="transect.weight",
+        **{name: f"line.{name}" for name in ("east_m", "north_m", "stagger")},
         step_m=f"transect.width * east_m / {SAMPLES_PER_TRANSECT}",
         u="(x0 - transect.west) * east_m",
         v="(y0 - lat) * north_m",
@@ -163,7 +171,8 @@ def _reached_runs(edges: DataFrame, metres: float) -> DataFrame:
         to_east=clamp("IF(dv = 0, sign(du), (square - v) / dv)"),
         west_end=farthest("to_west", "-"),
         east_end=farthest("to_east", "+"),
-        crossing="IF((y0 > lat) != (y1 > lat), (u - v * du / dv) / step_m - stagger, 1e9)",
+        crossing="""IF(wide_shape >= 0 AND (y0 > lat) != (y1 > lat),
+            (u - v * du / dv) / step_m - stagger, double('inf'))""",
         near_bits=f"""IF(greatest(v, v + dv) < -{reach} OR least(v, v + dv) > {reach}, 0L,
             {from_sample("west_end")} & ~{from_sample("east_end")})""",
         east_bits=from_sample("crossing"),

@@ -47,11 +47,10 @@ def within_own_place(features: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The features that share a point with the boundary of their ``place_id``, kept whole.
 
     A boundary is prepared once per place. Each feature then looks only at the few chains of it
-    that pass its own latitudes.
+    that pass its own latitudes, and Spark's skew join splits the features of a very large place.
     """
-    places = compute_once(boundaries.select("place_id", "geometry"), "_border", outline())
-    placed = features.join(
-        places.selectExpr("place_id", "geometry.bbox AS _bounds", "_border"), "place_id"
+    places = compute_once(boundaries, "_border", outline()).selectExpr(
+        "place_id AS _place", "geometry.bbox AS _bounds", "_border"
     )
     corner = (f"get(get(flatten(geometry.parts), 0).{axis}, 0)" for axis in "xy")
     level = f"filter(_border, chain -> {latitudes_meet('chain.box', 'geometry.bbox')})"
@@ -59,7 +58,7 @@ def within_own_place(features: DataFrame, boundaries: DataFrame) -> DataFrame:
     # Nearly every feature is settled by its first position alone.
     tested = f"""IF({boxes_meet("geometry.bbox", "_bounds")},
         {encloses("_border", *corner)} OR {meets}, false)"""
-    return placed.where(tested).select(*features.columns)
+    return features.join(places, F.expr(f"place_id = _place AND {tested}"), "left_semi")
 
 
 def select_parks(

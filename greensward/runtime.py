@@ -25,7 +25,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_BYTES_WORTH_A_TASK = 200_000
+_BYTES_WORTH_A_TASK = 150_000
+_ROW_GROUP_BYTES = 32 << 20
 
 
 def build_session(
@@ -71,10 +72,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with few splits among more cores. Large scans pass through untouched."""
+    """Share a scan that may have fewer row groups than there are cores. Larger ones pass as is."""
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     wanted = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return scan.repartition(wanted) if 1 < wanted and scan.rdd.getNumPartitions() < wanted else scan
+    return scan.repartition(wanted) if wanted > max(1, size // _ROW_GROUP_BYTES) else scan
 
 
 def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:

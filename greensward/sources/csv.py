@@ -1,4 +1,4 @@
-"""Attribute tables as CSV with a header. A null is an empty field."""
+"""Attribute tables as CSV with a header. An empty field is a null, so empty text becomes one too."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greensward.sources.snapshots import current_files, publish
 
-# RFC 4180 quoting, and no trimming, so that text reads back exactly as it was.
+# RFC 4180 quoting, and no trimming, so that padding and line breaks survive.
 _DIALECT = {
     "header": True,
     "escape": '"',

@@ -36,10 +36,11 @@ def foreign_file(path: Path, shapes: list[bytes], **declared) -> str:
     return str(path)
 
 
-def test_csv(spark, named, tmp_path):
+def test_csv_keeps_all_text_but_reads_empty_fields_as_null(spark, named, tmp_path):
     write_csv(named.limit(1).drop("geometry"), tmp_path)
     write_csv(named.drop("geometry"), tmp_path)
-    assert_rows(read_attributes_csv(spark, tmp_path, PROPERTIES), rows_of(named))
+    expected = [{**row, "name": row["name"] or None} for row in rows_of(named)]
+    assert_rows(read_attributes_csv(spark, tmp_path, PROPERTIES), expected)
 
 
 @pytest.mark.parametrize("collections", [True, False])
