@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from greensward.functions.sql import Sql, union_all
 from greensward.runtime import concurrently, materialize
 
-FOLDS = 4
+FOLDS = 5
 
 # MLlib adds up partitions in the order in which they finish, which can change the last digits of a
 # fit. Scores are cut off well above that.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.functions.sql import Sql, clamp, extend, summarize
-from greensward.models.folds import FOLDS, cross_fit, fold_of
+from greensward.models.folds import cross_fit, fold_of
 from greensward.operators.distribution import quantile, ranked_values
 from greensward.plans.zones import COUNTY_ID
 from greensward.runtime import materialize
@@ -51,17 +51,16 @@ def impute_income(zones: DataFrame) -> DataFrame:
                 {clamp("try_divide(housing_total, total_pop)")}) AS own_features""",
         )
     )
-    examples = materialize(_examples(tracts))
-    vectors = examples.withColumn("features", array_to_vector("features"))
+    examples = materialize(_with_incomes_around(tracts))
     scored = cross_fit(
-        lambda fold: vectors.where(f"held_out = {fold}"),
+        partial(_with_features, examples),
         partial(LinearRegression, regParam=0.001, solver="normal"),
         F.expr(clamp("prediction", "lowest", "highest")),
     )
     # If all labels are in one fold, its tracts fall back on the mean of the other labelled tracts.
-    totals = summarize(tracts, [], total="sum(label)", known="count(label)")
-    others = "try_divide(labels.total - coalesce(label, 0), labels.known - int(label IS NOT NULL))"
-    return scored.withColumn("labels", totals.select(F.struct("*")).scalar()).selectExpr(
+    total, known = (_sum("everywhere", field, "true") for field in ("total", "known"))
+    others = f"try_divide({total} - coalesce(label, 0), {known} - int(label IS NOT NULL))"
+    return scored.selectExpr(
         "geoid",
         "med_income",
         "label IS NOT NULL AS is_labelled",
@@ -83,38 +82,45 @@ def imputation_error(imputed: DataFrame) -> DataFrame:
     )
 
 
-def _examples(tracts: DataFrame) -> DataFrame:
-    """Every tract once per ``held_out`` fold, with features that use no label of that fold."""
-    views = extend(
-        extend(tracts, held_out=f"explode(sequence(0, {FOLDS - 1}))"),
-        seen="IF(fold = held_out, NULL, label)",
-    )
-    overall = summarize(
-        views, ["held_out"], mean="avg(seen)", lowest="min(seen)", highest="max(seen)"
-    )
-    members = views.selectExpr(
-        "geoid", "held_out", "seen", "posexplode(neighbourhoods) AS (scale, neighbourhood)"
-    )
-    place = ["held_out", "scale", "neighbourhood"]
-    sums = summarize(members, place, total="sum(seen)", known="count(seen)")
-    # A training tract must not see its own income among its neighbours' either.
-    without_self = """struct(scale,
-        total - coalesce(seen, 0) AS total, known - int(seen IS NOT NULL) AS known)"""
+def _with_incomes_around(tracts: DataFrame) -> DataFrame:
+    """Add the labels' sums, fold by fold, ``around`` each tract at every scale and ``everywhere``."""
+
+    def by_fold(rows: DataFrame, groups: list[str]) -> DataFrame:
+        figures = {"total": "sum", "known": "count", "low": "min", "high": "max"}
+        sums = summarize(rows, [*groups, "fold"], **{n: f"{f}(label)" for n, f in figures.items()})
+        listed = f"sort_array(collect_list((fold, {', '.join(figures)})))"
+        return summarize(sums, groups, sums=listed)
+
+    place = ["scale", "neighbourhood"]
+    members = tracts.selectExpr("*", "posexplode(neighbourhoods) AS (scale, neighbourhood)")
     around = summarize(
-        members.join(sums, place, "left"),
-        ["geoid", "held_out"],
-        around=f"sort_array(collect_list({without_self}))",
+        members.join(by_fold(members, place), place, "left"),
+        ["geoid"],
+        around="sort_array(collect_list((scale, sums))).sums",
     )
-    lifts = f"""transform(around, near ->
-        coalesce((near.total - near.known * mean) / (near.known + {_PRIOR_TRACTS}), 0D))"""
-    joined = views.join(around, ["geoid", "held_out"]).join(overall, "held_out")
-    return joined.selectExpr(
-        "geoid",
-        "med_income",
-        "label",
-        "fold",
-        "held_out",
-        "lowest",
-        "highest",
-        f"concat(own_features, {lifts}) AS features",
+    return tracts.join(around, "geoid").withColumn("everywhere", by_fold(tracts, []).scalar())
+
+
+def _with_features(examples: DataFrame, held_out: int) -> DataFrame:
+    """Add features that use no label of the ``held_out`` fold or of the tract's own.
+
+    Leaving out just the tract itself would not do: in a study of one county, the mean of all other
+    tracts gives its income away.
+    """
+    usable = f"one.fold NOT IN (fold, {held_out})"
+    total, known = (partial(_sum, field=field, condition=usable) for field in ("total", "known"))
+    lift = f"({total('near')} - {known('near')} * mean) / ({known('near')} + {_PRIOR_TRACTS})"
+    described = extend(
+        examples,
+        trained_on=f"filter(everywhere, one -> one.fold != {held_out})",
+        lowest="array_min(trained_on.low)",
+        highest="array_max(trained_on.high)",
+        mean=f"try_divide({total('everywhere')}, {known('everywhere')})",
     )
+    features = f"concat(own_features, transform(around, near -> coalesce({lift}, 0D)))"
+    return described.withColumn("features", array_to_vector(F.expr(features)))
+
+
+def _sum(sums: Sql, field: str, condition: Sql) -> Sql:
+    counted = f"IF({condition}, coalesce(one.{field}, 0), 0)"
+    return f"aggregate({sums}, 0D, (so_far, one) -> so_far + {counted})"

@@ -1,6 +1,7 @@
 """A row's own label must have no way into its prediction."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from greensward.models.imputation import imputation_error, impute_income
 from greensward.models.tagging import area_under_roc, suggest_park_tags
@@ -34,6 +35,13 @@ def test_a_tracts_own_income_does_not_move_its_prediction(zones):
     assert all(40_000 <= income <= 80_000 for income in map(round, usual.values()))
 
 
+def test_a_study_of_one_county_learns_from_renting(zones):
+    one_county = zones.withColumn("geoid", F.concat(F.lit("01025"), "geoid"))
+    predicted = predictions(one_county, "90000 * exp(-coalesce(pct_renter, 0) / 100) + id % 5 * 900")
+    assert predicted["010257"] == pytest.approx(91_800, rel=0.05)
+    assert predicted["010256"] == pytest.approx(50_300, rel=0.05)
+
+
 def test_a_single_known_income_predicts_all_but_itself(zones):
     predicted = predictions(zones, "IF(id = 3, 50000, -1)")
     assert predicted.pop("3") is None
