@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.analysis.scopes import by_county
+from greensward.functions.ellipsoid import LONGEST_DEGREE_M
 from greensward.functions.geometry import make_point
-from greensward.functions.sql import extend, summarize, union_all
-from greensward.operators.blocks import block_layer
+from greensward.functions.sql import extend, number, summarize, union_all
+from greensward.operators.blocks import BlockedLayer, block_layer
+from greensward.operators.distance import with_distance_m
 from greensward.operators.ordering import first_per_key
 from greensward.operators.proximity import points_within
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import PROXIMITY
 from greensward.runtime import materialize
 
+# In counties with more tracts than this, hopeless sites are ruled out before pairs are formed.
+LARGE_COUNTY_TRACTS = 2000
 
-def site_new_parks(access: DataFrame, count: int = 5) -> DataFrame:
+
+def site_new_parks(
+    access: DataFrame, count: int = 5, large_county: int = LARGE_COUNTY_TRACTS
+) -> DataFrame:
     """Greedily pick up to ``count`` tract centres per county that save the most person-metres.
 
     A site only matters to a tract if it is closer than the tract's present park, so just those
@@ -24,30 +31,23 @@ def site_new_parks(access: DataFrame, count: int = 5) -> DataFrame:
     """
     tracts = materialize(
         by_county(with_centroid(access.dropna(subset=PROXIMITY))).selectExpr(
-            "county_id", "geoid", "total_pop", "lon", "lat", f"{PROXIMITY} AS present_m"
+            "county_id", "geoid", "total_pop", "lon", "lat", f"{PROXIMITY} AS way_m"
         )
     )
-    sites = extend(tracts.withColumnRenamed("geoid", "site"), geometry=make_point("lon", "lat"))
-    pairs = materialize(
-        points_within(tracts, block_layer(sites, ["site"], scope=["county_id"]), "present_m")
-    )
-    picks: list[DataFrame] = []
-    remaining = extend(pairs, saved_m="present_m - distance_m")
+    centres = tracts.selectExpr("county_id", "geoid AS site", "lon AS x", "lat AS y")
+    points = extend(centres, geometry=make_point("x", "y"))
+    sites = block_layer(points, ["site"], ["x", "y"], scope=["county_id"])
+    all_small = tracts.groupBy("county_id").count().where(F.col("count") > large_county).isEmpty()
+    if all_small:
+        near = materialize(points_within(tracts, sites, "way_m")["geoid", "site", "distance_m"])
+
+    picks = []
     for pick_no in range(1, count + 1):
-        gains = summarize(
-            remaining.where("saved_m > 0"),
-            ["county_id", "site"],
-            # A decimal sum is the same in any order, so equal gains are true ties.
-            gain="sum(CAST(total_pop * saved_m AS decimal(38, 9)))",
-            people_helped="sum(total_pop)",
-        )
-        best = first_per_key(gains, ["county_id"], [F.desc("gain"), "site"])
-        picks.append(materialize(extend(best, pick_no=str(pick_no))))
-        served = pairs.join(union_all(picks), ["county_id", "site"], "left_semi")
-        remaining = extend(
-            pairs.join(summarize(served, ["geoid"], new_m="min(distance_m)"), "geoid", "left"),
-            saved_m="least(present_m, new_m) - distance_m",
-        )
+        pairs = near.join(tracts, "geoid") if all_small else _promising_pairs(tracts, sites)
+        best = materialize(_best_sites(pairs).join(centres, ["county_id", "site"]))
+        picks.append(extend(best, pick_no=str(pick_no)))
+        if pick_no < count:
+            tracts = materialize(_with_new_park(tracts, best))
     return union_all(picks).selectExpr(
         "county_id",
         "pick_no",
@@ -55,3 +55,56 @@ def site_new_parks(access: DataFrame, count: int = 5) -> DataFrame:
         "double(gain) AS person_metres_saved",
         "people_helped",
     )
+
+
+def _best_sites(pairs: DataFrame) -> DataFrame:
+    gains = summarize(
+        pairs.where("distance_m < way_m"),
+        ["county_id", "site"],
+        # A decimal sum is the same in any order, so equal gains are true ties.
+        gain="sum(CAST(total_pop * (way_m - distance_m) AS decimal(38, 9)))",
+        people_helped="sum(total_pop)",
+    )
+    return first_per_key(gains, ["county_id"], [F.desc("gain"), "site"])
+
+
+def _with_new_park(tracts: DataFrame, sites: DataFrame) -> DataFrame:
+    offered = tracts.join(sites.select("county_id", "x", "y"), "county_id")
+    measured = with_distance_m(offered, ("lon", "lat"), ("x", "y"))
+    return measured.withColumn("way_m", F.least("way_m", "distance_m")).select(*tracts.columns)
+
+
+def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
+    """The pairs of tracts with those sites that may be their county's best.
+
+    Where parks are scarce, every site matters to every tract. So the blocks of sites are walked
+    down by branch and bound. One site of each block is measured exactly, and no other can be closer
+    to a tract by more than the block's radius. A block that cannot match the county's best measured
+    site even then is dropped whole.
+    """
+    radius = f"""{number(LONGEST_DEGREE_M)} * hypot(
+        greatest(x - _box.xmin, _box.xmax - x), greatest(y - _box.ymin, _box.ymax - y))"""
+    one_site = [F.min_by(name, "_slot").alias(name) for name in ("x", "y")]
+    *levels, leaves = sites.levels(sites.shapes.drop("_outline"), *one_site)
+
+    def measured(searches: DataFrame, level: DataFrame) -> DataFrame:
+        pairs = sites.members(searches, extend(level, radius_m=radius))
+        distances = with_distance_m(pairs, ("lon", "lat"), ("x", "y"))
+        return distances.where("distance_m - radius_m < way_m")
+
+    searches, block = sites.start(tracts), ["county_id", "_slot"]
+    for level in levels:
+        pairs = measured(searches, level)
+        bounds = materialize(
+            summarize(
+                pairs,
+                block,
+                at_least="sum(total_pop * greatest(0D, way_m - distance_m))",
+                at_most="sum(total_pop * (way_m - greatest(0D, distance_m - radius_m)))",
+            )
+        )
+        assured = summarize(bounds, ["county_id"], assured="max(at_least) * (1 - 1e-9)")
+        hopeful = bounds.join(assured, "county_id").where("at_most >= assured")
+        kept = pairs.join(hopeful, block, "left_semi")
+        searches = materialize(kept.selectExpr(*tracts.columns, "_slot AS _block"))
+    return measured(searches, leaves)

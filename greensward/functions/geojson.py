@@ -34,7 +34,8 @@ def parse_geometry(text: Sql, srid: Sql | int = LON_LAT) -> Sql:
                 'y', transform(path, position -> get(position, 1))))))))"""
     readable = f"forall(flatten(pieces.paths), path -> {_finite('path.x')} AND {_finite('path.y')})"
     geometry = make_geometry("declared", "pieces.paths", srid, "pieces.kind")
-    return let("declared", declared_kind(text), let("pieces", pieces, f"IF({readable}, {geometry}, NULL)"))
+    checked = let("pieces", pieces, f"IF({readable}, {geometry}, NULL)")
+    return let("declared", declared_kind(text), checked)
 
 
 def declared_kind(text: Sql) -> Sql:

@@ -102,7 +102,7 @@ def encloses(chains: Sql, x: Sql, y: Sql) -> Sql:
 
 
 def intersects(a: Sql, b: Sql) -> Sql:
-    """Whether two outlines of any kind share a point. Invalid rings enclose by the even-odd rule."""
+    """Whether two outlines of any kind share a point. Rings enclose by the even-odd rule."""
     first, second = chain_edge("one", "i"), chain_edge("other", "j")
     edges_meet = f"""{common_span(first.x0, first.x1, second.x0, second.x1)} >= 0
         AND {common_span(first.y0, first.y1, second.y0, second.y1)} >= 0

@@ -83,7 +83,7 @@ def imputation_error(imputed: DataFrame) -> DataFrame:
 
 
 def _with_incomes_around(tracts: DataFrame) -> DataFrame:
-    """Add the labels' sums, fold by fold, ``around`` each tract at every scale and ``everywhere``."""
+    """Add each fold's label sums, ``around`` the tract at every scale and ``everywhere``."""
 
     def by_fold(rows: DataFrame, groups: list[str]) -> DataFrame:
         figures = {"total": "sum", "known": "count", "low": "min", "high": "max"}

@@ -14,7 +14,7 @@ from greensward.functions.sql import summarize
 from greensward.kernels.batches import gathered
 from greensward.runtime import materialize
 
-# A task contracts this much of its links at a time.
+# A task takes in this much of its links at a time.
 _CHUNK_BYTES = 64 << 20
 
 
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame, name: str
         ranks = (f"xxhash64({end}, {number}) AS rank_{end}" for end in "ab")
         stars = materialize(
             links.selectExpr("a", "b", *ranks).mapInArrow(
-                _contract, f"node {node_type}, leader {node_type}, rank long"
+                _merge_linked, f"node {node_type}, leader {node_type}, rank long"
             )
         )
         leaders = summarize(stars, ["node"], follows="min_by(leader, (rank, leader))")
@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame, name: str
     return nodes.join(labels.join(lowest, "label").drop("label"), key)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of some links, the node of least rank that those links connect it with."""
     for links in gathered(batches, _CHUNK_BYTES):
         ends = pa.chunked_array(links["a"].chunks + links["b"].chunks).combine_chunks()

@@ -9,7 +9,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches with 2^14 registers have a standard error of 0.8%.
+from greensward.functions.sql import summarize
+
+# A sketch keeps the 2^14 smallest hashes. It is exact up to there, and then off by about 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -43,13 +45,12 @@ def tag_cardinality(features: DataFrame, identity: Sequence[str]) -> DataFrame:
     entries = features.select(
         F.xxhash64(*identity).alias("feature"), F.explode("tags").alias("tag_key", "tag_value")
     )
-    error = 1.106 / 2 ** (_SKETCH_BITS / 2) * 1.001
-    return (
-        entries.where("tag_value IS NOT NULL")
-        .groupBy("tag_key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct("feature", error).alias("approx_features"),
-            F.approx_count_distinct("tag_value", error).alias("approx_values"),
-        )
+    distinct = f"theta_sketch_estimate(theta_sketch_agg({{}}, {_SKETCH_BITS}))"
+    return summarize(
+        entries.where("tag_value IS NOT NULL"),
+        ["tag_key"],
+        row_count="count(*)",
+        approx_features=distinct.format("feature"),
+        # The sketch ignores empty text, but not its hash.
+        approx_values=distinct.format("xxhash64(tag_value)"),
     )

@@ -51,7 +51,9 @@ STAGES = (
     Stage(
         stages.clean_attributes, ("survey_responses",), ("survey_year", "state", "county", "strict")
     ),
-    Stage(stages.prepare_amenities, ("tagged_features", "place_responses"), ("park_tags", "strict")),
+    Stage(
+        stages.prepare_amenities, ("tagged_features", "place_responses"), ("park_tags", "strict")
+    ),
     Stage(stages.enrich_zones, settings=("strict",), after=("prepare_zones", "clean_attributes")),
     Stage(stages.load_layers, settings=("tables",), after=("enrich_zones", "prepare_amenities")),
     Stage(stages.zone_access, settings=("thresholds",), after=("load_layers",)),
@@ -77,7 +79,6 @@ def run_study(
         "input_dir": Location(spark, input_dir).uri,
         "settings": asdict(settings),
     }
-    runs.commit({**run, "finished": False})
     versions, done = {}, []
     for stage in wanted:
         progress = CommitLog(spark, f"{output_dir}/progress/{stage.name}")
@@ -90,13 +91,16 @@ def run_study(
             log.info("Stage %s is up to date", stage.name)
         else:
             log.info("Running stage %s", stage.name)
-            # From here on the old record no longer describes the outputs, even if this run dies.
+            # From here on the old records no longer describe the outputs, even if this run dies.
+            if not done:
+                runs.commit({**run, "finished": False})
             progress.commit({})
             stage.run(study)
             progress.commit({"fingerprint": fingerprint, "run": run["number"]})
             done.append(stage.name)
         versions[stage.name] = progress.version
-    runs.commit({**run, "finished": wanted == STAGES})
+    if wanted == STAGES and not runs.latest["finished"]:
+        runs.commit({**run, "finished": True})
     return done
 
 
@@ -116,15 +120,13 @@ def stage_summary(spark: SparkSession, output_dir: str) -> DataFrame:
             read_geojson(spark, folder.export_path("geojson"), "geoid string"),
         ],
     )
-    return union_all(
-        row_count(union_all(df.selectExpr("1 AS one") for df in stored)).selectExpr(
-            f"{number} AS stage_no",
-            f"'{name}' AS stage",
-            f"{CommitLog(spark, f'{output_dir}/progress/{name}').latest['run']} AS completed_in_run",
-            "row_count",
-        )
-        for number, (name, stored) in enumerate(zip(STAGE_NAMES, outputs), start=1)
-    )
+    rows = []
+    for number, (name, stored) in enumerate(zip(STAGE_NAMES, outputs), start=1):
+        run = CommitLog(spark, f"{output_dir}/progress/{name}").latest["run"]
+        counted = row_count(union_all(df.selectExpr("1 AS one") for df in stored))
+        labels = f"{number} AS stage_no", f"'{name}' AS stage", f"{run} AS completed_in_run"
+        rows.append(counted.selectExpr(*labels, "row_count"))
+    return union_all(rows)
 
 
 class FinishedStudy(Study):

@@ -50,7 +50,8 @@ class Study:
     @cached_property
     def zones(self) -> DataFrame:
         """Every tract row, tidied; repeats and bad shapes included."""
-        return prepare_zones(self.table("tract_features"), self.settings.state, self.settings.county)
+        features = self.table("tract_features")
+        return prepare_zones(features, self.settings.state, self.settings.county)
 
     @cached_property
     def valid_zones(self) -> DataFrame:

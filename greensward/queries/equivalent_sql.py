@@ -177,7 +177,8 @@ FROM measures GROUP BY ALL
 EXTREME_VALUES = f"""
 WITH {_ATTRIBUTES},
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY value NULLS LAST, geoid) AS place,
+    SELECT *,
+           row_number() OVER (PARTITION BY column_name ORDER BY value NULLS LAST, geoid) AS place,
            count(*) OVER (PARTITION BY column_name) AS total,
            count(value) OVER (PARTITION BY column_name) AS known
     FROM measures WHERE survey_year = 2024

@@ -118,7 +118,7 @@ def underserved_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_income_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap intervals on each tier's mean income, to judge whether the gaps are real."""
+    """Bootstrap intervals on each tier's mean income, to see whether the gaps are real."""
     return equity.tier_income_intervals(open_study(spark, data_dir).access)
 
 

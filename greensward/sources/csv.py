@@ -1,4 +1,4 @@
-"""Attribute tables as CSV with a header. An empty field is a null, so empty text becomes one too."""
+"""Attribute tables as CSV with a header. Empty fields, and so empty text, read as null."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ URL_SETTING = "spark.greensward.database.url"
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """A JDBC connection. ``options`` are more of Spark's JDBC options, such as ``user``."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -32,10 +32,15 @@ class Database:
         Without that setting, a single-machine session gets an embedded Derby database in its own
         memory. That opens no port, and no other process can see it.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and not is_single_machine(spark):
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(url)
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        return cls(url or "jdbc:derby:memory:greensward;create=true")
+        # Otherwise Derby would leave a log file in the working directory.
+        spark._jvm.System.getProperties().putIfAbsent(
+            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        )
+        return cls("jdbc:derby:memory:greensward;create=true")
 
     def replace_table(self, layer: DataFrame, table: str) -> int:
         """Make the layer the whole content of ``table`` and return the checked row count.

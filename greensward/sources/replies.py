@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greensward.errors import Split
 from greensward.functions.geojson import declared_kind
@@ -37,6 +38,19 @@ _SUCCEEDED = "http_status <=> 200"
 _CANDIDATE_FIELDS = "osm_type osm_id name display_name lat lon boundingbox geojson".split()
 
 
+def read_saved_replies(spark: SparkSession, path: str, **request: str | int) -> DataFrame:
+    """A folder with one reply per file as a table of replies; ``request`` adds constant columns."""
+    files = spark.read.text(str(path), wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS response_id",
+        "string(NULL) AS state",
+        "string(NULL) AS county",
+        "_metadata.file_modification_time AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )
+    return files.withColumns({name: F.lit(value) for name, value in request.items()})
+
+
 def read_boundary_replies(replies: DataFrame, properties: str) -> Split:
     """One row per feature of each usable reply, with the declared ``properties`` as columns."""
     distinct = replies.dropDuplicates(["response_id"])

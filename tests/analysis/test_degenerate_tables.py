@@ -40,7 +40,8 @@ def test_correlations_and_inequality(alike):
 
 def test_a_region_without_distances(alike):
     state = equity.region_rollup(alike).where("region_id = '02'").first()
-    assert (state.mean_distance_m, state.median_distance_m, state.low_access_share) == (None, None, 1)
+    assert (state.mean_distance_m, state.median_distance_m) == (None, None)
+    assert state.low_access_share == 1
 
 
 def test_spatial_statistics(alike):

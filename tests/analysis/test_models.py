@@ -37,7 +37,8 @@ def test_a_tracts_own_income_does_not_move_its_prediction(zones):
 
 def test_a_study_of_one_county_learns_from_renting(zones):
     one_county = zones.withColumn("geoid", F.concat(F.lit("01025"), "geoid"))
-    predicted = predictions(one_county, "90000 * exp(-coalesce(pct_renter, 0) / 100) + id % 5 * 900")
+    income = "90000 * exp(-coalesce(pct_renter, 0) / 100) + id % 5 * 900"
+    predicted = predictions(one_county, income)
     assert predicted["010257"] == pytest.approx(91_800, rel=0.05)
     assert predicted["010256"] == pytest.approx(50_300, rel=0.05)
 

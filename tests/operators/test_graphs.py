@@ -47,6 +47,7 @@ def test_shortest_paths_cross_district_borders(spark):
         ),
         limit_m=35,
         district_size=20,
+        share_size=1,
     )
     expected = [
         {"source": source, "node_id": node, "metres": way}

@@ -35,8 +35,8 @@ def relations(jts, first, second):
     for a, one in enumerate(map(jts.shape, first)):
         for b, other in enumerate(others):
             if one.intersects(other):
-                shared = geodesy.area_sqm(jts.polygons(jts.intersection(one, other)))
-                yield {"id": a, "other": b, "contact": jts.contact(one, other), "shared_sqm": shared}
+                area = geodesy.area_sqm(jts.polygons(jts.intersection(one, other)))
+                yield {"id": a, "other": b, "contact": jts.contact(one, other), "shared_sqm": area}
 
 
 @pytest.fixture(scope="module")

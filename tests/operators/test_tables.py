@@ -10,9 +10,9 @@ from greensward.operators import columns, distribution, keys, ordering, profile,
 from tests.support.compare import assert_rows, column
 
 
-def values(spark, listed, kind="double"):
-    rows = [(n, float(v) if kind == "double" and v is not None else v) for n, v in enumerate(listed)]
-    return spark.createDataFrame(rows, f"id long, v {kind}")
+def values(spark, numbers):
+    rows = [(n, None if v is None else float(v)) for n, v in enumerate(numbers)]
+    return spark.createDataFrame(rows, "id long, v double")
 
 
 # Made up for the test: cells as a careless export might hold them, as (text, decimal, count).
@@ -34,7 +34,7 @@ CELLS = [
 
 def test_text_becomes_numbers_and_sentinels_become_null(spark):
     texts, decimals, counts = zip(*CELLS)
-    cells = values(spark, texts, "string").selectExpr("v AS decimal", "v AS count")
+    cells = spark.createDataFrame(zip(texts, texts), "decimal string, count string")
     typed = columns.coerce_numeric(cells, ["decimal", "absent"], ["count"])
     cleared = columns.null_sentinels(typed, cells.columns, [-666666666, -999999999])
     assert list(map(tuple, cleared.collect())) == list(zip(decimals, counts))
@@ -139,7 +139,9 @@ class TestAcrossPartitions:
 
 
 def test_quartiles_interpolate_and_skip_nulls(spark):
-    table = values(spark, [1, 2, 3, 10, None]).selectExpr("v", "IF(id = 0, v, NULL) AS w", "v / NULL x")
+    table = values(spark, [1, 2, 3, 10, None]).selectExpr(
+        "v", "IF(id = 0, v, NULL) AS w", "double(NULL) AS x"
+    )
     described = distribution.describe_numeric(table, ["v", "w", "x", "absent"]).drop("std_dev")
     assert sorted(described.collect()) == [
         ("v", 4, 1, 4, 1, 1.75, 2.5, 4.75, 10),
@@ -150,12 +152,13 @@ def test_quartiles_interpolate_and_skip_nulls(spark):
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
     table = values(spark, [-9, -9, 2, 3, 3, 3, 4, 7, 7.5]).selectExpr("'all' AS g", "v")
-    assert distribution.boxplot_stats(table, "g", "v").collect() == [("all", 9, 2, 3, 4, 2, 7, 2, 1)]
+    assert distribution.boxplot_stats(table, "g", "v").first() == ("all", 9, 2, 3, 4, 2, 7, 2, 1)
 
 
 def test_shades_run_from_zero_to_one(spark):
     shaded = distribution.choropleth_values(values(spark, [10, 15, 30, None]), "v", "none")
-    assert [row[2:] for row in shaded.collect()] == [(0, None), (0.25, None), (1, None), (None, "none")]
+    assert column(shaded, "shade") == [0, 0.25, 1, None]
+    assert column(shaded, "no_data_label") == [None, None, None, "none"]
     assert column(distribution.choropleth_values(values(spark, [4, 4]), "v", ""), "shade") == [0, 0]
 
 

@@ -26,7 +26,9 @@ def test_only_unfinished_or_outdated_stages_run(spark, tmp_path, monkeypatch, ca
     town, output = write_town(tmp_path / "raw"), str(tmp_path / "study")
     cli.main(["run", town, output])
     assert "published/geojson/snapshot-" in capsys.readouterr().out
+    files = set(tmp_path.rglob("*"))
     assert run_study(spark, town, output) == []
+    assert set(tmp_path.rglob("*")) == files
     tiers = sorted(column(FinishedStudy(spark, output).access, "access_tier"))
     for report in ("input", "enrichment", "before_load", "load", "analysis"):
         assert not FinishedStudy(spark, output).stored.report(report).isEmpty()

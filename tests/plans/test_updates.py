@@ -21,7 +21,8 @@ def test_an_older_boundary_reply_never_overwrites_a_newer_one(spark, tmp_path):
     zones.start(prepare_zones(table(spark, "tract_features", [tract(1), tract(2)])))
     assert column(zones.apply(replies(5, 2, geoid(2), geoid(3), None)), "reason") == ["no_geoid"]
     zones.apply(replies(6, 1, geoid(2), geoid(3), geoid(4)).union(replies(7, 3, geoid(3))))
-    assert zones.read().orderBy("geoid")["merge_action", "response_id", "geometry.kind"].collect() == [
+    merged = zones.read().orderBy("geoid")
+    assert merged["merge_action", "response_id", "geometry.kind"].collect() == [
         ("kept", None, "Polygon"),
         ("replaced", 5, None),
         ("inserted", 7, None),
@@ -32,7 +33,8 @@ def test_an_older_boundary_reply_never_overwrites_a_newer_one(spark, tmp_path):
 def test_a_late_edit_does_not_bring_back_a_deleted_feature(spark, tmp_path):
     features = FeatureTable(spark, tmp_path)
     features.start(table(spark, "tagged_features", [park(n, SHAPE, version=2) for n in (1, 2, 3)]))
-    first = [edit(10, 1, 4, None), edit(11, 2, 3, None), edit(12, 3, 2, None), edit(13, 4, 1, SHAPE)]
+    deletes = [edit(10, 1, 4, None), edit(11, 2, 3, None), edit(12, 3, 2, None)]
+    first = [*deletes, edit(13, 4, 1, SHAPE)]
     second = [edit(14, 1, 3, SHAPE), edit(15, 2, 4, SHAPE), edit(16, 4, 1, SHAPE), *first]
     for edits in (first, second):
         features.apply(table(spark, "feature_edits", edits))

@@ -65,7 +65,7 @@ def test_stream_stale_zones(run, model):
         if edit["edit_type"] != "delete"
         and edit["tags"].get("leisure") in ("park", "recreation_ground")
     )
-    hits = ({**edit, "geoid": zone["geoid"]} for edit in parks for zone in model.zones.meeting(edit))
+    hits = ({**edit, "geoid": z["geoid"]} for edit in parks for z in model.zones.meeting(edit))
     expected = [
         {
             "geoid": geoid,

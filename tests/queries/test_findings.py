@@ -50,7 +50,8 @@ def neighbours_among(model, geoids):
 def test_tier_summary_from_raw_tables(spark, data_dir, tracts):
     expected = [
         {"access_tier": name, "tract_count": len(rows)}
-        | {f"avg_{m}": round(rows[m].mean() + 1e-9, int(m != "med_income")) for m in SOCIAL + ACCESS}
+        | {f"avg_{measure}": round(rows[measure].mean(), 1) for measure in SOCIAL + ACCESS}
+        | {"avg_med_income": np.floor(rows.med_income.mean() + 0.5)}
         for name, rows in tracts.groupby("access_tier")
     ]
     summary = rows_of(findings.tier_summary(spark, data_dir))

@@ -21,9 +21,9 @@ def extent(rows):
 
 @pytest.fixture(scope="module")
 def raw_shapes(model):
-    zones = [{**z, "layer": "zones", "feature_key": z["geoid"], "srid": 4326} for z in model.zone_rows]
-    keys = (f"{feature['element']}/{feature['id']}" for feature in model.features)
-    return zones + [{**f, "layer": "features", "feature_key": k} for f, k in zip(model.features, keys)]
+    zones = [{**z, "layer": "zones", "srid": 4326} for z in model.zone_rows]
+    rows = zones + [{**feature, "layer": "features"} for feature in model.features]
+    return [{**r, "feature_key": r.get("geoid") or f"{r['element']}/{r['id']}"} for r in rows]
 
 
 def test_geometry_validity(run, raw_shapes):

@@ -51,7 +51,8 @@ def test_geojson(spark, named, tmp_path, collections):
 
 def test_each_geojson_file_is_a_feature_collection(spark, named, tmp_path):
     folder = Path(write_geojson(named.repartition(3), tmp_path))
-    features = [f for file in folder.glob("part-*") for f in json.loads(file.read_text())["features"]]
+    collections = [json.loads(file.read_text()) for file in folder.glob("part-*")]
+    features = [feature for collection in collections for feature in collection["features"]]
     features.sort(key=lambda feature: feature["properties"]["id"])
     assert [feature["geometry"] for feature in features] == EVERY_KIND
     assert features[2]["properties"] == {"id": 2**62 + 2, "name": None}
@@ -61,7 +62,8 @@ def test_each_geojson_file_is_a_feature_collection(spark, named, tmp_path):
 
 def test_documents_may_name_their_coordinate_system_or_be_broken(spark, tmp_path):
     system = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::3857"}}
-    document = {"type": "FeatureCollection", "crs": system, "features": [{"geometry": EVERY_KIND[0]}]}
+    point = {"geometry": EVERY_KIND[0]}
+    document = {"type": "FeatureCollection", "crs": system, "features": [point]}
     (tmp_path / "whole.geojson").write_text(json.dumps(document, indent=2))
     (tmp_path / "cut.geojson").write_text(json.dumps(document)[:-9])
     features, set_aside = read_geojson_documents(spark, tmp_path, PROPERTIES)
@@ -116,7 +118,7 @@ def test_unsupported_or_mixed_systems_are_refused(spark, tmp_path):
 
 
 def test_a_database_table_is_replaced_not_appended_to(spark, named):
-    database = Database("jdbc:derby:memory:layers;create=true", connections=2)
+    database = Database.of_session(spark)
     for rows in (named, named, named.limit(0)):
         assert database.replace_table(rows, "shapes") == rows.count()
         assert_rows(database.read_layer_table(spark, "shapes", "id"), rows_of(rows))

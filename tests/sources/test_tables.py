@@ -64,5 +64,5 @@ class TestKeyedTable:
 
     def test_a_failed_merge_changes_nothing(self, spark, table):
         with pytest.raises(Exception, match="lost"):
-            table.merge(spark.range(40), lambda stored, _: stored.selectExpr(FAILING, "'new' state"))
+            table.merge(spark.range(40), lambda rows, _: rows.selectExpr(FAILING, "'new' state"))
         assert dict(table.read().collect()) == dict.fromkeys(range(40), "old")

@@ -15,28 +15,33 @@ SHAPE = plot(1, 1, 2, 2)
 LAWN = {"landuse": "grass"}
 
 
-def deliver(new_job, tmp_path, name, *deliveries):
-    """Run a newly made job after each delivery, and return the last result as sorted tuples."""
-    for number, rows in enumerate(deliveries):
-        save(tmp_path / "feed" / f"{number}.parquet", name, rows)
-        result = new_job(tmp_path / "job").catch_up(tmp_path / "feed")
-    return sorted(tuple(row.values()) for row in rows_of(result))
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Runs a newly made job after each delivery, and returns its last result as sorted tuples."""
 
+    def run(job, table_name, *deliveries, **arguments):
+        for number, rows in enumerate(deliveries):
+            save(tmp_path / "feed" / f"{number}.parquet", table_name, rows)
+            result = job(spark, tmp_path / "job", **arguments).catch_up(tmp_path / "feed")
+        return sorted(tuple(row.values()) for row in rows_of(result))
 
-def test_a_late_reply_adds_tracts_but_overwrites_nothing(spark, tmp_path):
+    return run
+
+
+def test_a_late_reply_adds_tracts_but_overwrites_nothing(spark, tmp_path, deliver):
     newer, broken = reply(1, [HEADER, cells(1, "20")], 5), reply(2, "<html>")
     older = reply(3, [HEADER, cells(1, "10"), cells(2, "11")], 1)
     deliveries = [newer, broken], [older, broken, newer]
-    deliver(lambda path: SurveyUpsert(spark, path), tmp_path, "survey_responses", *deliveries)
+    deliver(SurveyUpsert, "survey_responses", *deliveries)
     job = SurveyUpsert(spark, tmp_path / "job")
     assert dict(job.result()["geoid", "total_pop"].collect()) == {geoid(1): 20, geoid(2): 11}
     assert column(job.set_aside.read(), "reason") == ["unreadable"]
 
 
-def test_late_versions_correct_the_history(spark, tmp_path):
+def test_late_versions_correct_the_history(deliver):
     first = [edit(1, 7, 1, SHAPE, tags=LAWN), edit(4, 7, 4, None), edit(5, 8, 1, SHAPE)]
     second = [edit(2, 7, 2, SHAPE), edit(6, 8, 1, SHAPE, tags=LAWN), *first]
-    history = deliver(lambda path: ParkHistory(spark, path), tmp_path, "feature_edits", first, second)
+    history = deliver(ParkHistory, "feature_edits", first, second)
     assert history == [
         ("way", 7, 1, "modify", False, None, day(1), day(2), False),
         ("way", 7, 2, "modify", True, None, day(2), day(4), False),
@@ -44,7 +49,7 @@ def test_late_versions_correct_the_history(spark, tmp_path):
     ]
 
 
-def test_counts_survive_a_failure_after_the_table_was_written(spark, tmp_path, configure):
+def test_counts_survive_a_failure_after_the_table_was_written(deliver, configure):
     class DiesAfterWriting(EditActivity):
         def absorb(self, batch):
             super().absorb(batch)
@@ -54,14 +59,14 @@ def test_counts_survive_a_failure_after_the_table_was_written(spark, tmp_path, c
     first = [edit(1, 7, 1, SHAPE, received_at=day(2)), edit(2, 8, 1, None, tags=None)]
     second = [edit(3, 9, 1, SHAPE, edit_type="create", received_at=day(21)), *first]
     with pytest.raises(StreamingQueryException):
-        deliver(lambda path: DiesAfterWriting(spark, path), tmp_path, "feature_edits", first)
-    counts = deliver(lambda path: EditActivity(spark, path), tmp_path, "feature_edits", first, second)
+        deliver(DiesAfterWriting, "feature_edits", first)
+    counts = deliver(EditActivity, "feature_edits", first, second)
     assert counts == [(1, date(2026, 1, 2), 3, 1, 1, 1, 2, 1)]
 
 
-def test_each_edit_marks_a_zone_once(spark, tmp_path):
+def test_each_edit_marks_a_zone_once(spark, deliver):
     zones = prepare_zones(table(spark, "tract_features", [tract(0), tract(1), tract(2)]))
     first = [edit(1, 7, 3, plot(8, 1, 10, 2)), edit(2, 8, 1, plot(21, 1, 22, 2), tags=LAWN)]
     second = [edit(3, 7, 2, SHAPE), edit(4, 9, 1, SHAPE, srid=None), *first]
-    stale = deliver(lambda path: StaleZones(spark, path, zones), tmp_path, "feature_edits", first, second)
+    stale = deliver(StaleZones, "feature_edits", first, second, zones=zones)
     assert stale == [(geoid(0), 2, 1, day(2), day(3)), (geoid(1), 1, 1, day(3), day(3))]

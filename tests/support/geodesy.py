@@ -92,7 +92,7 @@ def from_mercator(x: float, y: float) -> tuple[float, float]:
 def flat_offsets_m(points: np.ndarray, polygons: list) -> np.ndarray:
     """Metres from points to the nearest edge, on a flat map that is true at their latitude."""
     lon, lat = points.mean(axis=0)
-    scale = 1000 * np.array([vincenty(lon, lat, lon + 0.001, lat), vincenty(0, lat, 0, lat + 0.001)])
+    scale = 1000 * vincenty(lon, lat, [lon + 0.001, lon], [lat, lat + 0.001])
     at, start, end = ((ends * scale) @ [1, 1j] for ends in (points, *edges_of(polygons)))
     offset, edge = at[:, None] - start[start != end], (end - start)[start != end]
     return np.abs(offset - (offset / edge).real.clip(0, 1) * edge).min(axis=1)

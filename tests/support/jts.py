@@ -1,4 +1,4 @@
-"""The JTS geometry library, which ships inside Spark, as an independent judge of shapes."""
+"""The JTS geometry library, which ships inside Spark, as a second opinion on shapes."""
 
 from __future__ import annotations
 
@@ -69,5 +69,5 @@ def _wkt(geometry: dict) -> str:
             return f"{float(item[0])!r} {float(item[1])!r}"
         return f"({', '.join(map(text, item))})"
 
-    body = text(geometry["coordinates"])
-    return f"{geometry['type']} ({body})" if geometry["type"] == "Point" else geometry["type"] + body
+    kind, body = geometry["type"], text(geometry["coordinates"])
+    return f"Point ({body})" if kind == "Point" else kind + body

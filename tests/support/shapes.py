@@ -1,4 +1,4 @@
-"""Building small shapes and layers for tests, and checking shapes that have no single right form."""
+"""Building small shapes and layers, and checking shapes that have no single right form."""
 
 from __future__ import annotations
 
@@ -112,7 +112,7 @@ def assert_covers_even_odd(jts: Jts, repaired: dict | None, original: dict) -> N
 
 
 def assert_thinned(jts: Jts, before: dict, after: dict, metres: float) -> None:
-    """Every shape of ``after`` is a valid, close subset of its original, and none grew into another."""
+    """Each shape is a valid, close subset of its original, and none has grown into another."""
     assert after.keys() == before.keys()
     kept = {position for shape in after.values() for position in positions_of(shape)}
     for key, old in before.items():

@@ -21,7 +21,7 @@ SCHEMAS = {
     "boundary_responses": "response_id long, state string, county string, fetched_at timestamp, "
     "http_status int, body string",
     "survey_responses": SURVEY_REPLY_SCHEMA,
-    "place_responses": "place_id long, place_query string, state string, county string, body string",
+    "place_responses": "place_id long, state string, county string, body string",
     "tagged_features": "element string, id long, version int, place_id long, "
     "tags map<string,string>, srid int, geometry string",
     "feature_edits": EDIT_SCHEMA,
