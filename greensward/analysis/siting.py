@@ -15,7 +15,7 @@ from greensward.operators.ordering import first_per_key
 from greensward.operators.proximity import points_within
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import PROXIMITY
-from greensward.runtime import materialize
+from greensward.runtime import materialize, spread_by
 
 # In counties with more tracts than this, hopeless sites are ruled out before pairs are formed.
 LARGE_COUNTY_TRACTS = 2000
@@ -78,9 +78,8 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
     """The pairs of tracts with those sites that may be their county's best.
 
     Where parks are scarce, every site matters to every tract. So the blocks of sites are walked
-    down by branch and bound. One site of each block is measured exactly, and no other can be closer
-    to a tract by more than the block's radius. A block that cannot match the county's best measured
-    site even then is dropped whole.
+    down by branch and bound. One site of each block is measured exactly, and a block that cannot
+    hold a match for the county's best measured site is dropped whole.
     """
     radius = f"""{number(LONGEST_DEGREE_M)} * hypot(
         greatest(x - _box.xmin, _box.xmax - x), greatest(y - _box.ymin, _box.ymax - y))"""
@@ -92,19 +91,36 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
         distances = with_distance_m(pairs, ("lon", "lat"), ("x", "y"))
         return distances.where("distance_m - radius_m < way_m")
 
-    searches, block = sites.start(tracts), ["county_id", "_slot"]
+    searches, block = sites.start(spread_by(tracts, ["geoid"])), ["county_id", "_slot"]
     for level in levels:
         pairs = measured(searches, level)
-        bounds = materialize(
-            summarize(
-                pairs,
-                block,
-                at_least="sum(total_pop * greatest(0D, way_m - distance_m))",
-                at_most="sum(total_pop * (way_m - greatest(0D, distance_m - radius_m)))",
-            )
-        )
+        bounds = materialize(_gain_bounds(pairs, block))
         assured = summarize(bounds, ["county_id"], assured="max(at_least) * (1 - 1e-9)")
         hopeful = bounds.join(assured, "county_id").where("at_most >= assured")
         kept = pairs.join(hopeful, block, "left_semi")
         searches = materialize(kept.selectExpr(*tracts.columns, "_slot AS _block"))
     return measured(searches, leaves)
+
+
+def _gain_bounds(pairs: DataFrame, block: list[str]) -> DataFrame:
+    """Per block, the gain of its measured site (``at_least``) and the most that any could have.
+
+    Moving the site gains at most the distance moved, times the people helped. Those who are helped
+    from anywhere in the block pull it in different directions, and since distance is convex, only
+    their net pull counts. Bearings are taken on a sphere, which the 1% allows for.
+    """
+    turn, there, here = "radians(lon - x)", "radians(lat)", "radians(y)"
+    pulled = extend(
+        pairs,
+        east=f"cos({there}) * sin({turn})",
+        north=f"cos({here}) * sin({there}) - sin({here}) * cos({there}) * cos({turn})",
+        is_sure="distance_m + radius_m < least(way_m, 1e6) AND distance_m > 1",
+        pull="IF(is_sure, total_pop / sqrt(east * east + north * north), 0D)",
+    )
+    return summarize(
+        pulled,
+        block,
+        at_least="sum(total_pop * greatest(0D, way_m - distance_m))",
+        at_most="""sum(total_pop * (way_m - distance_m + IF(is_sure, 0.01D, 1D) * radius_m))
+            + max(radius_m) * hypot(sum(pull * east), sum(pull * north))""",
+    )

@@ -78,20 +78,21 @@ def metres_at_least(lon: Sql, lat: Sql, bounds: Sql) -> Sql:
     behind = f"greatest(0D, 360 - greatest({bounds}.xmax - {lon}, {lon} - {bounds}.xmin))"
     rise = f"greatest(0D, {bounds}.ymin - {lat}, {lat} - {bounds}.ymax)"
     top = f"least(90D, greatest(-{bounds}.ymin, {bounds}.ymax))"
-    angle = _central_angle(f"least({direct}, {behind})", rise, lat, top)
-    return f"({number(LEAST_RADIUS_M)} * {angle})"
+    haversine = _haversine(f"least({direct}, {behind})", rise, lat, top)
+    return f"({number(2 * LEAST_RADIUS_M)} * sqrt({haversine}))"
 
 
 def metres_at_most(lon: Sql, lat: Sql, other_lon: Sql, other_lat: Sql) -> Sql:
-    """An upper bound on the distance between two points, less than 1.1% above it."""
-    angle = _central_angle(f"{other_lon} - {lon}", f"{other_lat} - {lat}", lat, other_lat)
-    return f"({number(GREATEST_RADIUS_M)} * {angle})"
+    """An upper bound on the distance between two points, about 1% above it for nearby ones."""
+    haversine = _haversine(f"{other_lon} - {lon}", f"{other_lat} - {lat}", lat, other_lat)
+    # An angle lies between its sine, which gives the lower bound, and its tangent.
+    cotangent = f"sqrt(greatest(1e-30, 1 / greatest(1e-60, {haversine}) - 1))"
+    return f"({number(2 * GREATEST_RADIUS_M)} / {cotangent})"
 
 
-def _central_angle(run: Sql, rise: Sql, lat: Sql, other_lat: Sql) -> Sql:
-    haversine = f"""pow(sin(radians({rise}) / 2), 2)
-        + abs(cos(radians({lat})) * cos(radians({other_lat}))) * pow(sin(radians({run}) / 2), 2)"""
-    return f"2 * asin(sqrt(least(1D, {haversine})))"
+def _haversine(run: Sql, rise: Sql, lat: Sql, other_lat: Sql) -> Sql:
+    return f"""(pow(sin(radians({rise}) / 2), 2)
+        + abs(cos(radians({lat})) * cos(radians({other_lat}))) * pow(sin(radians({run}) / 2), 2))"""
 
 
 def _sine(lat: Sql) -> Sql:

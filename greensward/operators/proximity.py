@@ -1,7 +1,7 @@
 """Joins from points to the shapes near them.
 
-``points`` has the columns ``lon`` and ``lat``. Its other columns must identify a point, and all are
-handed on to the result. Points without a position find nothing.
+``points`` has the columns ``lon`` and ``lat``. All its columns are handed on to the result, and
+those that are not doubles must identify a point. Points without a position find nothing.
 """
 
 from __future__ import annotations
@@ -74,30 +74,33 @@ def nearest_join(
     shapes: BlockedLayer,
     rank_by: Literal["planar", "geodesic"] = "planar",
     count: int = 1,
+    limit: float | Sql = "double('inf')",
 ) -> DataFrame:
-    """Each point's ``count`` nearest shapes, however far away, with ``rank`` and ``distance_m``.
+    """Each point's ``count`` nearest shapes, with ``rank``, ``planar_degrees`` and ``distance_m``.
 
     ``planar`` ranks by distance in degrees, as a spatial database's nearest-neighbour operator
     does, and ``geodesic`` by metres. Ties go to the shape with the lowest key. Either way,
-    ``distance_m`` is the least distance to that shape on the ellipsoid.
+    ``distance_m`` is the least distance to that shape on the ellipsoid. Shapes are found however
+    far away they are, unless there is a ``limit`` on the distance by which they are ranked.
     """
     measure, key = _MEASURES[rank_by], _identity(points)
-    contenders = _contenders(_placed(points), shapes, measure, count)
+    reach = f"{as_sql(limit)} + {number(measure.tie)}"
+    contenders = _contenders(_placed(points), shapes, measure, count, reach)
     pairs = shape_distances(
         contenders.join(shapes.whole().drop(*shapes.scope), "_slot"),
         [*points.columns, *shapes.columns],
         f"(_reach * {number(measure.metres_per_unit)})",
-    )
+    ).where(f"{measure.column} <= {reach}")
     outward = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {measure.column})"
     gap = f"{measure.column} - lag({measure.column}) {outward}"
     stepped = extend(pairs, _farther=f"{gap} > {number(measure.tie)}")
     tied = extend(stepped, _ring=f"count_if(_farther) {outward}")
     ranked = top_per_key(tied, key, ["_ring", *shapes.key], count, "rank")
-    return ranked.select(*points.columns, *shapes.columns, "rank", "distance_m")
+    return ranked.select(*points.columns, *shapes.columns, "rank", "planar_degrees", "distance_m")
 
 
 def _identity(points: DataFrame) -> list[str]:
-    return [name for name in points.columns if name not in ("lon", "lat")]
+    return [name for name, kind in points.dtypes if kind != "double"]
 
 
 def _placed(points: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def _in_reach(points: DataFrame, shapes: BlockedLayer, reach: Sql) -> DataFrame:
 
 
 def _contenders(
-    points: DataFrame, shapes: BlockedLayer, measure: _Measure, count: int
+    points: DataFrame, shapes: BlockedLayer, measure: _Measure, count: int, reach: Sql
 ) -> DataFrame:
     """The few shapes that may be among a point's nearest, by branch and bound over the blocks.
 
@@ -137,7 +140,7 @@ def _contenders(
 
     # Grouping by point first lets all levels that are broadcast run without another shuffle.
     grouped = spread_by(points, _identity(points))
-    searches = extend(shapes.start(grouped), _reach="double('inf')")
+    searches = extend(shapes.start(grouped), _reach=reach)
     for level in shapes.levels(members, *anchor):
         searches = (
             shapes.members(searches, level)

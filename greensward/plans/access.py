@@ -84,7 +84,8 @@ def measure_zones(zones: DataFrame, parks: BlockedLayer) -> DataFrame:
     def nearest() -> DataFrame:
         found = nearest_join(valid.select(*key, "lon", "lat"), parks)
         names = (f"{name} AS nearest_{name}" for name in parks.columns)
-        return materialize(found.selectExpr("geoid", *names, f"distance_m AS {PROXIMITY}"))
+        distances = "planar_degrees AS nearest_degrees", f"distance_m AS {PROXIMITY}"
+        return materialize(found.selectExpr("geoid", *names, *distances))
 
     return assemble_metrics(zones, *concurrently(zones.sparkSession, coverage, nearest))
 

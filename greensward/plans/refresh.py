@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greensward.functions.ellipsoid import reach_box
-from greensward.functions.geometry import box
-from greensward.functions.sql import compute_once, extend
+from greensward.functions.sql import extend
 from greensward.operators.blocks import block_layer
 from greensward.operators.columns import select_existing
+from greensward.operators.proximity import nearest_join
 from greensward.operators.shapes import keep_valid
-from greensward.plans.access import PROXIMITY, locate_zones, rate_zones
+from greensward.plans.access import locate_zones, rate_zones
 from greensward.plans.amenities import FEATURE_KEY, PARK_KEY, latest_versions, select_parks
 from greensward.plans.settings import StudySettings
 from greensward.plans.updates import newest_states
@@ -86,20 +85,11 @@ class AccessTable:
 
     def _affected(self, changed: DataFrame) -> DataFrame:
         """The zones that a changed shape may overlap, or be as near to as their nearest park."""
-        zones = keep_valid(self._zones.read())
-        # Nearness is ranked in degrees, and this box's diagonal bounds the nearest park's degrees.
-        reach = reach_box(box("lon", "lat", "lon", "lat"), f"({PROXIMITY} + 1)")
-        sized = extend(
-            compute_once(zones.dropna(subset=PROXIMITY), "reach", reach),
-            radius="hypot(reach.xmax - lon, reach.ymax - lat)",
+        zones, shapes = keep_valid(self._zones.read()), block_layer(changed, _STATE)
+        overlapped = shapes.candidates(zones.selectExpr("geoid", "geometry.bbox AS _window"))
+        centres = zones.selectExpr(
+            "geoid", "lon", "lat", "coalesce(nearest_degrees, double('inf')) AS present"
         )
-        window = box(
-            "least(geometry.bbox.xmin, lon - radius)",
-            "least(geometry.bbox.ymin, lat - radius)",
-            "greatest(geometry.bbox.xmax, lon + radius)",
-            "greatest(geometry.bbox.ymax, lat + radius)",
-        )
-        searches = compute_once(sized, "_window", window).select("geoid", "_window")
-        hit = block_layer(changed, _STATE).candidates(searches).select("geoid")
-        parkless = zones.where(f"{PROXIMITY} IS NULL").select("geoid")
-        return zones.join(hit.union(parkless).distinct(), "geoid", "left_semi")
+        approached = nearest_join(centres, shapes, limit="present")
+        hit = overlapped.select("geoid").union(approached.select("geoid")).distinct()
+        return zones.join(hit, "geoid", "left_semi")

@@ -133,7 +133,7 @@ def test_nearest_and_within_distance(spark, scribbles, scribble_blocks, either_s
     nearest = nearest_join(points(spark, places), scribble_blocks, "geodesic", count=3)
     near = within_distance(points(spark, places), scribble_blocks, 400)
     close = {"rel": 1e-8, "slack": 1e-5}
-    assert_rows(nearest.drop("lon", "lat"), [r for r in ranked if r["rank"] <= 3], **close)
+    assert_rows(nearest[list(ranked[0])], [r for r in ranked if r["rank"] <= 3], **close)
     assert_rows(near.drop("lon", "lat"), [r for r in ranked if r["distance_m"] <= 400], **close)
 
 
