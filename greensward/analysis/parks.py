@@ -108,12 +108,11 @@ def park_complexes(parks: DataFrame) -> DataFrame:
     return members.join(complexes, "complex_id").select("park_id", *complexes.columns)
 
 
-def park_facilities(parks: BlockedLayer, features: DataFrame) -> DataFrame:
-    """The points of ``features`` in or on each park: all of them, and by kind of facility."""
+def park_facilities(parks: BlockedLayer, points: DataFrame) -> DataFrame:
+    """The tagged ``points`` in or on each park: all of them, and by kind of facility."""
     flags = (has_any_tag(tags).alias(name) for name, tags in FACILITIES.items())
-    points = features.where("geometry.kind = 'Point'").select("geometry", *flags)
     counts = summarize(
-        intersects_join(points, parks.keys_only()),
+        intersects_join(points.select("geometry", *flags), parks.keys_only()),
         ["park_id"],
         point_count="count(*)",
         **{name: f"count_if({name})" for name in FACILITIES},

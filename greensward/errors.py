@@ -18,6 +18,12 @@ class Split(NamedTuple):
     kept: DataFrame
     set_aside: DataFrame
 
+    @classmethod
+    def by_reason(cls, rows: DataFrame, identity: Iterable[str]) -> Split:
+        """Keep the rows whose ``reason`` is null, and list the ``identity`` of the others."""
+        listed = rows.where("reason IS NOT NULL").select(*identity, "reason").distinct()
+        return cls(rows.where("reason IS NULL").drop("reason"), listed)
+
     def enforced(self, strict: bool = True) -> Split:
         """The same split, but with ``strict`` any row that is set aside stops the job."""
         examples = self.set_aside.take(3) if strict else []

@@ -9,37 +9,35 @@ from pyspark.sql import DataFrame
 from greensward.errors import DataError
 from greensward.functions.geometry import LON_LAT, WEB_MERCATOR, make_geometry
 from greensward.functions.projection import to_lon_lat, to_web_mercator
-from greensward.functions.sql import compute_once, extend
+from greensward.functions.sql import Sql, compute_once, extend
 
 OnMissing = Literal["set_aside", "error", "assume"]
 
-ACCEPTED = "crs_outcome IN ('kept', 'reprojected')"
-REJECTED = "crs_outcome IN ('missing_crs', 'unsupported_crs')"
-
 _CONVERSIONS = {LON_LAT: (WEB_MERCATOR, to_lon_lat), WEB_MERCATOR: (LON_LAT, to_web_mercator)}
 
 
-def with_crs_outcome(layer: DataFrame, on_missing: OnMissing = "set_aside") -> DataFrame:
-    """Convert what can be converted to EPSG:4326 and say in ``crs_outcome`` how each row fared.
+def crs_outcome(on_missing: OnMissing = "set_aside") -> Sql:
+    """``no_geometry``, ``missing_crs``, ``kept``, ``reprojected`` or ``unsupported_crs``.
 
-    The outcome is ``no_geometry``, ``missing_crs``, ``kept``, ``reprojected`` or
-    ``unsupported_crs``; shapes that are not accepted stay as they were. For shapes without a
-    coordinate system, ``on_missing`` can instead fail the job or assume that they are in degrees.
+    For shapes without a coordinate system, ``on_missing`` can instead fail the job or assume that
+    they are in degrees.
     """
     if_missing = {
         "set_aside": "'missing_crs'",
         "error": "raise_error('A shape has no coordinate system')",
         "assume": "'kept'",
     }[on_missing]
-    judged = extend(
-        layer.drop("crs_outcome"),
-        crs_outcome=f"""CASE
-            WHEN geometry IS NULL THEN 'no_geometry'
-            WHEN geometry.srid IS NULL THEN {if_missing}
-            WHEN geometry.srid = {LON_LAT} THEN 'kept'
-            WHEN geometry.srid = {WEB_MERCATOR} THEN 'reprojected'
-            ELSE 'unsupported_crs' END""",
-    )
+    return f"""CASE
+        WHEN geometry IS NULL THEN 'no_geometry'
+        WHEN geometry.srid IS NULL THEN {if_missing}
+        WHEN geometry.srid = {LON_LAT} THEN 'kept'
+        WHEN geometry.srid = {WEB_MERCATOR} THEN 'reprojected'
+        ELSE 'unsupported_crs' END"""
+
+
+def with_crs_outcome(layer: DataFrame, on_missing: OnMissing = "set_aside") -> DataFrame:
+    """Add each row's ``crs_outcome`` and convert to EPSG:4326 the shapes that can be converted."""
+    judged = extend(layer.drop("crs_outcome"), crs_outcome=crs_outcome(on_missing))
     assumed = make_geometry("geometry.kind", "geometry.parts", LON_LAT, "geometry.part_kinds")
     converted = f"""CASE
         WHEN crs_outcome = 'reprojected' THEN {to_lon_lat()}
@@ -49,8 +47,9 @@ def with_crs_outcome(layer: DataFrame, on_missing: OnMissing = "set_aside") -> D
 
 
 def ensure_crs(layer: DataFrame, on_missing: OnMissing = "set_aside") -> DataFrame:
-    """The rows that ``with_crs_outcome`` accepts, with their whole geometry in EPSG:4326."""
-    return with_crs_outcome(layer, on_missing).where(ACCEPTED).drop("crs_outcome")
+    """The rows that are or can be put in EPSG:4326, with their whole geometry in that system."""
+    converted = with_crs_outcome(layer, on_missing)
+    return converted.where("crs_outcome IN ('kept', 'reprojected')").drop("crs_outcome")
 
 
 def reproject(layer: DataFrame, srid: int) -> DataFrame:

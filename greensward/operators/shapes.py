@@ -39,8 +39,7 @@ def from_wkb(df: DataFrame, column: str, srid: Sql | int) -> DataFrame:
     decode = F.arrow_udf(wkb.decode, f"kind string, parts {PARTS_TYPE}, part_kinds array<string>")
     decoded = df.withColumn("_shape", decode(column)).drop(column)
     geometry = make_geometry("_shape.kind", "_shape.parts", srid, "_shape.part_kinds")
-    present = f"IF(_shape.kind IS NULL, NULL, {geometry})"
-    return compute_once(decoded, "geometry", present).drop("_shape")
+    return extend(decoded, geometry=f"IF(_shape.kind IS NULL, NULL, {geometry})").drop("_shape")
 
 
 def with_geometry_kind(layer: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.errors import Split
-from greensward.functions.geometry import boxes_meet, latitudes_meet
+from greensward.functions.geometry import LON_LAT, WEB_MERCATOR, boxes_meet, latitudes_meet
 from greensward.functions.outline import encloses, intersects, outline
-from greensward.functions.sql import compute_once, let
+from greensward.functions.sql import compute_once, extend, let
 from greensward.operators.columns import rename_columns
-from greensward.operators.crs import ACCEPTED, REJECTED, ensure_crs, with_crs_outcome
+from greensward.operators.crs import crs_outcome, ensure_crs
 from greensward.operators.ordering import assign_ids, first_per_key
 from greensward.operators.shapes import keep_polygons, with_geometry, with_validity
 from greensward.operators.tags import filter_by_tags, flatten_tags
@@ -43,6 +43,11 @@ def current_features(features: DataFrame) -> DataFrame:
     return latest_versions(ensure_crs(with_validity(read_features(features))))
 
 
+def current_points(features: DataFrame) -> DataFrame:
+    """The ``current_features`` that are points, without the cost of checking the polygons."""
+    return latest_versions(ensure_crs(read_features(features))).where("geometry.kind = 'Point'")
+
+
 def within_own_place(features: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The features that share a point with the boundary of their ``place_id``, kept whole.
 
@@ -70,13 +75,14 @@ def select_parks(
     """
     tagged = flatten_tags(filter_by_tags(features, tags), PARK_TAG_COLUMNS)
     polygons = keep_polygons(read_features(tagged))
-    in_degrees = with_crs_outcome(with_validity(polygons)).where(ACCEPTED)
+    in_degrees = ensure_crs(with_validity(polygons))
     parks = latest_versions(within_own_place(in_degrees, boundaries))
     named = rename_columns(parks, dict(zip(FEATURE_KEY, PARK_KEY)))
-    rejected = with_crs_outcome(polygons).where(REJECTED)
+    foreign = tagged.where(f"srid IS NULL OR srid NOT IN ({LON_LAT}, {WEB_MERCATOR})")
+    rejected = extend(keep_polygons(read_features(foreign)), reason=crs_outcome())
     return Split(
         named.select(*PARK_KEY, *PARK_TAG_COLUMNS, "geometry_status", "geometry"),
-        rejected.selectExpr(*FEATURE_KEY, "place_id", "srid", "crs_outcome AS reason"),
+        rejected.select(*FEATURE_KEY, "place_id", "srid", "reason"),
     )
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.errors import Split
-from greensward.functions.sql import extend, union_all
+from greensward.functions.sql import extend
 from greensward.operators.columns import coerce_numeric, null_sentinels, with_percent
 from greensward.operators.ordering import first_per_key
 from greensward.plans.settings import StudySettings
 from greensward.plans.zones import filter_region
-from greensward.sources.replies import read_header_matrix
+from greensward.sources.replies import explode_survey_replies
 
 # The numbers with which the survey says that it has no estimate.
 SENTINELS = (-666666666, -999999999)
@@ -42,18 +42,15 @@ def yearly_attributes(
     replies: DataFrame, state: str | None = None, county: str | None = None
 ) -> Split:
     """One typed row per ``survey_year`` and ``geoid``, with the reply that it came from."""
-    cells, unusable = read_header_matrix(replies, keep_copies=True)
-    keyed = with_geoid(cells)
-    latest = latest_per_tract(filter_region(keyed.where("geoid IS NOT NULL"), state, county))
+    reason = F.expr("coalesce(reason, IF(geoid IS NULL, 'no_geoid', NULL))")
+    cells, set_aside = Split.by_reason(
+        with_geoid(explode_survey_replies(replies)).withColumn("reason", reason),
+        ["response_id", "survey_year", "row_no"],
+    )
+    latest = latest_per_tract(filter_region(cells, state, county))
     counts = [name for name in VARIABLES if name != "med_income"]
     typed = null_sentinels(coerce_numeric(latest, ["med_income"], counts), VARIABLES, SENTINELS)
-    nameless = keyed.where("geoid IS NULL").selectExpr(
-        "response_id", "survey_year", "state", "county", "row_no", "'no_geoid' AS reason"
-    )
-    return Split(
-        with_percent(typed, "renter_units", "housing_total", "pct_renter"),
-        union_all([unusable, nameless.distinct()]),
-    )
+    return Split(with_percent(typed, "renter_units", "housing_total", "pct_renter"), set_aside)
 
 
 def clean_attributes(replies: DataFrame, settings: StudySettings = StudySettings()) -> Split:

@@ -12,7 +12,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,7 @@ from greensward.plans.folder import StudyFolder
 from greensward.plans.settings import StudySettings, TableNames, Thresholds
 from greensward.plans.study import Study
 from greensward.sources.files import Location
-from greensward.sources.geojson import read_geojson
+from greensward.sources.geojson import scan_geojson
 from greensward.sources.geoparquet import scan_results
 from greensward.sources.raw import raw_table_path, read_raw_table
 from greensward.sources.snapshots import CommitLog
@@ -108,17 +108,15 @@ def stage_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """For a finished study: which run did each stage, and how many rows its outputs hold now."""
     study = FinishedStudy(spark, output_dir)
     folder, tables = study.stored, study.settings.tables
+    features = partial(scan_geojson, spark, properties="name string")
     outputs = (
-        [study.zones],
+        [features(folder.layer_path("zones"))],
         [study.attributes],
-        [folder.parks()],
-        [folder.enriched_zones()],
+        [features(folder.layer_path("parks"))],
+        [features(folder.layer_path("enriched_zones"))],
         [folder.table(tables.zones), folder.table(tables.parks)],
         [study.access],
-        [
-            scan_results(spark, study.published),
-            read_geojson(spark, folder.export_path("geojson"), "geoid string"),
-        ],
+        [scan_results(spark, study.published), features(folder.export_path("geojson"))],
     )
     rows = []
     for number, (name, stored) in enumerate(zip(STAGE_NAMES, outputs), start=1):

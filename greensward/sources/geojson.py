@@ -42,10 +42,15 @@ def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     A line that is neither a feature nor the frame that ``write_geojson`` adds fails the job. Use
     ``read_geojson_documents`` for files with any other layout.
     """
+    return with_geometry(scan_geojson(spark, path, properties))
+
+
+def scan_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    """``read_geojson`` with the geometry left as text, for questions that do not need it."""
     lines = spark.read.text(current_files(spark, path)).toDF("_line")
     features = lines.where(f"_line NOT IN ('{_OPENING}', '{_CLOSING}', '')")
     text = "trim(LEADING ',' FROM _line)"
-    return _read_features(features, text, properties, LON_LAT, "FAILFAST").drop("_line")
+    return _open_features(features, text, properties, "FAILFAST").drop("_line")
 
 
 def read_geojson_documents(spark: SparkSession, path: str, properties: str) -> Split:
@@ -77,7 +82,8 @@ def explode_collections(documents: DataFrame, properties: str) -> Split:
         judged.where("reason IS NULL")
         .selectExpr(*carried, "_srid", "posexplode(_document.features) AS (_place, _text)")
         .transform(extend, feature_no="_place + 1")
-        .transform(_read_features, "_text", properties, "_srid", "PERMISSIVE")
+        .transform(_open_features, "_text", properties, "PERMISSIVE")
+        .transform(with_geometry, srid="_srid")
     )
     return Split(
         features.drop("_srid", "_place", "_text"),
@@ -85,13 +91,10 @@ def explode_collections(documents: DataFrame, properties: str) -> Split:
     )
 
 
-def _read_features(
-    rows: DataFrame, text: Sql, properties: str, srid: Sql | int, mode: str
-) -> DataFrame:
+def _open_features(rows: DataFrame, text: Sql, properties: str, mode: str) -> DataFrame:
     schema = f"properties struct<{properties}>, geometry string"
     parsed = compute_once(rows, "_feature", f"from_json({text}, '{schema}', map('mode', '{mode}'))")
-    opened = parsed.select(*rows.columns, "_feature.properties.*", "_feature.geometry")
-    return with_geometry(opened, srid=srid)
+    return parsed.select(*rows.columns, "_feature.properties.*", "_feature.geometry")
 
 
 def _as_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

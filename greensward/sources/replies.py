@@ -79,32 +79,32 @@ def judge_survey_replies(
     )
 
 
-def read_header_matrix(
-    replies: DataFrame,
-    fields: Mapping[str, str] = SURVEY_FIELDS,
-    strict: bool = False,
-    keep_copies: bool = False,
-) -> Split:
-    """One row of raw text cells per data row of each usable survey reply.
+def explode_survey_replies(
+    replies: DataFrame, fields: Mapping[str, str] = SURVEY_FIELDS
+) -> DataFrame:
+    """The raw text cells of every data row. An unusable reply gives one row, with a ``reason``.
 
-    Each reply's own header says where its ``fields`` are. ``keep_copies`` saves a shuffle of the
-    bodies, for callers that go on to pick one row per tract anyway.
+    Each reply's own header says where its ``fields`` are.
     """
-    judged = judge_survey_replies(
-        replies if keep_copies else replies.dropDuplicates(["response_id"]), fields
-    )
     places = ", ".join(f"int(array_position(get(matrix, 0), '{name}')) - 1" for name in fields)
-    rows = (
-        extend(judged.where("verdict = 'usable'"), places=f"array({places})")
-        .selectExpr("*", "posexplode(matrix) AS (row_no, cells)")
-        .where("row_no > 0")
+    judged = extend(
+        judge_survey_replies(replies, fields),
+        reason="nullif(verdict, 'usable')",
+        places=f"array({places})",
     )
+    data = "IF(reason IS NULL, slice(matrix, 2, size(matrix)), NULL)"
     cells = (f"get(cells, places[{at}]) AS {name}" for at, name in enumerate(fields.values()))
-    unusable = judged.where("verdict != 'usable'").selectExpr(
-        "response_id", "survey_year", "state", "county", "verdict AS reason"
+    return judged.selectExpr("*", f"posexplode_outer({data}) AS (place, cells)").selectExpr(
+        "response_id", "place + 1 AS row_no", "survey_year", "fetched_at", *cells, "reason"
     )
-    table = rows.selectExpr("response_id", "row_no", "survey_year", "fetched_at", *cells)
-    return Split(table, unusable.distinct()).enforced(strict)
+
+
+def read_header_matrix(
+    replies: DataFrame, fields: Mapping[str, str] = SURVEY_FIELDS, strict: bool = False
+) -> Split:
+    """One row of raw text cells per data row of each distinct, usable survey reply."""
+    rows = explode_survey_replies(replies.dropDuplicates(["response_id"]), fields)
+    return Split.by_reason(rows, ["response_id", "survey_year"]).enforced(strict)
 
 
 def audit_survey_downloads(replies: DataFrame) -> DataFrame:

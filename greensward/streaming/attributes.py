@@ -10,9 +10,7 @@ from greensward.runtime import concurrently
 from greensward.sources.tables import KeyedTable
 from greensward.streaming.feed import SURVEY_REPLY_SCHEMA, FeedJob
 
-_SET_ASIDE_SCHEMA = (
-    "response_id bigint, survey_year int, state string, county string, reason string, row_no int"
-)
+_SET_ASIDE_SCHEMA = "response_id bigint, survey_year int, row_no int, reason string"
 
 
 class SurveyUpsert(FeedJob):

@@ -21,6 +21,14 @@ EDIT_SCHEMA = (
     "edited_at timestamp, received_at timestamp, tags map<string,string>, srid int, geometry string"
 )
 
+# State that is never evicted belongs on disk, and only its changes are copied to shared storage.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class FeedJob(ABC):
     """A streaming job whose table and progress are kept together under ``path``."""
@@ -60,7 +68,7 @@ class FeedJob(ABC):
 
     def catch_up(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """Take in the Parquet files that have arrived in ``folder`` since the last run."""
-        reader = self.spark.readStream.schema(self.feed_schema)
+        reader = self._own_session().readStream.schema(self.feed_schema)
         stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
         self.start(stream).awaitTermination()
         return self.result()
@@ -71,3 +79,15 @@ class FeedJob(ABC):
         files_per_batch = max(1, archive.rdd.getNumPartitions())
         archive.repartition(batches * files_per_batch).write.parquet(folder)
         return self.catch_up(folder, files_per_batch)
+
+    def _own_session(self) -> SparkSession:
+        """A copy of the session with one shuffle partition per core.
+
+        State partitions are never merged, and each of them writes files in every batch.
+        """
+        session = self.spark.newSession()
+        inherited = dict(self.spark.conf.getAll.items() - session.conf.getAll.items())
+        partitions = {"spark.sql.shuffle.partitions": session.sparkContext.defaultParallelism}
+        for name, value in (STATE_SETTINGS | inherited | partitions).items():
+            session.conf.set(name, value)
+        return session
