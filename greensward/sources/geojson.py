@@ -23,6 +23,9 @@ from greensward.sources.snapshots import current_files, publish
 _OPENING = '{"type":"FeatureCollection","features":['
 _CLOSING = "]}"
 
+# The other lines around the features, in files that GDAL writes in longitude and latitude.
+_GDAL_FRAME = r'^([{}\]]?|"(type|name)": "[^"]*",|"crs": .*CRS84.*|"features": \[)$'
+
 
 def write_geojson(layer: DataFrame, path: str, collections: bool = True) -> str:
     """Replace ``path`` by the layer in EPSG:4326 and return the folder that holds the files.
@@ -39,8 +42,8 @@ def write_geojson(layer: DataFrame, path: str, collections: bool = True) -> str:
 def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """A layer from files with one feature per line, given its ``properties`` as DDL.
 
-    A line that is neither a feature nor the frame that ``write_geojson`` adds fails the job. Use
-    ``read_geojson_documents`` for files with any other layout.
+    That is how ``write_geojson`` and GDAL lay them out. Any other line fails the job; use
+    ``read_geojson_documents`` for such files.
     """
     return with_geometry(scan_geojson(spark, path, properties))
 
@@ -48,9 +51,9 @@ def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
 def scan_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """``read_geojson`` with the geometry left as text, for questions that do not need it."""
     lines = spark.read.text(current_files(spark, path)).toDF("_line")
-    features = lines.where(f"_line NOT IN ('{_OPENING}', '{_CLOSING}', '')")
-    text = "trim(LEADING ',' FROM _line)"
-    return _open_features(features, text, properties, "FAILFAST").drop("_line")
+    is_frame = lines["_line"].isin(_OPENING, _CLOSING) | lines["_line"].rlike(_GDAL_FRAME)
+    text = "trim(BOTH ',' FROM _line)"
+    return _open_features(lines.where(~is_frame), text, properties, "FAILFAST").drop("_line")
 
 
 def read_geojson_documents(spark: SparkSession, path: str, properties: str) -> Split:
@@ -92,7 +95,8 @@ def explode_collections(documents: DataFrame, properties: str) -> Split:
 
 
 def _open_features(rows: DataFrame, text: Sql, properties: str, mode: str) -> DataFrame:
-    schema = f"properties struct<{properties}>, geometry string"
+    # No feature has ``features``. Declaring it a number makes a whole collection a parse error.
+    schema = f"properties struct<{properties}>, geometry string, features int"
     parsed = compute_once(rows, "_feature", f"from_json({text}, '{schema}', map('mode', '{mode}'))")
     return parsed.select(*rows.columns, "_feature.properties.*", "_feature.geometry")
 

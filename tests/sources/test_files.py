@@ -60,6 +60,22 @@ def test_each_geojson_file_is_a_feature_collection(spark, named, tmp_path):
     assert_rows(documents.drop("file", "feature_no"), rows_of(named))
 
 
+def test_files_in_the_layout_of_gdal_are_read_line_by_line(spark, tmp_path):
+    features = [{"properties": {"id": n}, "geometry": shape} for n, shape in enumerate(EVERY_KIND)]
+    system = {"type": "name", "properties": {"name": "urn:ogc:def:crs:OGC:1.3:CRS84"}}
+    opening = ["{", '"type": "FeatureCollection",', '"name": "x",', f'"crs": {json.dumps(system)},']
+    lines = [*opening, '"features": [', ",\n".join(map(json.dumps, features)), "]", "}"]
+    (tmp_path / "layer.geojson").write_text("\n".join(lines))
+    assert list(geometries(read_geojson(spark, tmp_path, PROPERTIES)).values()) == EVERY_KIND
+
+
+def test_a_collection_on_one_line_is_not_mistaken_for_a_feature(spark, tmp_path):
+    document = {"type": "FeatureCollection", "features": [{"geometry": EVERY_KIND[0]}]}
+    (tmp_path / "layer.geojson").write_text(json.dumps(document))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_geojson(spark, tmp_path, PROPERTIES).collect()
+
+
 def test_documents_may_name_their_coordinate_system_or_be_broken(spark, tmp_path):
     system = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::3857"}}
     point = {"geometry": EVERY_KIND[0]}
