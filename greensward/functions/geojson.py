@@ -76,11 +76,11 @@ def _coordinates_by_part(kind: Sql, text: Sql) -> Sql:
     """The coordinates of any type wrapped to one depth: part, path, position, ordinate."""
     branches = []
     for name, depth in _NESTING.items():
-        wrapped = "array(" * (3 - depth) + "given" + ")" * (3 - depth)
         single = f"filter(array({_coordinates(text, depth)}), given -> NOT size(given) <=> 0)"
-        multiple = _coordinates(text, depth + 1)
-        branches.append(f"WHEN '{name}' THEN transform({single}, given -> {wrapped})")
-        branches.append(f"WHEN 'Multi{name}' THEN transform({multiple}, given -> {wrapped})")
+        for declared, parts in ((name, single), (f"Multi{name}", _coordinates(text, depth + 1))):
+            if missing := 3 - depth:
+                parts = f"transform({parts}, given -> {'array(' * missing}given{')' * missing})"
+            branches.append(f"WHEN '{declared}' THEN {parts}")
     return f"CASE {kind} {' '.join(branches)} END"
 
 

@@ -61,6 +61,11 @@ def outline(geometry: Sql = "geometry") -> Sql:
         transform(part, (path, path_no) -> IF(size(path.x) = 0, array(), {per_path})))))"""
 
 
+def outline_bytes(chains: Sql) -> Sql:
+    """About how much room an outline takes in a row."""
+    return f"(128L * size({chains}) + 16L * size(flatten({chains}.x)))"
+
+
 def side_of(edge: Edge, x: Sql, y: Sql) -> Sql:
     """1 if a position lies left of the line through ``edge``, -1 if right and 0 if on it."""
     run, rise = f"({edge.x1} - {edge.x0})", f"({edge.y1} - {edge.y0})"

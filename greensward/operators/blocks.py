@@ -21,18 +21,16 @@ from pyspark.sql import functions as F
 
 from greensward.functions.curve import hilbert_key
 from greensward.functions.geometry import boxes_meet, extent, latitudes_meet
-from greensward.functions.outline import outline
+from greensward.functions.outline import outline, outline_bytes
 from greensward.functions.sql import Sql, extend
 from greensward.operators.ordering import number_rows
+from greensward.runtime import fits_broadcast
 
 BLOCK_BITS = 5
 BLOCK_SIZE = 1 << BLOCK_BITS
 
-# A level is broadcast only if its counted size stays within this; larger ones are shuffled.
-BROADCAST_BYTES = 32 << 20
-
-# What a row without an outline takes at most, and what an outline takes per chain and position.
-_ROW_BYTES, _CHAIN_BYTES, _POSITION_BYTES = 128, 128, 16
+# What a row takes at most, apart from its outline and its text.
+_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -138,12 +136,12 @@ def block_layer(
         .selectExpr(*columns, "geometry.bbox AS _box", f"{outline()} AS _outline")
     )
     texts = [name for name, kind in placed.dtypes if kind == "string"]
-    row_bytes = f"""{_ROW_BYTES} + octet_length(concat_ws({", ".join(["''", *texts])}))
-        + {_CHAIN_BYTES} * size(_outline) + {_POSITION_BYTES} * size(flatten(_outline.x))"""
+    text_bytes = f"octet_length(concat_ws('', array({', '.join(texts)})))" if texts else "0"
+    row_bytes = f"{_ROW_BYTES} + {text_bytes} + {outline_bytes('_outline')}"
     shapes, slots, size = number_rows(placed, "_slot", first=0, weight=row_bytes)
     scopes = shapes.select(*scope).distinct().count() if scope else 1
     return BlockedLayer(shapes, tuple(key), tuple(carried), tuple(scope), slots, scopes, size)
 
 
 def _broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+    return F.broadcast(df) if fits_broadcast(size) else df

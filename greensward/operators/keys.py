@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.errors import Split
-from greensward.functions.sql import Sql, union_labelled
+from greensward.functions.sql import Sql, extend, summarize, union_labelled
+
+ROWS_PER_SALT = 50_000
+
+# The list of hot keys is broadcast. A key that misses it has under a 10,000th of the rows.
+_MOST_HOT_KEYS = 10_000
 
 
 def row_digest(columns: Sequence[str]) -> Sql:
@@ -59,3 +64,27 @@ def join_matched(rows: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
 def unmatched_rows(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
     return rows.join(others, key, "left_anti")
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: DataFrame,
+    identity: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` column that, joined on as well, splits the hot keys.
+
+    ``keys`` is the key column of ``rows``, or of something like it that is cheaper to count. A hot
+    key's rows are dealt out by their ``identity``, and its ``lookup`` rows are repeated to match.
+    """
+    (key,) = keys.columns
+    counted = summarize(keys, [key], _salts=f"ceil(count(*) / {rows_per_salt})")
+    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts"), key)
+    hot = F.broadcast(hottest.limit(_MOST_HOT_KEYS))
+    dealt = f"pmod(xxhash64({', '.join(identity)}), coalesce(_salts, 1))"
+    every = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+    return (
+        extend(rows.join(hot, key, "left"), _salt=dealt).drop("_salts"),
+        extend(lookup.join(hot, key, "left"), _salt=every).drop("_salts"),
+    )

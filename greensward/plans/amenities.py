@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from greensward.errors import Split
 from greensward.functions.geometry import LON_LAT, WEB_MERCATOR, boxes_meet, latitudes_meet
-from greensward.functions.outline import encloses, intersects, outline
-from greensward.functions.sql import compute_once, extend, let
+from greensward.functions.outline import encloses, intersects, outline, outline_bytes
+from greensward.functions.sql import Sql, extend, let
 from greensward.operators.columns import rename_columns
 from greensward.operators.crs import crs_outcome, ensure_crs
+from greensward.operators.keys import salt_hot_keys
 from greensward.operators.ordering import assign_ids, first_per_key
 from greensward.operators.shapes import keep_polygons, with_geometry, with_validity
 from greensward.operators.tags import filter_by_tags, flatten_tags
 from greensward.plans.settings import PARK_TAGS
+from greensward.runtime import fits_broadcast, materialize
 
 FEATURE_KEY = ("element", "id")
 PARK_KEY = ("osm_element", "osm_id")
@@ -48,22 +50,25 @@ def current_points(features: DataFrame) -> DataFrame:
     return latest_versions(ensure_crs(read_features(features))).where("geometry.kind = 'Point'")
 
 
-def within_own_place(features: DataFrame, boundaries: DataFrame) -> DataFrame:
+def within_own_place(features: DataFrame, boundaries: DataFrame, downloads: DataFrame) -> DataFrame:
     """The features that share a point with the boundary of their ``place_id``, kept whole.
 
-    A boundary is prepared once per place. Each feature then looks only at the few chains of it
-    that pass its own latitudes, and Spark's skew join splits the features of a very large place.
+    One place may hold a large share of all features. So the boundaries are broadcast if they are
+    small enough; otherwise the places with many of the raw ``downloads`` are salted.
     """
-    places = compute_once(boundaries, "_border", outline()).selectExpr(
-        "place_id AS _place", "geometry.bbox AS _bounds", "_border"
+    borders = materialize(
+        boundaries.where("geometry.bbox IS NOT NULL").selectExpr(
+            "place_id", "geometry.bbox AS _bounds", f"{outline()} AS _border"
+        )
     )
-    corner = (f"get(get(flatten(geometry.parts), 0).{axis}, 0)" for axis in "xy")
-    level = f"filter(_border, chain -> {latitudes_meet('chain.box', 'geometry.bbox')})"
-    meets = let("own", outline(), let("border", level, intersects("own", "border")))
-    # Nearly every feature is settled by its first position alone.
-    tested = f"""IF({boxes_meet("geometry.bbox", "_bounds")},
-        {encloses("_border", *corner)} OR {meets}, false)"""
-    return features.join(places, F.expr(f"place_id = _place AND {tested}"), "left_semi")
+    rows, keys = features, ["place_id"]
+    if fits_broadcast(borders.selectExpr(f"sum({outline_bytes('_border')})").first()[0] or 0):
+        borders = F.broadcast(borders)
+    else:
+        rows, borders = salt_hot_keys(rows, borders, downloads.select("place_id"), FEATURE_KEY)
+        keys.append("_salt")
+    matching = [*(rows[key] == borders[key] for key in keys), F.expr(_reaches_border())]
+    return rows.join(borders, matching, "left_semi").drop("_salt")
 
 
 def select_parks(
@@ -76,7 +81,7 @@ def select_parks(
     tagged = flatten_tags(filter_by_tags(features, tags), PARK_TAG_COLUMNS)
     polygons = keep_polygons(read_features(tagged))
     in_degrees = ensure_crs(with_validity(polygons))
-    parks = latest_versions(within_own_place(in_degrees, boundaries))
+    parks = latest_versions(within_own_place(in_degrees, boundaries, tagged))
     named = rename_columns(parks, dict(zip(FEATURE_KEY, PARK_KEY)))
     foreign = tagged.where(f"srid IS NULL OR srid NOT IN ({LON_LAT}, {WEB_MERCATOR})")
     rejected = extend(keep_polygons(read_features(foreign)), reason=crs_outcome())
@@ -95,3 +100,12 @@ def prepare_amenities(
     """The park layer, with ``park_id`` counting from 1 in the order of the map's own ids."""
     parks, set_aside = select_parks(features, boundaries, tags).enforced(strict)
     return Split(assign_ids(parks, PARK_KEY, "park_id"), set_aside)
+
+
+def _reaches_border() -> Sql:
+    """Nearly every feature is settled by its first position; the rest by the chains beside them."""
+    corner = (f"get(get(flatten(geometry.parts), 0).{axis}, 0)" for axis in "xy")
+    level = f"filter(_border, chain -> {latitudes_meet('chain.box', 'geometry.bbox')})"
+    meets = let("own", outline(), let("border", level, intersects("own", "border")))
+    return f"""IF({boxes_meet("geometry.bbox", "_bounds")},
+        {encloses("_border", *corner)} OR {meets}, false)"""

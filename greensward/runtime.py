@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+BROADCAST_BYTES = 32 << 20
+
 _BYTES_WORTH_A_TASK = 150_000
 _ROW_GROUP_BYTES = 32 << 20
 
@@ -72,6 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_broadcast(counted_bytes: int) -> bool:
+    """Whether a join side of this size is sent to every executor rather than shuffled."""
+    return counted_bytes <= BROADCAST_BYTES
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan that may have fewer row groups than there are cores. Larger ones pass as is."""
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

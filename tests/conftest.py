@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from greensward.runtime import build_session
+from greensward import runtime
 from tests.support.jts import Jts
 
 
@@ -18,7 +18,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
+    session = runtime.build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
@@ -59,3 +59,11 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps small data spread over partitions, as large data would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_strategy(request, configure, monkeypatch):
+    """Runs a test as on small data, and again as if no join side could be broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)

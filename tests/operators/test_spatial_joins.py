@@ -8,7 +8,6 @@ import pytest
 
 from greensward.functions.curve import hilbert_key
 from greensward.functions.geometry import box
-from greensward.operators import blocks
 from greensward.operators.blocks import block_layer
 from greensward.operators.distance import with_distance_m
 from greensward.operators.overlay import intersects_join, overlay_areas, relate_join, relate_within
@@ -49,13 +48,6 @@ def scribble_blocks(spark, scribbles):
     return blocked(spark, scribbles)
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_strategy(request, configure, monkeypatch):
-    if request.param == "shuffled":
-        monkeypatch.setattr(blocks, "BROADCAST_BYTES", 0)
-        configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
 def test_the_curve_only_ever_steps_to_a_neighbouring_cell(spark):
     cells = spark.range(64 * 64).selectExpr("id % 64 AS x", "id div 64 AS y")
     centre = [f"({axis} + 0.5D) * 360 / 4096" for axis in "xy"]

@@ -90,6 +90,13 @@ class TestKeys:
         assert keys.join_matched(table, known, "key").count() == 1
         assert keys.unmatched_rows(table, known, "key").count() == 5
 
+    def test_salting_splits_only_hot_keys_and_loses_no_match(self, spark):
+        rows = spark.range(900).selectExpr("id", "IF(id < 300, 0, id % 50) AS key")
+        lookup = spark.range(50).toDF("key")
+        rows, lookup = keys.salt_hot_keys(rows, lookup, rows.select("key"), ["id"], 40)
+        sizes = column(rows.join(lookup, ["key", "_salt"]).groupBy("key", "_salt").count(), "count")
+        assert (sum(sizes), len(sizes)) == (900, 57) and max(sizes) < 60
+
     def test_null_is_a_key_when_counting_repeats(self, spark):
         assert profile.duplicate_key_count(values(spark, [1, 1, None, None]), "v").first()[0] == 2
 

@@ -57,7 +57,7 @@ def test_enrichment_flags_zones_and_sets_conflicts_aside(spark):
         enrich_zones(zones, attributes, strict=True)
 
 
-def test_which_features_become_parks(spark):
+def test_which_features_become_parks(spark, either_strategy):
     boundary = on_earth(polygon(square(0, 0, 30, 30), square(10, 10, 20, 20)))
     places = read_place_boundaries(
         table(spark, "place_responses", [place(1, boundary), {"place_id": 2, "body": "[]"}])
