@@ -15,7 +15,7 @@ from greensward.operators.ordering import first_per_key
 from greensward.operators.proximity import points_within
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import PROXIMITY
-from greensward.runtime import materialize, spread_by
+from greensward.runtime import materialize, save_and_reload, spread_by
 
 # In counties with more tracts than this, hopeless sites are ruled out before pairs are formed.
 LARGE_COUNTY_TRACTS = 2000
@@ -47,7 +47,7 @@ def site_new_parks(
         best = materialize(_best_sites(pairs).join(centres, ["county_id", "site"]))
         picks.append(extend(best, pick_no=str(pick_no)))
         if pick_no < count:
-            tracts = materialize(_with_new_park(tracts, best))
+            tracts = save_and_reload(_with_new_park(tracts, best))
     return union_all(picks).selectExpr(
         "county_id",
         "pick_no",
@@ -94,7 +94,7 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
     searches, block = sites.start(spread_by(tracts, ["geoid"])), ["county_id", "_slot"]
     for level in levels:
         pairs = measured(searches, level)
-        bounds = materialize(_gain_bounds(pairs, block))
+        bounds = save_and_reload(_gain_bounds(pairs, block))
         assured = summarize(bounds, ["county_id"], assured="max(at_least) * (1 - 1e-9)")
         hopeful = bounds.join(assured, "county_id").where("at_most >= assured")
         kept = pairs.join(hopeful, block, "left_semi")

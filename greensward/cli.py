@@ -39,6 +39,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Bad input ends the program with a message instead of a traceback."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("greensward").setLevel(logging.INFO)

@@ -37,10 +37,12 @@ def meridian_radius(normal: Sql) -> Sql:
 
 
 def metres_per_degree_east(lat: Sql) -> Sql:
+    """The length of a degree of longitude at a latitude."""
     return f"radians({normal_radius(_sine(lat))} * cos(radians({lat})))"
 
 
 def metres_per_degree_north(lat: Sql) -> Sql:
+    """The length of a degree of latitude there."""
     return f"radians({meridian_radius(normal_radius(_sine(lat)))})"
 
 

@@ -32,6 +32,7 @@ GEOMETRY_TYPE = (
 
 
 def box(xmin: Sql, ymin: Sql, xmax: Sql, ymax: Sql) -> Sql:
+    """A bounding box from its four sides."""
     return f"named_struct('xmin', {xmin}, 'ymin', {ymin}, 'xmax', {xmax}, 'ymax', {ymax})"
 
 
@@ -90,6 +91,7 @@ def make_point(lon: Sql, lat: Sql) -> Sql:
 
 
 def is_polygon(geometry: Sql = "geometry") -> Sql:
+    """Whether a shape is a Polygon or MultiPolygon, valid or not."""
     return f"{geometry}.kind IN ('Polygon', 'MultiPolygon')"
 
 
@@ -99,10 +101,12 @@ def position_count(geometry: Sql = "geometry") -> Sql:
 
 
 def polygon_count(geometry: Sql = "geometry") -> Sql:
+    """The pieces of a polygonal shape."""
     return f"array_size({geometry}.parts)"
 
 
 def hole_count(geometry: Sql = "geometry") -> Sql:
+    """The rings of a polygonal shape that are not shells."""
     return f"(array_size(flatten({geometry}.parts)) - array_size({geometry}.parts))"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from greensward.functions.sql import summarize
 from greensward.kernels.batches import gathered
-from greensward.runtime import materialize
+from greensward.runtime import materialize, save_and_reload
 
 # A task takes in this much of its links at a time.
 _CHUNK_BYTES = 64 << 20
@@ -31,7 +31,7 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame, name: str
     labels = nodes.selectExpr(key, f"{key} AS label")
     for number in count():
         ranks = (f"xxhash64({end}, {number}) AS rank_{end}" for end in "ab")
-        stars = materialize(
+        stars = save_and_reload(
             links.selectExpr("a", "b", *ranks).mapInArrow(
                 _merge_linked, f"node {node_type}, leader {node_type}, rank long"
             )

@@ -55,6 +55,7 @@ def shape_distances(pairs: DataFrame, columns: Sequence[str], reach_m: Sql) -> D
     """
     edge = Edge("_x0", "_y0", "_x1", "_y1")
     level = "_chain.box.ymin <= lat AND lat < _chain.box.ymax"
+    # Edges at the point's latitude are needed even out of reach, to tell inside from outside.
     edges = (
         extend(
             pairs,
@@ -72,6 +73,8 @@ def shape_distances(pairs: DataFrame, columns: Sequence[str], reach_m: Sql) -> D
         )
         .where(f"_i > 0 AND ({edge_meets_box(edge, '_view')} OR (_y0 > lat) != (_y > lat))")
     )
+    # The edge starts _east and _north of the point. Its closest point on the ground is guessed on a
+    # flat map, corrected once for the curve of the earth, and then measured.
     measured = extend(
         edges,
         _east="_x0 - coalesce(lon, 0D)",

@@ -26,6 +26,8 @@ from greensward.runtime import spread_by
 
 
 class _Measure(NamedTuple):
+    """A way to rank by distance, with a lower bound to a box and an upper bound to an anchor."""
+
     column: str
     tie: float
     metres_per_unit: float
@@ -91,6 +93,7 @@ def nearest_join(
         [*points.columns, *shapes.columns],
         f"(_reach * {number(measure.metres_per_unit)})",
     ).where(f"{measure.column} <= {reach}")
+    # Distances that differ by no more than the tie tolerance share a _ring.
     outward = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {measure.column})"
     gap = f"{measure.column} - lag({measure.column}) {outward}"
     stepped = extend(pairs, _farther=f"{gap} > {number(measure.tie)}")

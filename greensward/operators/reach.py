@@ -41,7 +41,7 @@ def share_within_reach(
     zones: DataFrame, key: str, shapes: BlockedLayer, metres: float
 ) -> DataFrame:
     """``key`` and the estimated ``covered_share`` of every valid zone. Reruns agree exactly."""
-    strips = materialize(_strips(zones, key, metres))
+    strips = materialize(_strips(_crossings(zones, key, metres), key))
     searches = compute_once(strips, "_window", reach_box("strip_box", number(metres)))
     runs = _reached_runs(_edges_by_parallel(shapes.candidates(searches), metres), metres)
     transect = ["strip_id", "parallel", "transect_no", "weight"]
@@ -57,8 +57,8 @@ def share_within_reach(
     return summarize(strips.join(covered, "strip_id", "left"), [key], covered_share=clamp(share))
 
 
-def _strips(zones: DataFrame, key: str, metres: float) -> DataFrame:
-    """Per polygon of a zone and strip: its ``lines``, the scale and transects of each parallel."""
+def _crossings(zones: DataFrame, key: str, metres: float) -> DataFrame:
+    """Lay parallels over each polygon of a zone, and find every ``x`` where one meets its rings."""
     pieces = zones.selectExpr(key, "posexplode(geometry.parts) AS (part_no, rings)")
     polygons = extend(
         compute_once(pieces, "geometry", make_polygon("array(rings)")), geometry_status="'valid'"
@@ -72,13 +72,17 @@ def _strips(zones: DataFrame, key: str, metres: float) -> DataFrame:
         spacing=f"{height} / ceil(least({wanted}, {MOST_PARALLELS}))",
         base="geometry.bbox.ymin + spacing / 2",
     )
-    crossings = (
+    return (
         _edges(framed.selectExpr("*", f"explode({outline()}) AS chain"))
         .transform(_on_parallels, "least(y0, y1)", "greatest(y0, y1)")
         .where("(y0 > lat) != (y1 > lat)")
         .transform(extend, x="x0 + (lat - y0) * (x1 - x0) / (y1 - y0)")
         .transform(extend, strip=f"parallel div {_STRIP_PARALLELS}")
     )
+
+
+def _strips(crossings: DataFrame, key: str) -> DataFrame:
+    """Per polygon and strip: its ``lines``, which hold the scale and transects of each parallel."""
     frame = [key, "part_no", "strip", "base", "spacing"]
     lines = summarize(
         spread_by(crossings.select(*frame, "parallel", "lat", "x"), [key, "part_no", "strip"]),

@@ -37,23 +37,29 @@ class StudyFolder:
         return f"{self.root}/published/{file_format}"
 
     def zones(self) -> DataFrame:
+        """The saved zone layer, repeats and bad shapes included."""
         schema = f"{ZONE_SCHEMA}, source_digest bigint"
         return read_geojson(self.spark, self.layer_path("zones"), schema)
 
     def attributes(self, survey_year: int) -> DataFrame:
+        """One year's saved attribute table."""
         return read_attributes_csv(self.spark, self.attributes_path(survey_year), ATTRIBUTE_SCHEMA)
 
     def parks(self) -> DataFrame:
+        """The saved park layer."""
         return read_geojson(self.spark, self.layer_path("parks"), PARK_SCHEMA)
 
     def enriched_zones(self) -> DataFrame:
+        """The saved zones with their attributes and flags."""
         schema = f"{ZONE_SCHEMA}, {VALUE_SCHEMA}, {FLAG_SCHEMA}"
         return read_geojson(self.spark, self.layer_path("enriched_zones"), schema)
 
     def table(self, name: str) -> DataFrame:
+        """A stored table."""
         return read_layer_table(self.spark, self.table_path(name))
 
     def save_report(self, name: str, report: DataFrame) -> None:
+        """Replace a report, which ``report`` reads back."""
         replace_table(report, f"{self.root}/reports/{name}")
         log.info("Saved the report %s/reports/%s", self.root, name)
 
@@ -67,4 +73,5 @@ class StudyFolder:
             log.warning("Set %d rows aside in %s/set_aside/%s", count, self.root, name)
 
     def set_aside(self, name: str) -> DataFrame:
+        """The rows that a job could not use, each with its ``reason``."""
         return read_layer_table(self.spark, f"{self.root}/set_aside/{name}")

@@ -55,18 +55,22 @@ class Study:
 
     @cached_property
     def valid_zones(self) -> DataFrame:
+        """The tracts with one row and a valid shape, populated or not."""
         return valid_zones(self.zones)
 
     @cached_property
     def zone_centres(self) -> DataFrame:
+        """The centroids of the valid zones."""
         return materialize(with_centroid(self.valid_zones).select("geoid", "lon", "lat"))
 
     @cached_property
     def attributes(self) -> DataFrame:
+        """Population, income and housing per tract in the study's survey year."""
         return clean_attributes(self.table("survey_responses"), self.settings).kept
 
     @cached_property
     def enriched_zones(self) -> DataFrame:
+        """One row per tract, with its attributes and whether they are usable."""
         joined = enrich_zones(self.zones, self.attributes, self.settings.strict).kept
         return joined.drop("is_matched")
 
@@ -83,10 +87,12 @@ class Study:
 
     @cached_property
     def park_blocks(self) -> BlockedLayer:
+        """The valid parks, ready to be joined by location."""
         return block_parks(self.parks)
 
     @cached_property
     def located_zones(self) -> DataFrame:
+        """The populated tracts with their validity and centroid."""
         return locate_zones(self.enriched_zones)
 
     @cached_property

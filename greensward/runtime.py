@@ -74,6 +74,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def save_and_reload(df: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, as a Parquet table.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After a
+    dozen passes that number has millions of digits and planning stalls. Files have a true size.
+    """
+    folder = work_folder(df.sparkSession, "state")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def fits_broadcast(counted_bytes: int) -> bool:
     """Whether a join side of this size is sent to every executor rather than shuffled."""
     return counted_bytes <= BROADCAST_BYTES

@@ -16,6 +16,8 @@ from greensward.runtime import is_single_machine
 
 URL_SETTING = "spark.greensward.database.url"
 
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -46,16 +48,18 @@ class Database:
         """Make the layer the whole content of ``table`` and return the checked row count.
 
         Each task inserts in one transaction. A task that is lost just after its commit inserts
-        again, which the count then exposes; running the load once more repairs it.
+        again; the count exposes that, and the load is then repeated.
         """
         encoded = to_wkb(reproject(layer, LON_LAT)).repartition(self.connections)
         writer = encoded.write.format("jdbc").mode("overwrite")
-        writer.options(**self.options, url=self.url, dbtable=table).save()
         counted = self._reader(layer.sparkSession, query=f"SELECT COUNT(*) AS n FROM {table}")
-        stored, sent = int(counted.load().first()[0]), layer.count()
-        if stored != sent:
-            raise DataError(f"{table} holds {stored} rows after loading {sent}")
-        return stored
+        sent = layer.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.options(**self.options, url=self.url, dbtable=table).save()
+            stored = int(counted.load().first()[0])
+            if stored == sent:
+                return stored
+        raise DataError(f"{table} holds {stored} rows after loading {sent}")
 
     def read_layer_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """The whole table, read in parallel by ranges of the numeric column ``key``."""

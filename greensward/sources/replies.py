@@ -30,8 +30,18 @@ SURVEY_FIELDS = {
 }
 SURVEY_VERDICTS = ("bad_status", "unreadable", "no_rows", "missing_columns", "usable")
 BOUNDARY_COLUMNS = (
-    *("has_boundary", "candidate_no", "osm_type", "osm_id", "name", "display_name"),
-    *("lat", "lon", "south", "north", "west", "east"),
+    "has_boundary",
+    "candidate_no",
+    "osm_type",
+    "osm_id",
+    "name",
+    "display_name",
+    "lat",
+    "lon",
+    "south",
+    "north",
+    "west",
+    "east",
 )
 
 _SUCCEEDED = "http_status <=> 200"

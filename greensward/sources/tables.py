@@ -82,6 +82,7 @@ class KeyedTable:
         self._write(CommitLog(self.spark, self.path), self._empty(rows.schema), rows, ())
 
     def read(self) -> DataFrame:
+        """The current content. Later merges do not change what this DataFrame returns."""
         state = _existing(CommitLog(self.spark, self.path), self.path).latest
         return self._read(state, state["folders"])
 

@@ -28,6 +28,7 @@ class SurveyUpsert(FeedJob):
         self.set_aside.create(_SET_ASIDE_SCHEMA)
 
     def absorb(self, batch: DataFrame) -> None:
+        """Keep the newer of each stored and arriving row, and list what was unusable."""
         rows, unusable = yearly_attributes(batch)
         concurrently(
             self.spark,

@@ -1,9 +1,17 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from greensward.runtime import CHECKPOINT_SETTING, concurrently, shared_folder, work_folder
+from greensward.runtime import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    save_and_reload,
+    shared_folder,
+    work_folder,
+)
 from greensward.sources.database import Database
+from tests.support.compare import explained
 
 UNCONFIGURED_CLUSTER = SimpleNamespace(
     sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
@@ -23,6 +31,13 @@ def test_a_cluster_never_falls_back_on_one_machines_storage():
         Database.of_session(UNCONFIGURED_CLUSTER)
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    state = spark.range(100)
+    for _ in range(3):
+        state = save_and_reload(state.join(state, "id").join(state, "id"))
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", explained(state, "cost"))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(5).count, lambda: 1) == [5, 1]
     with pytest.raises(ZeroDivisionError):
