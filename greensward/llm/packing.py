@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from greensward.functions.sql import summarize
 from greensward.llm import arrays
-from greensward.llm.tables import broadcast_if_small, texts_by_id
+from greensward.llm.tables import broadcast_if_small, in_id_ranges, texts_by_id
 from greensward.llm.tokenization import ENCODING_SLICE_BYTES, WordEncoder
 from greensward.runtime import work_folder
 
@@ -48,7 +48,7 @@ def pack_sequences(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     spark = docs.sparkSession
-    ordered = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_id_ranges(texts_by_id(docs))
     decompose = partial(_decompose, Path(tokenizer).read_bytes(), end_id, max_length)
     folder = work_folder(spark, "pieces")
     ordered.mapInArrow(decompose, _PIECES).write.parquet(folder, compression="zstd")

@@ -20,6 +20,9 @@ REQUIRED_COLUMNS = {
 
 _FEWEST_ROWS_PER_SALT = 64
 
+# Every task encodes its distinct words anew and writes its own files, so long ranges pay off.
+_BYTES_PER_RANGE = 256 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, checked for its required columns."""
@@ -51,6 +54,13 @@ def texts_by_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return unique.select(key, readable("text").alias("text"))
 
 
+def in_id_ranges(texts: DataFrame) -> DataFrame:
+    """``texts`` sorted by ``doc_id``, in a range per core or as many more as their size needs."""
+    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    ranges = max(texts.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_RANGE + 1)
+    return texts.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Sql = "32") -> DataFrame:
     """``rows`` stored as a join side, and marked for broadcast if their counted size allows."""
     stored = save_and_reload(rows)

@@ -35,7 +35,7 @@ from greensward.errors import DataError
 from greensward.functions.sql import summarize
 from greensward.llm import arrays
 from greensward.llm.files import create_file, open_file
-from greensward.llm.tables import broadcast_if_small, texts_by_id
+from greensward.llm.tables import broadcast_if_small, in_id_ranges, texts_by_id
 from greensward.llm.tokenization import ENCODING_SLICE_BYTES, ID_TYPE, WordEncoder
 from greensward.runtime import save_and_reload
 from greensward.sources.files import Location
@@ -134,9 +134,8 @@ def write_token_store(
         file.write(dictionary)
 
     layout = _Format(f"{root.uri}/frames", id_type, dictionary)
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     frames = save_and_reload(
-        ordered.mapInArrow(
+        in_id_ranges(texts).mapInArrow(
             lambda batches: _write_frames(layout, level, serialize(batches)),
             "doc_id long, start long, n_tokens long, file string, offset long, size long",
         )

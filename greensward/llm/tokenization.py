@@ -25,7 +25,8 @@ ID_TYPE = np.dtype("<u4")
 
 ENCODING_SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 64 << 20
+_BYTES_PER_CALL = 16 << 10
 
 # Tokenizer steps that never look across the end of a word, by the settings that decide it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -98,7 +99,7 @@ class WordEncoder:
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
         parts = []
-        for rows in arrays.text_slices(words, 64 << 10):
+        for rows in arrays.text_slices(words, _BYTES_PER_CALL):
             coded = self._tokenizer.encode_batch_fast(
                 words[rows].to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
             )
