@@ -38,12 +38,12 @@ def grade_probabilities(evidence: np.ndarray, thresholds: np.ndarray) -> np.ndar
 
 
 def fit_ordinal(
-    rows: SparseRows, ranks: np.ndarray, importance: np.ndarray, sparsity: float
+    rows: SparseRows, ranks: np.ndarray, importance: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and the thresholds of greatest penalised likelihood.
 
     ``ranks`` numbers the rows' grades from 0 without gaps, ``importance`` says how many rows each
-    stands for, and ``sparsity`` is the L1 penalty.
+    stands for, and ``penalties`` has the L1 penalty of each column.
     """
     width = rows.shape[1]
     per_grade = np.bincount(ranks, importance)
@@ -58,8 +58,8 @@ def fit_ordinal(
         by_lower = importance * (1 / between - _logistic(-lower))
         by_upper = importance * (_logistic(upper) - 1 / between)
         by_threshold = np.bincount(ranks, by_lower)[1:] + np.bincount(ranks, by_upper)[:-1]
-        by_weight = sparsity + _RIDGE * weights - rows.transposed_times(by_lower + by_upper)
-        loss = importance @ losses + weights @ (sparsity + _RIDGE / 2 * weights)
+        by_weight = penalties + _RIDGE * weights - rows.transposed_times(by_lower + by_upper)
+        loss = importance @ losses + weights @ (penalties + _RIDGE / 2 * weights)
         return loss, np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
 
     # The thresholds are the running sum of a free first value and positive gaps.

@@ -21,6 +21,9 @@ from greensward.runtime import save_and_reload
 _STEM_LETTERS = 5
 _LONGEST_WORD = 40
 
+# Among thousands of terms, trends of this many standard deviations arise by chance.
+_CHANCE_TREND = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -83,13 +86,13 @@ def fit_toxicity(
     grade: str = "toxic",
     rows_per_grade: int = 10_000,
     most_terms: int = 1024,
-    sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the documents that have an integer ``grade`` in ``labels``; higher is worse.
 
     The fit uses at most ``rows_per_grade`` documents of each grade, drawn by a hash of their ids
     and weighted back to the grade's true share. Spark counts their terms and keeps the
     ``most_terms`` that rise most clearly with the grade, which bounds the matrix that is fitted.
+    The weaker a term's trend, the more its weight is penalised (the adaptive lasso of Zou, 2006).
 
     Null grades are ignored, and of several grades for a document the highest counts. With fewer
     than two different grades the model has no terms and calls nothing toxic.
@@ -111,7 +114,7 @@ def fit_toxicity(
             _count_terms, "doc_id long, grade long, term string, count long"
         )
     )
-    terms = _rising_terms(counts, grades[ranks].mean(), len(ranks), most_terms)
+    terms, trends = _rising_terms(counts, grades[ranks], most_terms)
     cells = counts.where(F.col("term").isin(terms)).drop("grade").toArrow()
     cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     matrix = SparseRows(
@@ -121,17 +124,19 @@ def fit_toxicity(
         (len(ranks), len(terms)),
     )
     importance = (population / np.bincount(ranks))[ranks]
-    weights, thresholds = fit_ordinal(matrix, ranks, importance, sparsity)
+    penalties = (_CHANCE_TREND / trends) ** 4
+    weights, thresholds = fit_ordinal(matrix, ranks, importance / importance.mean(), penalties)
     used = np.flatnonzero(weights)
     return ToxicityModel(tuple(terms[column] for column in used), weights[used], grades, thresholds)
 
 
-def _rising_terms(counts: DataFrame, mean_grade: float, documents: int, most: int) -> list[str]:
-    """The terms with the strongest upward trend by the Cochran-Armitage statistic."""
-    trends = summarize(counts, ["term"], n="count(*)", excess=f"sum(grade) - n * {number(mean_grade)}")
-    strength = F.expr(f"excess / sqrt(n * ({documents + 1} - n))")
-    best = trends.where("n > 1 AND excess > 0").orderBy(strength.desc(), "term").limit(most)
-    return [row.term for row in best.collect()]
+def _rising_terms(counts: DataFrame, grades: np.ndarray, most: int) -> tuple[list[str], np.ndarray]:
+    """The terms with the strongest upward trend, and that trend as a Cochran-Armitage z-score."""
+    excess = f"sum(grade) - count(*) * {number(grades.mean())}"
+    variance = f"{number(grades.var())} * count(*) * (1 - count(*) / {len(grades) + 1})"
+    trends = summarize(counts, ["term"], n="count(*)", trend=f"({excess}) / sqrt({variance})")
+    best = trends.where("n > 1 AND trend > 1").orderBy(F.desc("trend"), "term").take(most)
+    return [row.term for row in best], np.array([row.trend for row in best])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
