@@ -59,6 +59,8 @@ def similar_sets(
     The overlap with an edge is counted once for all sets below it. A probe leaves a subtree when
     even matching all that remains, of itself or of the longest set there, would not be enough.
     """
+    if not stored.tokens or not probes.tokens:
+        return
     part, whole = threshold.numerator, threshold.numerator + threshold.denominator
     postings, count = _Postings(probes.tokens), len(probes.sizes)
     pending = [(build_tree(stored), np.arange(count), np.zeros(count, np.int64))]
