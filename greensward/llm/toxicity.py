@@ -130,11 +130,16 @@ def fit_toxicity(
     return ToxicityModel(tuple(terms[column] for column in used), weights[used], grades, thresholds)
 
 
-def _rising_terms(counts: DataFrame, grades: np.ndarray, most: int) -> tuple[list[str], np.ndarray]:
-    """The terms with the strongest upward trend, and that trend as a Cochran-Armitage z-score."""
-    excess = f"sum(grade) - count(*) * {number(grades.mean())}"
-    variance = f"{number(grades.var())} * count(*) * (1 - count(*) / {len(grades) + 1})"
-    trends = summarize(counts, ["term"], n="count(*)", trend=f"({excess}) / sqrt({variance})")
+def _rising_terms(counts: DataFrame, grades: np.ndarray, most: int) -> tuple[list, np.ndarray]:
+    """The terms that lean most to the texts above some grade, and those trends as z-scores."""
+
+    def trend(grade: int) -> str:
+        share = number((grades > grade).mean())
+        variance = f"{share} * (1 - {share}) * count(*) * (1 - count(*) / {len(grades) + 1})"
+        return f"(count_if(grade > {grade}) - count(*) * {share}) / sqrt({variance})"
+
+    strongest = f"array_max(array({', '.join(map(trend, np.unique(grades)[:-1]))}))"
+    trends = summarize(counts, ["term"], n="count(*)", trend=strongest)
     best = trends.where("n > 1 AND trend > 1").orderBy(F.desc("trend"), "term").take(most)
     return [row.term for row in best], np.array([row.trend for row in best])
 
