@@ -8,7 +8,7 @@ number and keeps only the blocks whose bounds can matter to it.
 Blocks are cut by count, not by area. So there is no cell size to tune, a city that holds a third
 of all shapes just has more blocks, and no join key has more than ``BLOCK_SIZE`` rows on the blocked
 side. Every shape is in exactly one block, so it is never copied and no pair is found twice. A block
-that very many rows of the other side want is split by Spark's skew join.
+that very many rows of the other side want is salted, unless its level is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from greensward.functions.curve import hilbert_key
 from greensward.functions.geometry import boxes_meet, extent, latitudes_meet
 from greensward.functions.outline import outline, outline_bytes
 from greensward.functions.sql import Sql, extend
+from greensward.operators.keys import JoinSide
 from greensward.operators.ordering import number_rows
-from greensward.runtime import fits_broadcast
+from greensward.runtime import save_and_reload
 
 BLOCK_BITS = 5
 BLOCK_SIZE = 1 << BLOCK_BITS
@@ -73,11 +74,11 @@ class BlockedLayer:
         shape = "_box AS _window", "_outline AS _chains"
         return self.shapes.selectExpr(*self.scope, *self.columns, *shape)
 
-    def whole(self) -> DataFrame:
+    def whole(self) -> JoinSide:
         """The shapes as one side of a join."""
-        return _broadcast_if_small(self.shapes, self.size)
+        return JoinSide(self.shapes, self.size)
 
-    def levels(self, members: DataFrame, *summaries: Column) -> list[DataFrame]:
+    def levels(self, members: DataFrame, *summaries: Column) -> list[JoinSide]:
         """The blocks of every level, coarsest first, and last ``members`` themselves.
 
         ``members`` has the ``_slot`` and ``_box`` of some of the shapes and a few numbers more.
@@ -87,7 +88,7 @@ class BlockedLayer:
         bounds = F.expr(f"{extent('_box')} AS _box")
         levels, count = [], self.slots
         while True:
-            levels.insert(0, _broadcast_if_small(members, (count + self.scopes) * _ROW_BYTES))
+            levels.insert(0, JoinSide(members, (count + self.scopes) * _ROW_BYTES))
             if count <= BLOCK_SIZE:
                 return levels
             members = members.groupBy(*self.scope, block).agg(bounds, *summaries)
@@ -97,10 +98,10 @@ class BlockedLayer:
         """Put each search at the top of the levels, in the ``_block`` that holds everything."""
         return extend(searches, _block="explode(array(0L))")
 
-    def members(self, searches: DataFrame, level: DataFrame) -> DataFrame:
+    def members(self, searches: DataFrame, level: JoinSide) -> DataFrame:
         """Pair each search with the rows of ``level`` that are in its ``_block``."""
-        inside = extend(level, _block=f"shiftright(_slot, {BLOCK_BITS})")
-        return searches.join(inside, [*self.scope, "_block"])
+        inside = extend(level.rows, _block=f"shiftright(_slot, {BLOCK_BITS})")
+        return level._replace(rows=inside).matched_with(searches, [*self.scope, "_block"])
 
     def candidates(self, searches: DataFrame, condition: Sql = "true") -> DataFrame:
         """Pair each row of ``searches`` with the shapes whose box meets its ``_window``.
@@ -108,17 +109,38 @@ class BlockedLayer:
         Searches may bring their own outline as ``_chains``. Only the chains at a block's latitudes
         travel on to that block, so a huge shape is not sent whole to all that it covers. A costly
         ``condition`` belongs here, because Spark may run a later filter ahead of the box test.
+
+        A search with a ``_known`` value skips the shapes that have it as their ``_group``, and
+        never enters a block that holds no others.
+        """
+        in_view, summaries = boxes_meet("_window", "_box"), []
+        if "_known" in searches.columns:
+            in_view += " AND NOT _group <=> _known"
+            uniform = "min(_group) = max(_group) AND count(_group) = count(*)"
+            summaries = [F.expr(f"IF({uniform}, min(_group), NULL) AS _group")]
+        *levels, _ = self.levels(self.shapes, *summaries)
+        arrived = self._descend(searches, levels, in_view) if levels else self.start(searches)
+        return self.members(arrived, self.whole()).where(f"IF({in_view}, {condition}, false)")
+
+    def _descend(self, searches: DataFrame, levels: list[JoinSide], in_view: Sql) -> DataFrame:
+        """Each search with every lowest ``_block`` in its view.
+
+        Where a level needs a shuffle, only ids and windows walk, and the rest is attached once.
         """
-        in_view, columns = boxes_meet("_window", "_box"), searches.columns
         needed = f"filter(_chains, chain -> {latitudes_meet('chain.box', '_box')})"
         trimmed = f"IF(size(_chains) > 2, {needed}, _chains) AS _chains"
-        *levels, _ = self.levels(self.shapes)
-        searches = self.start(searches)
+        kept = [trimmed if name == "_chains" else name for name in searches.columns]
+        luggage = None
+        if not levels[-1].is_small:
+            stored = save_and_reload(extend(searches, _search="monotonically_increasing_id()"))
+            light = [name for name in stored.columns if name in (*self.scope, "_window", "_known")]
+            searches, luggage = stored.select("_search", *light), stored.drop(*light)
+        walking = self.start(searches)
         for level in levels:
-            kept = [trimmed if c == "_chains" and level is levels[-1] else c for c in columns]
-            found = self.members(searches, level).where(in_view)
-            searches = found.selectExpr(*kept, "_slot AS _block")
-        return self.members(searches, self.whole()).where(f"IF({in_view}, {condition}, false)")
+            found = self.members(walking, level).where(in_view)
+            walking = found.selectExpr(*searches.columns, "_slot AS _block")
+        found = found if luggage is None else found.join(luggage, "_search")
+        return found.selectExpr(*kept, "_slot AS _block")
 
 
 def block_layer(
@@ -141,7 +163,3 @@ def block_layer(
     shapes, slots, size = number_rows(placed, "_slot", first=0, weight=row_bytes)
     scopes = shapes.select(*scope).distinct().count() if scope else 1
     return BlockedLayer(shapes, tuple(key), tuple(carried), tuple(scope), slots, scopes, size)
-
-
-def _broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(size) else df

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.errors import Split
 from greensward.functions.sql import Sql, extend, summarize, union_labelled
+from greensward.runtime import fits_broadcast, save_and_reload
 
 ROWS_PER_SALT = 50_000
 
-# The list of hot keys is broadcast. A key that misses it has under a 10,000th of the rows.
-_MOST_HOT_KEYS = 10_000
-
 
 def row_digest(columns: Sequence[str]) -> Sql:
     """A fingerprint that tells differing rows of one key apart. Hashing alone would skip nulls."""
@@ -75,16 +74,45 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a ``_salt`` column that, joined on as well, splits the hot keys.
 
-    ``keys`` is the key column of ``rows``, or of something like it that is cheaper to count. A hot
-    key's rows are dealt out by their ``identity``, and its ``lookup`` rows are repeated to match.
+    ``keys`` has the key columns of ``rows``, or of something like it that is cheaper to count. A
+    hot key's rows are dealt out by their ``identity``, and its ``lookup`` rows repeated to match.
     """
-    (key,) = keys.columns
-    counted = summarize(keys, [key], _salts=f"ceil(count(*) / {rows_per_salt})")
-    hottest = counted.where("_salts > 1").orderBy(F.desc("_salts"), key)
-    hot = F.broadcast(hottest.limit(_MOST_HOT_KEYS))
+    counted = summarize(keys, keys.columns, _salts=f"ceil(count(*) / {rows_per_salt})")
+    hot = JoinSide.counted(counted.where("_salts > 1")).hinted
     dealt = f"pmod(xxhash64({', '.join(identity)}), coalesce(_salts, 1))"
     every = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
     return (
-        extend(rows.join(hot, key, "left"), _salt=dealt).drop("_salts"),
-        extend(lookup.join(hot, key, "left"), _salt=every).drop("_salts"),
+        extend(rows.join(hot, keys.columns, "left"), _salt=dealt).drop("_salts"),
+        extend(lookup.join(hot, keys.columns, "left"), _salt=every).drop("_salts"),
     )
+
+
+class JoinSide(NamedTuple):
+    """The side of a join that has few rows per key, and the counted bytes of those rows."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> JoinSide:
+        """Store rows of numbers and text, and count their bytes."""
+        stored = save_and_reload(rows)
+        row_bytes = 16 * (len(rows.columns) + 1) + F.octet_length(F.concat_ws("", *rows.columns))
+        return cls(stored, stored.select(F.sum(row_bytes)).first()[0] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.size)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def matched_with(self, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The inner join with ``many``: by broadcast, or else with its hot keys salted."""
+        if self.is_small:
+            return many.join(self.hinted, list(keys))
+        stored = save_and_reload(extend(many, _lot="monotonically_increasing_id()"))
+        sides = salt_hot_keys(stored, self.rows, stored.select(*keys), ["_lot"], ROWS_PER_SALT)
+        return sides[0].join(sides[1], [*keys, "_salt"]).drop("_lot", "_salt")

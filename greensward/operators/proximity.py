@@ -89,7 +89,7 @@ def nearest_join(
     reach = f"{as_sql(limit)} + {number(measure.tie)}"
     contenders = _contenders(_placed(points), shapes, measure, count, reach)
     pairs = shape_distances(
-        contenders.join(shapes.whole().drop(*shapes.scope), "_slot"),
+        shapes.whole().matched_with(contenders, [*shapes.scope, "_slot"]),
         [*points.columns, *shapes.columns],
         f"(_reach * {number(measure.metres_per_unit)})",
     ).where(f"{measure.column} <= {reach}")

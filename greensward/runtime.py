@@ -75,10 +75,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def save_and_reload(df: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop, as a Parquet table.
+    """``materialize`` as a Parquet table, for readers of few columns and for the state of a loop.
 
-    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After a
-    dozen passes that number has millions of digits and planning stalls. Files have a true size.
+    A checkpoint is always read whole. It also inherits its plan's size estimate, which every join
+    multiplies until, after a dozen passes, planning stalls. Files have a true size.
     """
     folder = work_folder(df.sparkSession, "state")
     df.write.parquet(folder)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from greensward import runtime
+from greensward.operators import keys
 from tests.support.jts import Jts
 
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
@@ -61,9 +65,16 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Plans joins as for large data: no side can be broadcast, and busy keys are salted."""
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
-def either_strategy(request, configure, monkeypatch):
-    """Runs a test as on small data, and again as if no join side could be broadcast."""
+def either_strategy(request):
+    """Runs a test as on small data, and again with ``no_broadcasts``."""
     if request.param == "shuffled":
-        monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        request.getfixturevalue("no_broadcasts")
