@@ -6,28 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.analysis.scopes import by_county
-from greensward.functions.ellipsoid import LONGEST_DEGREE_M
+from greensward.functions.ellipsoid import LONGEST_DEGREE_M, in_space
 from greensward.functions.geometry import make_point
 from greensward.functions.sql import extend, number, summarize, union_all
 from greensward.operators.blocks import BlockedLayer, block_layer
 from greensward.operators.distance import with_distance_m
+from greensward.operators.keys import JoinSide
 from greensward.operators.ordering import first_per_key
 from greensward.operators.proximity import points_within
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import PROXIMITY
 from greensward.runtime import materialize, save_and_reload, spread_by
 
-# In counties with more tracts than this, hopeless sites are ruled out before pairs are formed.
-LARGE_COUNTY_TRACTS = 2000
 
-
-def site_new_parks(
-    access: DataFrame, count: int = 5, large_county: int = LARGE_COUNTY_TRACTS
-) -> DataFrame:
+def site_new_parks(access: DataFrame, count: int = 5) -> DataFrame:
     """Greedily pick up to ``count`` tract centres per county that save the most person-metres.
 
-    A site only matters to a tract if it is closer than the tract's present park, so just those
-    pairs are formed. All counties make their first pick together, then their second, and so on.
+    A site only matters to a tract if it is closer than the tract's present park, and only sites
+    that may be the best are paired with tracts. All counties make their first pick together, then
+    their second, and so on.
     """
     tracts = materialize(
         by_county(with_centroid(access.dropna(subset=PROXIMITY))).selectExpr(
@@ -37,13 +34,9 @@ def site_new_parks(
     centres = tracts.selectExpr("county_id", "geoid AS site", "lon AS x", "lat AS y")
     points = extend(centres, geometry=make_point("x", "y"))
     sites = block_layer(points, ["site"], ["x", "y"], scope=["county_id"])
-    all_small = tracts.groupBy("county_id").count().where(F.col("count") > large_county).isEmpty()
-    if all_small:
-        near = materialize(points_within(tracts, sites, "way_m")["geoid", "site", "distance_m"])
-
     picks = []
     for pick_no in range(1, count + 1):
-        pairs = near.join(tracts, "geoid") if all_small else _promising_pairs(tracts, sites)
+        pairs = _promising_pairs(tracts, sites)
         best = materialize(_best_sites(pairs).join(centres, ["county_id", "site"]))
         picks.append(extend(best, pick_no=str(pick_no)))
         if pick_no < count:
@@ -86,8 +79,8 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
     one_site = [F.min_by(name, "_slot").alias(name) for name in ("x", "y")]
     *levels, leaves = sites.levels(sites.shapes.drop("_outline"), *one_site)
 
-    def measured(searches: DataFrame, level: DataFrame) -> DataFrame:
-        pairs = sites.members(searches, extend(level, radius_m=radius))
+    def measured(searches: DataFrame, level: JoinSide) -> DataFrame:
+        pairs = extend(sites.members(searches, level), radius_m=radius)
         distances = with_distance_m(pairs, ("lon", "lat"), ("x", "y"))
         return distances.where("distance_m - radius_m < way_m")
 
@@ -96,7 +89,7 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
         pairs = measured(searches, level)
         bounds = save_and_reload(_gain_bounds(pairs, block))
         assured = summarize(bounds, ["county_id"], assured="max(at_least) * (1 - 1e-9)")
-        hopeful = bounds.join(assured, "county_id").where("at_most >= assured")
+        hopeful = bounds.join(assured, "county_id").where("greatest(at_least, at_most) >= assured")
         kept = pairs.join(hopeful, block, "left_semi")
         searches = materialize(kept.selectExpr(*tracts.columns, "_slot AS _block"))
     return measured(searches, leaves)
@@ -105,22 +98,22 @@ def _promising_pairs(tracts: DataFrame, sites: BlockedLayer) -> DataFrame:
 def _gain_bounds(pairs: DataFrame, block: list[str]) -> DataFrame:
     """Per block, the gain of its measured site (``at_least``) and the most that any could have.
 
-    Moving the site gains at most the distance moved, times the people helped. Those who are helped
-    from anywhere in the block pull it in different directions, and since distance is convex, only
-    their net pull counts. Bearings are taken on a sphere, which the 1% allows for.
+    By the triangle inequality, moving the site gains a person at most the distance moved. Those who
+    are helped from anywhere in the block allow a closer bound: no way is shorter than the straight
+    chord, and a sum of chords is convex, so it falls by no more than their net pull.
     """
-    turn, there, here = "radians(lon - x)", "radians(lat)", "radians(y)"
+    towards = zip("xyz", in_space("lon", "lat"), in_space("x", "y"))
     pulled = extend(
         pairs,
-        east=f"cos({there}) * sin({turn})",
-        north=f"cos({here}) * sin({there}) - sin({here}) * cos({there}) * cos({turn})",
-        is_sure="distance_m + radius_m < least(way_m, 1e6) AND distance_m > 1",
-        pull="IF(is_sure, total_pop / sqrt(east * east + north * north), 0D)",
+        **{f"d{axis}": f"{there} - {here}" for axis, there, here in towards},
+        chord_m="sqrt(dx * dx + dy * dy + dz * dz)",
+        is_sure="distance_m + radius_m < way_m AND chord_m > 1",
+        pull="IF(is_sure, total_pop / chord_m, 0D)",
     )
     return summarize(
         pulled,
         block,
         at_least="sum(total_pop * greatest(0D, way_m - distance_m))",
-        at_most="""sum(total_pop * (way_m - distance_m + IF(is_sure, 0.01D, 1D) * radius_m))
-            + max(radius_m) * hypot(sum(pull * east), sum(pull * north))""",
+        at_most="""sum(total_pop * (way_m - IF(is_sure, chord_m, distance_m - radius_m)))
+            + max(radius_m) * hypot(hypot(sum(pull * dx), sum(pull * dy)), sum(pull * dz))""",
     )

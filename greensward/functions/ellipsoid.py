@@ -46,6 +46,17 @@ def metres_per_degree_north(lat: Sql) -> Sql:
     return f"radians({meridian_radius(normal_radius(_sine(lat)))})"
 
 
+def in_space(lon: Sql, lat: Sql) -> tuple[Sql, Sql, Sql]:
+    """A position's three Cartesian coordinates, in metres from the earth's centre."""
+    normal = normal_radius(_sine(lat))
+    from_axis = f"{normal} * cos(radians({lat}))"
+    return (
+        f"{from_axis} * cos(radians({lon}))",
+        f"{from_axis} * sin(radians({lon}))",
+        f"{normal} * {number(1 - ECCENTRICITY_SQUARED)} * {_sine(lat)}",
+    )
+
+
 def band_area(start: Sql, rise: Sql, width0: Sql, width1: Sql) -> Sql:
     """Signed square metres of a band of latitudes whose width changes evenly as it rises."""
     samples = []

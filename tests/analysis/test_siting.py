@@ -25,4 +25,4 @@ def test_ruling_out_sites_in_a_large_county_without_parks_changes_no_pick(spark)
             }
         )
     access = with_geometry(spark.createDataFrame(tracts, SCHEMA))
-    assert_rows(site_new_parks(access, 3, large_county=100), greedy_sites(tracts, 3), rel=1e-7)
+    assert_rows(site_new_parks(access, 3), greedy_sites(tracts, 3), rel=1e-7)
