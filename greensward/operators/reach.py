@@ -4,6 +4,10 @@ A zone is sampled along evenly spaced parallels. Each stretch of a parallel insi
 *transect* with 64 sample points, one per bit of a long. An edge of a nearby shape reaches a run of
 those bits, and a shape's interior is the exclusive-or of the runs east of its edges. Bitwise
 aggregates then merge any number of shapes on the map side, and no buffer is ever constructed.
+
+A sample stands for the cell around it. Counting the samples within the distance less the cell's
+radius, and again within the distance plus that radius, bounds the share from both sides. A zone
+whose bounds lie too far apart is sampled again, twice as finely.
 """
 
 from __future__ import annotations
@@ -18,62 +22,67 @@ from greensward.functions.ellipsoid import (
 )
 from greensward.functions.geometry import box, latitudes_meet, make_polygon
 from greensward.functions.outline import exploded_edge, outline
-from greensward.functions.sql import Sql, clamp, compute_once, extend, number, summarize
+from greensward.functions.sql import Sql, clamp, compute_once, extend, number, summarize, union_all
 from greensward.operators.blocks import BlockedLayer
 from greensward.operators.shapes import with_measures
-from greensward.runtime import materialize, spread_by
+from greensward.runtime import materialize, save_and_reload, spread_by
 
 SAMPLES_PER_TRANSECT = 64
 
-# A compact zone gets the least number of parallels. A thin or sprawling one gets more, in
-# proportion to how little of its box it fills, and a tall one at least four per distance.
-LEAST_PARALLELS = 40
-MOST_PARALLELS = 20_000
-
 # Parallels are joined to shapes in strips of this many, which keeps rows small.
-_STRIP_PARALLELS = 64
+_STRIP_PARALLELS = 32
 
-# Staggering the samples by the golden ratio keeps them from lining up with north-south edges.
-_STAGGER = "(parallel * 0.6180339887498949D) % 1"
+# The tolerance is divided between the cells' misfit to the zone and the undecided cells. The rest
+# is left for measuring on a locally flat map.
+_MISFIT_SHARE, _UNDECIDED_SHARE = 0.35, 0.6
 
 
 def share_within_reach(
-    zones: DataFrame, key: str, shapes: BlockedLayer, metres: float
+    zones: DataFrame, key: str, shapes: BlockedLayer, metres: float, tolerance: float = 0.03
 ) -> DataFrame:
-    """``key`` and the estimated ``covered_share`` of every valid zone. Reruns agree exactly."""
-    strips = materialize(_strips(_crossings(zones, key, metres), key))
-    searches = compute_once(strips, "_window", reach_box("strip_box", number(metres)))
-    runs = _reached_runs(_edges_by_parallel(shapes.candidates(searches), metres), metres)
-    transect = ["strip_id", "parallel", "transect_no", "weight"]
-    by_shape = summarize(
-        runs, [*transect, "wide_shape"], bits="bit_or(near_bits) | bit_xor(east_bits)"
-    )
-    covered = summarize(
-        summarize(by_shape, transect, reached="bit_count(bit_or(bits))"),
-        ["strip_id"],
-        covered="sum(reached * weight)",
+    """``key`` and the ``covered_share`` of every valid zone, right to within ``tolerance``.
+
+    It is exactly 0 for a zone that nothing reaches, and reruns agree exactly.
+    """
+    waiting, settled, fineness = save_and_reload(_polygons(zones, key, tolerance)), [], 1
+    while True:
+        strips = materialize(_strips(_crossings(waiting, fineness), key, fineness))
+        shares = save_and_reload(
+            extend(
+                _share_bounds(strips, key, shapes, metres),
+                covered_share="IF(at_least = 0, 0D, (at_least + at_most) / 2)",
+                is_sure=f"at_most - covered_share <= {number(_UNDECIDED_SHARE * tolerance)}",
+            )
+        )
+        settled.append(shares.where("is_sure").select(key, "covered_share"))
+        if shares.where("NOT is_sure").isEmpty():
+            return union_all(settled)
+        waiting = waiting.join(shares.where("NOT is_sure"), key, "left_semi")
+        fineness *= 2
+
+
+def _polygons(zones: DataFrame, key: str, tolerance: float) -> DataFrame:
+    """The ``chains`` of each polygon of a zone, and the widest spacing that its parallels may have.
+
+    Cells miss or add at most half a spacing of land along each edge's east-west run.
+    """
+    run = """aggregate(flatten(geometry.parts), 0D, (total, path) -> aggregate(
+        transform(path.x, (x, i) -> abs(x - path.x[greatest(i - 1, 0)])), total, (a, b) -> a + b))"""
+    pieces = with_measures(zones, "square_degrees").selectExpr(
+        key,
+        "geometry.bbox.ymin AS south",
+        f"{number(2 * _MISFIT_SHARE * tolerance)} * square_degrees / {run} AS widest",
+        "posexplode(geometry.parts) AS (part_no, rings)",
     )
-    share = f"try_divide(sum(covered), {SAMPLES_PER_TRANSECT} * sum(strip_weight))"
-    return summarize(strips.join(covered, "strip_id", "left"), [key], covered_share=clamp(share))
+    polygons = compute_once(pieces, "geometry", make_polygon("array(rings)"))
+    return polygons.selectExpr(key, "part_no", "south", "widest", f"{outline()} AS chains")
 
 
-def _crossings(zones: DataFrame, key: str, metres: float) -> DataFrame:
-    """Lay parallels over each polygon of a zone, and find every ``x`` where one meets its rings."""
-    pieces = zones.selectExpr(key, "posexplode(geometry.parts) AS (part_no, rings)")
-    polygons = extend(
-        compute_once(pieces, "geometry", make_polygon("array(rings)")), geometry_status="'valid'"
-    )
-    height = "(geometry.bbox.ymax - geometry.bbox.ymin)"
-    box_area = f"{height} * (geometry.bbox.xmax - geometry.bbox.xmin)"
-    wanted = f"""greatest({LEAST_PARALLELS} * try_divide({box_area}, square_degrees),
-        {height} * {number(4 * SHORTEST_DEGREE_M / metres)})"""
-    framed = extend(
-        with_measures(polygons, "square_degrees"),
-        spacing=f"{height} / ceil(least({wanted}, {MOST_PARALLELS}))",
-        base="geometry.bbox.ymin + spacing / 2",
-    )
+def _crossings(polygons: DataFrame, fineness: int) -> DataFrame:
+    """Lay parallels over each polygon, and find every ``x`` where one meets its rings."""
+    framed = extend(polygons, spacing=f"widest / {fineness}", base="south + spacing / 2")
     return (
-        _edges(framed.selectExpr("*", f"explode({outline()}) AS chain"))
+        _edges(framed.selectExpr("* EXCEPT (chains)", "explode(chains) AS chain"))
         .transform(_on_parallels, "least(y0, y1)", "greatest(y0, y1)")
         .where("(y0 > lat) != (y1 > lat)")
         .transform(extend, x="x0 + (lat - y0) * (x1 - x0) / (y1 - y0)")
@@ -81,37 +90,69 @@ def _crossings(zones: DataFrame, key: str, metres: float) -> DataFrame:
     )
 
 
-def _strips(crossings: DataFrame, key: str) -> DataFrame:
-    """Per polygon and strip: its ``lines``, which hold the scale and transects of each parallel."""
+def _strips(crossings: DataFrame, key: str, fineness: int) -> DataFrame:
+    """Per polygon and strip: its ``lines``, which hold the scale and transects of each parallel.
+
+    Every stretch is cut into ``fineness`` transects, which go to strips that lie side by side.
+    """
     frame = [key, "part_no", "strip", "base", "spacing"]
     lines = summarize(
         spread_by(crossings.select(*frame, "parallel", "lat", "x"), [key, "part_no", "strip"]),
         [*frame, "parallel", "lat"],
         xs="sort_array(collect_list(x))",
     )
-    # Weights are whole square centimetres so that their sums do not depend on the order of rows.
-    transects = """transform(sequence(0, size(xs) - 2, 2), i -> named_struct(
-        'west', xs[i],
-        'width', xs[i + 1] - xs[i],
-        'weight', ceil((xs[i + 1] - xs[i]) * east_m * spacing * north_m * 1e4)))"""
+    # Weights are whole square millimetres so that their sums do not depend on the order of rows.
+    width = f"(xs[i + 1] - xs[i]) / {fineness}"
+    transects = f"""transform(sequence(0, size(xs) - 2, 2), i -> named_struct(
+        'west', xs[i] + section * {width},
+        'width', {width},
+        'weight', ceil({width} * east_m * spacing * north_m * 1e6 / {SAMPLES_PER_TRANSECT})))"""
     scaled = extend(
-        lines,
+        extend(lines, section=f"explode(sequence(0, {fineness - 1}))"),
         east_m=metres_per_degree_east("lat"),
         north_m=metres_per_degree_north("lat"),
-        stagger=_STAGGER,
         transects=transects,
+        last="element_at(transects, -1)",
+        radius_m=f"""hypot(
+            array_max(transects.width) * east_m / {SAMPLES_PER_TRANSECT}, spacing * north_m) / 2""",
     )
     strips = summarize(
         scaled,
-        frame,
-        lines="sort_array(collect_list((parallel, east_m, north_m, stagger, transects)))",
+        [*frame, "section"],
+        lines="sort_array(collect_list((parallel, east_m, north_m, radius_m, transects)))",
         first_parallel="min(parallel)",
-        strip_box=box("min(xs[0])", "min(lat)", "max(array_max(xs))", "max(lat)"),
+        margin_m="max(radius_m)",
+        strip_box=box(
+            "min(transects[0].west)", "min(lat)", "max(last.west + last.width)", "max(lat)"
+        ),
         strip_weight="sum(aggregate(transects.weight, 0L, (total, weight) -> total + weight))",
     )
     return extend(strips, strip_id="monotonically_increasing_id()")
 
 
+def _share_bounds(strips: DataFrame, key: str, shapes: BlockedLayer, metres: float) -> DataFrame:
+    """The share of each zone's cells that is reached wholly (``at_least``) or at all."""
+    farthest = f"({number(metres)} + margin_m)"
+    searches = compute_once(strips, "_window", reach_box("strip_box", farthest))
+    edges = _edges_by_parallel(shapes.candidates(searches), metres)
+    runs = _reached_runs(extend(edges, outward="explode(array(-1, 1))"), metres)
+    transect = ["strip_id", "parallel", "transect_no", "weight", "outward"]
+    by_shape = summarize(
+        runs, [*transect, "wide_shape"], bits="bit_or(near_bits) | bit_xor(east_bits)"
+    )
+    covered = summarize(
+        summarize(by_shape, transect, reached="bit_count(bit_or(bits))"),
+        ["strip_id"],
+        at_least="sum(IF(outward < 0, reached * weight, 0))",
+        at_most="sum(IF(outward > 0, reached * weight, 0))",
+    )
+    shares = {
+        bound: clamp(f"try_divide(sum({bound}), {SAMPLES_PER_TRANSECT} * sum(strip_weight))")
+        for bound in ("at_least", "at_most")
+    }
+    return summarize(strips.join(covered, "strip_id", "left"), [key], **shares)
+
+
 def _edges(chains: DataFrame) -> DataFrame:
     numbered = chains.selectExpr("*", "explode(sequence(1, size(chain.x) - 1)) AS i")
     return extend(numbered, **exploded_edge("chain", "i")._asdict())
@@ -126,14 +167,14 @@ def _on_parallels(df: DataFrame, south: Sql, north: Sql) -> DataFrame:
 
 def _edges_by_parallel(pairs: DataFrame, metres: float) -> DataFrame:
     """Each edge of a nearby shape with each transect on a parallel that it may reach."""
-    rise = number(metres / SHORTEST_DEGREE_M)
+    rise = f"({number(metres)} + margin_m) * {number(1 / SHORTEST_DEGREE_M)}"
     south = f"greatest(least(y0, y1) - {rise}, strip_box.ymin)"
     north = f"least(greatest(y0, y1) + {rise}, strip_box.ymax)"
     # A shape narrower than twice the distance is wholly in reach of its own edges.
     narrow = """least((_box.xmax - _box.xmin) * lines[0].east_m,
         (_box.ymax - _box.ymin) * lines[0].north_m)"""
     chains = (
-        extend(pairs, wide_shape=f"IF({narrow} > {number(1.9 * metres)}, _slot, -1)")
+        extend(pairs, wide_shape=f"IF({narrow} > {number(1.5 * metres)}, _slot, -1)")
         .selectExpr("*", "explode(_outline) AS chain")
         .where(f"{latitudes_meet('chain.box', '_window')} AND chain.box.xmin <= _window.xmax")
     )
@@ -149,11 +190,10 @@ def _edges_by_parallel(pairs: DataFrame, metres: float) -> DataFrame:
 
 def _reached_runs(edges: DataFrame, metres: float) -> DataFrame:
     """The samples within reach of the edge (``near_bits``) and east of it (``east_bits``)."""
-    reach = number(metres)
 
     def farthest(along: str, direction: str) -> Sql:
-        spare = f"sqrt(greatest(0D, {reach} * {reach} - pow(v + {along} * dv, 2)))"
-        return f"(u + {along} * du {direction} {spare}) / step_m - stagger"
+        spare = f"sqrt(greatest(0D, reach * reach - pow(v + {along} * dv, 2)))"
+        return f"(u + {along} * du {direction} {spare}) / step_m - 0.5D"
 
     def from_sample(place: str) -> Sql:
         first = f"int(ceil(greatest(0D, {place})))"
@@ -162,22 +202,23 @@ def _reached_runs(edges: DataFrame, metres: float) -> DataFrame:
     # u and v are metres east of the transect's start and north of its parallel. An edge reaches
     # farthest from the point where a perpendicular of the full distance just meets the parallel.
     return extend(
-        edges,
+        edges.where(f"outward > 0 OR line.radius_m < {number(metres)}"),
         weight="transect.weight",
-        **{name: f"line.{name}" for name in ("east_m", "north_m", "stagger")},
+        reach=f"coalesce({number(metres)} + outward * line.radius_m, 0D)",
+        **{name: f"coalesce(line.{name}, 0D)" for name in ("east_m", "north_m")},
         step_m=f"transect.width * east_m / {SAMPLES_PER_TRANSECT}",
         u="(x0 - transect.west) * east_m",
         v="(y0 - lat) * north_m",
         du="(x1 - x0) * east_m",
         dv="(y1 - y0) * north_m",
-        square=f"IF(dv = 0, 0D, {reach} * sign(dv) * du / sqrt(du * du + dv * dv))",
+        square=f"IF(dv = 0, 0D, reach * sign(dv) * du / sqrt(du * du + dv * dv))",
         to_west=clamp("IF(dv = 0, -sign(du), (-square - v) / dv)"),
         to_east=clamp("IF(dv = 0, sign(du), (square - v) / dv)"),
         west_end=farthest("to_west", "-"),
         east_end=farthest("to_east", "+"),
         crossing="""IF(wide_shape >= 0 AND (y0 > lat) != (y1 > lat),
-            (u - v * du / dv) / step_m - stagger, double('inf'))""",
-        near_bits=f"""IF(greatest(v, v + dv) < -{reach} OR least(v, v + dv) > {reach}, 0L,
+            (u - v * du / dv) / step_m - 0.5D, double('inf'))""",
+        near_bits=f"""IF(greatest(v, v + dv) < -reach OR least(v, v + dv) > reach, 0L,
             {from_sample("west_end")} & ~{from_sample("east_end")})""",
         east_bits=from_sample("crossing"),
     )
