@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,18 @@ FOLDS = 5
 # fit. Scores are cut off well above that.
 SCORE_DECIMALS = 6
 
+# Fits stop on their tolerance. One that is still moving after this many iterations is an error.
+RUNAWAY_ITERATIONS = 1000
+
+
+def converged(model: Model) -> Model:
+    """The fitted ``model``, unless it used up its ``RUNAWAY_ITERATIONS``."""
+    summary = model.summary if getattr(model, "hasSummary", False) else None
+    used = getattr(summary, "totalIterations", None) or getattr(summary, "numIter", 0)
+    if used >= RUNAWAY_ITERATIONS:
+        raise ArithmeticError(f"{type(model).__name__} did not converge in {used} iterations")
+    return model
+
 
 def fold_of(key: Sequence[str]) -> Sql:
     """The fold of a row. It depends on nothing but the key, so it is the same in every run."""
@@ -48,7 +60,7 @@ def cross_fit(
         training = rows.where(f"fold != {fold} AND label IS NOT NULL")
         if training.isEmpty():
             return held_out.withColumn("score", F.lit(None).cast("double"))
-        predicted = estimator().fit(training).transform(held_out)
+        predicted = converged(estimator().fit(training)).transform(held_out)
         return predicted.select(*rows.columns, F.round(score, SCORE_DECIMALS).alias("score"))
 
     fits = (partial(scored, fold) for fold in range(FOLDS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from greensward.functions.geometry import hole_count, polygon_count, position_count
 from greensward.functions.sql import extend, summarize
-from greensward.models.folds import cross_fit, fold_of, in_fixed_order
+from greensward.models.folds import RUNAWAY_ITERATIONS, cross_fit, fold_of, in_fixed_order
 from greensward.operators.ordering import with_running_totals
 from greensward.operators.shapes import keep_valid, with_area_sqm
 from greensward.operators.tags import tag
@@ -48,9 +48,10 @@ def suggest_park_tags(features: DataFrame) -> DataFrame:
     )
     hashing = HashingTF(numFeatures=1 << 12, binary=True, inputCol="traits", outputCol="features")
     examples = in_fixed_order(hashing.transform(described).drop("traits"), FEATURE_KEY)
+    stopping = {"tol": 1e-4, "maxIter": RUNAWAY_ITERATIONS}
     scored = cross_fit(
         lambda _: examples,
-        partial(LogisticRegression, family="binomial", regParam=0.01, maxIter=15),
+        partial(LogisticRegression, family="binomial", regParam=0.01, **stopping),
         vector_to_array("probability")[1],
     )
     return scored.selectExpr(*FEATURE_KEY, "label", "coalesce(score, 0.5D) AS park_score")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greensward.functions.sql import extend, summarize
-from greensward.models.folds import in_fixed_order
+from greensward.models.folds import RUNAWAY_ITERATIONS, converged, in_fixed_order
 from greensward.plans.access import AVAILABILITY, PROXIMITY
 from greensward.runtime import materialize
 
@@ -37,8 +37,10 @@ def tract_typology(access: DataFrame, count: int = 5, seed: int = 42) -> Typolog
         grouped = extend(points, group="0")
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.003, predictionCol="group")
-        grouped = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(
+            k=count, seed=seed, maxIter=RUNAWAY_ITERATIONS, tol=0.003, predictionCol="group"
+        )
+        grouped = converged(k_means.fit(vectors)).transform(vectors)
     groups = summarize(
         grouped,
         ["group"],
