@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from greensward.functions.geometry import bounds_columns, hole_count, polygon_count
 from greensward.functions.sql import extend, number, summarize
 from greensward.operators.blocks import BlockedLayer, block_layer
-from greensward.operators.components import connected_components
 from greensward.operators.dissolve import SHAPE_PRINT, distinct_shapes, repair_polygons
 from greensward.operators.ordering import with_running_totals
-from greensward.operators.overlay import intersects_join, relate_within
+from greensward.operators.overlay import intersects_join, relate_within, touching_groups
 from greensward.operators.shapes import keep_valid, with_area_sqm, with_validity
 from greensward.operators.tags import has_any_tag
 from greensward.plans.amenities import PARK_KEY
@@ -75,33 +74,37 @@ def repair_parks(parks: DataFrame) -> DataFrame:
 
 
 def duplicate_parks(parks: DataFrame, least_ratio: float = 0.9) -> DataFrame:
-    """The pairs of parks whose intersection is at least ``least_ratio`` of their union."""
-    blocked = block_layer(measured_parks(parks), ["park_id"], ["area_sqm", "name"])
+    """The pairs of parks whose intersection is at least ``least_ratio`` of their union.
+
+    Each distinct shape is overlaid once, however many parks are drawn with it.
+    """
+    members, distinct = _by_shape(parks)
     # The ratio cannot exceed that of the two areas, which rules out most pairs unmeasured.
     alike = f"""least(area_sqm_a, area_sqm_b)
         >= {number(least_ratio * (1 - 1e-9))} * greatest(area_sqm_a, area_sqm_b)"""
-    pairs = extend(
-        relate_within(blocked, alike),
-        overlap_ratio="least(1D, try_divide(shared_sqm, area_sqm_a + area_sqm_b - shared_sqm))",
-        same_name="name_a = name_b",
+    ratio = "least(1D, try_divide(shared_sqm, area_sqm_a + area_sqm_b - shared_sqm))"
+    different = relate_within(block_layer(distinct, ["park_id"], ["area_sqm"]), alike).selectExpr(
+        "park_id_a AS shape_a", "park_id_b AS shape_b", "shared_sqm", f"{ratio} AS overlap_ratio"
     )
-    return pairs.where(F.col("overlap_ratio") >= least_ratio).select(
-        "park_id_a", "park_id_b", "shared_sqm", "overlap_ratio", "same_name"
+    same = distinct.where("copies > 1").selectExpr("park_id", "park_id", "area_sqm", "1D")
+    pairs = different.union(same).where(F.col("overlap_ratio") >= least_ratio)
+    for end in "ab":
+        named = f"shape AS shape_{end}", f"park_id AS {end}", f"name AS name_{end}"
+        pairs = pairs.join(members.selectExpr(*named), f"shape_{end}")
+    return pairs.where("shape_a != shape_b OR a < b").selectExpr(
+        "least(a, b) AS park_id_a",
+        "greatest(a, b) AS park_id_b",
+        "shared_sqm",
+        "overlap_ratio",
+        "name_a = name_b AS same_name",
     )
 
 
 def park_complexes(parks: DataFrame) -> DataFrame:
     """Each park's complex: all the parks that it touches, directly or through others."""
-    valid = keep_valid(parks)
-    # Copies of one shape are tied to the first of them instead of being paired with each other.
-    distinct = materialize(distinct_shapes(valid, "park_id"))
-    copies = valid.selectExpr("park_id AS copy_id", f"{SHAPE_PRINT} AS _print").join(
-        distinct.where("copies > 1"), "_print"
-    )
-    touching = relate_within(block_layer(distinct, ["park_id"]))
-    links = touching.select("park_id_a", "park_id_b").union(copies.select("park_id", "copy_id"))
-    areas = materialize(with_area_sqm(valid).select("park_id", "area_sqm"))
-    members = connected_components(areas, "park_id", links, "complex_id")
+    members, distinct = _by_shape(parks)
+    groups = touching_groups(block_layer(distinct, ["park_id"]), "complex_id")
+    members = materialize(members.join(groups.withColumnRenamed("park_id", "shape"), "shape"))
     complexes = summarize(
         members, ["complex_id"], park_count="count(*)", summed_sqm="sum(area_sqm)"
     )
@@ -118,3 +121,12 @@ def park_facilities(parks: BlockedLayer, points: DataFrame) -> DataFrame:
         **{name: f"count_if({name})" for name in FACILITIES},
     )
     return parks.shapes.select("park_id").join(counts, "park_id", "left").fillna(0)
+
+
+def _by_shape(parks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid parks, each with the first park of its ``shape``, and the distinct shapes."""
+    valid = materialize(measured_parks(parks).select("park_id", "name", "area_sqm", "geometry"))
+    distinct = materialize(distinct_shapes(valid, "park_id", ["area_sqm"]))
+    firsts = distinct.selectExpr("_print", "park_id AS shape")
+    members = extend(valid, _print=SHAPE_PRINT).join(firsts, "_print")
+    return members.select("park_id", "name", "area_sqm", "shape"), distinct

@@ -48,6 +48,12 @@ def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), np.repeat(np.arange(len(lists)), sizes)
 
 
+def nest(elements: pa.Array | np.ndarray, owner: np.ndarray, count: int) -> pa.Array:
+    """The reverse of ``unnest``: ``count`` lists, given each element's ascending list number."""
+    offsets = np.searchsorted(owner, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, elements)
+
+
 def positions(paths: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``x`` and ``y`` values of paths or chains, and the path that each position is on."""
     x, path = unnest(paths.field("x"))
@@ -61,6 +67,12 @@ def path_edges(x: np.ndarray, y: np.ndarray, path: np.ndarray) -> tuple[np.ndarr
     return np.stack([x[start], y[start], x[start + 1], y[start + 1]]), path[start]
 
 
+def listed_edges(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The edges in lists of structs that begin with their four ends, and each one's list."""
+    members, row = unnest(lists)
+    return np.array([end.to_numpy() for end in members.flatten()[:4]]), row
+
+
 def starts(labels: np.ndarray) -> np.ndarray:
     """Marks the first element of every run of equal, non-negative labels."""
     return np.diff(labels, prepend=-1) != 0

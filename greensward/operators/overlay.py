@@ -9,11 +9,13 @@ concave rings or common borders.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.functions.ellipsoid import band_area
-from greensward.functions.geometry import latitudes_meet
+from greensward.functions.geometry import boxes_meet, latitudes_meet
 from greensward.functions.outline import (
     ON_EDGE_DEGREES,
     Edge,
@@ -25,10 +27,15 @@ from greensward.functions.outline import (
 )
 from greensward.functions.sql import Sql, extend, number
 from greensward.operators.blocks import BlockedLayer
+from greensward.operators.components import connected_components
+from greensward.runtime import materialize
 
 # Overlaps too small for the sum to resolve are reported with this area rather than none.
 SMALLEST_OVERLAP_SQM = 1e-12
 
+# A shape is first compared with this many of its successors along the curve.
+_CURVE_NEIGHBOURS = 3
+
 _A = Edge("_ax0", "_ay0", "_ax1", "_ay1")
 _B = Edge("_bx0", "_by0", "_bx1", "_by1")
 
@@ -85,6 +92,28 @@ def relate_within(layer: BlockedLayer, condition: Sql = "true") -> DataFrame:
     return relate_join(first.as_searches(), second, f"{ordered} AND ({condition})")
 
 
+def touching_groups(layer: BlockedLayer, name: str) -> DataFrame:
+    """Each shape's key and, in ``name``, the lowest key that it is joined to by shared points.
+
+    Neighbours along the curve are compared first, which already ties a pile of shapes together.
+    The full search then skips all that is known to be connected, so a pile is not paired in full.
+    """
+    (key,) = layer.key
+    shapes = layer.keys_only().shapes
+    searches = shapes.selectExpr(f"{key} AS _from", "_box AS _window", "_outline AS _chains", "_slot")
+    onward = F.explode(F.expr(f"sequence(_slot + 1, _slot + {_CURVE_NEIGHBOURS})"))
+    touch = f"IF({boxes_meet('_window', '_box')}, {intersects('_chains', '_outline')}, false)"
+    near = searches.withColumn("_slot", onward).join(shapes, "_slot").where(touch)
+    grouped = materialize(connected_components(shapes, key, near.select("_from", key), "_group"))
+    bridges = intersects_join(
+        grouped.selectExpr("_group AS _known", "_box AS _window", "_outline AS _chains"),
+        replace(layer, shapes=grouped, carried=("_group",)),
+    )
+    groups = grouped.select("_group").distinct()
+    merged = connected_components(groups, "_group", bridges.select("_known", "_group"), name)
+    return grouped.join(merged, "_group").select(key, name)
+
+
 def _pair_columns(layer: DataFrame, others: BlockedLayer) -> list[str]:
     own = [name for name in layer.columns if name not in ("geometry", "_window", "_chains")]
     return [*own, *others.columns]
