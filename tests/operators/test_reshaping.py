@@ -1,19 +1,21 @@
 """Operators that make new shapes, on random shapes full of shared corners and edges."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from greensward.operators.blocks import block_layer
 from greensward.operators.dissolve import covered_areas, dissolve, repair_polygons
-from greensward.operators.hull import convex_hulls
+from greensward.operators.overlay import touching_groups
 from greensward.operators.reach import share_within_reach
 from greensward.operators.simplify import simplify_polygons
-from greensward.operators.tiles import vector_tiles
+from greensward.operators.tiles import TileLayer, vector_tiles
 from tests.support import geodesy, mvt
 from tests.support.compare import assert_rows
 from tests.support.jts import polygons_of, positions_of
+from tests.support.model import Layer, lowest_connected
 from tests.support.shapes import (
     assert_covers_even_odd,
     assert_thinned,
@@ -114,29 +116,81 @@ def test_share_within_reach_of_awkward_zones(spark):
         assert shares[number] == pytest.approx(sampled, abs=0.015)
 
 
-def test_convex_hulls(spark, jts):
-    dots = np.random.default_rng(13).integers(0, 8, (40, 25, 2)).astype(float).tolist()
-    rows = [(key, [x], [y]) for key, own in enumerate(dots) for x, y in own]
-    rows.append((99, [0.0, 1.0, 2.0], [0.0, 1.0, 2.0]))
-    table = spark.createDataFrame(rows, "id long, x array<double>, y array<double>").repartition(3)
-    hulls = geometries(convex_hulls(table, "id"))
-    assert hulls.keys() == set(range(40))
-    for key, hull in hulls.items():
-        expected = jts.shape({"type": "MultiPoint", "coordinates": dots[key]}).convexHull()
-        assert jts.shape(hull).equalsTopo(expected)
+def test_gaps_between_east_west_parks_are_not_missed(spark):
+    def metres_north(south, north, margin=0.0):
+        return polygon(square(-89.5 - margin, 43 + south / 111_095, -89.47, 43 + north / 111_095))
+
+    parks = [metres_north(492 + 990 * n, 498 + 990 * n, margin=0.01) for n in range(5)]
+    near = block_layer(layer(spark, parks, "park"), ["park"])
+    shares = share_within_reach(layer(spark, [metres_north(0, 4400)]), "id", near, 457)
+    assert shares.first().covered_share == pytest.approx(1 - (35 + 4 * 70) / 4400, abs=0.01)
+
+
+def test_a_pile_of_shapes_is_measured_dissolved_and_grouped(spark, jts):
+    rng, turns = np.random.default_rng(20), np.linspace(0, 2 * np.pi, 16, endpoint=False)
+    around = np.column_stack([np.cos(turns), np.sin(turns)])
+    discs = (rng.uniform(8, 12, 2) + rng.uniform(2, 5) * around for _ in range(200))
+    pile = [on_earth(polygon(ring(*disc.tolist()))) for disc in discs]
+    zone, union = on_earth(polygon(square(5, 5, 30, 14))), jts.union(list(map(jts.shape, pile)))
+    shapes = layer(spark, pile, "park")
+    covered = covered_areas(layer(spark, [zone]), "id", shapes, "park").first().covered_sqm
+    inside = jts.polygons(jts.intersection(jts.shape(zone), union))
+    assert covered == pytest.approx(geodesy.area_sqm(inside))
+    dissolved = jts.shape(geometries(dissolve(shapes.selectExpr("0 AS id", "geometry"), ["id"]))[0])
+    assert dissolved.isValid() and dissolved.getArea() == pytest.approx(union.getArea())
+
+    scattered = [*pile, *valid_scribbles(jts, seed=21, count=150, spread=70)]
+    known = Layer(jts, ({"id": n, "geometry": shape} for n, shape in enumerate(scattered)))
+    links = [(a["id"], b["id"]) for a in known.rows[195:] for b in known.meeting(a)]
+    groups = touching_groups(block_layer(layer(spark, scattered), ["id"]), "lowest")
+    assert dict(groups.collect()) == lowest_connected(range(len(scattered)), links)
+
+
+def test_borders_that_share_no_position_vanish_across_bands(spark, jts):
+    bricks = [
+        on_earth(polygon(square(2 * x + y % 2, y, 2 * x + y % 2 + 2, y + 1)))
+        for x in range(20)
+        for y in range(40)
+        if (x % 5, y % 6) != (2, 3)
+    ]
+    wall = geometries(dissolve(layer(spark, bricks).selectExpr("0 AS id", "geometry"), ["id"]))[0]
+    assert jts.is_valid(wall) and jts.shape(wall).equalsTopo(jts.union([*map(jts.shape, bricks)]))
 
 
-def test_tiles_clip_orient_and_split(spark):
+def test_tiles_clip_orient_and_keep_every_kind_of_value(spark):
     holed = polygon(square(-90, -30, 90, 30)[::-1], square(45, 10, 67.5, 20)[::-1])
     crowd = [polygon(square(100 + x, 40, 101 + x, 41)) for x in range(30)]
     speck = polygon(square(120, 60, 120.0001, 60.0001))
-    shapes = layer(spark, [holed, *crowd, speck]).selectExpr("*", "IF(id = 0, 'é', NULL) AS name")
-    tiles = vector_tiles({"land": (shapes, range(1, 2))}, features_per_part=10).collect()
-    north_east = [mvt.read_tile(t.tile)["land"] for t in tiles if (t.tile_x, t.tile_y) == (1, 0)]
-    features = {feature["id"]: feature for part in north_east for feature in part}
-    assert len({(tile.tile_x, tile.tile_y) for tile in tiles}) == 4
-    assert len(north_east) > 1 and sum(map(len, north_east)) == len(features) == 31
+    shapes = layer(spark, [holed, *crowd, speck]).selectExpr(
+        "*", "IF(id = 0, 'é', NULL) AS name", "id / 4 AS share", f"id - {2**62} AS big"
+    )
+    tiles = vector_tiles({"land": TileLayer(shapes, range(1, 2))}).collect()
+    (north_east,) = (mvt.read_tile(t.tile)["land"] for t in tiles if (t.tile_x, t.tile_y) == (1, 0))
+    features = {feature["id"]: feature for feature in north_east}
+    assert len(tiles) == 4 and len(north_east) == len(features) == 32
+    assert all((f["share"], f["big"]) == (n / 4, n - 2**62) for n, f in features.items())
     ((shell, hole),) = features[0]["polygons"]
     assert features[0]["name"] == "é" and "name" not in features[1]
     assert set(shell) == {(-64, 3380), (2048, 3380), (2048, 4160), (-64, 4160)}
     assert {x for x, _ in hole} == {1024, 1536}
+    assert features[31]["shape_count"] == 1
+
+
+def test_every_shape_of_a_crowd_is_in_the_tiles_of_every_zoom(spark):
+    rng = random.Random(22)
+    sides = (10 ** rng.uniform(-5, -1) for _ in range(21_000))
+    places = ((rng.uniform(10, 12), rng.uniform(40, 42), side) for side in sides)
+    crowd = [polygon(square(x, y, x + side, y + side)) for x, y, side in places]
+    sliver = polygon(ring((0, 0), (30, 0), (30, 1e-9)))
+    shapes = layer(spark, [*crowd, sliver]).selectExpr("*", "id % 3 AS kind")
+    tiles = vector_tiles({"land": TileLayer(shapes, range(2, 7), ["kind"])}).collect()
+    drawn, marked = defaultdict(set), Counter()
+    for tile in tiles:
+        for feature in mvt.read_tile(tile.tile)["land"]:
+            marked[tile.zoom, feature["kind"]] += feature.get("shape_count", 0)
+            if "shape_count" not in feature:
+                drawn[tile.zoom, feature["kind"]].add(feature["id"])
+    assert len({tile[:3] for tile in tiles}) == len(tiles)
+    assert {key: count + len(drawn[key]) for key, count in marked.items()} == {
+        (zoom, kind): 7000 + (kind == 0) for zoom in range(2, 7) for kind in range(3)
+    }
