@@ -56,3 +56,5 @@ def test_shortest_paths_cross_district_borders(spark):
         if way <= 35
     ]
     assert_rows(found, expected)
+    written = spark.read.parquet(*found.inputFiles()).where("NOT is_news")
+    assert written.count() == written.distinct().count() < 1.5 * len(expected)
