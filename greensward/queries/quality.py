@@ -53,8 +53,7 @@ def total_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_srids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinate systems in which map features were delivered."""
-    features = open_study(spark, data_dir).table("tagged_features")
-    return profile.distinct_srids(read_features(features))
+    return profile.distinct_srids(open_study(spark, data_dir).raw("tagged_features"), "srid")
 
 
 def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ BOUNDARY_COLUMNS = (
 )
 
 _SUCCEEDED = "http_status <=> 200"
+
+# All JSON up to the next bare number with a fraction or an exponent, and that number. The parser
+# would spell it anew, so it is put in quotes first.
+_UP_TO_A_DECIMAL = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+)
+
 _CANDIDATE_FIELDS = "osm_type osm_id name display_name lat lon boundingbox geojson".split()
 
 
@@ -76,7 +84,8 @@ def judge_survey_replies(
     replies: DataFrame, fields: Mapping[str, str] = SURVEY_FIELDS
 ) -> DataFrame:
     """Replace ``body`` by its ``matrix`` of cells and a ``verdict`` from ``SURVEY_VERDICTS``."""
-    matrix = f"IF({_SUCCEEDED}, {parse_json('body', 'array<array<string>>')}, NULL)"
+    quoted = f"""regexp_replace(body, r'{_UP_TO_A_DECIMAL}', '$1"$2"')"""
+    matrix = f"IF({_SUCCEEDED}, {parse_json(quoted, 'array<array<string>>')}, NULL)"
     needed = ", ".join(f"'{name}'" for name in fields)
     return extend(
         compute_once(replies, "matrix", matrix).drop("body"),

@@ -56,7 +56,7 @@ def test_total_bounds(run, model):
 
 
 def test_distinct_srids(run, model):
-    srids = {feature["srid"] for feature in model.features if feature["geometry"]}
+    srids = {feature["srid"] for feature in model.features}
     assert_rows(run(quality.distinct_srids), [{"srid": srid} for srid in srids])
 
 
