@@ -23,7 +23,6 @@ from greensward.queries import (
     stages,
 )
 from greensward.runtime import build_session
-from greensward.sources.snapshots import current_files
 
 _QUERY_MODULES = (stages, ingestion, quality, spatial, findings, serving, changes, learning)
 
@@ -69,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the cut-offs between tiers",
     )
     run.add_argument("--strict", action="store_true", help="stop instead of setting rows aside")
+    run.add_argument("--nad83", action="store_true", help="also use features in EPSG:4269")
     run.add_argument("--stop-after", choices=STAGE_NAMES, default=STAGE_NAMES[-1])
 
     query = commands.add_parser("query", help="run one query")
@@ -89,12 +89,13 @@ def _run(options: argparse.Namespace) -> None:
         county=options.county,
         thresholds=Thresholds(*options.thresholds),
         strict=options.strict,
+        accept_nad83=options.nad83,
     )
     run_study(spark, options.input_dir, options.output_dir, settings, options.stop_after)
     if options.stop_after == STAGE_NAMES[-1]:
         folder = FinishedStudy(spark, options.output_dir).stored
         for file_format in ("geoparquet", "geojson"):
-            print(f"{file_format}: {current_files(spark, folder.export_path(file_format))}")
+            print(f"{file_format}: {folder.export_path(file_format)}")
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -23,6 +23,9 @@ from greensward.functions.sql import Sql, let
 LON_LAT = 4326
 WEB_MERCATOR = 3857
 
+# The degrees of census boundary files. They lie within about two metres of those of EPSG:4326.
+NAD83 = 4269
+
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 BOX_TYPE = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
 PARTS_TYPE = "array<array<struct<x:array<double>,y:array<double>>>>"

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from greensward.functions.geometry import LON_LAT, WEB_MERCATOR, make_geometry
+from greensward.functions.geometry import LON_LAT, NAD83, WEB_MERCATOR, make_geometry
 from greensward.functions.sql import Sql, let, number
 
 MERCATOR_RADIUS_M = 6378137
 _R = number(MERCATOR_RADIUS_M)
 
 
+def accepted_srid(srid: Sql, accept_nad83: bool) -> Sql:
+    """``srid`` as it is declared, or with NAD83 taken to be EPSG:4326 if that is asked for."""
+    return f"IF({srid} = {NAD83}, {LON_LAT}, {srid})" if accept_nad83 else srid
+
+
 def to_web_mercator(geometry: Sql = "geometry") -> Sql:
     """A geometry in degrees as one in EPSG:3857, where the poles lie infinitely far away."""
     y = f"IF(abs(y) < 90, {_R} * ln(tan(pi() / 4 + radians(y) / 2)), sign(y) * double('inf'))"

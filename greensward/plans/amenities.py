@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from greensward.errors import Split
 from greensward.functions.geometry import LON_LAT, WEB_MERCATOR, boxes_meet, latitudes_meet
 from greensward.functions.outline import encloses, intersects, outline, outline_bytes
+from greensward.functions.projection import accepted_srid
 from greensward.functions.sql import Sql, extend, let
 from greensward.operators.columns import rename_columns
 from greensward.operators.crs import crs_outcome, ensure_crs
@@ -26,7 +27,7 @@ PARK_TAG_COLUMNS = ("name", "leisure", "access", "operator", "landuse")
 PARK_COLUMNS = ("park_id", *PARK_KEY, *PARK_TAG_COLUMNS)
 PARK_SCHEMA = (
     "park_id bigint, osm_element string, osm_id bigint, name string, leisure string, "
-    "access string, operator string, landuse string, geometry_status string"
+    "access string, operator string, landuse string, source_srid int, geometry_status string"
 )
 
 
@@ -72,13 +73,17 @@ def within_own_place(features: DataFrame, boundaries: DataFrame, downloads: Data
 
 
 def select_parks(
-    features: DataFrame, boundaries: DataFrame, tags: Mapping[str, Sequence[str]] = PARK_TAGS
+    features: DataFrame,
+    boundaries: DataFrame,
+    tags: Mapping[str, Sequence[str]] = PARK_TAGS,
+    accept_nad83: bool = False,
 ) -> Split:
     """The unnumbered parks among raw features; those in an unusable system are set aside.
 
-    Invalid shapes stay, marked in ``geometry_status``.
+    Invalid shapes stay, marked in ``geometry_status``. ``source_srid`` is the system as delivered.
     """
-    tagged = flatten_tags(filter_by_tags(features, tags), PARK_TAG_COLUMNS)
+    systems = {"source_srid": F.col("srid"), "srid": F.expr(accepted_srid("srid", accept_nad83))}
+    tagged = flatten_tags(filter_by_tags(features, tags), PARK_TAG_COLUMNS).withColumns(systems)
     polygons = keep_polygons(read_features(tagged))
     in_degrees = ensure_crs(with_validity(polygons))
     parks = latest_versions(within_own_place(in_degrees, boundaries, tagged))
@@ -86,7 +91,7 @@ def select_parks(
     foreign = tagged.where(f"srid IS NULL OR srid NOT IN ({LON_LAT}, {WEB_MERCATOR})")
     rejected = extend(keep_polygons(read_features(foreign)), reason=crs_outcome())
     return Split(
-        named.select(*PARK_KEY, *PARK_TAG_COLUMNS, "geometry_status", "geometry"),
+        named.select(*PARK_KEY, *PARK_TAG_COLUMNS, "source_srid", "geometry_status", "geometry"),
         rejected.select(*FEATURE_KEY, "place_id", "srid", "reason"),
     )
 
@@ -96,9 +101,10 @@ def prepare_amenities(
     boundaries: DataFrame,
     tags: Mapping[str, Sequence[str]] = PARK_TAGS,
     strict: bool = False,
+    accept_nad83: bool = False,
 ) -> Split:
     """The park layer, with ``park_id`` counting from 1 in the order of the map's own ids."""
-    parks, set_aside = select_parks(features, boundaries, tags).enforced(strict)
+    parks, set_aside = select_parks(features, boundaries, tags, accept_nad83).enforced(strict)
     return Split(assign_ids(parks, PARK_KEY, "park_id"), set_aside)
 
 

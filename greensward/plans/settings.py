@@ -43,7 +43,8 @@ class StudySettings:
     """Everything that can change a study's results.
 
     ``state`` and ``county`` limit the tracts; parks always count across borders. With ``strict``,
-    input that would be set aside stops the job instead.
+    input that would be set aside stops the job instead. With ``accept_nad83``, features in
+    EPSG:4269 are used too, with their degrees as they are.
     """
 
     survey_year: int = 2024
@@ -53,3 +54,4 @@ class StudySettings:
     thresholds: Thresholds = Thresholds()
     tables: TableNames = TableNames()
     strict: bool = False
+    accept_nad83: bool = False

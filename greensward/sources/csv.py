@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greensward.sources.snapshots import current_files, publish
+from greensward.sources.files import replace_folder
 
 # RFC 4180 quoting, and no trimming, so that padding and line breaks survive.
 _DIALECT = {
@@ -16,11 +16,11 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replace ``path`` by the table and return the folder that holds the files."""
-    return publish(df.sparkSession, path, df.write.options(**_DIALECT).csv)
+    """Replace the folder ``path`` by the table, and return it."""
+    return replace_folder(df.sparkSession, path, df.write.options(**_DIALECT).csv)
 
 
 def read_attributes_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read with a declared schema, which keeps leading zeros. The header must match it."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(current_files(spark, path), schema)
+    return reader.csv(str(path), schema)

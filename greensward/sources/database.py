@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greensward.errors import DataError
 from greensward.functions.geometry import LON_LAT
 from greensward.operators.crs import reproject
 from greensward.operators.shapes import from_wkb, to_wkb
-from greensward.runtime import is_single_machine
+from greensward.runtime import is_single_machine, save_and_reload
 
 URL_SETTING = "spark.greensward.database.url"
 
@@ -44,34 +48,100 @@ class Database:
         )
         return cls("jdbc:derby:memory:greensward;create=true")
 
-    def replace_table(self, layer: DataFrame, table: str) -> int:
-        """Make the layer the whole content of ``table`` and return the checked row count.
+    def replace_table(self, layer: DataFrame, table: str, key: str) -> int:
+        """Make the layer the whole content of ``table``, indexed by ``key``; returns its rows.
 
-        Each task inserts in one transaction. A task that is lost just after its commit inserts
-        again; the count exposes that, and the load is then repeated.
+        The rows go to a staging table. Once its count is checked, one transaction puts it in the
+        place of the old table, so a load that fails leaves that table as it was.
         """
-        encoded = to_wkb(reproject(layer, LON_LAT)).repartition(self.connections)
-        writer = encoded.write.format("jdbc").mode("overwrite")
-        counted = self._reader(layer.sparkSession, query=f"SELECT COUNT(*) AS n FROM {table}")
-        sent = layer.count()
+        encoded = save_and_reload(to_wkb(reproject(layer, LON_LAT)))
+        name, suffix = table.rpartition(".")[2], uuid.uuid4().hex[:8]
+        staging = f"{table}_{suffix}"
+        with closing(_Connection(layer.sparkSession, self)) as connection:
+            try:
+                stored = self._load(encoded, staging, key, connection)
+                column = connection.dialect.quoteIdentifier(key)
+                connection.transact(f"CREATE INDEX {name}_{suffix}_key ON {staging} ({column})")
+                connection.transact(*connection.dropping(table), connection.renaming(staging, name))
+            finally:
+                connection.transact(*connection.dropping(staging))
+        return stored
+
+    def read_layer_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """The whole table, read in parallel by ranges of the text or integer column ``key``.
+
+        The database itself finds the keys that divide its rows evenly, in its own sort order.
+        """
+        with closing(_Connection(spark, self)) as connection:
+            column = connection.dialect.quoteIdentifier(key)
+            keyed = connection.value(f"SELECT COUNT({column}) FROM {table}")
+            in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+            places = {keyed * part // self.connections for part in range(self.connections)} - {0}
+            picks = (f"{in_order} OFFSET {at} ROWS FETCH FIRST 1 ROWS ONLY" for at in sorted(places))
+            cuts = [connection.dialect.compileValue(connection.value(pick)) for pick in picks]
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges += [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"]
+        # Without a fetch size, some databases send a task its whole result at once.
+        options = {"fetchsize": "1000", **self.options}
+        rows = spark.read.jdbc(self.url, table, predicates=ranges or None, properties=options)
+        return from_wkb(rows, "geometry", LON_LAT)
+
+    def _load(self, rows: DataFrame, staging: str, key: str, connection: _Connection) -> int:
+        """A task that is lost just after its commit inserts again. The count exposes that."""
+        options = {**self.options, "url": self.url, "dbtable": staging}
+        if dict(rows.dtypes)[key] == "string":
+            longest = rows.select(F.max(F.octet_length(key))).first()[0] or 0
+            options["createTableColumnTypes"] = f"`{key}` VARCHAR({max(longest, 255)})"
+        sent = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            writer.options(**self.options, url=self.url, dbtable=table).save()
-            stored = int(counted.load().first()[0])
+            rows.coalesce(self.connections).write.save(format="jdbc", mode="overwrite", **options)
+            stored = connection.value(f"SELECT COUNT(*) FROM {staging}")
             if stored == sent:
                 return stored
-        raise DataError(f"{table} holds {stored} rows after loading {sent}")
+        raise DataError(f"{staging} held {stored} rows after loading {sent}")
 
-    def read_layer_table(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        """The whole table, read in parallel by ranges of the numeric column ``key``."""
-        reader = self._reader(spark, dbtable=table)
-        low, high = reader.load().agg(F.min(key), F.max(key)).first()
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        return from_wkb(reader.load(), "geometry", LON_LAT)
-
-    def _reader(self, spark: SparkSession, **source: str) -> DataFrameReader:
-        # Without a fetch size, some databases send a task its whole result at once.
-        options = {"fetchsize": "1000", **self.options, **source}
-        return spark.read.format("jdbc").options(url=self.url, **options)
+
+class _Connection:
+    """One connection for statements and single values. Rows always travel through Spark."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        sql, given = spark._jvm.org.apache.spark.sql, dict(database.options)
+        options = sql.execution.datasources.jdbc.JDBCOptions(
+            database.url, "unused", spark._jvm.PythonUtils.toScalaMap(given)
+        )
+        self.dialect = sql.jdbc.JdbcDialects.get(database.url)
+        self._is_derby = database.url.startswith("jdbc:derby:")
+        self._jdbc = self.dialect.createConnectionFactory(options).apply(-1)
+        self._jdbc.setAutoCommit(False)
+
+    def close(self) -> None:
+        self._jdbc.close()
+
+    def value(self, query: str) -> int | str | None:
+        try:
+            result = self._jdbc.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
+        finally:
+            self._jdbc.rollback()
+
+    def transact(self, *statements: str) -> None:
+        try:
+            for statement in statements:
+                self._jdbc.createStatement().executeUpdate(statement)
+            self._jdbc.commit()
+        finally:
+            self._jdbc.rollback()
+
+    def dropping(self, table: str) -> list[str]:
+        """The statement that drops ``table``; none if there is no such table."""
+        try:
+            self.value(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return []
+        return [f"DROP TABLE {table}"]
+
+    def renaming(self, table: str, name: str) -> str:
+        if self._is_derby:
+            return f"RENAME TABLE {table} TO {name}"
+        return f"ALTER TABLE {table} RENAME TO {name}"

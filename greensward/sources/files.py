@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,20 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def hidden_sibling(self, label: str) -> Location:
+        """A new path beside this one that readers of the enclosing folder pass over."""
+        whole = self._files.makeQualified(self._path)
+        name = f"_{whole.getName()}.{label}-{uuid.uuid4().hex[:8]}"
+        return Location(self._spark, whole.getParent().toString()) / name
+
+    def move_to(self, target: Location) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Could not move {self.uri} to {target.uri}")
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -51,3 +66,18 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer created {self.uri} first")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Make what ``write`` puts into a folder the whole content of ``path``, which is returned.
+
+    The files are staged in a hidden folder that takes the place of ``path`` once it is complete, so
+    a failed run leaves the earlier output. A replaced output is kept, hidden, beside the new one.
+    """
+    target = Location(spark, path)
+    staged = target.hidden_sibling("staged")
+    write(staged.uri)
+    if target.exists():
+        target.move_to(target.hidden_sibling("replaced"))
+    staged.move_to(target)
+    return str(path)

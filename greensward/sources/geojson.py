@@ -14,56 +14,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greensward.errors import Split
 from greensward.functions.geojson import format_feature
-from greensward.functions.geometry import LON_LAT
+from greensward.functions.geometry import LON_LAT, NAD83
+from greensward.functions.projection import accepted_srid
 from greensward.functions.sql import Sql, compute_once, extend, parse_json
 from greensward.operators.crs import reproject
 from greensward.operators.shapes import with_geometry
-from greensward.sources.snapshots import current_files, publish
+from greensward.sources.files import Location, replace_folder
 
 _OPENING = '{"type":"FeatureCollection","features":['
 _CLOSING = "]}"
 
 # The other lines around the features, in files that GDAL writes in longitude and latitude.
 _GDAL_FRAME = r'^([{}\]]?|"(type|name)": "[^"]*",|"crs": .*CRS84.*|"features": \[)$'
+_NAD83_FRAME = rf'^"crs": .*EPSG:+{NAD83}\b'
 
 
 def write_geojson(layer: DataFrame, path: str, collections: bool = True) -> str:
-    """Replace ``path`` by the layer in EPSG:4326 and return the folder that holds the files.
+    """Replace the folder ``path`` by ``*.geojson`` files of the layer in EPSG:4326; returns it.
 
-    Without ``collections`` the files are bare sequences of features, one per line.
+    Without ``collections`` the files are bare sequences of features, named ``*.geojsonl``.
     """
     properties = [name for name in layer.columns if name != "geometry"]
     lines = reproject(layer, LON_LAT).selectExpr(f"{format_feature(properties)} AS value")
     if collections:
         lines = lines.mapInArrow(_as_collection, "value string")
-    return publish(layer.sparkSession, path, lines.write.text)
 
+    def write(folder: str) -> None:
+        lines.write.text(folder)
+        parts, suffix = Location(layer.sparkSession, folder), "geojson" if collections else "geojsonl"
+        for name in parts.names():
+            if name.endswith(".txt"):
+                (parts / name).move_to(parts / f"{name.removesuffix('.txt')}.{suffix}")
 
-def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    return replace_folder(layer.sparkSession, path, write)
+
+
+def read_geojson(
+    spark: SparkSession, path: str, properties: str, accept_nad83: bool = False
+) -> DataFrame:
     """A layer from files with one feature per line, given its ``properties`` as DDL.
 
     That is how ``write_geojson`` and GDAL lay them out. Any other line fails the job; use
-    ``read_geojson_documents`` for such files.
+    ``read_geojson_documents`` for such files. Files that declare NAD83 need ``accept_nad83``.
     """
-    return with_geometry(scan_geojson(spark, path, properties))
+    return with_geometry(scan_geojson(spark, path, properties, accept_nad83))
 
 
-def scan_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
+def scan_geojson(
+    spark: SparkSession, path: str, properties: str, accept_nad83: bool = False
+) -> DataFrame:
     """``read_geojson`` with the geometry left as text, for questions that do not need it."""
-    lines = spark.read.text(current_files(spark, path)).toDF("_line")
-    is_frame = lines["_line"].isin(_OPENING, _CLOSING) | lines["_line"].rlike(_GDAL_FRAME)
+    lines = spark.read.text(str(path)).toDF("_line")
+    frame = f"{_GDAL_FRAME}|{_NAD83_FRAME}" if accept_nad83 else _GDAL_FRAME
+    is_frame = lines["_line"].isin(_OPENING, _CLOSING) | lines["_line"].rlike(frame)
     text = "trim(BOTH ',' FROM _line)"
     return _open_features(lines.where(~is_frame), text, properties, "FAILFAST").drop("_line")
 
 
-def read_geojson_documents(spark: SparkSession, path: str, properties: str) -> Split:
+def read_geojson_documents(
+    spark: SparkSession, path: str, properties: str, accept_nad83: bool = False
+) -> Split:
     """The features of a folder of FeatureCollections in any layout, each with its ``file``."""
-    files = spark.read.text(current_files(spark, path), wholetext=True)
+    files = spark.read.text(str(path), wholetext=True)
     documents = files.selectExpr("_metadata.file_path AS file", "value AS body")
-    return explode_collections(documents, properties)
+    return explode_collections(documents, properties, accept_nad83)
 
 
-def explode_collections(documents: DataFrame, properties: str) -> Split:
+def explode_collections(documents: DataFrame, properties: str, accept_nad83: bool = False) -> Split:
     """Replace each ``body`` by its features, numbered from 1 in ``feature_no``.
 
     Coordinates are in EPSG:4326 unless the collection names another system in a ``crs`` member,
@@ -86,7 +103,7 @@ def explode_collections(documents: DataFrame, properties: str) -> Split:
         .selectExpr(*carried, "_srid", "posexplode(_document.features) AS (_place, _text)")
         .transform(extend, feature_no="_place + 1")
         .transform(_open_features, "_text", properties, "PERMISSIVE")
-        .transform(with_geometry, srid="_srid")
+        .transform(with_geometry, srid=accepted_srid("_srid", accept_nad83))
     )
     return Split(
         features.drop("_srid", "_place", "_text"),

@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from greensward.errors import DataError
-from greensward.functions.geometry import LON_LAT, WEB_MERCATOR
+from greensward.functions.geometry import LON_LAT, NAD83, WEB_MERCATOR
 from greensward.kernels.batches import gathered
 from greensward.operators.crs import reproject
 from greensward.operators.shapes import from_wkb, to_wkb
-from greensward.sources.files import Location
+from greensward.sources.files import Location, replace_folder
 from greensward.sources.projjson import PROJJSON
-from greensward.sources.snapshots import current_files, publish
 
 ROW_GROUP_BYTES = 64 << 20
 _PART = "part-{:05d}.zstd.parquet"
@@ -43,7 +42,7 @@ class GeoMetadata(NamedTuple):
 def write_geoparquet(
     layer: DataFrame, path: str, srid: int = LON_LAT, declare_crs: bool = True
 ) -> str:
-    """Replace ``path`` by the layer, converted to ``srid``; returns the folder with the files."""
+    """Replace the folder ``path`` by the layer, converted to ``srid``, and return it."""
     spark = layer.sparkSession
     encoded = to_wkb(reproject(layer, srid))
     crs = PROJJSON[srid] if declare_crs else None
@@ -62,18 +61,18 @@ def write_geoparquet(
             files, root = _file_system(target.uri)
             pq.write_table(schema.empty_table(), f"{root}/{_PART.format(0)}", filesystem=files)
 
-    return publish(spark, path, write)
+    return replace_folder(spark, path, write)
 
 
 def scan_results(spark: SparkSession, path: str) -> DataFrame:
     """A published dataset as plain Parquet, for questions that need no geometry."""
-    return spark.read.parquet(current_files(spark, path))
+    return spark.read.parquet(str(path))
 
 
-def read_geo_metadata(spark: SparkSession, path: str) -> GeoMetadata:
+def read_geo_metadata(spark: SparkSession, path: str, accept_nad83: bool = False) -> GeoMetadata:
     """What the footers declare. Tasks read them all, and they must agree."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(current_files(spark, path)).select("path")
+    files = reader.load(str(path)).select("path")
     footers = files.mapInArrow(_read_footers, "column string, encoding string, crs string")
     declared = footers.distinct().take(2)
     if len(declared) != 1:
@@ -82,18 +81,22 @@ def read_geo_metadata(spark: SparkSession, path: str) -> GeoMetadata:
     if encoding != "WKB":
         raise DataError(f"{path} is not GeoParquet with WKB geometry")
     known = {None: None, "OGC:CRS84": LON_LAT, "EPSG:4326": LON_LAT, "EPSG:3857": WEB_MERCATOR}
+    if accept_nad83:
+        known[f"EPSG:{NAD83}"] = LON_LAT
     if crs not in known:
         raise DataError(f"Unsupported coordinate system in {path}: {crs}")
     return GeoMetadata(column, known[crs])
 
 
 def read_geoparquet(
-    spark: SparkSession, path: str, declared: GeoMetadata | None = None
+    spark: SparkSession, path: str, declared: GeoMetadata | None = None, accept_nad83: bool = False
 ) -> DataFrame:
-    """A layer in EPSG:4326. Files that declare an unknown system are taken to be in degrees."""
-    files = current_files(spark, path)
-    column, srid = declared or read_geo_metadata(spark, files)
-    layer = from_wkb(spark.read.parquet(files), column, srid or LON_LAT)
+    """A layer in EPSG:4326. Files that declare an unknown system are taken to be in degrees.
+
+    So are files in NAD83, but only with ``accept_nad83``.
+    """
+    column, srid = declared or read_geo_metadata(spark, path, accept_nad83)
+    layer = from_wkb(scan_results(spark, path), column, srid or LON_LAT)
     return reproject(layer, LON_LAT) if srid == WEB_MERCATOR else layer
 
 

@@ -1,7 +1,7 @@
-"""All-or-nothing replacement of an output.
+"""All-or-nothing replacement of a stored table.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the old data and a
-reader can see half of the new. Every output is therefore written to a new snapshot folder, and a
+reader can see half of the new. Every table is therefore written to a new snapshot folder, and a
 small numbered file then makes that snapshot the current one::
 
     parks_osm/
@@ -10,14 +10,16 @@ small numbered file then makes that snapshot the current one::
         snapshot-00000002-9b41d07e/
 
 A half-written snapshot is never named by a commit, so nobody reads it. Earlier snapshots stay for
-the readers that still use them. Each output must have one writer at a time.
+the readers that still use them. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,32 +32,29 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, f"{path}/_commits")
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        # Versions have no gaps, so bisection finds the last without listing them all.
+        beyond = next(2**power for power in count() if not self._record(2**power).exists())
+        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._record(n).exists())
         self.latest: dict[str, Any] = (
-            json.loads((self._folder / names[-1]).read_text()) if names else {}
+            json.loads(self._record(self.version).read_text()) if self.version else {}
         )
 
+    def _record(self, version: int) -> Location:
+        return self._folder / f"{version:08d}.json"
+
     def new_snapshot(self) -> str:
         """A folder name that no other attempt at the next version uses."""
         return f"snapshot-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, record: dict[str, Any]) -> None:
         """Make ``record`` the latest; fails if someone else has committed in the meantime."""
-        (self._folder / f"{self.version + 1:08d}.json").create_text(json.dumps(record))
+        self._record(self.version + 1).create_text(json.dumps(record))
         self.version, self.latest = self.version + 1, record
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None], **notes: Any) -> str:
-    """Replace the output at ``path`` by what ``write`` puts into a folder; returns that folder."""
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], **notes: Any) -> None:
+    """Replace the table at ``path`` by what ``write`` puts into a folder."""
     log = CommitLog(spark, path)
     snapshot = log.new_snapshot()
     write(f"{path}/{snapshot}")
     log.commit({"snapshot": snapshot, **notes})
-    return f"{path}/{snapshot}"
-
-
-def current_files(spark: SparkSession, path: str) -> str:
-    """The current snapshot of a published output. Any other path is returned as it is."""
-    snapshot = CommitLog(spark, path).latest.get("snapshot")
-    return f"{path}/{snapshot}" if snapshot else str(path)

@@ -25,7 +25,7 @@ def test_bad_inputs_stop_the_run_before_any_work(spark, tmp_path):
 def test_only_unfinished_or_outdated_stages_run(spark, tmp_path, monkeypatch, capsys):
     town, output = write_town(tmp_path / "raw"), str(tmp_path / "study")
     cli.main(["run", town, output])
-    assert "published/geojson/snapshot-" in capsys.readouterr().out
+    assert f"geojson: {output}/published/geojson\n" in capsys.readouterr().out
     files = set(tmp_path.rglob("*"))
     assert run_study(spark, town, output) == []
     assert set(tmp_path.rglob("*")) == files

@@ -133,8 +133,49 @@ def test_unsupported_or_mixed_systems_are_refused(spark, tmp_path):
         geoparquet.read_geoparquet(spark, tmp_path)
 
 
-def test_a_database_table_is_replaced_not_appended_to(spark, named):
+def test_nad83_is_read_only_on_request(spark, tmp_path):
+    point, system = {"type": "Point", "coordinates": [1, 2]}, {"authority": "EPSG", "code": 4269}
+    path = foreign_file(tmp_path / "a.parquet", [struct.pack("<BI2d", 1, 1, 1, 2)], crs={"id": system})
+    declared = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4269"}}
+    lines = ["{", '"type": "FeatureCollection",', f'"crs": {json.dumps(declared)},', '"features": [']
+    text = tmp_path / "a.geojson"
+    text.write_text("\n".join([*lines, json.dumps({"geometry": point}), "]", "}"]))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_geojson(spark, text, PROPERTIES).collect()
+    for accepted in (
+        geoparquet.read_geoparquet(spark, path, accept_nad83=True),
+        read_geojson(spark, text, PROPERTIES, accept_nad83=True),
+        read_geojson_documents(spark, text, PROPERTIES, accept_nad83=True).kept,
+    ):
+        assert accepted["geometry.srid", "geometry.bbox.*"].collect() == [(4326, 1, 2, 1, 2)]
+
+
+def test_other_tools_find_each_row_once_at_a_fixed_path(spark, named, tmp_path):
+    failing = named.withColumn("id", F.raise_error("lost").cast("long"))
+    for name, write in (("parquet", geoparquet.write_geoparquet), ("json", write_geojson)):
+        write(named, tmp_path / name)
+        write(named, tmp_path / name)
+        with pytest.raises(Exception, match="lost"):
+            write(failing, tmp_path / name)
+    collections = [json.loads(file.read_text()) for file in tmp_path.glob("json/*.geojson")]
+    assert sum(len(collection["features"]) for collection in collections) == len(EVERY_KIND)
+    assert pq.read_table(tmp_path / "parquet").num_rows == len(EVERY_KIND)
+
+
+@pytest.mark.parametrize("key", ["id", "concat('0\\'', id)"])
+def test_a_database_table_is_replaced_not_appended_to(spark, named, key):
+    database, keyed = Database.of_session(spark), named.withColumn("id", F.expr(key))
+    for rows, ranges in ((keyed, 8), (keyed, 8), (keyed.limit(0), 1)):
+        assert database.replace_table(rows, "shapes", "id") == rows.count()
+        stored = database.read_layer_table(spark, "shapes", "id")
+        assert stored.rdd.getNumPartitions() == ranges
+        assert_rows(stored, rows_of(rows))
+
+
+def test_a_load_that_fails_in_the_database_keeps_the_old_table(spark, named):
     database = Database.of_session(spark)
-    for rows in (named, named, named.limit(0)):
-        assert database.replace_table(rows, "shapes") == rows.count()
-        assert_rows(database.read_layer_table(spark, "shapes", "id"), rows_of(rows))
+    database.replace_table(named, "kept", "id")
+    too_narrow = Database(database.url, {"createTableColumnTypes": "name VARCHAR(4)"})
+    with pytest.raises(Exception, match="truncation"):
+        too_narrow.replace_table(named.dropna(subset="name"), "kept", "id")
+    assert_rows(database.read_layer_table(spark, "kept", "id"), rows_of(named))
