@@ -16,6 +16,7 @@ from greensward.sources.replies import explode_survey_replies
 # The numbers with which the survey says that it has no estimate.
 SENTINELS = (-666666666, -999999999)
 
+REPLY_ORDER = ("fetched_at", "response_id", "row_no")
 VARIABLES = ("total_pop", "med_income", "housing_total", "renter_units")
 NUMERIC_COLUMNS = (*VARIABLES, "pct_renter")
 ATTRIBUTE_COLUMNS = ("geoid", "state", "county", "tract", *NUMERIC_COLUMNS)
@@ -34,8 +35,7 @@ def with_geoid(cells: DataFrame) -> DataFrame:
 
 def latest_per_tract(rows: DataFrame) -> DataFrame:
     """Per year and tract, the last row of the latest reply. It is taken whole, nulls included."""
-    newest = [F.desc("fetched_at"), F.desc("response_id"), F.desc("row_no")]
-    return first_per_key(rows, ["survey_year", "geoid"], newest)
+    return first_per_key(rows, ["survey_year", "geoid"], [*map(F.desc, REPLY_ORDER)])
 
 
 def yearly_attributes(

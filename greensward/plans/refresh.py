@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greensward.functions.sql import extend
+from greensward.functions.geometry import make_line, make_point
+from greensward.functions.sql import extend, summarize
 from greensward.operators.blocks import block_layer
 from greensward.operators.columns import select_existing
+from greensward.operators.keys import JoinSide
 from greensward.operators.proximity import nearest_join
 from greensward.operators.shapes import keep_valid
 from greensward.plans.access import locate_zones, rate_zones
 from greensward.plans.amenities import FEATURE_KEY, PARK_KEY, latest_versions, select_parks
 from greensward.plans.settings import StudySettings
 from greensward.plans.updates import newest_states
-from greensward.plans.zones import COUNTY_ID
 from greensward.runtime import concurrently, materialize
 from greensward.sources.tables import KeyedTable
 
@@ -21,6 +22,8 @@ _KEY = list(FEATURE_KEY)
 _STATE = (*FEATURE_KEY, "version", "edit_id")
 _UNRATED = ("geoid", "total_pop", "previous_tier", "geometry", "geometry_status", "lon", "lat")
 
+_LANDMARKS_PER_DEGREE = 32
+
 
 class AccessTable:
     """Stored access figures, and each feature's version with its shape if it is a valid park.
@@ -35,7 +38,7 @@ class AccessTable:
         places: DataFrame,
         settings: StudySettings = StudySettings(),
     ):
-        self._zones = KeyedTable(spark, f"{path}/zones", [COUNTY_ID])
+        self._zones = KeyedTable(spark, f"{path}/zones", ["geoid"])
         self._features = KeyedTable(spark, f"{path}/features", FEATURE_KEY)
         self._places = places
         self._settings = settings
@@ -66,8 +69,8 @@ class AccessTable:
         before = stored.join(after, _KEY, "left_semi")
         zones = materialize(self._affected(before.unionByName(after)))
         features = stored.join(after, _KEY, "left_anti").unionByName(after)
-        self._zones.upsert(self._rate(zones, features), ["geoid"])
-        self._features.upsert(after, _KEY)
+        self._zones.upsert(self._rate(zones, _within_reach(features, zones)))
+        self._features.upsert(after)
         return zones.count()
 
     def read(self) -> DataFrame:
@@ -75,7 +78,8 @@ class AccessTable:
         return self._zones.read()
 
     def _with_park_shapes(self, states: DataFrame, features: DataFrame) -> DataFrame:
-        parks = keep_valid(select_parks(features, self._places, self._settings.park_tags).kept)
+        rules = self._settings.park_tags, self._settings.accept_nad83
+        parks = keep_valid(select_parks(features, self._places, *rules).kept)
         shapes = parks.select(*PARK_KEY, "geometry").toDF(*FEATURE_KEY, "geometry")
         return states.select(*_STATE).join(shapes, _KEY, "left")
 
@@ -93,3 +97,31 @@ class AccessTable:
         approached = nearest_join(centres, shapes, limit="present")
         hit = overlapped.select("geoid").union(approached.select("geoid")).distinct()
         return zones.join(hit, "geoid", "left_semi")
+
+
+def _within_reach(features: DataFrame, zones: DataFrame) -> DataFrame:
+    """The parks that may overlap one of ``zones`` or be its nearest, found from their boxes alone.
+
+    The smallest park of each grid cell is a landmark. No zone's nearest park lies beyond the far
+    side of its nearest landmark, and the parks are streamed past those windows without being sorted.
+    """
+    boxes = features.where("geometry.bbox IS NOT NULL").select(*_KEY, "geometry.bbox")
+    gridded = extend(
+        boxes.select("bbox.*"),
+        span="hypot(xmax - xmin, ymax - ymin)",
+        **{axis: f"floor({axis}min * {_LANDMARKS_PER_DEGREE})" for axis in "xy"},
+    )
+    smallest = summarize(gridded, ["x", "y"], park="min((span, xmin, ymin))")
+    landmarks = extend(smallest, span="park.span", geometry=make_point("park.xmin", "park.ymin"))
+    nearest = nearest_join(
+        zones.select("geoid", "lon", "lat", "geometry.bbox.*"),
+        block_layer(landmarks, ["x", "y"], ["span"]),
+    )
+    sides = (
+        f"array(least({axis}min, {centre} - reach), greatest({axis}max, {centre} + reach))"
+        for axis, centre in (("x", "lon"), ("y", "lat"))
+    )
+    windows = extend(nearest, reach="planar_degrees + span + 1e-9", geometry=make_line(*sides))
+    seen = block_layer(materialize(windows), ["geoid"]).candidates(boxes.toDF(*_KEY, "_window"))
+    wanted = JoinSide.counted(seen.select(*_KEY).distinct())
+    return materialize(features.join(wanted.hinted, _KEY, "left_semi"))

@@ -6,44 +6,56 @@ came from. So changes may arrive twice, in batches or in any order, and the resu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greensward.errors import Split
 from greensward.functions.sql import extend, union_all
+from greensward.operators.crs import with_crs_outcome
 from greensward.operators.ordering import first_per_key
 from greensward.plans.amenities import FEATURE_KEY, latest_versions, read_features
-from greensward.plans.zones import COUNTY_ID, read_zone_updates, unique_zones
+from greensward.plans.zones import read_zone_updates, unique_zones
 from greensward.sources.tables import KeyedTable
 
 _FEATURE_COLUMNS = (*FEATURE_KEY, "version", "place_id", "tags", "srid", "geometry")
 
 
-def newest_zones(rows: DataFrame) -> DataFrame:
-    """Per geoid, the last feature of the latest reply. Rows from no reply come last."""
-    newest = [F.desc("fetched_at"), F.desc("response_id"), F.desc("feature_no")]
-    return first_per_key(rows, ["geoid"], newest)
-
-
 def zone_changes(replies: DataFrame) -> Split:
-    """The winning row of each geoid in some boundary replies."""
+    """Per geoid, the last feature of the latest boundary reply, with its shape in EPSG:4326.
+
+    Features without a geoid, or in a system that cannot be converted, are set aside.
+    """
     features, unusable = read_zone_updates(replies)
-    nameless = features.where("geoid IS NULL").selectExpr(
-        "response_id", "fetched_at", "feature_no", "'no_geoid' AS reason"
+    reason = """CASE WHEN geoid IS NULL THEN 'no_geoid'
+        WHEN crs_outcome IN ('missing_crs', 'unsupported_crs') THEN crs_outcome END"""
+    usable, refused = Split.by_reason(
+        extend(with_crs_outcome(features), reason=reason).drop("crs_outcome"),
+        ["response_id", "fetched_at", "feature_no"],
     )
-    return Split(newest_zones(features.where("geoid IS NOT NULL")), union_all([unusable, nameless]))
+    return Split(first_per_key(usable, ["geoid"], _newest_zone()), union_all([unusable, refused]))
 
 
 def newest_states(rows: DataFrame) -> DataFrame:
     """Per feature, the highest version. A download beats an edit of the same version."""
-    return first_per_key(rows, FEATURE_KEY, [F.desc("version"), F.desc_nulls_first("edit_id")])
+    return first_per_key(rows, FEATURE_KEY, _newest_state())
+
+
+def _newest_zone() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id"), F.desc("feature_no")]
+
+
+def _newest_state() -> list[Column]:
+    return [F.desc("version"), F.desc_nulls_first("edit_id")]
 
 
 class ZoneTable:
-    """The stored zones, updated from boundary replies."""
+    """The stored zones, updated from boundary replies.
+
+    A zone's first row stays beside its best update, which tells a replacement from an insert.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, [COUNTY_ID])
+        self._table = KeyedTable(spark, path, ["geoid", "is_update"], _newest_zone())
 
     def start(self, zones: DataFrame) -> None:
         """Replace the table by the unique ones of the prepared ``zones``."""
@@ -53,26 +65,24 @@ class ZoneTable:
                 response_id="bigint(NULL)",
                 feature_no="int(NULL)",
                 fetched_at="timestamp(NULL)",
-                merge_action="'kept'",
+                is_update="false",
             )
         )
 
     def apply(self, replies: DataFrame) -> DataFrame:
         """Merge the replies' tracts, the latest winning whole; returns what was set aside."""
         changes, set_aside = zone_changes(replies)
-        self._table.merge(changes, self._combine)
+        self._table.upsert(extend(changes, is_update="true"))
         return set_aside
 
     def read(self) -> DataFrame:
         """The zones. ``merge_action`` compares each with the table as it was started."""
-        return self._table.read()
-
-    @staticmethod
-    def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        original = stored.where("merge_action != 'inserted'")
-        replacing = original.selectExpr("geoid", "'replaced' AS merge_action")
-        labelled = changes.join(replacing, "geoid", "left").fillna("inserted", "merge_action")
-        return newest_zones(stored.unionByName(labelled))
+        rows = self._table.read()
+        originals, updates = rows.where("NOT is_update"), rows.where("is_update")
+        kept = extend(originals.join(updates, "geoid", "left_anti"), merge_action="'kept'")
+        replacing = originals.selectExpr("geoid", "'replaced' AS merge_action")
+        changed = updates.join(replacing, "geoid", "left").fillna("inserted", "merge_action")
+        return kept.unionByName(changed).drop("is_update")
 
 
 class FeatureTable:
@@ -83,7 +93,7 @@ class FeatureTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, FEATURE_KEY)
+        self._table = KeyedTable(spark, path, FEATURE_KEY, _newest_state())
 
     def start(self, features: DataFrame) -> None:
         """Replace the table by the latest version of each downloaded feature."""
@@ -95,10 +105,7 @@ class FeatureTable:
         states = edits.selectExpr(
             *_FEATURE_COLUMNS, "edit_id", "edit_type = 'delete' AS is_deleted"
         )
-        self._table.merge(
-            read_features(newest_states(states)),
-            lambda stored, changes: newest_states(stored.unionByName(changes)),
-        )
+        self._table.upsert(read_features(newest_states(states)))
 
     def read(self) -> DataFrame:
         """The features that exist, each with the ``edit_id`` that last changed it, if any."""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from greensward.errors import DataError
 from greensward.functions.curve import hilbert_key
-from greensward.functions.sql import Sql, extend
-from greensward.runtime import materialize
+from greensward.functions.sql import extend, union_all
+from greensward.operators.ordering import first_per_key
 from greensward.sources.files import Location
 from greensward.sources.snapshots import CommitLog, publish
 
+MOST_RUNS = 8
+
 
 def replace_table(
     df: DataFrame,
@@ -55,75 +58,81 @@ def read_layer_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/{commit['snapshot']}").select(*schema.names)
 
 
+def name_table(spark: SparkSession, path: str, name: str) -> None:
+    """Let the catalog table ``name`` show the current content of the unpartitioned table at ``path``.
+
+    If it already exists with the same columns, one change of its location switches all readers.
+    """
+    commit = _existing(CommitLog(spark, path), path).latest
+    schema = StructType.fromJson(commit["schema"]).toNullable()
+    folder = (Location(spark, path) / commit["snapshot"]).uri
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, folder])
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+        spark.catalog.createTable(name, folder, "parquet", schema)
+
+
 class KeyedTable:
-    """A table that takes changes, all or nothing, and rewrites only the buckets that they touch.
+    """A table that holds the best row for each ``key``, and takes changes at the cost of their size.
 
-    ``bucket_by`` must be equal for all rows that are merged with each other. If it also reflects
-    how changes arrive, such as a county at a time, a merge leaves most of the table alone. A new
-    table gets ``buckets`` buckets, by default one per core, and keeps that number.
+    The best row is the first by ``order_by``, and of equals the one that came last. Each batch is
+    appended as a *run*, all or nothing, and readers pick among the runs. Beyond ``MOST_RUNS``, the
+    latest runs of like size are merged, so a row is rewritten only logarithmically often.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, bucket_by: Sequence[Sql], buckets: int | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str], order_by: Sequence[Column] = ()
     ):
         self.spark = spark
         self.path = str(path)
-        self._bucket_by = ", ".join(bucket_by)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._key = list(key)
+        self._order_by = [*order_by, F.desc("_run")]
 
     def create(self, schema: str) -> None:
         """Start an empty table, unless there is one already."""
         log = CommitLog(self.spark, self.path)
         if not log.version:
-            log.commit(self._empty(StructType.fromDDL(schema)))
+            log.commit({"schema": StructType.fromDDL(schema).jsonValue(), "runs": []})
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(CommitLog(self.spark, self.path), self._empty(rows.schema), rows, ())
+        """Make ``rows``, which have one row per key, the whole content of the table."""
+        self._append(CommitLog(self.spark, self.path), rows.schema.jsonValue(), [], rows)
 
-    def read(self) -> DataFrame:
-        """The current content. Later merges do not change what this DataFrame returns."""
-        state = _existing(CommitLog(self.spark, self.path), self.path).latest
-        return self._read(state, state["folders"])
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the touched buckets by ``combine(their stored rows, changes)``."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Offer ``rows``, which have one row per key. The stored rows are not read for this."""
         log = _existing(CommitLog(self.spark, self.path), self.path)
-        changes = materialize(changes)
-        buckets = changes.selectExpr(self._bucket(log.latest)).distinct().collect()
-        touched = [str(row[0]) for row in buckets]
-        if touched:
-            self._write(log, log.latest, combine(self._read(log.latest, touched), changes), touched)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, each in place of the stored row with its key."""
-        self.merge(rows, lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
-
-    def _empty(self, schema: StructType) -> dict:
-        return {"schema": schema.jsonValue(), "buckets": self._buckets, "folders": {}}
-
-    def _bucket(self, state: dict) -> Sql:
-        return f"pmod(xxhash64({self._bucket_by}), {state['buckets']})"
-
-    def _read(self, state: dict, buckets: Iterable[str]) -> DataFrame:
-        folders = state["folders"]
-        paths = [f"{self.path}/{folders[bucket]}" for bucket in buckets if bucket in folders]
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
-
-    def _write(self, log: CommitLog, state: dict, rows: DataFrame, touched: Sequence[str]) -> None:
-        snapshot = log.new_snapshot()
-        columns = StructType.fromJson(state["schema"]).names
-        bucketed = extend(rows.select(*columns), bucket=self._bucket(state))
-        # Rebalancing gives a small bucket one file and splits a large one over many tasks.
-        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.parquet(f"{self.path}/{snapshot}")
-        folders = {key: state["folders"][key] for key in state["folders"].keys() - set(touched)}
-        for name in Location(self.spark, f"{self.path}/{snapshot}").names():
-            if name.startswith("bucket="):
-                folders[name.removeprefix("bucket=")] = f"{snapshot}/{name}"
-        log.commit({**state, "folders": folders})
+        schema = log.latest["schema"]
+        self._append(log, schema, log.latest["runs"], rows)
+        runs = log.latest["runs"]
+        if len(runs) > MOST_RUNS:
+            first = len(runs) - 2
+            while first and runs[first - 1]["bytes"] <= 2 * sum(r["bytes"] for r in runs[first:]):
+                first -= 1
+            self._append(log, schema, runs[:first], self._best_rows(schema, runs[first:]))
+
+    def read(self) -> DataFrame:
+        """The current content. Later changes do not alter what this DataFrame returns."""
+        return self._best_rows(**_existing(CommitLog(self.spark, self.path), self.path).latest)
+
+    def _best_rows(self, schema: dict, runs: list[dict]) -> DataFrame:
+        """Only the rows of the oldest run whose key occurs again have to compete."""
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        folders = [f"{self.path}/{run['folder']}" for run in runs]
+        if len(folders) <= 1:
+            return reader.parquet(*folders)
+        oldest, *later = (extend(reader.parquet(f), _run=str(n)) for n, f in enumerate(folders))
+        changes = union_all(later)
+        same_key = [oldest[name].eqNullSafe(changes[name]) for name in self._key]
+        rivals = oldest.join(changes, same_key, "left_semi").union(changes)
+        winners = first_per_key(rivals, self._key, self._order_by)
+        return oldest.join(changes, same_key, "left_anti").union(winners).drop("_run")
+
+    def _append(self, log: CommitLog, schema: dict, runs: list[dict], rows: DataFrame) -> None:
+        folder = log.new_snapshot()
+        rows.to(StructType.fromJson(schema).toNullable()).write.parquet(f"{self.path}/{folder}")
+        run = {"folder": folder, "bytes": Location(self.spark, f"{self.path}/{folder}").size()}
+        log.commit({"schema": schema, "runs": [*runs, run]})
 
 
 def _existing(log: CommitLog, path: str) -> CommitLog:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greensward.plans.attributes import ATTRIBUTE_SCHEMA, latest_per_tract, yearly_attributes
-from greensward.plans.zones import COUNTY_ID
+from greensward.plans.attributes import ATTRIBUTE_SCHEMA, REPLY_ORDER, yearly_attributes
 from greensward.runtime import concurrently
 from greensward.sources.tables import KeyedTable
 from greensward.streaming.feed import SURVEY_REPLY_SCHEMA, FeedJob
@@ -20,18 +19,17 @@ class SurveyUpsert(FeedJob):
     table_schema = (
         f"survey_year int, {ATTRIBUTE_SCHEMA}, response_id bigint, row_no int, fetched_at timestamp"
     )
-    bucket_by = ("survey_year", COUNTY_ID)
+    key = ("survey_year", "geoid")
+    newest_by = REPLY_ORDER
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.set_aside = KeyedTable(spark, f"{path}/set_aside", ["response_id"])
+        self.set_aside = KeyedTable(spark, f"{path}/set_aside", ["response_id", "row_no"])
         self.set_aside.create(_SET_ASIDE_SCHEMA)
 
     def absorb(self, batch: DataFrame) -> None:
         """Keep the newer of each stored and arriving row, and list what was unusable."""
         rows, unusable = yearly_attributes(batch)
         concurrently(
-            self.spark,
-            lambda: self.table.merge(rows, lambda old, new: latest_per_tract(old.unionByName(new))),
-            lambda: self.set_aside.upsert(unusable, ["response_id"]),
+            self.spark, lambda: self.table.upsert(rows), lambda: self.set_aside.upsert(unusable)
         )

@@ -29,14 +29,16 @@ class ParkHistory(FeedJob):
     """Every version of every feature that was ever a park, with the time for which it held.
 
     The table keeps the other features' versions too, because any of them may become a park later.
+    The end of each version is looked up on reading, so a late version corrects the one before it.
     """
 
     feed_schema = EDIT_SCHEMA
     table_schema = (
         "element string, id bigint, version int, edit_id bigint, edit_type string, "
-        "is_park boolean, name string, valid_from timestamp, valid_to timestamp"
+        "is_park boolean, name string, valid_from timestamp"
     )
-    bucket_by = FEATURE_KEY
+    key = (*FEATURE_KEY, "version")
+    newest_by = ("edit_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -50,24 +52,14 @@ class ParkHistory(FeedJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self.table.merge(batch, self._combine)
+        self.table.upsert(first_per_key(batch, self.key, [F.desc("edit_id")]))
 
     def result(self) -> DataFrame:
-        history = self.table.read()
-        parks = history.where("is_park").select(*FEATURE_KEY).distinct()
-        of_parks = history.join(parks, list(FEATURE_KEY), "left_semi").drop("edit_id")
-        return extend(of_parks, is_current="valid_to IS NULL")
-
-    @staticmethod
-    def _combine(stored: DataFrame, edits: DataFrame) -> DataFrame:
-        """Rebuild the histories of the edited features, which corrects them for late versions."""
-        edited = edits.select(*FEATURE_KEY).distinct()
-        earlier = stored.join(edited, list(FEATURE_KEY), "left_semi").drop("valid_to")
-        versions = first_per_key(
-            earlier.unionByName(edits), [*FEATURE_KEY, "version"], [F.desc("edit_id")]
-        )
-        rebuilt = with_following(versions, FEATURE_KEY, "version", "valid_from", "valid_to")
-        return stored.join(edited, list(FEATURE_KEY), "left_anti").unionByName(rebuilt)
+        versions = self.table.read()
+        parks = versions.where("is_park").select(*FEATURE_KEY).distinct()
+        of_parks = materialize(versions.join(parks, list(FEATURE_KEY), "left_semi").drop("edit_id"))
+        history = with_following(of_parks, FEATURE_KEY, "version", "valid_from", "valid_to")
+        return extend(history, is_current="valid_to IS NULL")
 
 
 class EditActivity(FeedJob):
@@ -81,7 +73,7 @@ class EditActivity(FeedJob):
         "place_id bigint, edit_date date, edit_count bigint, creates bigint, modifies bigint, "
         "deletes bigint, park_edits bigint, late_edits bigint"
     )
-    bucket_by = ("edit_date",)
+    key = ("place_id", "edit_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         made, received = "unix_micros(edited_at)", "unix_micros(received_at)"
@@ -106,7 +98,7 @@ class EditActivity(FeedJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self.table.upsert(batch, ["place_id", "edit_date"])
+        self.table.upsert(batch)
 
 
 class StaleZones(FeedJob):
@@ -117,7 +109,7 @@ class StaleZones(FeedJob):
 
     feed_schema = EDIT_SCHEMA
     table_schema = "geoid string, edit_id bigint, element string, id bigint, edited_at timestamp"
-    bucket_by = (f"unix_micros(edited_at) div {_DAY_MICROSECONDS}",)
+    key = ("geoid", "edit_id")
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame):
         super().__init__(spark, path)
@@ -130,7 +122,7 @@ class StaleZones(FeedJob):
         parks = ensure_crs(keep_valid(read_features(batch.dropDuplicates(["edit_id"]))))
         edit = ["edit_id", *FEATURE_KEY, "edited_at"]
         hits = relate_join(parks.select(*edit, "geometry"), self._zones)
-        self.table.upsert(hits.select("geoid", *edit), ["geoid", "edit_id"])
+        self.table.upsert(hits.select("geoid", *edit))
 
     def result(self) -> DataFrame:
         return summarize(

@@ -6,9 +6,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from greensward.functions.sql import Sql
 from greensward.runtime import work_folder
 from greensward.sources.tables import KeyedTable
 
@@ -31,16 +31,20 @@ STATE_SETTINGS = {
 
 
 class FeedJob(ABC):
-    """A streaming job whose table and progress are kept together under ``path``."""
+    """A streaming job whose table and progress are kept together under ``path``.
+
+    The table keeps one row per ``key``: the one with the greatest ``newest_by``, or else the latest.
+    """
 
     feed_schema: str
     table_schema: str
-    bucket_by: Sequence[Sql]
+    key: Sequence[str]
+    newest_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.table = KeyedTable(spark, f"{path}/table", self.bucket_by)
+        self.table = KeyedTable(spark, f"{path}/table", self.key, [*map(F.desc, self.newest_by)])
         self.table.create(self.table_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -76,9 +80,9 @@ class FeedJob(ABC):
     def backfill(self, archive: DataFrame, batches: int = 3) -> DataFrame:
         """Feed an archived table through a new job as a stream of several batches."""
         folder = work_folder(self.spark, "feed")
-        files_per_batch = max(1, archive.rdd.getNumPartitions())
-        archive.repartition(batches * files_per_batch).write.parquet(folder)
-        return self.catch_up(folder, files_per_batch)
+        archive.write.option("maxRecordsPerFile", archive.count() // batches + 1).parquet(folder)
+        files = len(self.spark.read.schema(archive.schema).parquet(folder).inputFiles())
+        return self.catch_up(folder, max(1, -(-files // batches)))
 
     def _own_session(self) -> SparkSession:
         """A copy of the session with one shuffle partition per core.

@@ -1,9 +1,11 @@
 """Changes give the same tables however they are batched, ordered or repeated."""
 
+import pytest
+
 from greensward.plans.refresh import AccessTable
 from greensward.plans.settings import HIGH
 from greensward.plans.study import Study
-from greensward.plans.updates import FeatureTable, ZoneTable
+from greensward.plans.updates import FeatureTable, ZoneTable, zone_changes
 from greensward.plans.zones import prepare_zones
 from tests.support.compare import assert_rows, column, rows_of
 from tests.support.town import edit, geoid, park, plot, reply, table, tract, write_town
@@ -30,6 +32,19 @@ def test_an_older_boundary_reply_never_overwrites_a_newer_one(spark, tmp_path):
     ]
 
 
+def test_boundary_replies_in_other_systems_are_converted_or_set_aside(spark):
+    def declaring(code):
+        shapes = {geoid(code): {"type": "Point", "coordinates": [111319.49079, 0]}, str(code): None}
+        features = [{"properties": {"GEOID": key}, "geometry": g} for key, g in shapes.items()]
+        system = {"type": "name", "properties": {"name": f"EPSG:{code}"}}
+        return reply(code, {"type": "FeatureCollection", "crs": system, "features": features})
+
+    kept, aside = zone_changes(table(spark, "boundary_responses", [*map(declaring, (3857, 2263))]))
+    lons = dict(kept["geoid", "geometry.bbox.xmin"].collect())
+    assert lons == {geoid(3857): pytest.approx(1), "3857": None, "2263": None}
+    assert aside["response_id", "feature_no", "reason"].collect() == [(2263, 1, "unsupported_crs")]
+
+
 def test_a_late_edit_does_not_bring_back_a_deleted_feature(spark, tmp_path):
     features = FeatureTable(spark, tmp_path)
     features.start(table(spark, "tagged_features", [park(n, SHAPE, version=2) for n in (1, 2, 3)]))

@@ -1,9 +1,18 @@
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from greensward.analysis.maps import in_viewport
 from greensward.errors import DataError
 from greensward.sources.snapshots import CommitLog
-from greensward.sources.tables import KeyedTable, read_layer_table, replace_table, write_clustered
+from greensward.sources.tables import (
+    MOST_RUNS,
+    KeyedTable,
+    name_table,
+    read_layer_table,
+    replace_table,
+    write_clustered,
+)
 from tests.support.compare import column, explained
 from tests.support.shapes import layer, polygon, square
 
@@ -45,24 +54,41 @@ def test_lookups_in_a_clustered_table_reach_the_scan(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(tier" in explained(lookup)
 
 
+def test_a_named_table_follows_its_replacements(spark, tmp_path):
+    for rows in (spark.range(3), spark.range(5), spark.range(2).selectExpr("id", "'é' AS name")):
+        replace_table(rows, tmp_path / "with space")
+        name_table(spark, tmp_path / "with space", "numbers")
+        assert sorted(spark.newSession().sql("SELECT * FROM numbers").collect()) == rows.collect()
+        assert spark.table("numbers").count() == rows.count()
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = KeyedTable(spark, tmp_path, ["id"], buckets=4)
-        table.replace(spark.range(40).selectExpr("id", "'old' AS state"))
+        table = KeyedTable(spark, tmp_path, ["id"], [F.desc("version")])
+        table.replace(spark.range(200_000).selectExpr("id", "5 AS version", "'old' AS state"))
         return table
 
-    def test_an_upsert_rewrites_only_the_bucket_that_it_touches(self, spark, table):
-        before = set(table.read().inputFiles())
-        table.upsert(spark.range(1).selectExpr("id", "'new' AS state"), ["id"])
-        assert len(before & set(table.read().inputFiles())) == 3
-        assert dict(table.read().collect()) == dict.fromkeys(range(40), "old") | {0: "new"}
+    @staticmethod
+    def rows_on_disk(folder):
+        return sum(pq.read_metadata(file).num_rows for file in folder.glob("snapshot-*/*.parquet"))
+
+    def test_an_upsert_writes_only_its_own_rows(self, spark, table, tmp_path):
+        table.upsert(spark.range(20).selectExpr("id", "int(id) AS version", "'new' AS state"))
+        assert self.rows_on_disk(tmp_path) == 200_020
+        assert table.read().count() == 200_000
+        assert sorted(column(table.read().where("state = 'new'"), "id")) == list(range(5, 20))
 
-    def test_a_merge_can_empty_buckets(self, spark, table):
-        table.merge(spark.range(1, 40), lambda stored, gone: stored.join(gone, "id", "left_anti"))
-        assert table.read().collect() == [(0, "old")]
+    def test_small_runs_are_merged_without_rewriting_the_large_one(self, spark, table, tmp_path):
+        for batch in range(MOST_RUNS + 2):
+            changes = spark.range(batch, batch + 3).union(spark.sql("SELECT bigint(NULL)"))
+            table.upsert(changes.selectExpr("id", "5 AS version", f"'{batch}' AS state"))
+        assert len(CommitLog(spark, tmp_path).latest["runs"]) < MOST_RUNS
+        assert self.rows_on_disk(tmp_path) < 200_100
+        changed = dict(table.read().where("state != 'old'")["id", "state"].collect())
+        assert changed == {n: str(min(n, batch)) for n in range(batch + 3)} | {None: str(batch)}
 
-    def test_a_failed_merge_changes_nothing(self, spark, table):
+    def test_a_failed_upsert_changes_nothing(self, spark, table):
         with pytest.raises(Exception, match="lost"):
-            table.merge(spark.range(40), lambda rows, _: rows.selectExpr(FAILING, "'new' state"))
-        assert dict(table.read().collect()) == dict.fromkeys(range(40), "old")
+            table.upsert(spark.range(40).selectExpr(FAILING, "9 AS version", "'new' AS state"))
+        assert table.read().groupBy("state").count().collect() == [("old", 200_000)]
