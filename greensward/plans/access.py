@@ -32,6 +32,8 @@ ACCESS_COLUMNS = (
     "access_tier",
 )
 
+_LOCATED = ("geometry_status", "lon", "lat")
+
 
 def zone_access(
     zones: DataFrame, parks: DataFrame, thresholds: Thresholds = Thresholds()
@@ -45,13 +47,19 @@ def zone_access(
 
 def populated_zones(zones: DataFrame) -> DataFrame:
     """The zones that are rated: all with people, whether or not their income is known."""
-    judged = existing(zones, ["geometry_status"])
+    judged = existing(zones, _LOCATED)
     return zones.where("has_population").select(*RESIDENT_COLUMNS, *judged, "geometry")
 
 
 def locate_zones(zones: DataFrame) -> DataFrame:
-    """The populated zones with validity and centroid, stored because they are read three times."""
-    return materialize(with_centroid(populated_zones(zones)))
+    """The populated zones with validity and centroid, stored because they are read three times.
+
+    A stored table that has them already is used as it is.
+    """
+    populated = populated_zones(zones)
+    if set(_LOCATED) <= set(populated.columns):
+        return populated
+    return materialize(with_centroid(populated))
 
 
 def block_parks(parks: DataFrame) -> BlockedLayer:

@@ -52,7 +52,9 @@ STAGES = (
         stages.clean_attributes, ("survey_responses",), ("survey_year", "state", "county", "strict")
     ),
     Stage(
-        stages.prepare_amenities, ("tagged_features", "place_responses"), ("park_tags", "strict")
+        stages.prepare_amenities,
+        ("tagged_features", "place_responses"),
+        ("park_tags", "strict", "accept_nad83"),
     ),
     Stage(stages.enrich_zones, settings=("strict",), after=("prepare_zones", "clean_attributes")),
     Stage(stages.load_layers, settings=("tables",), after=("enrich_zones", "prepare_amenities")),

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from greensward.errors import Split
 from greensward.operators.blocks import BlockedLayer
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import ACCESS_COLUMNS, block_parks, locate_zones, rate_zones
@@ -13,8 +14,8 @@ from greensward.plans.amenities import prepare_amenities
 from greensward.plans.attributes import clean_attributes
 from greensward.plans.folder import StudyFolder
 from greensward.plans.settings import StudySettings
-from greensward.plans.zones import enrich_zones, prepare_zones, valid_zones
-from greensward.runtime import concurrently, materialize, spread, work_folder
+from greensward.plans.zones import prepare_zones, unique_zones, valid_zones, with_attributes
+from greensward.runtime import concurrently, materialize, save_and_reload, spread, work_folder
 from greensward.sources.geoparquet import write_geoparquet
 from greensward.sources.raw import read_raw_table
 from greensward.sources.replies import read_place_boundaries
@@ -37,7 +38,12 @@ class Study:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
-        self.folder = StudyFolder(spark, str(output_dir or work_folder(spark, "study")))
+        self._output_dir = output_dir
+
+    @cached_property
+    def folder(self) -> StudyFolder:
+        """Where outputs go. A study that only reads never asks for shared storage."""
+        return StudyFolder(self.spark, str(self._output_dir or work_folder(self.spark, "study")))
 
     def raw(self, name: str) -> DataFrame:
         """A raw table as it is stored."""
@@ -71,19 +77,24 @@ class Study:
     @cached_property
     def enriched_zones(self) -> DataFrame:
         """One row per tract, with its attributes and whether they are usable."""
-        joined = enrich_zones(self.zones, self.attributes, self.settings.strict).kept
-        return joined.drop("is_matched")
+        unique = unique_zones(self.zones).enforced(self.settings.strict).kept
+        return with_attributes(unique, self.attributes).drop("is_matched")
 
     @cached_property
     def places(self) -> DataFrame:
         """The study areas, each with its boundary if the geocoder had one."""
         return read_place_boundaries(self.table("place_responses"))
 
+    @cached_property
+    def amenities(self) -> Split:
+        """The numbered parks, and the features that were set aside."""
+        rules = self.settings.park_tags, self.settings.strict, self.settings.accept_nad83
+        return prepare_amenities(self.table("tagged_features"), self.places, *rules)
+
     @cached_property
     def parks(self) -> DataFrame:
         """The numbered parks, invalid shapes included."""
-        features, settings = self.table("tagged_features"), self.settings
-        return prepare_amenities(features, self.places, settings.park_tags, settings.strict).kept
+        return self.amenities.kept
 
     @cached_property
     def park_blocks(self) -> BlockedLayer:
@@ -97,12 +108,12 @@ class Study:
 
     @cached_property
     def access(self) -> DataFrame:
-        """The access table with its geometry."""
+        """The access table, stored by column so that only maps pay for its geometry."""
         zones, parks = concurrently(
             self.spark, lambda: self.located_zones, lambda: self.park_blocks
         )
         rated = rate_zones(zones, parks, self.settings.thresholds)
-        return materialize(rated.select(*ACCESS_COLUMNS, "geometry"))
+        return save_and_reload(rated.select(*ACCESS_COLUMNS, "geometry"))
 
     @cached_property
     def stored_access(self) -> DataFrame:

@@ -107,6 +107,11 @@ def add_data_status(zones: DataFrame) -> DataFrame:
     )
 
 
+def with_attributes(zones: DataFrame, attributes: DataFrame) -> DataFrame:
+    """``enrich_zones`` for two tables that are known to have one row per geoid."""
+    return add_data_status(add_data_flags(join_attributes(zones, attributes, "geoid")))
+
+
 def enrich_zones(zones: DataFrame, attributes: DataFrame, strict: bool = False) -> Split:
     """Join zones one-to-one to their attributes and flag which are usable.
 
@@ -115,8 +120,7 @@ def enrich_zones(zones: DataFrame, attributes: DataFrame, strict: bool = False)
     """
     left = unique_zones(zones)
     right = one_row_per_key(attributes, "geoid", row_digest(attributes.columns))
-    joined = join_attributes(left.kept, right.kept, "geoid")
     conflicts = extend(left.set_aside, side="'zones'").unionByName(
         extend(right.set_aside, side="'attributes'")
     )
-    return Split(add_data_status(add_data_flags(joined)), conflicts).enforced(strict)
+    return Split(with_attributes(left.kept, right.kept), conflicts).enforced(strict)

@@ -6,7 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greensward.analysis import clusters, equity, scenarios, siting, supply, thresholds, tiers
+from greensward.analysis import (
+    clusters,
+    equity,
+    places,
+    scenarios,
+    siting,
+    supply,
+    thresholds,
+    tiers,
+)
 from greensward.plans.access import SOCIAL_MEASURES
 from greensward.plans.attributes import yearly_attributes
 from greensward.plans.runner import open_study
@@ -96,6 +105,14 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.region_rollup(open_study(spark, data_dir).access)
 
 
+def place_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents, park area and access in every study area, however its outline cuts the tracts."""
+    study = open_study(spark, data_dir)
+    figures, unbounded = places.place_access(study.places, study.access, study.parks)
+    study.folder.save_set_aside("places", unbounded)
+    return figures
+
+
 def income_quintile_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Access in each fifth of a state's tracts by income."""
     return equity.income_quintile_access(open_study(spark, data_dir).access)
