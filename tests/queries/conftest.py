@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -24,8 +26,16 @@ def study_dir(spark, data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def run(spark, study_dir):
-    """Runs a query on the finished study and returns its rows."""
-    return lambda query: rows_of(query(spark, study_dir))
+    """Runs a query, by default on the finished study, checks its columns and returns its rows."""
+    listed = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    columns = dict(line.split(": ") for line in listed)
+
+    def rows(query, folder=None):
+        result = query(spark, folder or study_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == columns[query.__name__]
+        return rows_of(result)
+
+    return rows
 
 
 @pytest.fixture(scope="session")

@@ -28,6 +28,6 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, model, query):
+def test_query_equals_its_sql(run, data_dir, model, query):
     statement = getattr(equivalent_sql, query.__name__.upper())
-    assert_rows(query(spark, data_dir), model.sql(statement))
+    assert_rows(run(query, data_dir), model.sql(statement))

@@ -10,7 +10,7 @@ import pytest
 from greensward.plans.settings import TIERS, Thresholds
 from greensward.queries import equivalent_sql, findings
 from tests.support import geodesy
-from tests.support.compare import assert_rows, by_key, rows_of
+from tests.support.compare import assert_rows, by_key
 from tests.support.jts import polygons_of
 from tests.support.model import BOUNDS, greedy_sites, grouped, lowest_connected, tier
 
@@ -47,14 +47,14 @@ def neighbours_among(model, geoids):
     return {geoid: [pair["neighbor_geoid"] for pair in own] for geoid, own in lists.items()}
 
 
-def test_tier_summary_from_raw_tables(spark, data_dir, tracts):
+def test_tier_summary_from_raw_tables(run, data_dir, tracts):
     expected = [
         {"access_tier": name, "tract_count": len(rows)}
         | {f"avg_{measure}": round(rows[measure].mean(), 1) for measure in SOCIAL + ACCESS}
         | {"avg_med_income": np.floor(rows.med_income.mean() + 0.5)}
         for name, rows in tracts.groupby("access_tier")
     ]
-    summary = rows_of(findings.tier_summary(spark, data_dir))
+    summary = run(findings.tier_summary, data_dir)
     assert_rows(summary, expected)
     assert [row["access_tier"] for row in summary] == sorted(set(tracts.access_tier))
 
@@ -347,3 +347,26 @@ def test_low_access_regions(run, model, tracts):
 def test_site_new_parks(run, model):
     measured = (tract for tract in model.access if tract["nearest_park_distance_m"] is not None)
     assert_rows(run(findings.site_new_parks), greedy_sites(measured), rel=1e-7)
+
+
+def test_place_access(run, model):
+    rated, expected = by_key(model.access, "geoid"), []
+    for place in model.valid(model.places):
+        residents = [
+            (rated[zone["geoid"]], rated[zone["geoid"]]["total_pop"] * sqm / zone["area_sqm"])
+            for zone, sqm in model.zones.overlaps(place)
+            if sqm > 1 and zone["geoid"] in rated
+        ]
+        parks = [sqm for _, sqm in model.parks.overlaps(place) if sqm > 1]
+        people = sum(count for _, count in residents)
+        totals = {
+            "park_sqm_per_capita": sum(parks),
+            "mean_distance_m": sum(n * tract["nearest_park_distance_m"] for tract, n in residents),
+            "low_access_share": sum(n for tract, n in residents if "Low" in tract["access_tier"]),
+        }
+        expected.append(
+            {"place_id": place["place_id"], "tract_count": len(residents), "population": people}
+            | {"park_count": len(parks), "park_area_sqm": sum(parks)}
+            | {name: total / people if people else None for name, total in totals.items()}
+        )
+    assert_rows(run(findings.place_access), expected, rel=1e-7, slack=1e-4)
