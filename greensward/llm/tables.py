@@ -68,6 +68,19 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Sql = "32") -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(size) else stored
 
 
+def draw_per_group(docs: DataFrame, group: str, rows_per_group: int) -> DataFrame:
+    """``doc_id`` and ``group`` of a repeatable sample with about ``rows_per_group`` of each group.
+
+    It never has more than that times the number of groups. Each row draws a lot from its own id, so
+    no group is brought together.
+    """
+    members = save_and_reload(docs.select("doc_id", group))
+    census = broadcast_if_small(members.groupBy(group).count(), f"32 + octet_length({group})")
+    lots = extend(members.join(census, group), lot="(xxhash64(doc_id) / pow(2, 64) + 0.5) * count")
+    drawn = lots.where(F.col("lot") <= rows_per_group).orderBy("lot", "doc_id")
+    return broadcast_if_small(drawn.limit(rows_per_group * census.count()).select("doc_id", group))
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The ``docs`` whose ``doc_id`` does not occur in ``unwanted``."""
     ids = broadcast_if_small(unwanted.select("doc_id"))

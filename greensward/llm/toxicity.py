@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from greensward.functions.sql import number, summarize
 from greensward.llm import arrays
 from greensward.llm.ordinal import SparseRows, fit_ordinal, grade_probabilities
-from greensward.llm.tables import broadcast_if_small, readable, texts_by_id
-from greensward.operators.ordering import top_per_key
+from greensward.llm.tables import draw_per_group, readable, texts_by_id
 from greensward.runtime import save_and_reload
 
 _STEM_LETTERS = 5
@@ -89,9 +88,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have an integer ``grade`` in ``labels``; higher is worse.
 
-    The fit uses at most ``rows_per_grade`` documents of each grade, drawn by a hash of their ids
-    and weighted back to the grade's true share. Spark counts their terms and keeps the
-    ``most_terms`` that rise most clearly with the grade, which bounds the matrix that is fitted.
+    The fit uses a sample, bounded by ``rows_per_grade`` times the number of grades, that is drawn
+    by a hash of the ids and weighted back to each grade's true share. Spark counts its terms and
+    keeps the ``most_terms`` that rise most clearly with the grade, which bounds the fitted matrix.
     The weaker a term's trend, the more its weight is penalised (the adaptive lasso of Zou, 2006).
 
     Null grades are ignored, and of several grades for a document the highest counts. With fewer
@@ -100,15 +99,12 @@ def fit_toxicity(
     texts = texts_by_id(docs)
     graded = labels.groupBy("doc_id").agg(F.max(grade).cast("long").alias("grade")).dropna()
     graded = save_and_reload(graded.join(texts, "doc_id", "left_semi"))
-    census = np.array(sorted(graded.groupBy("grade").count().collect()) or [(0, 0)])
-    grades, population = census.T
+    drawn = draw_per_group(graded, "grade", rows_per_grade)
+    sample = drawn.toArrow().sort_by("doc_id")
+    grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return ToxicityModel((), np.empty(0), grades, np.empty(0))
+        return ToxicityModel((), np.empty(0), np.append(grades, 0)[:1], np.empty(0))
 
-    lots = top_per_key(graded, ["grade"], [F.xxhash64("doc_id")], rows_per_grade, "lot")
-    drawn = broadcast_if_small(lots.drop("lot"))
-    sample = drawn.toArrow().sort_by("doc_id")
-    ranks = np.searchsorted(grades, sample["grade"].to_numpy())
     counts = save_and_reload(
         texts.join(drawn, "doc_id").mapInArrow(
             _count_terms, "doc_id long, grade long, term string, count long"
@@ -123,7 +119,8 @@ def fit_toxicity(
         np.log2(1 + cells["count"].to_numpy()),
         (len(ranks), len(terms)),
     )
-    importance = (population / np.bincount(ranks))[ranks]
+    population = dict(graded.groupBy("grade").count().collect())
+    importance = ([population[one] for one in grades] / np.bincount(ranks))[ranks]
     penalties = (_CHANCE_TREND / trends) ** 4
     weights, thresholds = fit_ordinal(matrix, ranks, importance / importance.mean(), penalties)
     used = np.flatnonzero(weights)
