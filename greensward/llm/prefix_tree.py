@@ -78,21 +78,34 @@ def similar_sets(
 
 
 class _Postings:
-    """The probes by token, and the tokens by probe."""
+    """The probes by token, and the tokens by probe.
+
+    A token that most probes hold lists those that lack it, so a crowd of near copies costs only as
+    much as its differences.
+    """
 
     def __init__(self, probes: list[np.ndarray]):
         lengths = np.array([len(tokens) for tokens in probes])
         tokens, owners = np.concatenate(probes), arrays.owners_of(lengths)
-        by_token = np.argsort(tokens, kind="stable")
-        self._tokens, self._holders = tokens[by_token], owners[by_token]
         self._keys, self._ends = (owners << 32) + tokens, np.cumsum(lengths)
+        self._is_usual = np.append(2 * np.bincount(tokens) > len(probes), False)
+        usual, held = np.flatnonzero(self._is_usual), self._is_usual[tokens]
+        lacks = np.ones((len(usual), len(probes)), bool)
+        lacks[np.searchsorted(usual, tokens[held]), owners[held]] = False
+        lacked, lacking = lacks.nonzero()
+        tokens, owners = np.append(tokens[~held], usual[lacked]), np.append(owners[~held], lacking)
+        by_token = np.argsort(tokens)
+        self._tokens, self._listed = tokens[by_token], owners[by_token]
 
     def overlaps(self, edge: np.ndarray) -> np.ndarray:
         """How many tokens of ``edge`` each probe holds."""
         first = np.searchsorted(self._tokens, edge)
         counts = np.searchsorted(self._tokens, edge, "right") - first
         places = np.repeat(first - arrays.offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
-        return np.bincount(self._holders[places], minlength=len(self._ends))
+        is_usual = self._is_usual.take(edge, mode="clip")
+        signs = np.repeat(np.where(is_usual, -1.0, 1.0), counts)
+        changes = np.bincount(self._listed[places], signs, len(self._ends))
+        return is_usual.sum() + changes.astype(np.int64)
 
     def beyond(self, probes: np.ndarray, token: int) -> np.ndarray:
         """How many tokens of each of ``probes`` come after ``token``."""
