@@ -84,7 +84,9 @@ def cut(texts: pa.Array, starts_part: Callable[[np.ndarray], np.ndarray]) -> pa.
     return as_lists(parts, np.diff(np.searchsorted(bounds, offsets)))
 
 
-def expand_distinct(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+def expand_distinct(
+    lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
     """Replace every element by the list that ``expand`` gives for it. It sees each value once."""
     coded = lists.flatten().dictionary_encode()
     expanded = expand(coded.dictionary).take(coded.indices)

@@ -107,7 +107,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFra
     matches = verified.where(F.col("similarity") >= rule.threshold).select(
         "doc_id", "item_id", "start", "length", "distance", "similarity"
     )
-    return first_per_key(matches, ["doc_id", "item_id"], [F.desc("similarity"), "distance", "start"])
+    best_first = [F.desc("similarity"), "distance", "start"]
+    return first_per_key(matches, ["doc_id", "item_id"], best_first)
 
 
 def _described_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:

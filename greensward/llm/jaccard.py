@@ -39,7 +39,10 @@ _HASH_BITS = 57
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 

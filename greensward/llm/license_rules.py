@@ -24,7 +24,7 @@ class Evidence(IntEnum):
 
 
 class Rule(NamedTuple):
-    """``keywords`` are alternatives, separated by blanks. A rule without a label only suppresses."""
+    """``keywords`` are alternatives, separated by blanks. Without a label it only suppresses."""
 
     label: str | None
     keywords: str
@@ -136,7 +136,7 @@ _IDENTIFIERS = (
 
 _WORDINGS = (
     ("agpl-3.0", "interacting", "prominently offer all users interacting with it remotely"),
-    ("apache-2.0", "apache", "licensed to the apache software foundation(?: asf)? under one or more"),
+    ("apache-2.0", "apache", "licensed to the apache software foundation(?: asf)? under one"),
     ("apache-2.0", "apache", "apache <license> version 2 0<few> you may not use this file except"),
     ("artistic", "semblance", "maintains some semblance of artistic control"),
     ("beerware", "beer", "you can buy me a beer in return"),
@@ -159,14 +159,14 @@ _WORDINGS = (
     ("0bsd", "hereby", "for any purpose with or without fee is hereby granted the software is"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mpl-1.1", "mozilla", "contents of this file are subject to the mozilla public <license> <v>1 1"),
+    ("mpl-1.1", "mozilla", "this file are subject to the mozilla public <license> <v>1 1"),
     ("mpl-2.0", "mozilla", "source code form is subject to the terms of the mozilla public"),
     ("ms-pl", "governs", "this <license> governs use of the accompanying software"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("ofl", "font", "neither the font software nor any of its individual components"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
-    ("proprietary", "unauthorized", "unauthorized copying of this file<few> is strictly prohibited"),
+    ("proprietary", "unauthorized", "unauthorized copying of this file<few> prohibited"),
     ("psf-2.0", "psf", "psf hereby grants licensee a nonexclusive"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -296,7 +296,7 @@ _FAMILIES = (
     ("artistic", "perl", "under the same terms as perl itself"),
     ("bsd", "bsd", "bsd (?:style |like )?<license>d?"),
     ("cc-by", "cc commons", "<by>"),
-    ("cc-by", "commons", "creative commons (?:namensnennung|atribución|reconocimiento|paternité)"),
+    ("cc-by", "commons", "creative commons (?:namensnennung|atribución|paternité)"),
     ("cc", "commons", "creative commons (?:<license>|lizenz)"),
     ("cddl", "cddl license licence", "common development and distribution <license>|cddl"),
     ("cecill", "cecill", "cecill"),
@@ -315,7 +315,8 @@ _FAMILIES = (
 )
 
 _RESERVATIONS = (
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:is|are) in the public domain"),
     ("public-domain", "restrictions", "no known copyright restrictions"),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
     ("public-domain", "domaine", "est dans le domaine public"),

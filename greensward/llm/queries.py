@@ -30,9 +30,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
-    quantised = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL))"
+    quantised = "IF(abs(x) < double('inf'), floor(256 * double(x)), NULL)"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr(
-        "vec_id", f"{quantised} AS embedding"
+        "vec_id", f"transform(embedding, x -> {quantised}) AS embedding"
     )
     matches = PivotIndex(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
     return matches.withColumn("score", F.col("score").try_cast("long"))

@@ -102,8 +102,8 @@ def _common_condition(vocabulary: DataFrame, most: int) -> str:
     """Picks at most ``most`` short pre-tokens: those in at least some number of documents."""
     short = f"octet_length(pre_token) <= {_LONGEST_COMMON_BYTES}"
     band = "int(4 * log2(n_rows))"
-    taken = 0
-    for number, size in sorted(vocabulary.where(short).groupBy(F.expr(band)).count().collect())[::-1]:
+    histogram, taken = vocabulary.where(short).groupBy(F.expr(band)).count().collect(), 0
+    for number, size in sorted(histogram, reverse=True):
         taken += size
         if taken > most:
             return f"{short} AND {band} > {number}"

@@ -59,9 +59,7 @@ def test_groups_and_link_counts_equal_brute_force(spark, texts, width, threshold
     assert sorted(found.collect()) == brute_force(texts, width, threshold)
 
 
-def test_a_low_threshold_without_broadcasts(spark, monkeypatch, configure):
-    monkeypatch.setattr("greensward.runtime.BROADCAST_BYTES", 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_low_threshold_without_broadcasts(spark, no_broadcasts):
     rng = random.Random(15)
     texts = [" ".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 9))) for _ in range(150)]
     found = jaccard_join(documents(spark, texts), 1, 0.5, 2000)

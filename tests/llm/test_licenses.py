@@ -47,7 +47,9 @@ def brute_force(text, rules):
     def beats(other, one):
         if other[1] != one[1]:
             return other[1] > one[1] and other[2] < one[3] and one[2] < other[3]
-        return other[0] < one[0] if other[2:] == one[2:] else other[2] <= one[2] < one[3] <= other[3]
+        if other[2:] == one[2:]:
+            return other[0] < one[0]
+        return other[2] <= one[2] < one[3] <= other[3]
 
     return [(*one, any(beats(other, one) for other in found)) for one in found]
 
@@ -81,7 +83,8 @@ def test_labels_and_base_phrases(spark):
 def test_shuffled_notices_equal_brute_force(spark):
     rng = random.Random(12)
     parts = [" ".join(text.split()[cut:]) for text in NOTICES for cut in (0, 2, 4)]
-    found, expected = detections(spark, [" ".join(rng.choices(parts, k=6)) for _ in range(60)], RULES)
+    texts = [" ".join(rng.choices(parts, k=6)) for _ in range(60)]
+    found, expected = detections(spark, texts, RULES)
     assert found == expected
 
 
@@ -89,7 +92,8 @@ def test_suppression_among_dense_overlaps_equals_brute_force(spark):
     rng = random.Random(13)
     patterns = [" ".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)]
     rules = [Rule("x", pattern, pattern, rng.choice(list(Evidence)[:3])) for pattern in patterns]
-    found, expected = detections(spark, [" ".join(rng.choices("abcd", k=40)) for _ in range(30)], rules)
+    texts = [" ".join(rng.choices("abcd", k=40)) for _ in range(30)]
+    found, expected = detections(spark, texts, rules)
     assert found == expected
 
 

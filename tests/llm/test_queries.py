@@ -60,11 +60,13 @@ def test_toxicity(run, docs, table):
     grades = dict(zip(labels["doc_id"], labels["toxic"]))
     clean, toxic = ([row for row in found if grades.get(row.doc_id) == grade] for grade in (0, 1))
     assert [row.doc_id for row in found] == docs["doc_id"]
-    assert np.mean([row.toxic for row in clean]) < 0.02 < 0.5 < np.mean([row.toxic for row in toxic])
+    assert np.mean([row.toxic for row in clean]) < 0.02
+    assert np.mean([row.toxic for row in toxic]) > 0.5
 
 
 def test_token_counts(run, docs):
-    found = run(queries.token_counts, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
+    found = run(queries.token_counts, schema)
     sizes = ((len(text.encode()), len(library(PIECES)(text))) for text in docs["text"])
     assert found == [(n, *size, size[1] > 4096) for n, size in zip(docs["doc_id"], sizes)]
 
@@ -95,7 +97,8 @@ def test_ngram_jaccard_join(run, sql):
 
 def test_benchmark_contamination(run, docs, table):
     schema = "doc_id long, contaminated boolean, n_items long, similarity double, item_id long"
-    flagged = {row.doc_id for row in run(queries.benchmark_contamination, schema) if row.contaminated}
+    found = run(queries.benchmark_contamination, schema)
+    flagged = {row.doc_id for row in found if row.contaminated}
     items = [text.lower() for text in table("benchmark", "item_id")["text"]]
     texts = zip(docs["doc_id"], map(str.lower, docs["text"]))
     quoting = {doc_id for doc_id, text in texts if any(item in text for item in items)}
@@ -113,14 +116,16 @@ def test_token_store_round_trip(run, docs):
 def test_language_id(run, docs):
     schema = "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean"
     found = run(queries.language_id, schema)
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in docs["doc_id"]]
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in docs["doc_id"]]
+    assert [row[:2] for row in found] == folds
     held_out = [(row, lang) for row, lang in zip(found, docs["lang"]) if row.held_out and lang]
     assert np.mean([row.lang_pred == lang for row, lang in held_out]) > 0.95
 
 
 def test_packed_sequences(run, docs):
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    found = run(queries.packed_sequences, f"{schema}, sequence_id long, offset long, bucket_row long")
+    places = "sequence_id long, offset long, bucket_row long"
+    found = run(queries.packed_sequences, f"{schema}, {places}")
     ids = dict(zip(docs["doc_id"], with_end(WORDS, docs["text"])))
     packed = dict.fromkeys(ids, 0)
     for row in found:

@@ -39,7 +39,8 @@ def library(name):
 
 @cache
 def loaded(name):
-    return (PieceCounter if name == PIECES else WordEncoder)(Path(tokenizer_path(name)).read_bytes())
+    kind = PieceCounter if name == PIECES else WordEncoder
+    return kind(Path(tokenizer_path(name)).read_bytes())
 
 
 def with_end(name, texts):
@@ -110,7 +111,8 @@ class TestTokenStore:
     def test_any_zstandard_reader_gets_the_ids_in_order(self, folder, mixed_texts):
         dictionary = zstandard.ZstdCompressionDict((folder / "dictionary.zdict").read_bytes())
         stored = b"".join(file.read_bytes() for file in sorted(folder.glob("frames/*.zst")))
-        reader = zstandard.ZstdDecompressor(dictionary).stream_reader(stored, read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor(dictionary)
+        reader = decompressor.stream_reader(stored, read_across_frames=True)
         assert dictionary.dict_id() != 0
         assert np.frombuffer(reader.read(), "<u2").tolist() == sum(with_end(BYTES, mixed_texts), [])
 

@@ -20,7 +20,7 @@ def labels(spark, rows):
 
 def verdicts(spark, model, texts):
     table = frame(spark, place=range(len(texts)), text=pa.array(texts, pa.string()))
-    return [row[1] for row in table.select("place", model.assess("text")).orderBy("place").collect()]
+    return [row[1] for row in sorted(table.select("place", model.assess("text")).collect())]
 
 
 @pytest.fixture(scope="module")

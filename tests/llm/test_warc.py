@@ -16,7 +16,8 @@ from tests.llm.support import ODD_TEXTS, frame, prose
 
 def record(block: bytes, declared: int | None = None) -> bytes:
     length = len(block) if declared is None else declared
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (length, block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d" % length
+    return b"\r\n\r\n".join([head, block, b""])
 
 
 def pages(spark, rows):
