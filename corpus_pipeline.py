@@ -23,8 +23,8 @@ from greensward.runtime import save_and_reload
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents calls toxic. Empty texts stay."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return one_per_id(docs).where(~model.assess("text")["toxic"])
+    corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return one_per_id(docs).where(~fit_toxicity(corpus, labels).assess("text")["toxic"])
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
