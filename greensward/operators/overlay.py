@@ -100,7 +100,7 @@ def touching_groups(layer: BlockedLayer, name: str) -> DataFrame:
     """
     (key,) = layer.key
     shapes = layer.keys_only().shapes
-    searches = shapes.selectExpr(f"{key} AS _from", "_box AS _window", "_outline AS _chains", "_slot")
+    searches = shapes.withColumnsRenamed({key: "_from", "_box": "_window", "_outline": "_chains"})
     onward = F.explode(F.expr(f"sequence(_slot + 1, _slot + {_CURVE_NEIGHBOURS})"))
     touch = f"IF({boxes_meet('_window', '_box')}, {intersects('_chains', '_outline')}, false)"
     near = searches.withColumn("_slot", onward).join(shapes, "_slot").where(touch)

@@ -67,7 +67,8 @@ def _polygons(zones: DataFrame, key: str, tolerance: float) -> DataFrame:
     Cells miss or add at most half a spacing of land along each edge's east-west run.
     """
     run = """aggregate(flatten(geometry.parts), 0D, (total, path) -> aggregate(
-        transform(path.x, (x, i) -> abs(x - path.x[greatest(i - 1, 0)])), total, (a, b) -> a + b))"""
+        transform(path.x, (x, i) -> abs(x - path.x[greatest(i - 1, 0)])),
+        total, (so_far, step) -> so_far + step))"""
     pieces = with_measures(zones, "square_degrees").selectExpr(
         key,
         "geometry.bbox.ymin AS south",

@@ -103,7 +103,7 @@ def _within_reach(features: DataFrame, zones: DataFrame) -> DataFrame:
     """The parks that may overlap one of ``zones`` or be its nearest, found from their boxes alone.
 
     The smallest park of each grid cell is a landmark. No zone's nearest park lies beyond the far
-    side of its nearest landmark, and the parks are streamed past those windows without being sorted.
+    side of its nearest landmark, so the parks need only be streamed past those windows.
     """
     boxes = features.where("geometry.bbox IS NOT NULL").select(*_KEY, "geometry.bbox")
     gridded = extend(

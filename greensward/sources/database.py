@@ -77,7 +77,7 @@ class Database:
             keyed = connection.value(f"SELECT COUNT({column}) FROM {table}")
             in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
             places = {keyed * part // self.connections for part in range(self.connections)} - {0}
-            picks = (f"{in_order} OFFSET {at} ROWS FETCH FIRST 1 ROWS ONLY" for at in sorted(places))
+            picks = (f"{in_order} OFFSET {n} ROWS FETCH FIRST 1 ROWS ONLY" for n in sorted(places))
             cuts = [connection.dialect.compileValue(connection.value(pick)) for pick in picks]
         ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
         if cuts:

@@ -41,7 +41,8 @@ def write_geojson(layer: DataFrame, path: str, collections: bool = True) -> str:
 
     def write(folder: str) -> None:
         lines.write.text(folder)
-        parts, suffix = Location(layer.sparkSession, folder), "geojson" if collections else "geojsonl"
+        parts = Location(layer.sparkSession, folder)
+        suffix = "geojson" if collections else "geojsonl"
         for name in parts.names():
             if name.endswith(".txt"):
                 (parts / name).move_to(parts / f"{name.removesuffix('.txt')}.{suffix}")

@@ -33,8 +33,8 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, f"{path}/_commits")
         # Versions have no gaps, so bisection finds the last without listing them all.
-        beyond = next(2**power for power in count() if not self._record(2**power).exists())
-        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._record(n).exists())
+        beyond = next(2**power for power in count() if self._is_unused(2**power))
+        self.version = bisect_left(range(1, beyond), True, key=self._is_unused)
         self.latest: dict[str, Any] = (
             json.loads(self._record(self.version).read_text()) if self.version else {}
         )
@@ -42,6 +42,9 @@ class CommitLog:
     def _record(self, version: int) -> Location:
         return self._folder / f"{version:08d}.json"
 
+    def _is_unused(self, version: int) -> bool:
+        return not self._record(version).exists()
+
     def new_snapshot(self) -> str:
         """A folder name that no other attempt at the next version uses."""
         return f"snapshot-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"

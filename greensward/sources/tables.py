@@ -59,7 +59,7 @@ def read_layer_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def name_table(spark: SparkSession, path: str, name: str) -> None:
-    """Let the catalog table ``name`` show the current content of the unpartitioned table at ``path``.
+    """Let the catalog table ``name`` show what the unpartitioned table at ``path`` holds now.
 
     If it already exists with the same columns, one change of its location switches all readers.
     """
@@ -74,7 +74,7 @@ def name_table(spark: SparkSession, path: str, name: str) -> None:
 
 
 class KeyedTable:
-    """A table that holds the best row for each ``key``, and takes changes at the cost of their size.
+    """A table of the best row for each ``key``, which takes changes at the cost of their size.
 
     The best row is the first by ``order_by``, and of equals the one that came last. Each batch is
     appended as a *run*, all or nothing, and readers pick among the runs. Beyond ``MOST_RUNS``, the

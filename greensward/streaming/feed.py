@@ -33,7 +33,7 @@ STATE_SETTINGS = {
 class FeedJob(ABC):
     """A streaming job whose table and progress are kept together under ``path``.
 
-    The table keeps one row per ``key``: the one with the greatest ``newest_by``, or else the latest.
+    The table keeps one row per ``key``: that with the greatest ``newest_by``, or else the latest.
     """
 
     feed_schema: str

@@ -135,9 +135,10 @@ def test_unsupported_or_mixed_systems_are_refused(spark, tmp_path):
 
 def test_nad83_is_read_only_on_request(spark, tmp_path):
     point, system = {"type": "Point", "coordinates": [1, 2]}, {"authority": "EPSG", "code": 4269}
-    path = foreign_file(tmp_path / "a.parquet", [struct.pack("<BI2d", 1, 1, 1, 2)], crs={"id": system})
-    declared = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4269"}}
-    lines = ["{", '"type": "FeatureCollection",', f'"crs": {json.dumps(declared)},', '"features": [']
+    encoded = struct.pack("<BI2d", 1, 1, 1, 2)
+    path = foreign_file(tmp_path / "a.parquet", [encoded], crs={"id": system})
+    crs = {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::4269"}}
+    lines = ["{", '"type": "FeatureCollection",', f'"crs": {json.dumps(crs)},', '"features": [']
     text = tmp_path / "a.geojson"
     text.write_text("\n".join([*lines, json.dumps({"geometry": point}), "]", "}"]))
     with pytest.raises(Exception, match="MALFORMED"):
