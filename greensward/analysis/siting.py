@@ -13,7 +13,6 @@ from greensward.operators.blocks import BlockedLayer, block_layer
 from greensward.operators.distance import with_distance_m
 from greensward.operators.keys import JoinSide
 from greensward.operators.ordering import first_per_key
-from greensward.operators.proximity import points_within
 from greensward.operators.shapes import with_centroid
 from greensward.plans.access import PROXIMITY
 from greensward.runtime import materialize, save_and_reload, spread_by
