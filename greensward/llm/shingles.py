@@ -7,8 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from greensward.llm import arrays
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
