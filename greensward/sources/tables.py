@@ -62,11 +62,15 @@ def name_table(spark: SparkSession, path: str, name: str) -> None:
     """Let the catalog table ``name`` show what the unpartitioned table at ``path`` holds now.
 
     If it already exists with the same columns, one change of its location switches all readers.
+    Only an external table is replaced, since dropping any other would delete its files.
     """
     commit = _existing(CommitLog(spark, path), path).latest
     schema = StructType.fromJson(commit["schema"]).toNullable()
     folder = (Location(spark, path) / commit["snapshot"]).uri
-    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise DataError(f"{name} already names something other than an external table")
+    if exists and spark.table(name).schema == schema:
         spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, folder])
     else:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])

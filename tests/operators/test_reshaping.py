@@ -57,7 +57,7 @@ def test_dissolving_keeps_gaps_and_pieces_that_meet_at_a_corner(spark):
     assert sorted(map(len, polygons_of(dissolved))) == [1, 2]
 
 
-def test_covered_areas_count_overlaps_and_copies_once(spark, jts):
+def test_covered_areas_count_overlaps_and_copies_once(spark, jts, either_strategy):
     zones = valid_scribbles(jts, seed=10, count=40, spread=20)
     parks = valid_scribbles(jts, seed=11, count=50, spread=20)
     parks += parks[:1] * 25

@@ -62,6 +62,14 @@ def test_a_named_table_follows_its_replacements(spark, tmp_path):
         assert spark.table("numbers").count() == rows.count()
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    replace_table(spark.range(1), tmp_path)
+    with pytest.raises(DataError, match="external"):
+        name_table(spark, tmp_path, "precious")
+    assert spark.table("precious").count() == 3
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
