@@ -36,7 +36,7 @@ from greensward.functions.sql import summarize
 from greensward.llm import arrays
 from greensward.llm.files import create_file, open_file
 from greensward.llm.tables import broadcast_if_small, in_id_ranges, texts_by_id
-from greensward.llm.tokenization import ENCODING_SLICE_BYTES, ID_TYPE, WordEncoder
+from greensward.llm.tokenization import ID_TYPE, WordEncoder
 from greensward.runtime import save_and_reload
 from greensward.sources.files import Location
 
@@ -168,7 +168,7 @@ def _serialize(
     definition: bytes, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(definition)
-    for batch in arrays.small_batches(batches, ENCODING_SLICE_BYTES):
+    for batch in arrays.small_batches(batches):
         ids, sizes = encoder.encode(batch["text"], end_id)
         serialized = arrays.as_binary(ids.astype(id_type), sizes)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": serialized})

@@ -23,8 +23,6 @@ from greensward.llm import arrays
 # Ids in DataFrames are a binary column of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-ENCODING_SLICE_BYTES = 4 << 20
-
 _CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 16 << 10
 
@@ -59,6 +57,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own word cache outlives its tokenizer, so it piles up in a reused worker.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._word_ends = _word_end_pairs(json.loads(definition))
         self._space_ends = _space_end_pairs()
         self._forget()
@@ -78,6 +79,7 @@ class WordEncoder:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         lists = arrays.expand_distinct(self.pre_tokens(texts), self._recall)
         sizes = arrays.sizes_of(lists)
+        pa.default_memory_pool().release_unused()
         return np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), end_id), sizes + 1
 
     def _starts_part(self, pairs: np.ndarray) -> np.ndarray:
