@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greensward.llm import arrays
-from greensward.llm.tables import broadcast_if_small, one_per_id, readable
-from greensward.operators.ordering import top_per_key
+from greensward.llm.tables import draw_per_group, one_per_id, readable
 from greensward.runtime import save_and_reload
 
 UNDETERMINED = "und"
@@ -107,19 +106,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
-    The fit uses the whole texts of at most ``rows_per_language`` documents of each language, drawn
-    by a hash of their ids. Spherical k-means gives a language up to ``centroids_per_language``
-    centroids, so that each of its scripts or styles can have one. Ids follow the rules of the
-    package, and a table without usable rows gives a model without languages.
+    The fit uses the whole texts of a sample, bounded by ``rows_per_language`` times the number of
+    languages and drawn by a hash of the ids. Spherical k-means gives a language up to
+    ``centroids_per_language`` centroids, so that each of its scripts or styles can have one. Ids
+    follow the rules of the package. A table without usable rows gives a model without languages.
     """
     labelled = (
         one_per_id(docs.select("doc_id", "text", "lang"))
         .select(F.col("doc_id").cast("long"), readable("text").alias("text"), "lang")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     )
-    lots = top_per_key(labelled, ["lang"], [F.xxhash64("doc_id")], rows_per_language, "lot")
+    drawn = draw_per_group(labelled, "lang", rows_per_language)
     sample = save_and_reload(
-        labelled.join(broadcast_if_small(lots.select("doc_id")), "doc_id").mapInArrow(
+        labelled.join(drawn, "doc_id", "left_semi").mapInArrow(
             _with_ngrams, "doc_id long, lang string, features array<int>, counts array<int>"
         )
     )
@@ -134,12 +133,11 @@ def fit_languages(
         "lang string, number long, centroid array<float>, typical array<double>",
     )
     rows = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
-    centroids, typical = (pc.list_flatten(rows[name]).to_numpy() for name in ("centroid", "typical"))
     return LanguageModel(
         idf,
         tuple(rows["lang"].to_pylist()),
-        centroids.reshape(-1, _FEATURES),
-        typical.reshape(-1, _FEATURE_BITS + 1),
+        pc.list_flatten(rows["centroid"]).to_numpy().reshape(-1, _FEATURES),
+        pc.list_flatten(rows["typical"]).to_numpy().reshape(-1, _FEATURE_BITS + 1),
     )
 
 
