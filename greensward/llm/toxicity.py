@@ -111,14 +111,7 @@ def fit_toxicity(
         )
     )
     terms, trends = _rising_terms(counts, grades[ranks], most_terms)
-    cells = counts.where(F.col("term").isin(terms)).drop("grade").toArrow()
-    cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    matrix = SparseRows(
-        np.searchsorted(sample["doc_id"].to_numpy(), cells["doc_id"].to_numpy()),
-        pc.index_in(cells["term"], value_set=pa.array(terms, pa.string())).to_numpy(),
-        np.log2(1 + cells["count"].to_numpy()),
-        (len(ranks), len(terms)),
-    )
+    matrix = _term_matrix(counts, sample["doc_id"].to_numpy(), terms)
     population = dict(graded.groupBy("grade").count().collect())
     importance = ([population[one] for one in grades] / np.bincount(ranks))[ranks]
     penalties = (_CHANCE_TREND / trends) ** 4
@@ -141,6 +134,18 @@ def _rising_terms(counts: DataFrame, grades: np.ndarray, most: int) -> tuple[lis
     return [row.term for row in best], np.array([row.trend for row in best])
 
 
+def _term_matrix(counts: DataFrame, doc_ids: np.ndarray, terms: list[str]) -> SparseRows:
+    """The sample with a row for each of ``doc_ids`` and a column for each of ``terms``."""
+    numbers = pa.table({"term": pa.array(terms, pa.string()), "column": np.arange(len(terms))})
+    cells = counts.join(F.broadcast(counts.sparkSession.createDataFrame(numbers)), "term")
+    listed = "sort_array(collect_list((int(column), float(log2(1 + count)))))"
+    rows = summarize(cells, ["doc_id"], cells=listed).toArrow().sort_by("doc_id")
+    lists = rows["cells"].combine_chunks()
+    places = np.searchsorted(doc_ids, rows["doc_id"].to_numpy()).repeat(arrays.sizes_of(lists))
+    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
+    return SparseRows(places, columns, values, (len(doc_ids), len(terms)))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         found = arrays.expand_distinct(pc.ascii_split_whitespace(batch["text"]), _terms)
