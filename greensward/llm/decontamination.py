@@ -6,6 +6,9 @@ fingerprint lies within a Hamming radius, and an exact comparison of weighted sh
 
 Every window is considered, but few need a fingerprint: one that holds too few of the benchmark's
 shingles would fail the exact comparison with any item, and is passed over.
+
+A benchmark that is too large to broadcast is joined by shuffles. Only the shingles that pass its
+Bloom filter take part, and a passage that very many documents quote is spread over tasks by salt.
 """
 
 from __future__ import annotations
@@ -16,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.functions.sql import Sql, compute_once, extend, let, number, summarize
-from greensward.llm.tables import broadcast_if_small, salted_join, texts_by_id
+from greensward.llm.tables import (
+    broadcast_if_small,
+    join_side,
+    possibly_among,
+    salted_join,
+    texts_by_id,
+)
 from greensward.operators.ordering import first_per_key
 from greensward.runtime import save_and_reload
 
@@ -99,11 +108,11 @@ def simhash(words: Sql) -> Sql:
 def _matches(texts: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     items = save_and_reload(_described_items(benchmark, rule))
     near = _within_radius(_windows(texts, items, rule), items, rule.radius)
-    wordings = broadcast_if_small(items.select("item_id", "classes", "total", "bytes"), "bytes")
+    wordings = join_side(items.select("item_id", "classes", "total", "bytes"), "bytes")
     shingles = _shingles("window", rule.shingle_words)
     held = "(held, class) -> held + class.weight * size(array_intersect(class.shingles, own))"
     share = let("own", shingles, f"round(aggregate(classes, 0D, {held}) / total, {_PLACES})")
-    verified = compute_once(near.join(wordings, "item_id"), "similarity", share)
+    verified = compute_once(wordings.matched_with(near, ["item_id"]), "similarity", share)
     matches = verified.where(F.col("similarity") >= rule.threshold).select(
         "doc_id", "item_id", "start", "length", "distance", "similarity"
     )
@@ -157,9 +166,8 @@ def _window_starts(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataF
     """``doc_id``, ``length`` and ``start`` of the windows with enough shingles of such items."""
     width = rule.shingle_words
     entries = items.selectExpr("length", "fewest", "explode(shingles) AS shingle")
-    known = summarize(
-        extend(entries, hash="xxhash64(shingle)"), ["hash", "length"], fewest="min(fewest)"
-    )
+    hashed = extend(entries, hash="xxhash64(shingle)")
+    known = join_side(summarize(hashed, ["hash", "length"], fewest="min(fewest)"))
     shorter = items.where(F.col("length") < width).select("length").distinct().collect()
     by_width = ", ".join(
         f"transform({_shingles('words', words)}, shingle -> xxhash64(shingle))"
@@ -170,8 +178,10 @@ def _window_starts(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataF
         .selectExpr("doc_id", f"explode(array({by_width})) AS hashes")
         .selectExpr("doc_id", "posexplode(hashes) AS (place, hash)")
     )
+    if not known.is_small:
+        shingles = possibly_among(shingles, known.rows, "hash")
     hits = summarize(
-        shingles.join(broadcast_if_small(known), "hash"),
+        known.matched_with(shingles, ["hash"]),
         ["doc_id", "length"],
         hits="sort_array(collect_set(place))",
         fewest="min(fewest)",
@@ -200,7 +210,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
         .selectExpr("* EXCEPT (flip)", f"int({_block('item_print', 'block')} ^ flip) AS bits")
     )
     probes = extend(extend(windows, block=f"explode({blocks})"), bits=_block("print", "block"))
-    pairs = probes.join(broadcast_if_small(index, "64"), ["length", "block", "bits"])
+    pairs = join_side(index, "64").matched_with(probes, ["length", "block", "bits"])
     agrees = f"bit_count({_block('print ^ item_print', 'other')}) <= {slack}"
     is_first_block = f"NOT exists({blocks}, other -> other < block AND {agrees})"
     measured = extend(pairs, distance="bit_count(print ^ item_print)")

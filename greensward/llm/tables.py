@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greensward.errors import require_columns
-from greensward.functions.sql import Sql, extend
+from greensward.functions.sql import Sql, extend, summarize
+from greensward.operators.keys import JoinSide
 from greensward.operators.ordering import first_per_key
-from greensward.runtime import fits_broadcast, save_and_reload
+from greensward.runtime import save_and_reload
 
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -23,6 +24,10 @@ _FEWEST_ROWS_PER_SALT = 64
 # Every task encodes its distinct words anew and writes its own files, so long ranges pay off.
 _BYTES_PER_RANGE = 256 << 20
 
+# A Bloom filter has at most 2^20 cells of 64 bits, and a hash sets four bits of one cell.
+_CELL_NUMBER_BITS = 20
+_BITS_PER_HASH = 4
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, checked for its required columns."""
@@ -61,11 +66,29 @@ def in_id_ranges(texts: DataFrame) -> DataFrame:
     return texts.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
 
 
+def join_side(rows: DataFrame, row_bytes: Sql = "32") -> JoinSide:
+    """``rows`` stored as a join side, with the sum of ``row_bytes`` as their size."""
+    stored = save_and_reload(rows)
+    return JoinSide(stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Sql = "32") -> DataFrame:
     """``rows`` stored as a join side, and marked for broadcast if their counted size allows."""
-    stored = save_and_reload(rows)
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if fits_broadcast(size) else stored
+    return join_side(rows, row_bytes).hinted
+
+
+def possibly_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key``, a 64-bit hash, occurs in ``known``, and a few of the others.
+
+    ``rows`` are not shuffled. They pass a blocked Bloom filter (Putze et al., WEA 2007), whose size
+    has a fixed bound. With ten million known hashes, about one in twenty other rows gets through.
+    """
+    cell = f"shiftrightunsigned({key}, {64 - _CELL_NUMBER_BITS})"
+    places = (f"int(shiftright({key}, {6 * step}) & 63)" for step in range(_BITS_PER_HASH))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    cells = summarize(extend(known, _cell=cell), ["_cell"], _bits=f"bit_or({bits})")
+    is_marked = F.expr(f"_cell = {cell} AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(cells), is_marked, "left_semi")
 
 
 def draw_per_group(docs: DataFrame, group: str, rows_per_group: int) -> DataFrame:
