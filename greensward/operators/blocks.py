@@ -82,7 +82,8 @@ class BlockedLayer:
         """The blocks of every level, coarsest first, and last ``members`` themselves.
 
         ``members`` has the ``_slot`` and ``_box`` of some of the shapes and a few numbers more.
-        Blocks have the same columns, with those numbers aggregated by ``summaries``.
+        Blocks have the same columns, with those numbers aggregated by ``summaries``. The blocks
+        over a large level are stored, so it is read once and not for every level above it.
         """
         block = F.expr(f"shiftright(_slot, {BLOCK_BITS}) AS _slot")
         bounds = F.expr(f"{extent('_box')} AS _box")
@@ -91,7 +92,8 @@ class BlockedLayer:
             levels.insert(0, JoinSide(members, (count + self.scopes) * _ROW_BYTES))
             if count <= BLOCK_SIZE:
                 return levels
-            members = members.groupBy(*self.scope, block).agg(bounds, *summaries)
+            blocks = members.groupBy(*self.scope, block).agg(bounds, *summaries)
+            members = blocks if levels[0].is_small else save_and_reload(blocks)
             count = -(-count // BLOCK_SIZE)
 
     def start(self, searches: DataFrame) -> DataFrame:
