@@ -17,7 +17,7 @@ from greensward.plans.settings import StudySettings
 from greensward.plans.zones import prepare_zones, unique_zones, valid_zones, with_attributes
 from greensward.runtime import concurrently, materialize, save_and_reload, spread, work_folder
 from greensward.sources.geoparquet import write_geoparquet
-from greensward.sources.raw import read_raw_table
+from greensward.sources.raw import raw_table_path, read_raw_table
 from greensward.sources.replies import read_place_boundaries
 from greensward.sources.tables import write_clustered
 
@@ -49,6 +49,11 @@ class Study:
         """A raw table as it is stored."""
         return read_raw_table(self.spark, self.data_dir, name)
 
+    def raw_path(self, name: str) -> str:
+        """Where a raw table is stored, once it has been found there with its required columns."""
+        self.raw(name)
+        return raw_table_path(self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
         """A raw table, spread over all cores because parsing it costs far more than reading it."""
         return spread(self.raw(name))

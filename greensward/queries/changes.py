@@ -73,7 +73,7 @@ def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of every survey year, after streaming in all replies."""
     study = open_study(spark, data_dir)
     job = SurveyUpsert(spark, study.folder.table_path("attributes"))
-    return job.backfill(study.raw("survey_responses")).select(
+    return job.backfill(study.raw_path("survey_responses")).select(
         "survey_year", "geoid", *NUMERIC_COLUMNS, "response_id", "fetched_at"
     )
 
@@ -82,18 +82,18 @@ def stream_park_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history of parks, after streaming in all edits."""
     study = open_study(spark, data_dir)
     job = ParkHistory(spark, study.folder.table_path("park_history"))
-    return job.backfill(study.raw("feature_edits"))
+    return job.backfill(study.raw_path("feature_edits"))
 
 
 def stream_edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of changes and late arrivals per place, after streaming in all edits."""
     study = open_study(spark, data_dir)
     job = EditActivity(spark, study.folder.table_path("edit_activity"))
-    return job.backfill(study.raw("feature_edits"))
+    return job.backfill(study.raw_path("feature_edits"))
 
 
 def stream_stale_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracts that park edits have touched, after streaming in all edits."""
     study = open_study(spark, data_dir)
     job = StaleZones(spark, study.folder.table_path("stale_zones"), study.valid_zones)
-    return job.backfill(study.raw("feature_edits"))
+    return job.backfill(study.raw_path("feature_edits"))

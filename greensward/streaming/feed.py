@@ -77,12 +77,18 @@ class FeedJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def backfill(self, archive: DataFrame, batches: int = 3) -> DataFrame:
-        """Feed an archived table through a new job as a stream of several batches."""
-        folder = work_folder(self.spark, "feed")
-        archive.write.option("maxRecordsPerFile", archive.count() // batches + 1).parquet(folder)
-        files = len(self.spark.read.schema(archive.schema).parquet(folder).inputFiles())
-        return self.catch_up(folder, max(1, -(-files // batches)))
+    def backfill(self, archive: str, batches: int = 3) -> DataFrame:
+        """Feed the Parquet table at ``archive`` through a new job as a stream of several batches.
+
+        The table is read where it lies. Only one with too few files is first cut into more.
+        """
+        reader = self.spark.read.schema(self.feed_schema)
+        rows = reader.parquet(str(archive))
+        if len(rows.inputFiles()) < max(batches, 2):
+            archive = work_folder(self.spark, "feed")
+            rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(archive)
+            rows = reader.parquet(archive)
+        return self.catch_up(archive, max(1, -(-len(rows.inputFiles()) // batches)))
 
     def _own_session(self) -> SparkSession:
         """A copy of the session with one shuffle partition per core.

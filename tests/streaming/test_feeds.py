@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from greensward.plans.zones import prepare_zones
+from greensward.streaming import feed
 from greensward.streaming.attributes import SurveyUpsert
 from greensward.streaming.edits import EditActivity, ParkHistory, StaleZones
 from tests.support.compare import column, rows_of
@@ -64,6 +65,18 @@ def test_counts_survive_a_failure_after_the_table_was_written(deliver, configure
     assert counts == [(1, date(2026, 1, 2), 3, 1, 1, 1, 2, 1)]
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_an_archive_is_copied_only_to_cut_it_into_batches(spark, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(feed, "work_folder", lambda *_: str(tmp_path / "copy"))
+    edits = [edit(version, 7, version, SHAPE) for version in range(1, 5)]
+    for number in range(files):
+        save(tmp_path / "archive" / f"{number}.parquet", "feature_edits", edits[number::files])
+    history = ParkHistory(spark, tmp_path / "job").backfill(tmp_path / "archive", batches=2)
+    assert sorted(column(history, "version")) == [1, 2, 3, 4]
+    assert len(list(tmp_path.glob("job/progress/commits/[0-9]*"))) == 2
+    assert (tmp_path / "copy").exists() == (files == 1)
+
+
 def test_each_edit_marks_a_zone_once(spark, deliver):
     zones = prepare_zones(table(spark, "tract_features", [tract(0), tract(1), tract(2)]))
     first = [edit(1, 7, 3, plot(8, 1, 10, 2)), edit(2, 8, 1, plot(21, 1, 22, 2), tags=LAWN)]
