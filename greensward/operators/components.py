@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from greensward.functions.sql import summarize
 from greensward.kernels.batches import gathered
+from greensward.operators.keys import JoinSide
 from greensward.runtime import materialize, save_and_reload
 
 # A task takes in this much of its links at a time.
@@ -25,6 +27,8 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame, name: str
     connect, each node follows the best leader offered to it, and the links that still join
     different leaders go on to the next pass. Leaders are chosen by a fresh hash every time, so the
     graph shrinks by a constant factor even for long chains. It runs until no link is left.
+
+    One component may hold most of the nodes, so every join on a leader is broadcast or salted.
     """
     links = links.toDF("a", "b").where("a != b")
     node_type = links.schema["a"].dataType.simpleString()
@@ -36,21 +40,28 @@ def connected_components(nodes: DataFrame, key: str, links: DataFrame, name: str
                 _merge_linked, f"node {node_type}, leader {node_type}, rank long"
             )
         )
-        leaders = summarize(stars, ["node"], follows="min_by(leader, (rank, leader))")
-        followed = labels.join(leaders.withColumnRenamed("node", "label"), "label", "left")
-        labels = followed.selectExpr(key, "coalesce(follows, label) AS label")
+        best = summarize(stars, ["node"], follows="min_by(leader, (rank, leader))")
+        leaders = JoinSide.counted(best)
+        labels = _replaced(labels, "label", leaders)
         links = materialize(
-            stars.join(leaders.toDF("node", "a"), "node")
-            .join(leaders.toDF("leader", "b"), "leader")
-            .where("a != b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            _replaced(_replaced(stars, "node", leaders), "leader", leaders)
+            .where("node != leader")
+            .selectExpr("least(node, leader) AS a", "greatest(node, leader) AS b")
             .distinct()
         )
         if links.isEmpty():
             break
     labels = materialize(labels)
-    lowest = summarize(labels, ["label"], **{name: f"min({key})"})
-    return nodes.join(labels.join(lowest, "label").drop("label"), key)
+    lowest = summarize(labels, ["label"], lowest=f"min({key})").where("lowest != label")
+    named = _replaced(labels, "label", JoinSide.counted(lowest)).withColumnRenamed("label", name)
+    return nodes.join(named, key)
+
+
+def _replaced(rows: DataFrame, column: str, changes: JoinSide) -> DataFrame:
+    """Replace the values of ``column`` that ``changes`` lists, as pairs of old and new."""
+    lookup = changes._replace(rows=changes.rows.toDF(column, "_new"))
+    joined = lookup.matched_with(rows, [column], "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,10 +109,10 @@ class JoinSide(NamedTuple):
         """The rows, marked for broadcast if they are small."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
-    def matched_with(self, many: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The inner join with ``many``: by broadcast, or else with its hot keys salted."""
+    def matched_with(self, many: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The inner or left join of ``many``: by broadcast, or else with its hot keys salted."""
         if self.is_small:
-            return many.join(self.hinted, list(keys))
+            return many.join(self.hinted, list(keys), how)
         stored = save_and_reload(extend(many, _lot="monotonically_increasing_id()"))
         sides = salt_hot_keys(stored, self.rows, stored.select(*keys), ["_lot"], ROWS_PER_SALT)
-        return sides[0].join(sides[1], [*keys, "_salt"]).drop("_lot", "_salt")
+        return sides[0].join(sides[1], [*keys, "_salt"], how).drop("_lot", "_salt")

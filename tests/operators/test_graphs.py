@@ -58,3 +58,11 @@ def test_shortest_paths_cross_district_borders(spark):
     assert_rows(found, expected)
     written = spark.read.parquet(*found.inputFiles()).where("NOT is_news")
     assert written.count() == written.distinct().count() < 1.5 * len(expected)
+
+
+def test_a_component_with_a_third_of_all_nodes(spark, either_strategy):
+    nodes = spark.range(300)
+    links = spark.range(99, numPartitions=3).selectExpr("3 * id + 3", "3 * id")
+    found = connected_components(nodes, "id", links, "group")
+    assert found.columns == ["id", "group"]
+    assert sorted(found.collect()) == [(node, node if node % 3 else 0) for node in range(300)]
