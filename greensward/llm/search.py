@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greensward.llm import arrays
-from greensward.llm.tables import one_per_id
+from greensward.llm.tables import draw, one_per_id
 from greensward.operators.ordering import number_rows, top_per_key
 from greensward.runtime import save_and_reload, work_folder
 
@@ -90,8 +90,7 @@ class PivotIndex:
             "max(size(embedding))", "max(aggregate(embedding, 0D, (total, x) -> total + x * x))"
         ).first()
         sphere = _Sphere(dimensions or 0, float(np.sqrt(squared or 1)))
-        drawn = usable.orderBy(F.xxhash64("vec_id")).limit(pivots * _SAMPLE_ROWS_PER_PIVOT)
-        sample = usable.join(F.broadcast(drawn.select("vec_id")), "vec_id").toArrow()
+        sample = draw(usable, "vec_id", pivots * _SAMPLE_ROWS_PER_PIVOT).toArrow()
         points = sphere.lift(sphere.matrix(sample.sort_by("vec_id")["embedding"].combine_chunks()))
         self._sphere = replace(sphere, pivots=_place_pivots(points, pivots))
         self.entries = save_and_reload(self._in_key_order(usable))

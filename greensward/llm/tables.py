@@ -20,6 +20,7 @@ REQUIRED_COLUMNS = {
 }
 
 _FEWEST_ROWS_PER_SALT = 64
+_SPARE_LOTS = 64
 
 # Every task encodes its distinct words anew and writes its own files, so long ranges pay off.
 _BYTES_PER_RANGE = 256 << 20
@@ -91,6 +92,17 @@ def possibly_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(cells), is_marked, "left_semi")
 
 
+def draw(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """A repeatable sample of ``rows``: at most ``count`` of them, by the hash of a unique ``key``.
+
+    Rows whose lot has no real chance drop out where they lie. Otherwise every partition would send
+    ``count`` keys to the one task that picks the sample.
+    """
+    keys = rows.select(key)
+    hopeful = keys.where(f"{_lot(key)} * {keys.count()} <= {2 * count + _SPARE_LOTS}")
+    return rows.join(F.broadcast(hopeful.orderBy(F.xxhash64(key)).limit(count)), key)
+
+
 def draw_per_group(docs: DataFrame, group: str, rows_per_group: int) -> DataFrame:
     """``doc_id`` and ``group`` of a repeatable sample with about ``rows_per_group`` of each group.
 
@@ -99,7 +111,7 @@ def draw_per_group(docs: DataFrame, group: str, rows_per_group: int) -> DataFram
     """
     members = save_and_reload(docs.select("doc_id", group))
     census = broadcast_if_small(members.groupBy(group).count(), f"32 + octet_length({group})")
-    lots = extend(members.join(census, group), lot="(xxhash64(doc_id) / pow(2, 64) + 0.5) * count")
+    lots = extend(members.join(census, group), lot=f"{_lot('doc_id')} * count")
     drawn = lots.where(F.col("lot") <= rows_per_group).orderBy("lot", "doc_id")
     return broadcast_if_small(drawn.limit(rows_per_group * census.count()).select("doc_id", group))
 
@@ -131,3 +143,8 @@ def salted_join(
     dealt = salted(rows, f"pmod(xxhash64({identity}), coalesce(_salts, 1))")
     repeated = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def _lot(key: str) -> Sql:
+    """A repeatable number that is spread evenly between 0 and 1."""
+    return f"(xxhash64({key}) / pow(2, 64) + 0.5)"

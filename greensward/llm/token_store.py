@@ -35,7 +35,7 @@ from greensward.errors import DataError
 from greensward.functions.sql import summarize
 from greensward.llm import arrays
 from greensward.llm.files import create_file, open_file
-from greensward.llm.tables import broadcast_if_small, in_id_ranges, texts_by_id
+from greensward.llm.tables import broadcast_if_small, draw, in_id_ranges, texts_by_id
 from greensward.llm.tokenization import ID_TYPE, WordEncoder
 from greensward.runtime import save_and_reload
 from greensward.sources.files import Location
@@ -124,10 +124,8 @@ def write_token_store(
     serialize = partial(_serialize, definition, end_id, id_type)
     texts = texts_by_id(docs)
 
-    drawn = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_documents)
-    short = texts.join(F.broadcast(drawn), "doc_id").where(
-        f"octet_length(text) <= {_SHORT_TEXT_BYTES}"
-    )
+    drawn = draw(texts, "doc_id", sample_documents)
+    short = drawn.where(f"octet_length(text) <= {_SHORT_TEXT_BYTES}")
     sample = short.repartition(1).mapInArrow(serialize, "doc_id long, ids binary").collect()
     dictionary = _train([bytes(ids) for _, ids in sorted(sample)], dictionary_bytes, level)
     with create_file(f"{root.uri}/dictionary.zdict") as file:

@@ -1,5 +1,7 @@
-from greensward.llm.tables import possibly_among
-from tests.support.compare import explained
+import pytest
+
+from greensward.llm.tables import draw, possibly_among
+from tests.support.compare import column, explained
 
 
 def hashes(spark, count):
@@ -13,5 +15,12 @@ def test_the_bloom_filter_keeps_every_known_hash_and_few_others(spark):
     assert "BroadcastHashJoin" in explained(passed, "simple")
 
 
+@pytest.mark.parametrize("rows", [0, 3, 50_000])
+def test_a_sample_is_the_rows_with_the_smallest_hashes(spark, rows):
+    table = hashes(spark, rows)
+    expected = column(table.orderBy("hash").limit(20), "id")
+    assert sorted(column(draw(table, "id", 20), "id")) == sorted(expected)
+
+
 def test_nothing_passes_an_empty_bloom_filter(spark):
     assert possibly_among(hashes(spark, 10), hashes(spark, 0), "hash").isEmpty()
