@@ -3,34 +3,46 @@
 A zone is sampled along evenly spaced parallels. Each stretch of a parallel inside the zone is a
 *transect* with 64 sample points, one per bit of a long. An edge of a nearby shape reaches a run of
 those bits, and a shape's interior is the exclusive-or of the runs east of its edges. Bitwise
-aggregates then merge any number of shapes on the map side, and no buffer is ever constructed.
+operations then merge any number of shapes, and no buffer is ever constructed.
 
 A sample stands for the cell around it. Counting the samples within the distance less the cell's
 radius, and again within the distance plus that radius, bounds the share from both sides. A zone
 whose bounds lie too far apart is sampled again, twice as finely.
+
+The samples far outnumber the positions, so only outlines are joined and stored. Transects are laid
+by the task that needs them, and shuffled only for polygons whose shapes fill several *lots*.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from greensward.functions.ellipsoid import (
-    SHORTEST_DEGREE_M,
+    LONGEST_DEGREE_M,
     metres_per_degree_east,
     metres_per_degree_north,
     reach_box,
 )
-from greensward.functions.geometry import box, latitudes_meet, make_polygon
-from greensward.functions.outline import exploded_edge, outline
-from greensward.functions.sql import Sql, clamp, compute_once, extend, number, summarize, union_all
+from greensward.functions.geometry import latitudes_meet, make_polygon
+from greensward.functions.outline import outline
+from greensward.functions.sql import clamp, compute_once, extend, number, summarize, union_all
+from greensward.kernels.batches import portions
+from greensward.kernels.transects import SAMPLES_PER_TRANSECT, reached_samples
 from greensward.operators.blocks import BlockedLayer
+from greensward.operators.keys import JoinSide
 from greensward.operators.shapes import with_measures
-from greensward.runtime import materialize, save_and_reload, spread_by
+from greensward.runtime import save_and_reload, spread_by
+
+# A lot is a run of this many shapes along the curve, so no row ever holds more.
+SHAPES_PER_LOT = 4096
 
-SAMPLES_PER_TRANSECT = 64
+# Parallels are sampled in strips of this many, and of fewer as they are cut more finely.
+STRIP_PARALLELS = 2048
 
-# Parallels are joined to shapes in strips of this many, which keeps rows small.
-_STRIP_PARALLELS = 32
+_BOUNDS = ("at_least", "at_most")
 
 # The tolerance is divided between the cells' misfit to the zone and the undecided cells. The rest
 # is left for measuring on a locally flat map.
@@ -44,20 +56,22 @@ def share_within_reach(
 
     It is exactly 0 for a zone that nothing reaches, and reruns agree exactly.
     """
-    waiting, settled, fineness = save_and_reload(_polygons(zones, key, tolerance)), [], 1
+    polygons = save_and_reload(_polygons(zones, key, tolerance))
+    lots = save_and_reload(_with_near_chains(polygons, key, shapes, metres))
+    waiting, settled, fineness = lots, [], 1
     while True:
-        strips = materialize(_strips(_crossings(waiting, fineness), key, fineness))
         shares = save_and_reload(
             extend(
-                _share_bounds(strips, key, shapes, metres),
+                _share_bounds(_strips(waiting, fineness), key, metres),
                 covered_share="IF(at_least = 0, 0D, (at_least + at_most) / 2)",
                 is_sure=f"at_most - covered_share <= {number(_UNDECIDED_SHARE * tolerance)}",
             )
         )
         settled.append(shares.where("is_sure").select(key, "covered_share"))
-        if shares.where("NOT is_sure").isEmpty():
+        unsure = JoinSide.counted(shares.where("NOT is_sure").select(key))
+        if not unsure.size:
             return union_all(settled)
-        waiting = waiting.join(shares.where("NOT is_sure"), key, "left_semi")
+        waiting = lots.join(unsure.hinted, key, "left_semi")
         fineness *= 2
 
 
@@ -76,150 +90,84 @@ def _polygons(zones: DataFrame, key: str, tolerance: float) -> DataFrame:
         "posexplode(geometry.parts) AS (part_no, rings)",
     )
     polygons = compute_once(pieces, "geometry", make_polygon("array(rings)"))
-    return polygons.selectExpr(key, "part_no", "south", "widest", f"{outline()} AS chains")
-
-
-def _crossings(polygons: DataFrame, fineness: int) -> DataFrame:
-    """Lay parallels over each polygon, and find every ``x`` where one meets its rings."""
-    framed = extend(polygons, spacing=f"widest / {fineness}", base="south + spacing / 2")
-    return (
-        _edges(framed.selectExpr("* EXCEPT (chains)", "explode(chains) AS chain"))
-        .transform(_on_parallels, "least(y0, y1)", "greatest(y0, y1)")
-        .where("(y0 > lat) != (y1 > lat)")
-        .transform(extend, x="x0 + (lat - y0) * (x1 - x0) / (y1 - y0)")
-        .transform(extend, strip=f"parallel div {_STRIP_PARALLELS}")
-    )
-
+    shape = "geometry.bbox AS bounds", f"{outline()} AS chains"
+    return polygons.selectExpr(key, "part_no", "south", "widest", *shape)
 
-def _strips(crossings: DataFrame, key: str, fineness: int) -> DataFrame:
-    """Per polygon and strip: its ``lines``, which hold the scale and transects of each parallel.
 
-    Every stretch is cut into ``fineness`` transects, which go to strips that lie side by side.
-    """
-    frame = [key, "part_no", "strip", "base", "spacing"]
-    lines = summarize(
-        spread_by(crossings.select(*frame, "parallel", "lat", "x"), [key, "part_no", "strip"]),
-        [*frame, "parallel", "lat"],
-        xs="sort_array(collect_list(x))",
+def _with_near_chains(
+    polygons: DataFrame, key: str, shapes: BlockedLayer, metres: float
+) -> DataFrame:
+    """Each polygon with the chains ``near`` it, in one row for each of its ``lots``."""
+    polygon = [key, "part_no"]
+    cell = f"hypot((bounds.xmax - bounds.xmin) / {SAMPLES_PER_TRANSECT}, widest)"
+    farthest = f"({number(metres)} + {cell} * {number(LONGEST_DEGREE_M / 2)})"
+    searches = compute_once(polygons, "_window", reach_box("bounds", farthest))
+    pairs = shapes.keys_only().candidates(
+        searches.selectExpr(*polygon, "_window", "bounds.ymin AS lat")
     )
-    # Weights are whole square millimetres so that their sums do not depend on the order of rows.
-    width = f"(xs[i + 1] - xs[i]) / {fineness}"
-    transects = f"""transform(sequence(0, size(xs) - 2, 2), i -> named_struct(
-        'west', xs[i] + section * {width},
-        'width', {width},
-        'weight', ceil({width} * east_m * spacing * north_m * 1e6 / {SAMPLES_PER_TRANSECT})))"""
-    scaled = extend(
-        extend(lines, section=f"explode(sequence(0, {fineness - 1}))"),
-        east_m=metres_per_degree_east("lat"),
-        north_m=metres_per_degree_north("lat"),
-        transects=transects,
-        last="element_at(transects, -1)",
-        radius_m=f"""hypot(
-            array_max(transects.width) * east_m / {SAMPLES_PER_TRANSECT}, spacing * north_m) / 2""",
+    # A shape narrower than twice the distance is wholly in reach of its own edges.
+    narrow = f"""least((_box.xmax - _box.xmin) * {metres_per_degree_east("lat")},
+        (_box.ymax - _box.ymin) * {metres_per_degree_north("lat")})"""
+    wide_shape = f"IF({narrow} > {number(1.5 * metres)}, _slot, -1)"
+    needed = f"""filter(_outline, chain -> {latitudes_meet("chain.box", "_window")}
+        AND chain.box.xmin <= _window.xmax
+        AND (wide_shape >= 0 OR chain.box.xmax >= _window.xmin))"""
+    trimmed = extend(pairs, wide_shape=wide_shape).selectExpr(
+        *polygon,
+        f"_slot div {SHAPES_PER_LOT} AS lot",
+        f"""transform({needed}, chain ->
+            named_struct('x', chain.x, 'y', chain.y, 'wide_shape', wide_shape)) AS near""",
     )
-    strips = summarize(
-        scaled,
-        [*frame, "section"],
-        lines="sort_array(collect_list((parallel, east_m, north_m, radius_m, transects)))",
-        first_parallel="min(parallel)",
-        margin_m="max(radius_m)",
-        strip_box=box(
-            "min(transects[0].west)", "min(lat)", "max(last.west + last.width)", "max(lat)"
-        ),
-        strip_weight="sum(aggregate(transects.weight, 0L, (total, weight) -> total + weight))",
+    gathered = summarize(
+        spread_by(trimmed, polygon), [*polygon, "lot"], near="flatten(collect_list(near))"
     )
-    return extend(strips, strip_id="monotonically_increasing_id()")
+    joined = spread_by(polygons, polygon).join(gathered, polygon, "left")
+    return extend(joined, lots=f"count(*) OVER (PARTITION BY {key}, part_no)")
 
 
-def _share_bounds(strips: DataFrame, key: str, shapes: BlockedLayer, metres: float) -> DataFrame:
-    """The share of each zone's cells that is reached wholly (``at_least``) or at all."""
-    farthest = f"({number(metres)} + margin_m)"
-    searches = compute_once(strips, "_window", reach_box("strip_box", farthest))
-    edges = _edges_by_parallel(shapes.candidates(searches), metres)
-    runs = _reached_runs(extend(edges, outward="explode(array(-1, 1))"), metres)
-    transect = ["strip_id", "parallel", "transect_no", "weight", "outward"]
-    by_shape = summarize(
-        runs, [*transect, "wide_shape"], bits="bit_or(near_bits) | bit_xor(east_bits)"
-    )
-    covered = summarize(
-        summarize(by_shape, transect, reached="bit_count(bit_or(bits))"),
-        ["strip_id"],
-        at_least="sum(IF(outward < 0, reached * weight, 0))",
-        at_most="sum(IF(outward > 0, reached * weight, 0))",
+def _strips(lots: DataFrame, fineness: int) -> DataFrame:
+    """Lay parallels over each polygon, in strips from a ``first`` to a ``last`` one."""
+    parallels = max(1, STRIP_PARALLELS // fineness)
+    ends = (f"floor((bounds.{end} - south) / spacing) div {parallels}" for end in ("ymin", "ymax"))
+    framed = extend(lots, spacing=f"widest / {fineness}", base="south + spacing / 2")
+    return extend(
+        extend(framed, strip=f"explode(sequence({', '.join(ends)}))"),
+        first=f"strip * {parallels}",
+        last=f"(strip + 1) * {parallels} - 1",
+        fineness=f"{fineness}L",
     )
-    shares = {
-        bound: clamp(f"try_divide(sum({bound}), {SAMPLES_PER_TRANSECT} * sum(strip_weight))")
-        for bound in ("at_least", "at_most")
-    }
-    return summarize(strips.join(covered, "strip_id", "left"), [key], **shares)
-
-
-def _edges(chains: DataFrame) -> DataFrame:
-    numbered = chains.selectExpr("*", "explode(sequence(1, size(chain.x) - 1)) AS i")
-    return extend(numbered, **exploded_edge("chain", "i")._asdict())
 
 
-def _on_parallels(df: DataFrame, south: Sql, north: Sql) -> DataFrame:
-    """One row for every ``parallel`` between two latitudes, and at most one more on either side."""
-    first, last = f"floor(({south} - base) / spacing)", f"ceil(({north} - base) / spacing)"
-    numbered = df.selectExpr("*", f"explode(sequence({first}, {last})) AS parallel")
-    return extend(numbered, lat="base + parallel * spacing")
-
-
-def _edges_by_parallel(pairs: DataFrame, metres: float) -> DataFrame:
-    """Each edge of a nearby shape with each transect on a parallel that it may reach."""
-    rise = f"({number(metres)} + margin_m) * {number(1 / SHORTEST_DEGREE_M)}"
-    south = f"greatest(least(y0, y1) - {rise}, strip_box.ymin)"
-    north = f"least(greatest(y0, y1) + {rise}, strip_box.ymax)"
-    # A shape narrower than twice the distance is wholly in reach of its own edges.
-    narrow = """least((_box.xmax - _box.xmin) * lines[0].east_m,
-        (_box.ymax - _box.ymin) * lines[0].north_m)"""
-    chains = (
-        extend(pairs, wide_shape=f"IF({narrow} > {number(1.5 * metres)}, _slot, -1)")
-        .selectExpr("*", "explode(_outline) AS chain")
-        .where(f"{latitudes_meet('chain.box', '_window')} AND chain.box.xmin <= _window.xmax")
-    )
-    return (
-        _edges(chains)
-        .where(f"{south} <= {north} AND (wide_shape >= 0 OR greatest(x0, x1) >= _window.xmin)")
-        .transform(_on_parallels, south, north)
-        .transform(extend, line="get(lines, int(parallel - first_parallel))")
-        .selectExpr("*", "posexplode(line.transects) AS (transect_no, transect)")
-        .where("transect.width > 0")
+def _share_bounds(strips: DataFrame, key: str, metres: float) -> DataFrame:
+    """The share of each zone's cells that is reached wholly (``at_least``) or at all."""
+    strip = [key, "part_no", "strip"]
+    merged = summarize(
+        _transects(strips.where("lots > 1"), strip, metres),
+        [*strip, "transect_no", "weight"],
+        **{bound: f"bit_or({bound})" for bound in _BOUNDS},
     )
+    transects = _transects(strips.where("lots = 1"), strip, metres).unionByName(merged)
+    whole = f"{SAMPLES_PER_TRANSECT} * sum(weight)"
+    shares = {
+        bound: clamp(f"try_divide(sum(bit_count({bound}) * weight), {whole})") for bound in _BOUNDS
+    }
+    return summarize(transects, [key], **shares)
 
 
-def _reached_runs(edges: DataFrame, metres: float) -> DataFrame:
-    """The samples within reach of the edge (``near_bits``) and east of it (``east_bits``)."""
-
-    def farthest(along: str, direction: str) -> Sql:
-        spare = f"sqrt(greatest(0D, reach * reach - pow(v + {along} * dv, 2)))"
-        return f"(u + {along} * du {direction} {spare}) / step_m - 0.5D"
+def _transects(strips: DataFrame, identity: list[str], metres: float) -> DataFrame:
+    """The ``reached_samples`` of all strips, after the ``identity`` of the strip."""
+    figures = ["transect_no", "weight", *_BOUNDS]
 
-    def from_sample(place: str) -> Sql:
-        first = f"int(ceil(greatest(0D, {place})))"
-        return f"IF({place} > {SAMPLES_PER_TRANSECT - 1}, 0L, shiftleft(-1L, {first}))"
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(batch):
+                found = reached_samples(portion, metres)
+                owners = portion.select(identity).take(found["row"])
+                columns = owners.columns + found.select(figures).columns
+                yield pa.record_batch(columns, names=identity + figures)
 
-    # u and v are metres east of the transect's start and north of its parallel. An edge reaches
-    # farthest from the point where a perpendicular of the full distance just meets the parallel.
-    return extend(
-        edges.where(f"outward > 0 OR line.radius_m < {number(metres)}"),
-        weight="transect.weight",
-        reach=f"coalesce({number(metres)} + outward * line.radius_m, 0D)",
-        **{name: f"coalesce(line.{name}, 0D)" for name in ("east_m", "north_m")},
-        step_m=f"transect.width * east_m / {SAMPLES_PER_TRANSECT}",
-        u="(x0 - transect.west) * east_m",
-        v="(y0 - lat) * north_m",
-        du="(x1 - x0) * east_m",
-        dv="(y1 - y0) * north_m",
-        square=f"IF(dv = 0, 0D, reach * sign(dv) * du / sqrt(du * du + dv * dv))",
-        to_west=clamp("IF(dv = 0, -sign(du), (-square - v) / dv)"),
-        to_east=clamp("IF(dv = 0, sign(du), (square - v) / dv)"),
-        west_end=farthest("to_west", "-"),
-        east_end=farthest("to_east", "+"),
-        crossing="""IF(wide_shape >= 0 AND (y0 > lat) != (y1 > lat),
-            (u - v * du / dv) / step_m - 0.5D, double('inf'))""",
-        near_bits=f"""IF(greatest(v, v + dv) < -reach OR least(v, v + dv) > reach, 0L,
-            {from_sample("west_end")} & ~{from_sample("east_end")})""",
-        east_bits=from_sample("crossing"),
+    schema = strips.selectExpr(*identity, *(f"0L AS {name}" for name in figures)).schema
+    frame = "base", "spacing", "first", "last", "fineness"
+    return strips.select(*identity, *frame, "chains", "near").mapInArrow(
+        sample, schema.toNullable()
     )
