@@ -27,12 +27,19 @@ NOT_RATED = "Not Rated"
 
 
 def public_park_tiers(
-    access: DataFrame, parks: DataFrame, thresholds: Thresholds = Thresholds()
+    access: DataFrame,
+    parks: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    located: DataFrame | None = None,
 ) -> DataFrame:
-    """Each tract's measures and ``public_tier`` if only parks that are open to all counted."""
+    """Each tract's measures and ``public_tier`` if only parks that are open to all counted.
+
+    Given the ``located`` zones that were rated, ``access`` needs no geometry.
+    """
     public = keep_valid(parks).where(f"coalesce(lower(trim(access)) NOT IN {CLOSED_ACCESS}, true)")
-    rated = rate_zones(_to_rate_again(access), block_layer(public, ["park_id"]), thresholds)
-    return rated.selectExpr(
+    tracts = _to_rate_again(access, located)
+    rated = rate_zones(tracts, block_layer(public, ["park_id"]), thresholds)
+    return _with_original_tier(rated, access).selectExpr(
         "geoid",
         "intersecting_park_count",
         AVAILABILITY,
@@ -44,24 +51,30 @@ def public_park_tiers(
 
 
 def county_studies(
-    access: DataFrame, parks: DataFrame, places: DataFrame, thresholds: Thresholds = Thresholds()
+    access: DataFrame,
+    parks: DataFrame,
+    places: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    located: DataFrame | None = None,
 ) -> DataFrame:
     """Every county studied alone, seeing only the parks that reach into its own boundary.
 
     All counties are handled in one job: the county is simply part of every join key.
+    Given the ``located`` zones that were rated, ``access`` needs no geometry.
     """
     counties = places.where("county IS NOT NULL").selectExpr(
         "place_id", "concat(state, county) AS county_id", "geometry"
     )
     shapes = keep_valid(parks).select("park_id", "geometry")
-    members = intersects_join(shapes, block_layer(counties, ["place_id"], ["county_id"]))
+    borders = block_layer(counties, ["place_id"], ["county_id"])
+    members = intersects_join(shapes, borders, is_stored=True)
     own_parks = members.select("county_id", "park_id").distinct().join(shapes, "park_id")
     rated = rate_zones(
-        by_county(_to_rate_again(access)),
+        by_county(_to_rate_again(access, located)),
         block_layer(own_parks, ["park_id"], scope=["county_id"]),
         thresholds,
     )
-    return rated.selectExpr(
+    return _with_original_tier(rated, access).selectExpr(
         "geoid",
         "county_id",
         AVAILABILITY,
@@ -111,6 +124,12 @@ def tier_transitions(
     )
 
 
-def _to_rate_again(access: DataFrame) -> DataFrame:
-    tracts = access.selectExpr("geoid", "total_pop", "access_tier AS original_tier", "geometry")
-    return materialize(with_centroid(tracts))
+def _to_rate_again(access: DataFrame, located: DataFrame | None) -> DataFrame:
+    if located is not None:
+        return located
+    return materialize(with_centroid(access.select("geoid", "total_pop", "geometry")))
+
+
+def _with_original_tier(rated: DataFrame, access: DataFrame) -> DataFrame:
+    tiers = access.selectExpr("geoid AS _tract", "access_tier AS original_tier")
+    return rated.join(tiers, F.expr("geoid <=> _tract"))

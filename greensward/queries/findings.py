@@ -86,7 +86,9 @@ def county_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's tier when the parks across its county's border are ignored."""
     study = open_study(spark, data_dir)
     limits = study.settings.thresholds
-    return scenarios.county_studies(study.access, study.parks, study.places, limits)
+    return scenarios.county_studies(
+        study.access_figures, study.parks, study.places, limits, study.located_zones
+    )
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
