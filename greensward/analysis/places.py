@@ -25,7 +25,8 @@ def place_access(places: DataFrame, access: DataFrame, parks: DataFrame) -> Spli
     outlines = block_layer(bounded, ["place_id"])
 
     def pieces(layer: DataFrame) -> DataFrame:
-        return overlay_areas(layer, outlines).where(f"shared_sqm > {number(SLIVER_SQM)}")
+        shared = overlay_areas(layer, outlines, is_stored=True)
+        return shared.where(f"shared_sqm > {number(SLIVER_SQM)}")
 
     tracts = keep_valid(with_area_sqm(access)).select(
         "geoid", "total_pop", PROXIMITY, "access_tier", "area_sqm", "geometry"
