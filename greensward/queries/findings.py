@@ -79,7 +79,9 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def public_park_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tract's tier when private parks do not count."""
     study = open_study(spark, data_dir)
-    return scenarios.public_park_tiers(study.access, study.parks, study.settings.thresholds)
+    return scenarios.public_park_tiers(
+        study.access_figures, study.parks, study.settings.thresholds, study.located_zones
+    )
 
 
 def county_studies(spark: SparkSession, data_dir: str) -> DataFrame:
