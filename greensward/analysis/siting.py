@@ -23,10 +23,11 @@ def site_new_parks(access: DataFrame, count: int = 5) -> DataFrame:
 
     A site only matters to a tract if it is closer than the tract's present park, and only sites
     that may be the best are paired with tracts. All counties make their first pick together, then
-    their second, and so on.
+    their second, and so on. ``access`` has either geometry or centroids as ``lon`` and ``lat``.
     """
+    served = access.dropna(subset=PROXIMITY)
     tracts = materialize(
-        by_county(with_centroid(access.dropna(subset=PROXIMITY))).selectExpr(
+        by_county(with_centroid(served) if "geometry" in served.columns else served).selectExpr(
             "county_id", "geoid", "total_pop", "lon", "lat", f"{PROXIMITY} AS way_m"
         )
     )

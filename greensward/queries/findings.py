@@ -182,4 +182,4 @@ def low_access_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_new_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five sites per county where a new park would shorten residents' way the most."""
-    return siting.site_new_parks(open_study(spark, data_dir).access)
+    return siting.site_new_parks(open_study(spark, data_dir).access_figures)
