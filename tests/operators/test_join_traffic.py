@@ -39,3 +39,15 @@ def test_stored_shapes_are_not_stored_again_for_a_join(spark, discs, only_blocks
     with traffic(spark) as used:
         assert relate_within(discs).count() == 0
     assert used.stored < POSITION_BYTES / 10
+
+
+def test_only_outlines_that_may_be_nearest_are_shuffled(spark, discs, only_blocks_are_broadcast):
+    with traffic(spark) as used:
+        assert len(nearest_join(homes(spark, 5, 6), discs).collect()) == 5
+    assert used.shuffled < POSITION_BYTES / 4
+
+
+def test_a_point_does_not_get_whole_blocks_shuffled_to_it(spark, discs, only_blocks_are_broadcast):
+    with traffic(spark) as used:
+        assert len(nearest_join(homes(spark, 8000, 3 * SIDE), discs).collect()) == 8000
+    assert used.shuffled < POSITION_BYTES + 8000 * 600
