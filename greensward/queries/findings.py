@@ -171,8 +171,9 @@ def morans_i(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def getis_ord_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of tracts that lie unusually far from parks, or close to them."""
-    access = open_study(spark, data_dir).access
-    return clusters.getis_ord_hotspots(access, clusters.zone_adjacency(access))
+    study = open_study(spark, data_dir)
+    access = study.access_figures
+    return clusters.getis_ord_hotspots(access, clusters.zone_adjacency(study.located_zones))
 
 
 def low_access_regions(spark: SparkSession, data_dir: str) -> DataFrame:
