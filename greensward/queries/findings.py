@@ -165,8 +165,9 @@ def park_buffer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def morans_i(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether access and income cluster in space, nationally and by state."""
-    access = open_study(spark, data_dir).access
-    return clusters.morans_i(access, clusters.zone_adjacency(access))
+    study = open_study(spark, data_dir)
+    access = study.access_figures
+    return clusters.morans_i(access, clusters.zone_adjacency(study.located_zones))
 
 
 def getis_ord_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
