@@ -84,7 +84,8 @@ def low_access_regions(access: DataFrame) -> DataFrame:
     """Low-access tracts joined into regions wherever they share more than a corner."""
     tracts = access.where(HAS_LOW_ACCESS)
     links = zone_adjacency(tracts).where("contact != 'corner' AND geoid < neighbor_geoid")
-    members = connected_components(tracts, "geoid", links.drop("contact"), "region_id")
+    people = tracts.select("geoid", "total_pop", "access_tier")
+    members = connected_components(people, "geoid", links.drop("contact"), "region_id")
     regions = summarize(
         members,
         ["region_id"],
