@@ -44,3 +44,10 @@ def test_cutting_more_shapes_into_tiles_takes_no_more_memory():
             tracemalloc.stop()
 
     assert peak_bytes(1600) < 2 * peak_bytes(200)
+
+
+def test_wkb_is_converted_in_portions(one_large_batch, monkeypatch):
+    for name in ("encode", "decode"):
+        monkeypatch.setattr(wkb, name, refusing_large_input(getattr(wkb, name)))
+    back = shapes.from_wkb(shapes.to_wkb(one_large_batch), "geometry", 4326)
+    assert dict(back.collect()) == dict(one_large_batch.collect())
