@@ -51,3 +51,9 @@ def test_wkb_is_converted_in_portions(one_large_batch, monkeypatch):
         monkeypatch.setattr(wkb, name, refusing_large_input(getattr(wkb, name)))
     back = shapes.from_wkb(shapes.to_wkb(one_large_batch), "geometry", 4326)
     assert dict(back.collect()) == dict(one_large_batch.collect())
+
+
+def test_shapes_are_judged_and_measured_in_portions(one_large_batch, monkeypatch):
+    for name in ("polygon_defects", "polygon_measures"):
+        monkeypatch.setattr(shapes, name, refusing_large_input(getattr(shapes, name)))
+    assert shapes.with_area_sqm(one_large_batch).where("area_sqm > 0").count() == 400
