@@ -57,3 +57,16 @@ def test_shapes_are_judged_and_measured_in_portions(one_large_batch, monkeypatch
     for name in ("polygon_defects", "polygon_measures"):
         monkeypatch.setattr(shapes, name, refusing_large_input(getattr(shapes, name)))
     assert shapes.with_area_sqm(one_large_batch).where("area_sqm > 0").count() == 400
+
+
+def test_geoparquet_is_written_by_one_worker_per_task(one_large_batch, monkeypatch, tmp_path):
+    frame, plans = type(one_large_batch), []
+    original = frame.mapInArrow
+
+    def recorded(rows, *arguments):
+        plans.append(explained(rows))
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", recorded)
+    write_geoparquet(one_large_batch, str(tmp_path / "discs"))
+    assert len(plans) == 1 and "EvalPython" not in plans[0]
