@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greensward.functions.geometry import make_line, make_point
-from greensward.functions.sql import extend, summarize
+from greensward.functions.sql import extend, summarize, union_all
 from greensward.operators.blocks import block_layer
 from greensward.operators.columns import select_existing
-from greensward.operators.keys import JoinSide
+from greensward.operators.keys import with_key_mark
+from greensward.operators.packing import packed, packed_like, unpacked
 from greensward.operators.proximity import nearest_join
 from greensward.operators.shapes import keep_valid
 from greensward.plans.access import locate_zones, rate_zones
@@ -29,6 +30,7 @@ class AccessTable:
     """Stored access figures, and each feature's version with its shape if it is a valid park.
 
     Parks are named by the map's own ids here, because numbered ids would shift with every edit.
+    Shapes are stored packed; a table that was started with plain shapes keeps those.
     """
 
     def __init__(
@@ -51,7 +53,7 @@ class AccessTable:
             lambda: locate_zones(zones),
             lambda: self._features.replace(self._with_park_shapes(states, features)),
         )
-        rated = self._rate(located, self._features.read())
+        rated = self._rate(packed(located), self._features.read())
         self._zones.replace(extend(rated, previous_tier="access_tier"))
 
     def refresh(self, edits: DataFrame) -> int:
@@ -60,28 +62,30 @@ class AccessTable:
         The features are updated last, so after a failure the same edits still count as new.
         """
         stored, best = self._features.read(), newest_states(edits)
-        known = stored.join(edits, _KEY, "left_semi").select(*_STATE)
+        suspects, untouched = _sift(stored, edits.select(*_KEY))
+        known = suspects.join(edits, _KEY, "left_semi").select(*_STATE)
         winners = newest_states(known.union(best.select(*_STATE))).exceptAll(known)
         won = materialize(best.join(winners, list(_STATE), "left_semi"))
         if won.isEmpty():
             return 0
-        after = materialize(self._with_park_shapes(won, won.where("edit_type != 'delete'")))
-        before = stored.join(after, _KEY, "left_semi")
+        edited = self._with_park_shapes(won, won.where("edit_type != 'delete'"))
+        after = materialize(packed_like(edited, stored))
+        before = suspects.join(after, _KEY, "left_semi")
         zones = materialize(self._affected(before.unionByName(after)))
-        features = stored.join(after, _KEY, "left_anti").unionByName(after)
+        features = union_all([untouched, suspects.join(after, _KEY, "left_anti"), after])
         self._zones.upsert(self._rate(zones, _within_reach(features, zones)))
         self._features.upsert(after)
         return zones.count()
 
     def read(self) -> DataFrame:
         """The current figures. ``previous_tier`` is the tier when the table was started."""
-        return self._zones.read()
+        return unpacked(self._zones.read())
 
     def _with_park_shapes(self, states: DataFrame, features: DataFrame) -> DataFrame:
         rules = self._settings.park_tags, self._settings.accept_nad83
         parks = keep_valid(select_parks(features, self._places, *rules).kept)
         shapes = parks.select(*PARK_KEY, "geometry").toDF(*FEATURE_KEY, "geometry")
-        return states.select(*_STATE).join(shapes, _KEY, "left")
+        return states.select(*_STATE).join(packed(shapes), _KEY, "left")
 
     def _rate(self, zones: DataFrame, features: DataFrame) -> DataFrame:
         parks = block_layer(features.withColumnsRenamed(dict(zip(_KEY, PARK_KEY))), PARK_KEY)
@@ -90,13 +94,21 @@ class AccessTable:
     def _affected(self, changed: DataFrame) -> DataFrame:
         """The zones that a changed shape may overlap, or be as near to as their nearest park."""
         zones, shapes = keep_valid(self._zones.read()), block_layer(changed, _STATE)
-        overlapped = shapes.candidates(zones.selectExpr("geoid", "geometry.bbox AS _window"))
+        windows = zones.selectExpr("geoid", "geometry.bbox AS _window")
+        overlapped = shapes.candidates(windows, is_stored=True)
         centres = zones.selectExpr(
             "geoid", "lon", "lat", "coalesce(nearest_degrees, double('inf')) AS present"
         )
         approached = nearest_join(centres, shapes, limit="present")
-        hit = overlapped.select("geoid").union(approached.select("geoid")).distinct()
-        return zones.join(hit, "geoid", "left_semi")
+        hit = materialize(overlapped.select("geoid").union(approached.select("geoid")).distinct())
+        suspects, _ = _sift(zones, hit)
+        return suspects.join(hit, "geoid", "left_semi")
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that do not and so need no join."""
+    marked = with_key_mark(rows, keys, "_marked")
+    return marked.where("_marked").drop("_marked"), marked.where("NOT _marked").drop("_marked")
 
 
 def _within_reach(features: DataFrame, zones: DataFrame) -> DataFrame:
@@ -122,6 +134,7 @@ def _within_reach(features: DataFrame, zones: DataFrame) -> DataFrame:
         for axis, centre in (("x", "lon"), ("y", "lat"))
     )
     windows = extend(nearest, reach="planar_degrees + span + 1e-9", geometry=make_line(*sides))
-    seen = block_layer(materialize(windows), ["geoid"]).candidates(boxes.toDF(*_KEY, "_window"))
-    wanted = JoinSide.counted(seen.select(*_KEY).distinct())
-    return materialize(features.join(wanted.hinted, _KEY, "left_semi"))
+    views = block_layer(materialize(windows), ["geoid"])
+    seen = views.candidates(boxes.toDF(*_KEY, "_window"), is_stored=True)
+    wanted, _ = _sift(features, seen.select(*_KEY))
+    return materialize(wanted)

@@ -51,3 +51,9 @@ def test_a_point_does_not_get_whole_blocks_shuffled_to_it(spark, discs, only_blo
     with traffic(spark) as used:
         assert len(nearest_join(homes(spark, 8000, 3 * SIDE), discs).collect()) == 8000
     assert used.shuffled < POSITION_BYTES + 8000 * 600
+
+
+def test_the_lowest_copies_in_a_shuffled_pile_are_nearest(spark, no_broadcasts):
+    pile = [on_earth(polygon(ring([0, 0], [1, 0], [1, 1])))] * 70
+    nearest = nearest_join(homes(spark, 1, 6), block_layer(layer(spark, pile), ["id"]), count=2)
+    assert sorted(nearest["rank", "id"].collect()) == [(1, 0), (2, 1)]

@@ -7,7 +7,9 @@ from greensward.plans.settings import HIGH
 from greensward.plans.study import Study
 from greensward.plans.updates import FeatureTable, ZoneTable, zone_changes
 from greensward.plans.zones import prepare_zones
+from greensward.sources.tables import KeyedTable
 from tests.support.compare import assert_rows, column, rows_of
+from tests.support.shapes import geometries, polygon, square
 from tests.support.town import edit, geoid, park, plot, reply, table, tract, write_town
 
 SHAPE = plot(0, 0, 1, 1)
@@ -72,3 +74,16 @@ def test_a_refresh_rates_only_some_zones_and_equals_a_fresh_study(spark, tmp_pat
     assert_rows(access.read()[figures], rows_of(fresh[figures]))
     last = access.read().where(f"geoid = '{geoid(7)}'").first()
     assert last.previous_tier == HIGH != last.access_tier
+
+
+def test_a_table_with_plain_shapes_is_refreshed_in_that_form(spark, tmp_path, monkeypatch):
+    study = Study(spark, write_town(tmp_path / "town", tagged_features=[]))
+    access = AccessTable(spark, tmp_path / "table", study.places)
+    with monkeypatch.context() as plain:
+        plain.setattr("greensward.plans.refresh.packed", lambda layer: layer)
+        access.start(study.enriched_zones, study.table("tagged_features"))
+    added = polygon(square(-89.499, 43.001, -89.498, 43.002))
+    assert access.refresh(table(spark, "feature_edits", [edit(1, 4, 1, added)])) == 8
+    assert column(access.read(), "nearest_osm_id") == [4] * 8
+    features = KeyedTable(spark, tmp_path / "table/features", ["element", "id"])
+    assert geometries(features.read()) == {4: added}
