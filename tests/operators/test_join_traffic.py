@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from greensward import runtime
+from greensward.operators import keys, proximity
 from greensward.operators.blocks import block_layer
 from greensward.operators.overlay import relate_within
 from greensward.operators.proximity import nearest_join
-from tests.support.shapes import layer, on_earth, polygon, ring
+from tests.support.shapes import layer, on_earth, polygon, ring, square
 from tests.support.traffic import traffic
 
 SIDE, CORNERS = 16, 200
@@ -57,3 +58,54 @@ def test_the_lowest_copies_in_a_shuffled_pile_are_nearest(spark, no_broadcasts):
     pile = [on_earth(polygon(ring([0, 0], [1, 0], [1, 1])))] * 70
     nearest = nearest_join(homes(spark, 1, 6), block_layer(layer(spark, pile), ["id"]), count=2)
     assert sorted(nearest["rank", "id"].collect()) == [(1, 0), (2, 1)]
+
+
+@pytest.fixture(scope="module")
+def lawns(spark):
+    """Enough rectangles for several bundles of blocks: their corners, and the blocked layer."""
+    rng = np.random.default_rng(10)
+    low = rng.uniform(0, 100, (2500, 2))
+    bounds = np.hstack([low, low + rng.uniform(0.1, 1.5, low.shape)]).tolist()
+    shapes = [on_earth(polygon(square(*sides))) for sides in bounds]
+    corners = np.array([shape["coordinates"][0] for shape in shapes])
+    return corners, block_layer(layer(spark, shapes), ["id"])
+
+
+def stored_by(module, monkeypatch):
+    """A list that receives every table that ``module`` stores from now on."""
+    tables = []
+
+    def recorded(rows):
+        tables.append(runtime.save_and_reload(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(module, "save_and_reload", recorded)
+    return tables
+
+
+def test_a_point_is_sent_once_to_neighbouring_blocks(spark, lawns, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 20_000)
+    stored = stored_by(keys, monkeypatch)
+    assert nearest_join(homes(spark, 500, 100), lawns[1]).count() == 500
+    assert 500 <= sum(rows.count() for rows in stored if "home" in rows.columns) < 2 * 500
+
+
+def test_the_near_side_of_a_long_shape_rules_out_farther_ones(spark, monkeypatch, no_broadcasts):
+    strip = polygon(square(-50, 0, -1, 1))
+    farther = [polygon(ring([20, 0], [20, 1], [tip, 0])) for tip in (10, 11, 12)]
+    shapes = block_layer(layer(spark, map(on_earth, [strip, *farther])), ["id"])
+    stored = stored_by(proximity, monkeypatch)
+    assert nearest_join(homes(spark, 1, 1), shapes).first().id == 0
+    assert [contenders.count() for contenders in stored] == [1]
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_nearest_in_degrees_equal_brute_force(spark, lawns, either_strategy, count):
+    (corners, blocked), points = lawns, homes(spark, 200, 130)
+    low, high, expected = corners.min(axis=1), corners.max(axis=1), []
+    for home, *at in points.collect():
+        degrees = np.hypot(*np.maximum(0, np.maximum(low - at, at - high)).T)
+        closest = np.argsort(degrees, kind="stable")[:count]
+        expected += [(home, rank, other) for rank, other in enumerate(closest, start=1)]
+    nearest = nearest_join(points, blocked, count=count)
+    assert sorted(nearest["home", "rank", "id"].collect()) == expected
