@@ -53,6 +53,12 @@ def test_only_unfinished_or_outdated_stages_run(spark, tmp_path, monkeypatch, ca
     assert redone == ["clean_attributes", "enrich_zones"]
 
 
+def test_a_finished_study_joins_the_parks_that_it_stored(spark, tmp_path):
+    run_study(spark, write_town(tmp_path / "raw"), str(tmp_path / "study"))
+    save(tmp_path / "raw" / "tagged_features.parquet", "tagged_features", [])
+    assert FinishedStudy(spark, str(tmp_path / "study")).park_blocks.slots == 3
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
